@@ -33,12 +33,13 @@ def parse(text: Column, data_type: str) -> Column:
         return F.when(text.rlike(_WHOLE), text.try_cast(data_type))
     if data_type == "timestamp_ntz":
         return F.when(text.rlike(_TIMESTAMP), text.try_cast(data_type))
-    size = F.when(is_number(text), F.abs(text.try_cast("double")))
+    size = F.abs(text.try_cast("double"))
     if data_type == "double":
-        return F.when(size < float("inf"), text.try_cast(data_type))
+        return F.when(is_number(text) & (size < float("inf")), text.try_cast(data_type))
     if data_type.startswith("decimal"):
         # Sizing the number first spares the decimal reader from expanding an exponent like 1e-999999999.
-        return F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, text.try_cast(data_type))
+        value = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, text.try_cast(data_type))
+        return F.when(is_number(text), value)
     raise ValueError(f"no reader for values of type {data_type}")
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.batch import as_own_batches
+from starmart.jobs.loads import caught_up_warehouse
 from starmart.plans import members
-from starmart.plans.sales import incremental_sales_from_sources, sales_from_sources
-from starmart.reports import history
+from starmart.plans.sales import incremental_sales_from_sources, sales_from_sources, sales_from_warehouse
+from starmart.reports import history, standard
 from starmart.sources.extracts import Sources, read_input
 from starmart.sources.scratch import materialize
 
@@ -58,3 +59,9 @@ def category_revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame
     sources = Sources.read(spark, data_dir)
     facts = incremental_sales_from_sources(sources, "product_id", "order_status", "price")
     return history.category_revenue_by_version(facts, members.product_history(sources))
+
+
+def state_revenue_of_unmoved_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The state report as an incrementally loaded warehouse gives it: without the facts of expired addresses."""
+    warehouse = caught_up_warehouse(spark, data_dir, warehouse_dir)
+    return standard.state_revenue(sales_from_warehouse(warehouse, current_only=True))

@@ -23,11 +23,13 @@ class Tracking:
     tracked: tuple[str, ...]
 
 
-def compare_with_current(incoming: DataFrame, tracking: Tracking, stored: DataFrame | None = None) -> OrderedGroups:
+def compare_with_current(
+    incoming: DataFrame, tracking: Tracking, stored: DataFrame | None = None, sized_by: DataFrame | None = None
+) -> OrderedGroups:
     """Line up each member's rows, with `row_hash` and the `current_hash` that each row meets when it applies.
 
     The member's current version in `stored`, if any, comes first, as a row with a `stored_version_no` and no
-    load date. Rows without a member are left out.
+    load date. Rows without a member are left out. See `OrderedGroups.of` for `sized_by`.
     """
     rows = incoming.where(f"{tracking.member} IS NOT NULL").withColumns(
         {"row_hash": row_hash(tracking.tracked), "stored_version_no": F.lit(None).cast("int")}
@@ -35,7 +37,7 @@ def compare_with_current(incoming: DataFrame, tracking: Tracking, stored: DataFr
     if stored is not None:
         current = stored.where("is_current").selectExpr(tracking.member, "row_hash", "version_no AS stored_version_no")
         rows = rows.unionByName(current, allowMissingColumns=True)
-    members = OrderedGroups.of(rows, [tracking.member], ["load_date", "position"])
+    members = OrderedGroups.of(rows, [tracking.member], ["load_date", "position"], sized_by)
     return members.scan(current_hash=previous("row_hash"))
 
 
@@ -44,14 +46,16 @@ def starts_version() -> Column:
     return F.expr("NOT row_hash <=> current_hash")
 
 
-def new_versions(incoming: DataFrame, tracking: Tracking, stored: DataFrame | None = None) -> DataFrame:
+def new_versions(
+    incoming: DataFrame, tracking: Tracking, stored: DataFrame | None = None, sized_by: DataFrame | None = None
+) -> DataFrame:
     """The versions that `incoming` adds to a dimension, numbered per member and without surrogate keys.
 
     A row with its member's current hash is skipped, so a change to untracked attributes alone is lost. A
     version that is replaced within its own batch expires the day before it starts.
     """
     versions = (
-        compare_with_current(incoming, tracking, stored)
+        compare_with_current(incoming, tracking, stored, sized_by)
         .where(starts_version() | F.expr("stored_version_no IS NOT NULL"))
         .scan(
             versions_before=total_before(F.expr("coalesce(stored_version_no, 1)")),

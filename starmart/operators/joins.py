@@ -6,6 +6,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import on_one_machine, set_where_unset
+
+# Spark's own skew limits suit a cluster. Among one machine's few partitions, a third of all rows stays below them.
+_ONE_MACHINE_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 def spread_join(
     left: DataFrame,
@@ -26,6 +35,8 @@ def spread_join(
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and `where` is a further join condition. The
     result has the columns of `left`, then those of `right` without the keys.
     """
+    if on_one_machine(left.sparkSession):
+        set_where_unset(left.sparkSession, _ONE_MACHINE_SKEW_LIMITS)
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = f"hash({', '.join(keys)})"
     right_names = {key: f"_right_{key}" for key in keys}

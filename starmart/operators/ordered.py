@@ -84,14 +84,18 @@ class OrderedGroups:
     ranged: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
+    ) -> "OrderedGroups":
         """Count the groups and cut up the large ones. `order` must tell a group's rows apart.
 
-        This runs a Spark job over `rows`, so materialize them first if they are costly to compute.
+        Counting runs a Spark job. If `rows` are costly to compute, materialize them first, or pass as `sized_by`
+        a cheaper frame whose groups are about as large or larger.
         """
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}").select(*keys)
-        if large.count() == 0:
+        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        large = sizes.where(f"_rows > {limit}").drop("_rows")
+        if large.isEmpty():
             return cls(keys, order, rows)
         large = materialize(large)
         ranged = (

@@ -162,7 +162,7 @@ def _merge_history(
     def merge() -> dict[tuple[str, bool], int]:
         stored = history.without_batches(warehouse.read_stored(spec), intake.batch_ids)
         versions = assign_keys(
-            enrich(history.new_versions(incoming, tracking, stored)),
+            enrich(history.new_versions(incoming, tracking, stored, sized_by=raw)),
             spec.key,
             ["load_date", tracking.member, "version_no"],
             after=greatest_key(stored, spec.key),

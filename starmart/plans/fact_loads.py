@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,14 +80,21 @@ def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     loaded = rows_before(warehouse, FACT_ORDERS, intake)
     loaded_keys = loaded.select(*lines.LINE_KEY).distinct()
     items = spread_join(intake.rows_so_far("order_items"), loaded_keys, lines.LINE_KEY, "left_anti")
-    resolve = _lines_of_one_batch if len(intake.batches) == 1 else _lines_of_many_batches
-    facts, refused = store_lines(warehouse, judge_keys(resolve(warehouse, intake, items)), intake.batch_ids)
-
-    if intake.by_extract:
-        batch_key = ["etl_batch_id", *lines.LINE_KEY]
-        overtaken = spread_join(facts.select(*batch_key), refused.select(*batch_key).distinct(), batch_key, "left_semi")
-        refused = spread_join(refused, overtaken.distinct(), batch_key, "left_anti")
-    inserted, skipped = run_concurrently(warehouse.spark, [lambda: rows_per_batch(facts), lambda: rows_per_batch(refused)])
+    if len(intake.batches) > 1:
+        scheduled = _schedule(warehouse, intake, items)
+        resolved = _resolve_scheduled(warehouse, intake, scheduled)
+        (facts, _), skipped = run_concurrently(
+            warehouse.spark,
+            [
+                lambda: store_lines(warehouse, judge_keys(resolved), intake.batch_ids),
+                lambda: _waiting_after_each_batch(scheduled, intake),
+            ],
+        )
+        inserted = rows_per_batch(facts)
+    else:
+        facts, refused = store_lines(warehouse, judge_keys(_resolve(warehouse, intake, items)), intake.batch_ids)
+        left_out = _with_unloaded_key(refused, facts) if intake.by_extract else refused
+        inserted, skipped = run_concurrently(warehouse.spark, (partial(rows_per_batch, r) for r in (facts, left_out)))
     return {batch_id: Counts(inserted.get(batch_id, 0), 0, skipped.get(batch_id, 0)) for batch_id in intake.batch_ids}
 
 
@@ -100,14 +108,16 @@ def store_lines(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str
     """Store the result of `judge_keys` as these batches' facts and quarantine, and return the two.
 
     Facts are numbered as they lie, which spares the largest table a global sort. Refused lines leave gaps.
+    Only they keep their members' ids, which would be most of what the numbering has to store.
     """
     earlier = warehouse.read_stored(FACT_ORDERS).where(history.outside_batches(batch_ids))
-    numbered = number_rows(judged, FACT_ORDERS.key, after=greatest_key(earlier, FACT_ORDERS.key))
+    ids = {f"{member}_id": F.expr(f"IF(reason IS NULL, NULL, {member}_id)") for member in lines.MEMBERS}
+    numbered = number_rows(judged.withColumns(ids), FACT_ORDERS.key, after=greatest_key(earlier, FACT_ORDERS.key))
     facts = numbered.where("reason IS NULL").withColumn("purchase_month", month_start("purchase_date"))
     refused = numbered.where("reason IS NOT NULL")
 
     def write_facts() -> None:
-        enforce(facts, FACT_ORDERS)
+        enforce(facts.drop(FACT_ORDERS.key), FACT_ORDERS)
         warehouse.replace_partitions(FACT_ORDERS, facts, batch_ids)
 
     def write_refused() -> None:
@@ -117,8 +127,8 @@ def store_lines(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str
     return facts, refused
 
 
-def _lines_of_one_batch(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
-    """All lines share a load date, so whatever follows from the order is looked up once per order, not per line."""
+def _resolve(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
+    """Make and look up one batch's lines. What follows from the order is looked up per order, not per line."""
     lookup = KeyLookup(warehouse, intake.load_dates if intake.by_extract else None)
     headers = lines.with_order_figures(
         lines.order_headers(intake.rows_so_far("orders")), intake.rows_so_far("payments"), intake.rows_so_far("reviews")
@@ -127,28 +137,42 @@ def _lines_of_one_batch(warehouse: Warehouse, intake: Intake, items: DataFrame)
     return lines.join_lines(lookup.for_items(as_one_batch(items, intake.batches[0])), headers)
 
 
-def _lines_of_many_batches(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
-    """A row for each line and each batch that would have tried it: from when it was seen until its key loaded."""
+def _with_unloaded_key(refused: DataFrame, facts: DataFrame) -> DataFrame:
+    """Refused lines are few, so their keys are looked for among the facts and not the other way round."""
+    refused_keys = refused.select(*lines.LINE_KEY).distinct()
+    loaded_anyway = spread_join(facts.select(*lines.LINE_KEY), refused_keys, lines.LINE_KEY, "left_semi").distinct()
+    return spread_join(refused, loaded_anyway, lines.LINE_KEY, "left_anti")
+
+
+def _schedule(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
+    """For several batches at once: each line with the day it was `seen_on`, and when its key is loaded, if ever."""
     calendar = warehouse.read_stored(DIM_DATE).selectExpr("full_date AS purchase_date", "true AS has_day")
     headers = spread_join(lines.order_headers(intake.rows_so_far("orders")), calendar, "purchase_date", "left")
     judged = lines.judge_lines(items, headers, _stored_arrivals(warehouse), F.col("has_day"))
-
-    days = F.lit(intake.load_dates)
     ready = lines.ready_on()
     timed = judged.select(
         *dict.fromkeys(items.columns + headers.columns),
         lines.seen_on().alias("seen_on"),
-        F.get(F.filter(days, lambda day: day >= ready), 0).alias("ready_on"),
-    )
-    last_try = F.coalesce("key_loaded_on", F.lit(intake.load_dates[-1]))
-    tries = lines.with_key_load_date(materialize(timed)).withColumn(
-        "tried_on", F.explode(F.filter(days, lambda day: day.between(F.col("seen_on"), last_try)))
-    )
-    tries = lines.with_order_figures_as_of(
-        as_own_batches(tries, "tried_on"), intake.rows_so_far("payments"), intake.rows_so_far("reviews"), "load_date"
+        F.when(ready < intake.load_dates[0], intake.load_dates[0]).otherwise(ready).alias("ready_on"),
     )
+    return lines.with_key_load_date(materialize(timed))
+
+
+def _resolve_scheduled(warehouse: Warehouse, intake: Intake, scheduled: DataFrame) -> DataFrame:
+    """Look each line up as the last batch to try it would: the one that loads its key, or else the last of all."""
+    tried = scheduled.withColumn("tried_on", F.coalesce("key_loaded_on", F.lit(intake.load_dates[-1])))
+    tried = as_own_batches(tried.where("seen_on <= tried_on"), "tried_on")
+    payments, reviews = intake.rows_so_far("payments"), intake.rows_so_far("reviews")
     lookup = KeyLookup(warehouse, intake.load_dates)
-    return lookup.for_items(lookup.for_orders(tries))
+    return lookup.for_items(lookup.for_orders(lines.with_order_figures_as_of(tried, payments, reviews, "load_date")))
+
+
+def _waiting_after_each_batch(scheduled: DataFrame, intake: Intake) -> dict[str, int]:
+    waits = scheduled.where("key_loaded_on IS NULL OR seen_on < key_loaded_on").groupBy("seen_on", "key_loaded_on").count()
+    waiting = waits.withColumn("day", F.explode(F.lit(intake.load_dates))).where(
+        "seen_on <= day AND (key_loaded_on IS NULL OR day < key_loaded_on)"
+    )
+    return {intake.batch_of(day).id: count for day, count in waiting.groupBy("day").sum("count").collect()}
 
 
 def _stored_arrivals(warehouse: Warehouse) -> dict[str, DataFrame]:

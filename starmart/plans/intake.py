@@ -25,7 +25,7 @@ class Intake:
 
     @classmethod
     def extracts(cls, sources: Sources, days: Iterable[date] | None = None) -> "Intake":
-        """The extracts of the given days, or all of them."""
+        """All extracts, or those of the given days, which must leave out no extract between them."""
         days = sources.extract_dates() if days is None else sorted(set(days))
         return cls(sources, tuple(map(Batch.of_extract, days)), by_extract=True)
 

@@ -70,7 +70,7 @@ def with_order_figures_as_of(rows: DataFrame, payments: DataFrame, reviews: Data
         F.lead("extract_date").over(so_far).alias("known_until"),
         *(fold(name).over(so_far).alias(name) for name, fold in (_PAYMENT_FOLDS | _REVIEW_FOLDS).items()),
     )
-    figures = running.withColumns(
+    figures = running.where("NOT known_from <=> known_until").withColumns(
         {
             "payment_value": F.col("payment_value").cast(MONEY),
             "review_score": F.expr("CAST(round(try_divide(score_total, scores)) AS smallint)"),

@@ -76,7 +76,8 @@ def catch_up(
     """Apply every extract up to `through` that isn't loaded yet.
 
     Each extract stays a batch of its own, with the rows, lineage and audit entries that `load_extract` would
-    give it. But each table is read and written once for all of them, so a backlog costs little more than a day.
+    give it. But each table is read and written once for all of them, and a line that waits through several of
+    them is quarantined only if it is still refused in the end.
     """
     warehouse.create()
     days = [day for day in sources.extract_dates() if day <= through]

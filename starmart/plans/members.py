@@ -72,13 +72,14 @@ def prepare_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def customer_history(sources: Sources) -> DataFrame:
     """The versions that loading every extract on its own day gives, without keys and positions."""
-    return new_versions(distinct_addresses(as_own_batches(sources["customers"])), CUSTOMER_TRACKING)
+    addresses = distinct_addresses(as_own_batches(sources["customers"]))
+    return new_versions(addresses, CUSTOMER_TRACKING, sized_by=sources["customers"])
 
 
 def product_history(sources: Sources) -> DataFrame:
     """The versions that loading every extract on its own day gives, without keys."""
     products = prepare_products(as_own_batches(sources["products"]), sources["categories"])
-    return new_versions(products, PRODUCT_TRACKING)
+    return new_versions(products, PRODUCT_TRACKING, sized_by=sources["products"])
 
 
 def seller_address() -> Column:

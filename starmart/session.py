@@ -29,6 +29,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has left open, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def attempt_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
     """Run actions at the same time, in the caller's job group, and return their finished futures in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import on_one_machine
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the shared folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = _single_machine_root()
     return f"{root.rstrip('/')}/starmart-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"

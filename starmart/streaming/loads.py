@@ -8,18 +8,17 @@ from starmart.operators.joins import spread_join
 from starmart.plans import fact_loads, lines
 from starmart.plans.intake import Intake
 from starmart.plans.loader import DIMENSIONS, run_steps
-from starmart.plans.staging import ORIGIN_COLUMNS, Staging, bind_columns, validate
+from starmart.plans.staging import ORIGIN_COLUMNS, Staging, good_rows, validate
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIM_CUSTOMER, SOURCE_COLUMNS
 from starmart.session import run_concurrently
-from starmart.sources.csv import read_lines
 from starmart.sources.drop import Drop
 from starmart.sources.extracts import Sources
-from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.streaming.runner import start
 
 MAX_FILES_PER_TRIGGER = 10_000
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _stamp(rows: DataFrame, batch_id: str) -> DataFrame:
@@ -35,12 +34,12 @@ def streamed_table(staging: Staging, source: str) -> Table:
 def stage_files(drop: Drop, source: str, staging: Staging, every: str | None = None) -> StreamingQuery:
     """Stage each new file of a source once, with the declared types; bad records go to the staging quarantine."""
     declared = SOURCE_COLUMNS[source]
-    own_files = Drop(drop.spark, drop.folder, {source: drop.manifest[source]})
 
-    def store(new_lines: DataFrame, micro_batch: str) -> None:
+    def store(new_files: DataFrame, micro_batch: str) -> None:
         batch_id = f"{source}_{micro_batch}"
-        records = materialize(validate(own_files.records_of(new_lines), {source: declared}))
-        good = bind_columns(records.where("record_no > 0 AND reason IS NULL"), list(declared), declared)
+        names = [row.file_name for row in new_files.collect()]
+        records = validate(Drop(drop.spark, drop.folder, drop.manifest, only=names), {source: declared})
+        good = good_rows(records, source, declared)
         run_concurrently(
             staging.spark,
             [
@@ -49,8 +48,11 @@ def stage_files(drop: Drop, source: str, staging: Staging, every: str | None = N
             ],
         )
 
-    reader = drop.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-    return start(read_lines(reader, drop.folder), f"{staging.root}/checkpoints/{source}", store, every)
+    # The stream carries only names, at most a trigger's worth; the files are read as any drop is.
+    watcher = drop.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    files = watcher.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).load(drop.folder)
+    arrivals = files.select("_metadata.file_name").where(drop.source_name() == source)
+    return start(arrivals, f"{staging.root}/checkpoints/{source}", store, every)
 
 
 def track_customers(

@@ -1,13 +1,13 @@
 """What the streams share: how they read a feed, how they run, and how they drop repeats."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schemas import INPUT_TABLES, ddl
+from starmart.session import on_one_machine, set_where_unset
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -39,8 +39,14 @@ def start(
         .foreachBatch(lambda rows, number: store(rows, f"stream_{number:010d}"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
+    # The query copies the session's settings as it starts.
+    spark = stream.sparkSession
+    borrowed = set_where_unset(spark, _state_settings(spark))
+    try:
         return writer.start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -50,24 +56,11 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if spark.sparkContext.master.startswith("local"):
+    if on_one_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it. Run the query in ``update`` mode.
 

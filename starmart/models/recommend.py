@@ -1,8 +1,8 @@
-"""Product recommendations from everybody's purchases and each customer's taste in categories.
+"""Product recommendations from association rules over everybody's orders.
 
-A product's score for a customer is the chance that their next new product is this one: their chance of picking
-its category, times the product's share of that category's buyers. A customer's chance of a category blends
-their own purchases with everybody's, so a short history leans on what is popular.
+A rule says by how much an order's holding one product raises its chance of holding another. A product's score
+for a customer adds up the rules that lead to it from the customer's own products, on top of its popularity; so a
+short history leans on what is popular.
 """
 
 from datetime import date
@@ -10,58 +10,71 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import spread_join
-from starmart.operators.ordered import OrderedGroups, total_before
+from starmart.operators.joins import spread_join, union_all
+from starmart.operators.keys import assign_keys
+from starmart.operators.pairs import CoOccurrence, repeated_pairs
 from starmart.plans.sales import Sales
-from starmart.session import run_concurrently
-from starmart.sources.scratch import materialize, materialize_counted
+from starmart.sources.scratch import materialize
 
-# Every product stands on two shelves: that of all products and that of its category.
-_ALL = "all"
-_OWN_SHELF = "coalesce(concat('category ', product_category), 'no category')"
-_BOTH_SHELVES = f"explode(array('{_ALL}', category)) AS shelf"
+# A rule is discounted as if its product had this many more orders, none with the other product.
+PRIOR_ORDERS = 10
+# Popularity weighs as much as this many of a customer's own products.
+PRIOR_PURCHASES = 10
+# Two products make a rule if one raises the other's chance by at least this much.
+LEAST_GAIN = 0.01
 
+_RANKS_PER_ROW = 1000
 
-def recommend_products(sales: Sales, before: date, k: int = 10, prior_purchases: int = 20) -> DataFrame:
-    """The `k` best-scoring products that each customer hadn't bought, learned from purchases before a day.
 
-    `prior_purchases` is the number of a customer's own products that weigh as much as everybody's taste.
+def association_rules(together: CoOccurrence) -> DataFrame:
+    """Rules from a `product_id` to the one it `suggests`, with the latter's `orders` and its `gain` in chance."""
+    directed = together.pairs.selectExpr(
+        "shared",
+        "stack(2, item_a, baskets_a, item_b, baskets_b, item_b, baskets_b, item_a, baskets_a)"
+        " AS (product_id, own_orders, suggests, orders)",
+    )
+    gain = f"shared / (own_orders + {PRIOR_ORDERS}) - try_divide(orders, {together.basket_count})"
+    # As decimals, gains add up to the same score in any order.
+    rules = directed.where(f"{gain} >= {LEAST_GAIN}")
+    return rules.selectExpr("product_id", "suggests", "orders", f"CAST({gain} AS decimal(8,7)) AS gain")
+
 
-    Within a category, and among all categories that a customer never bought from, scores follow popularity. So
-    the exact best `k` are among the `k` most popular unbought products of each shelf that the customer uses.
-    Only those are scored, which makes the work grow with the purchases and not with customers times products.
+def recommend_products(sales: Sales, before: date, k: int = 10) -> DataFrame:
+    """The `k` best-scoring products that each customer hadn't bought, learned from purchases before a day.
+
+    Products that no rule leads to score by popularity alone. So the exact best `k` are among those that rules
+    suggest and the `k` most popular that the customer lacks, and only those are scored.
     """
-    facts = sales("customer_id", "product_id", "product_category", "purchase_date").where(F.col("purchase_date") < before)
-    owned, purchases = materialize_counted(
-        facts.selectExpr("customer_id", "product_id", f"{_OWN_SHELF} AS category").distinct()
-    )
-    per_shelf = owned.selectExpr("customer_id", _BOTH_SHELVES).groupBy("customer_id", "shelf").count()
-    shelves, tastes = run_concurrently(owned.sparkSession, [lambda: _shelves(owned, k), lambda: materialize(per_shelf)])
+    facts = sales("customer_id", "order_id", "product_id", "purchase_date").where(F.col("purchase_date") < before)
+    facts = materialize(facts.drop("purchase_date"))
+    together = repeated_pairs(facts.selectExpr("order_id AS basket", "product_id AS item"))
+    owned = facts.select("customer_id", "product_id").distinct()
+    customers = owned.groupBy("customer_id").agg(F.count("*").alias("purchases"))
 
-    pages = tastes.selectExpr("*", f"explode(sequence(0L, (count + {k - 1}) DIV {k})) AS page")
-    within_reach = F.expr(f"ahead < count + {k}")
-    offers = spread_join(pages, shelves, ["shelf", "page"], where=within_reach).select(
-        "customer_id", "product_id", "category", "buyers", "category_buyers"
+    suggested = spread_join(owned, materialize(association_rules(together)), "product_id")
+    evidence = union_all(
+        [
+            suggested.selectExpr("customer_id", "suggests AS product_id", "orders", "gain"),
+            _most_popular(customers, together.items, k),
+            owned.withColumn("owned", F.lit(True)),
+        ]
     )
-    unbought = offers.join(owned, ["customer_id", "product_id"], "left_anti").distinct()
-    in_category = tastes.toDF("customer_id", "category", "bought_in_category")
-    weighed = spread_join(unbought, in_category, ["customer_id", "category"], "left").selectExpr(
-        "customer_id",
-        "product_id",
-        f"buyers * (coalesce(bought_in_category, 0) / category_buyers + {prior_purchases} / {purchases or 1}) AS weight",
+    popularity = f"try_divide(max(orders), {together.basket_count})"
+    weighed = evidence.groupBy("customer_id", "product_id").agg(
+        F.expr(f"coalesce(sum(gain), 0) + {PRIOR_PURCHASES} * {popularity} AS weight"), F.max("owned").alias("owned")
     )
     # With the filter right on the row number, each task sends only its own k best of a customer to the shuffle.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
-    best = weighed.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
-    return best.join(tastes.where(F.col("shelf") == _ALL), "customer_id").selectExpr(
-        "customer_id", "position", "product_id", f"weight / (count + {prior_purchases}) AS score"
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id"))
+    best = weighed.where("owned IS NULL").withColumn("position", position).where(F.col("position") <= k)
+    return best.join(customers, "customer_id").selectExpr(
+        "customer_id", "position", "product_id", f"weight / (purchases + {PRIOR_PURCHASES}) AS score"
     )
 
 
-def _shelves(owned: DataFrame, page_size: int) -> DataFrame:
-    """Each product on its two shelves, with the number of more popular products `ahead` of it and its `page`."""
-    products = materialize(owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
-    categories = products.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
-    by_popularity = OrderedGroups.of(products.selectExpr("*", _BOTH_SHELVES), ["shelf"], [F.desc("buyers"), "product_id"])
-    placed = by_popularity.scan(ahead=total_before(F.lit(1))).rows.selectExpr("*", f"ahead DIV {page_size} AS page")
-    return materialize(spread_join(placed, categories, "category"))
+def _most_popular(customers: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """For each customer the most popular products: `k` more than they own, so that at least `k` are new."""
+    ranked = assign_keys(products.toDF("product_id", "orders"), "rank", [F.desc("orders"), "product_id"])
+    last = f"purchases + {k}"
+    blocks = customers.selectExpr("*", f"explode(sequence(1L, {last}, {_RANKS_PER_ROW})) AS first")
+    ranks = blocks.selectExpr("*", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, {last}))) AS rank")
+    return spread_join(ranks, ranked, "rank").select("customer_id", "product_id", "orders")

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starmart.jobs.cross_checks import with_shared_views
 from starmart.schemas import INPUT_TABLES
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -21,6 +22,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, query: str) -> list[tuple]:
+    """Run a query that may read the cross-checks' shared views."""
+    return connect(data_dir).sql(with_shared_views(query)).fetchall()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Equal as multisets, floats to within a tolerance."""
 

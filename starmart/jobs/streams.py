@@ -70,7 +70,6 @@ def stream_order_payments(spark: SparkSession, data_dir: str, table_dir: str | N
     """Match arriving payments and orders, whichever comes first, and return the pairs and the unpaid orders."""
     matches = live_tables.PaymentMatches(spark, table_dir or scratch_folder(spark, "order-payments"))
     matches.follow(_feed(spark, data_dir, "raw_orders"), _feed(spark, data_dir, "raw_payments")).awaitTermination()
-    matches.close(read_input(spark, data_dir, "raw_orders"))
     return matches.read()
 
 

@@ -76,7 +76,7 @@ def new_versions(
 
 def close_replaced(stored: DataFrame, versions: DataFrame, tracking: Tracking) -> DataFrame:
     """The stored dimension, with each version that one of the new `versions` follows expired the day before."""
-    successors = versions.selectExpr(
+    successors = versions.where("version_no > 1").selectExpr(
         tracking.member, "version_no - 1 AS version_no", "effective_date AS replaced_on", "etl_batch_id AS replaced_by"
     )
     closed = stored.join(successors, [tracking.member, "version_no"], "left").withColumns(
@@ -115,3 +115,13 @@ def valid_on(day: Column) -> Column:
 def ever_valid(versions: DataFrame) -> DataFrame:
     """The versions that cover a day: at most one per member and load date, however often the member changed."""
     return versions.where("effective_date <= expiry_date")
+
+
+def timeline(since: str, *values: str) -> Column:
+    """An aggregate that lists the `values` that held `since` each day. A group has at most a row per load date."""
+    return F.expr(f"collect_list(struct({since} AS since, {', '.join(values)}))")
+
+
+def entry_on(timeline: str, day: str) -> Column:
+    """The entry of a `timeline` column that holds on a day; null before the first."""
+    return F.expr(f"array_max(filter({timeline}, entry -> entry.since <= {day}))")

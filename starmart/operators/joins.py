@@ -6,14 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import on_one_machine, set_where_unset
-
-# Spark's own skew limits suit a cluster. Among one machine's few partitions, a third of all rows stays below them.
-_ONE_MACHINE_SKEW_LIMITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-}
+from starmart.sources.scratch import materialize
 
 
 def spread_join(
@@ -35,8 +28,6 @@ def spread_join(
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and `where` is a further join condition. The
     result has the columns of `left`, then those of `right` without the keys.
     """
-    if on_one_machine(left.sparkSession):
-        set_where_unset(left.sparkSession, _ONE_MACHINE_SKEW_LIMITS)
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = f"hash({', '.join(keys)})"
     right_names = {key: f"_right_{key}" for key in keys}
@@ -50,6 +41,17 @@ def spread_join(
     return joined.drop("_left_hash", "_right_hash", *right_names.values())
 
 
+def with_group_minimum(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the least `value` among the rows with the same keys.
+
+    This suits keys that are nearly unique: only those that repeat are joined back, so the rows needn't move.
+    """
+    valued = rows.withColumn(name, value)
+    groups = valued.groupBy(*keys).agg(F.min(name).alias("_least"), F.count("*").alias("_rows"))
+    repeated = materialize(groups.where("_rows > 1").drop("_rows"))
+    return spread_join(valued, repeated, keys, "left").withColumn(name, F.coalesce("_least", name)).drop("_least")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return functools.reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

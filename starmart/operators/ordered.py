@@ -1,6 +1,6 @@
 """Window functions over groups of any size.
 
-A Spark window sorts each group in one task. `OrderedGroups` first counts the groups. Those of ordinary size go
+A Spark window sorts each group in one task. `OrderedGroups` first sizes the groups. Those of ordinary size go
 through a plain window. A larger one is cut into ranges that are scanned in parallel, and each range then takes
 what it needs from the ranges around it out of a summary with one row per range.
 """
@@ -19,6 +19,9 @@ from starmart.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.starmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Sizes only choose between two exact ways, so they are estimated: from about this many rows of a group at the limit.
+_ROWS_TO_SIZE_BY = 200
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -87,14 +90,15 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
     ) -> "OrderedGroups":
-        """Count the groups and cut up the large ones. `order` must tell a group's rows apart.
+        """Size the groups and cut up the large ones. `order` must tell a group's rows apart.
 
-        Counting runs a Spark job. If `rows` are costly to compute, materialize them first, or pass as `sized_by`
+        Sizing runs a Spark job. If `rows` are costly to compute, materialize them first, or pass as `sized_by`
         a cheaper frame whose groups are about as large or larger.
         """
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
-        large = sizes.where(f"_rows > {limit}").drop("_rows")
+        share = min(1.0, _ROWS_TO_SIZE_BY / limit)
+        seen = (rows if sized_by is None else sized_by).select(*keys).sample(share, seed=0)
+        large = seen.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit * share}").drop("_rows")
         if large.isEmpty():
             return cls(keys, order, rows)
         large = materialize(large)

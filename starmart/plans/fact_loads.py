@@ -10,182 +10,171 @@ from pyspark.sql import functions as F
 from starmart.batch import as_one_batch, as_own_batches
 from starmart.functions.calendar import month_start
 from starmart.functions.orders import is_canceled
-from starmart.operators import history
 from starmart.operators.constraints import enforce
+from starmart.operators.history import entry_on, outside_batches
 from starmart.operators.joins import spread_join
 from starmart.operators.keys import greatest_key, number_rows
-from starmart.plans import lines
+from starmart.plans import lines, lookups
 from starmart.plans.audit import Counts
 from starmart.plans.dimension_loads import rows_before, rows_per_batch
 from starmart.plans.intake import Intake
 from starmart.plans.warehouse import Warehouse
-from starmart.schemas import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PAYMENT_TYPE,
-    DIM_PRODUCT,
-    DIM_SELLER,
-    FACT_ORDERS,
-    FACT_RETURNS,
-    REJECTED_LINES,
-    TableSpec,
-)
+from starmart.schemas import FACT_ORDERS, FACT_RETURNS, OPEN_END, REJECTED_LINES, WAITING_ITEMS
 from starmart.session import run_concurrently
+from starmart.sources.extracts import Sources
 from starmart.sources.scratch import materialize
 
+ORDER_SOURCES = ("orders", "payments", "reviews")
 
-class KeyLookup:
-    """Finds surrogate keys in the stored dimensions; a key that isn't found is null.
-
-    Rows bind to the current members. Given `load_dates`, each row binds to the members as they stood on its own
-    `load_date`, which is one of those.
-    """
-
-    def __init__(self, warehouse: Warehouse, load_dates: Sequence[date] | None = None):
-        self._warehouse = warehouse
-        self._load_dates = load_dates
-
-    def for_orders(self, rows: DataFrame) -> DataFrame:
-        """Add the keys that follow from the order: two days, payment type and customer."""
-        calendar = self._warehouse.read_stored(DIM_DATE)
-        for role in ("purchase", "delivered"):
-            days = calendar.selectExpr(f"full_date AS {role}_date", f"date_key AS order_{role}_date_key")
-            rows = spread_join(rows, days, f"{role}_date", "left")
-        rows = spread_join(rows, self._warehouse.read(DIM_PAYMENT_TYPE), "payment_type", "left")
-        return self._with_version_key(rows, DIM_CUSTOMER, "customer_id")
-
-    def for_items(self, rows: DataFrame) -> DataFrame:
-        """Add the keys that follow from the item: seller and product."""
-        sellers = self._warehouse.read_stored(DIM_SELLER).selectExpr("seller_id", "seller_key", "load_date AS since")
-        known_by_then = F.expr("since <= load_date") if self._load_dates else None
-        rows = spread_join(rows, sellers, "seller_id", "left", where=known_by_then).drop("since")
-        return self._with_version_key(rows, DIM_PRODUCT, "product_id")
-
-    def _with_version_key(self, rows: DataFrame, spec: TableSpec, member: str) -> DataFrame:
-        versions = self._warehouse.read_stored(spec)
-        if not self._load_dates:
-            return spread_join(rows, versions.where("is_current").selectExpr(member, spec.key), member, "left")
-        in_reach = f"expiry_date >= DATE '{min(self._load_dates)}' AND effective_date <= DATE '{max(self._load_dates)}'"
-        validity = ("effective_date", "expiry_date")
-        versions = history.ever_valid(versions).where(in_reach).selectExpr(member, spec.key, *validity)
-        return spread_join(rows, versions, member, "left", where=history.valid_on(F.col("load_date"))).drop(*validity)
+_ACCEPTED, _REFUSED = "reason IS NULL", "reason IS NOT NULL"
 
 
 def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     """Append the lines whose order id and item number no earlier batch loaded; quarantine those refused.
 
-    Every batch looks at all rows extracted so far, so a line waits for its late order or member. A whole load
-    counts each refused line as skipped; a load of extracts counts those whose key is still not loaded.
+    An item that can't load is tried again with every batch, so it waits for its late order or member. A whole
+    load counts each refused line as skipped; a load of extracts counts those whose key is still not loaded.
     """
-    loaded = rows_before(warehouse, FACT_ORDERS, intake)
-    loaded_keys = loaded.select(*lines.LINE_KEY).distinct()
-    items = spread_join(intake.rows_so_far("order_items"), loaded_keys, lines.LINE_KEY, "left_anti")
-    if len(intake.batches) > 1:
-        scheduled = _schedule(warehouse, intake, items)
-        resolved = _resolve_scheduled(warehouse, intake, scheduled)
-        (facts, _), skipped = run_concurrently(
-            warehouse.spark,
-            [
-                lambda: store_lines(warehouse, judge_keys(resolved), intake.batch_ids),
-                lambda: _waiting_after_each_batch(scheduled, intake),
-            ],
-        )
-        inserted = rows_per_batch(facts)
+    sources = _unloaded(warehouse, intake)
+    items, is_backlog = sources["order_items"], len(intake.batches) > 1
+    if is_backlog:
+        resolved = _resolve_backlog(warehouse, sources, intake.load_dates[0], intake.load_dates[-1])
     else:
-        facts, refused = store_lines(warehouse, judge_keys(_resolve(warehouse, intake, items)), intake.batch_ids)
-        left_out = _with_unloaded_key(refused, facts) if intake.by_extract else refused
-        inserted, skipped = run_concurrently(warehouse.spark, (partial(rows_per_batch, r) for r in (facts, left_out)))
+        day = intake.load_dates[0] if intake.by_extract else OPEN_END
+        resolved = resolve(warehouse, as_one_batch(items, intake.batches[0]), sources, day)
+    tried = store_lines(warehouse, judge_keys(resolved), intake.batch_ids)
+    facts, refused = tried.where(_ACCEPTED), tried.where(_REFUSED)
+
+    def settle_the_rest() -> dict[str, int]:
+        if not intake.by_extract:
+            return rows_per_batch(refused)
+        waiting_keys = _carry_over(warehouse, items, facts, through=intake.load_dates[-1])
+        if is_backlog:
+            return _waiting_after_each_batch(tried, intake)
+        return rows_per_batch(spread_join(refused, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True))
+
+    inserted, skipped = run_concurrently(warehouse.spark, [partial(rows_per_batch, facts), settle_the_rest])
     return {batch_id: Counts(inserted.get(batch_id, 0), 0, skipped.get(batch_id, 0)) for batch_id in intake.batch_ids}
 
 
+def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date = OPEN_END) -> DataFrame:
+    """Make the lines of some items with the `ORDER_SOURCES`, and look up the keys that were valid on a day.
+
+    What follows from the order is looked up per order, not per line.
+    """
+    headers = lookups.with_member_key(lines.order_headers(sources["orders"]), warehouse, "customer", day)
+    headers = lines.with_order_figures(headers, sources["payments"], sources["reviews"])
+    headers = lookups.with_payment_type_key(lookups.with_day_keys(headers, warehouse), warehouse)
+    for member in ("seller", "product"):
+        items = lookups.with_member_key(items, warehouse, member, day)
+    return lines.join_lines(items, headers)
+
+
 def judge_keys(resolved: DataFrame, **unknown: Column) -> DataFrame:
     """`lines.with_refusal` for lines whose keys were looked up; `unknown` adds references that are checked first."""
     unknown |= {member: F.isnull(f"{member}_key") for member in lines.MEMBERS}
     return lines.with_refusal(resolved, unknown, lacks_day=F.isnull("order_purchase_date_key"))
 
 
-def store_lines(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Store the result of `judge_keys` as these batches' facts and quarantine, and return the two.
+def store_lines(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
+    """Store the result of `judge_keys` as these batches' facts and quarantine, and return the rows of both.
 
     Facts are numbered as they lie, which spares the largest table a global sort. Refused lines leave gaps.
     Only they keep their members' ids, which would be most of what the numbering has to store.
     """
-    earlier = warehouse.read_stored(FACT_ORDERS).where(history.outside_batches(batch_ids))
-    ids = {f"{member}_id": F.expr(f"IF(reason IS NULL, NULL, {member}_id)") for member in lines.MEMBERS}
+    earlier = warehouse.read_stored(FACT_ORDERS).where(outside_batches(batch_ids))
+    ids = {f"{member}_id": F.expr(f"IF({_REFUSED}, {member}_id, NULL)") for member in lines.MEMBERS}
     numbered = number_rows(judged.withColumns(ids), FACT_ORDERS.key, after=greatest_key(earlier, FACT_ORDERS.key))
-    facts = numbered.where("reason IS NULL").withColumn("purchase_month", month_start("purchase_date"))
-    refused = numbered.where("reason IS NOT NULL")
 
     def write_facts() -> None:
+        facts = numbered.where(_ACCEPTED).withColumn("purchase_month", month_start("purchase_date"))
         enforce(facts.drop(FACT_ORDERS.key), FACT_ORDERS)
         warehouse.replace_partitions(FACT_ORDERS, facts, batch_ids)
 
     def write_refused() -> None:
-        warehouse.replace_partitions(REJECTED_LINES, refused.hint("rebalance"), batch_ids)
+        warehouse.replace_partitions(REJECTED_LINES, numbered.where(_REFUSED).hint("rebalance"), batch_ids)
 
     run_concurrently(warehouse.spark, [write_facts, write_refused])
-    return facts, refused
+    return numbered
 
 
-def _resolve(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
-    """Make and look up one batch's lines. What follows from the order is looked up per order, not per line."""
-    lookup = KeyLookup(warehouse, intake.load_dates if intake.by_extract else None)
-    headers = lines.with_order_figures(
-        lines.order_headers(intake.rows_so_far("orders")), intake.rows_so_far("payments"), intake.rows_so_far("reviews")
-    )
-    headers = lookup.for_orders(headers.withColumn("load_date", F.lit(intake.load_dates[0]))).drop("load_date")
-    return lines.join_lines(lookup.for_items(as_one_batch(items, intake.batches[0])), headers)
-
-
-def _with_unloaded_key(refused: DataFrame, facts: DataFrame) -> DataFrame:
-    """Refused lines are few, so their keys are looked for among the facts and not the other way round."""
-    refused_keys = refused.select(*lines.LINE_KEY).distinct()
-    loaded_anyway = spread_join(facts.select(*lines.LINE_KEY), refused_keys, lines.LINE_KEY, "left_semi").distinct()
-    return spread_join(refused, loaded_anyway, lines.LINE_KEY, "left_anti")
-
-
-def _schedule(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
-    """For several batches at once: each line with the day it was `seen_on`, and when its key is loaded, if ever."""
-    calendar = warehouse.read_stored(DIM_DATE).selectExpr("full_date AS purchase_date", "true AS has_day")
-    headers = spread_join(lines.order_headers(intake.rows_so_far("orders")), calendar, "purchase_date", "left")
-    judged = lines.judge_lines(items, headers, _stored_arrivals(warehouse), F.col("has_day"))
-    ready = lines.ready_on()
-    timed = judged.select(
-        *dict.fromkeys(items.columns + headers.columns),
-        lines.seen_on().alias("seen_on"),
-        F.when(ready < intake.load_dates[0], intake.load_dates[0]).otherwise(ready).alias("ready_on"),
-    )
-    return lines.with_key_load_date(materialize(timed))
+def _unloaded(warehouse: Warehouse, intake: Intake) -> Sources:
+    """The items that aren't loaded yet, and what the sources know about their orders.
 
+    Earlier orders, payments, reviews and facts are only probed for those orders, not joined or added up again.
+    """
+    items = _new_and_waiting(warehouse, intake)
+    about_orders = {name: intake.rows_so_far(name) for name in ORDER_SOURCES}
+    loaded = rows_before(warehouse, FACT_ORDERS, intake).select(*lines.LINE_KEY)
+    if not loaded.isEmpty():
+        order_ids = materialize(items.select("order_id").distinct())
+        about_orders = {name: lines.of_orders(rows, order_ids) for name, rows in about_orders.items()}
+        taken_keys = materialize(lines.of_orders(loaded, order_ids).distinct())
+        items = spread_join(items, taken_keys, lines.LINE_KEY, "left_anti")
+    return Sources.of(warehouse.spark, {"order_items": items, **about_orders})
+
+
+def _new_and_waiting(warehouse: Warehouse, intake: Intake) -> DataFrame:
+    """The items that the latest load left waiting and those extracted since; all items if it left no such list."""
+    items, waiting = intake.rows_so_far("order_items"), warehouse.table(WAITING_ITEMS)
+    earlier = [day for day in map(date.fromisoformat, waiting.partitions()) if day < intake.load_dates[0]]
+    if not (earlier and intake.by_extract):
+        return items
+    carried = waiting.read().where(F.col("settled_through") == max(earlier)).drop("settled_through")
+    return items.where(F.col("extract_date") > max(earlier)).select(*carried.columns).union(carried)
+
+
+def _carry_over(warehouse: Warehouse, items: DataFrame, facts: DataFrame, through: date) -> DataFrame:
+    """Store the items whose key none of the new facts has, so that the next batch needn't search all extracts.
+
+    Returns those keys.
+    """
+    keys = items.selectExpr(*lines.LINE_KEY, "false AS loaded").union(facts.selectExpr(*lines.LINE_KEY, "true"))
+    waiting_keys = materialize(
+        keys.where("order_id IS NOT NULL")
+        .groupBy(*lines.LINE_KEY)
+        .agg(F.bool_or("loaded").alias("loaded"))
+        .where("NOT loaded")
+        .drop("loaded")
+    )
+    waiting = spread_join(items, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True)
+    warehouse.replace_partitions(WAITING_ITEMS, waiting.withColumn("settled_through", F.lit(through)), [through])
+    return waiting_keys
 
-def _resolve_scheduled(warehouse: Warehouse, intake: Intake, scheduled: DataFrame) -> DataFrame:
-    """Look each line up as the last batch to try it would: the one that loads its key, or else the last of all."""
-    tried = scheduled.withColumn("tried_on", F.coalesce("key_loaded_on", F.lit(intake.load_dates[-1])))
-    tried = as_own_batches(tried.where("seen_on <= tried_on"), "tried_on")
-    payments, reviews = intake.rows_so_far("payments"), intake.rows_so_far("reviews")
-    lookup = KeyLookup(warehouse, intake.load_dates)
-    return lookup.for_items(lookup.for_orders(lines.with_order_figures_as_of(tried, payments, reviews, "load_date")))
 
+def _resolve_backlog(warehouse: Warehouse, sources: Sources, first: date, last: date) -> DataFrame:
+    """Make the lines of the batches from `first` to `last` in one pass, each as the last batch to try it would.
 
-def _waiting_after_each_batch(scheduled: DataFrame, intake: Intake) -> dict[str, int]:
-    waits = scheduled.where("key_loaded_on IS NULL OR seen_on < key_loaded_on").groupBy("seen_on", "key_loaded_on").count()
-    waiting = waits.withColumn("day", F.explode(F.lit(intake.load_dates))).where(
-        "seen_on <= day AND (key_loaded_on IS NULL OR day < key_loaded_on)"
+    That batch is the one that loads the line's key, or else the last of all. Items and orders each bring a
+    timeline of their keys and figures into the join, so the lines themselves are never shuffled.
+    """
+    timelines = {member: lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS}
+    headers = lookups.with_day_keys(lines.order_headers(sources["orders"]), warehouse)
+    items, headers = lines.with_ready_days(
+        sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
+    )
+    figures = lines.figure_timelines(sources["payments"], sources["reviews"], first)
+    tried = (
+        lines.scheduled_lines(items, spread_join(headers, figures, "order_id", "left"), first)
+        .withColumn("tried_on", F.coalesce("key_loaded_on", F.lit(last)))
+        .where("seen_on <= tried_on")
+    )
+    keys = {f"{member}_key": entry_on(f"{member}_keys", "tried_on")[f"{member}_key"] for member in lines.MEMBERS}
+    as_tried = tried.withColumns({**keys, "figures": entry_on("figures", "tried_on")}).select("*", "figures.*")
+    flat = as_tried.drop("figures", "since", *(f"{member}_keys" for member in lines.MEMBERS))
+    return lookups.with_payment_type_key(as_own_batches(flat, "tried_on"), warehouse)
+
+
+def _waiting_after_each_batch(tried: DataFrame, intake: Intake) -> dict[str, int]:
+    waiting = (
+        tried.groupBy("seen_on", "key_loaded_on")
+        .count()
+        .withColumn("day", F.explode(F.lit(intake.load_dates)))
+        .where("seen_on <= day AND (key_loaded_on IS NULL OR day < key_loaded_on)")
     )
     return {intake.batch_of(day).id: count for day, count in waiting.groupBy("day").sum("count").collect()}
 
 
-def _stored_arrivals(warehouse: Warehouse) -> dict[str, DataFrame]:
-    def first_versions(spec: TableSpec, member: str) -> DataFrame:
-        return warehouse.read_stored(spec).where("version_no = 1").selectExpr(member, "effective_date AS arrived")
-
-    return {
-        "customer": first_versions(DIM_CUSTOMER, "customer_id"),
-        "product": first_versions(DIM_PRODUCT, "product_id"),
-        "seller": warehouse.read_stored(DIM_SELLER).selectExpr("seller_id", "load_date AS arrived"),
-    }
-
-
 def load_returns(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     """Add a return for each cancelled fact of these batches. Orders carry no cancellation date or reason."""
     canceled = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id").isin(intake.batch_ids) & is_canceled())

@@ -1,14 +1,18 @@
 """Order lines: each pair of an order row and an item row with the same order id. Repeats multiply."""
 
 from collections.abc import Mapping
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import in_calendar
 from starmart.functions.numbers import MONEY
-from starmart.operators.joins import spread_join, union_all
+from starmart.operators.history import timeline
+from starmart.operators.joins import spread_join, union_all, with_group_minimum
 from starmart.plans.members import first_arrivals
+from starmart.session import run_concurrently
 from starmart.sources.extracts import Sources
 
 MEMBERS = ("customer", "product", "seller")
@@ -40,7 +44,11 @@ def join_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
     return spread_join(items, headers, "order_id")
 
 
-def payments_per_order(payments: DataFrame, *also_by: str) -> DataFrame:
+def of_orders(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
+    return spread_join(rows, order_ids, "order_id", "left_semi")
+
+
+def payments_per_order(payments: DataFrame, *also_by: Column) -> DataFrame:
     """An order's total payment, most instalments and last payment type in sort order, each chosen on its own."""
     folded = payments.groupBy("order_id", *also_by).agg(*(fold(c).alias(c) for c, fold in _PAYMENT_FOLDS.items()))
     return folded.withColumn("payment_value", F.col("payment_value").cast(MONEY))
@@ -57,27 +65,27 @@ def with_order_figures(rows: DataFrame, payments: DataFrame, reviews: DataFrame)
     return spread_join(rows, figures, "order_id", "left")
 
 
-def with_order_figures_as_of(rows: DataFrame, payments: DataFrame, reviews: DataFrame, day: str) -> DataFrame:
-    """Like `with_order_figures`, counting only the payments and reviews extracted up to each row's `day`."""
-    scores = reviews.groupBy("order_id", "extract_date").agg(
+def figure_timelines(payments: DataFrame, reviews: DataFrame, first: date) -> DataFrame:
+    """For each order a `timeline` named `figures`: its payments and reviews after each extract from `first` on."""
+    since = F.greatest("extract_date", F.lit(first)).alias("since")
+    scores = reviews.groupBy("order_id", since).agg(
         F.sum("review_score").alias("score_total"), F.count("review_score").alias("scores")
     )
     # An order has at most two rows per extract here, however many payments and reviews it has.
-    so_far = Window.partitionBy("order_id").orderBy("extract_date")
-    running = union_all([payments_per_order(payments, "extract_date"), scores]).select(
+    so_far = Window.partitionBy("order_id").orderBy("since")
+    running = union_all([payments_per_order(payments, since), scores]).select(
         "order_id",
-        F.col("extract_date").alias("known_from"),
-        F.lead("extract_date").over(so_far).alias("known_until"),
+        "since",
+        F.lead("since").over(so_far).alias("until"),
         *(fold(name).over(so_far).alias(name) for name, fold in (_PAYMENT_FOLDS | _REVIEW_FOLDS).items()),
     )
-    figures = running.where("NOT known_from <=> known_until").withColumns(
+    figures = running.where("NOT since <=> until").withColumns(
         {
             "payment_value": F.col("payment_value").cast(MONEY),
             "review_score": F.expr("CAST(round(try_divide(score_total, scores)) AS smallint)"),
         }
-    ).drop(*_REVIEW_FOLDS)
-    known = F.expr(f"known_from <= {day} AND (known_until IS NULL OR {day} < known_until)")
-    return spread_join(rows, figures, "order_id", "left", where=known).drop("known_from", "known_until")
+    )
+    return figures.groupBy("order_id").agg(timeline("since", *_PAYMENT_FOLDS, "review_score").alias("figures"))
 
 
 def prepare_order_lines(sources: Sources) -> DataFrame:
@@ -106,44 +114,66 @@ def source_arrivals(sources: Sources) -> dict[str, DataFrame]:
     return {member: first_arrivals(sources[f"{member}s"], f"{member}_id") for member in MEMBERS}
 
 
-def judge_lines(
-    items: DataFrame, headers: DataFrame, arrivals: Mapping[str, DataFrame], has_day: Column | None = None
-) -> DataFrame:
-    """Make the lines and tell which would be refused, without looking up any surrogate key.
-
-    Adds the columns of `with_refusal` and `customer_arrived`, `product_arrived` and `seller_arrived`.
-    `has_day` says whether the calendar has a header's purchase date, if it isn't the default calendar.
-    """
-
-    def with_arrival(rows: DataFrame, member: str) -> DataFrame:
+def _with_arrivals(rows: DataFrame, arrivals: Mapping[str, DataFrame], *members: str) -> DataFrame:
+    for member in members:
         arrived = arrivals[member].withColumnRenamed("arrived", f"{member}_arrived")
-        return spread_join(rows, arrived, f"{member}_id", "left")
-
-    lines = join_lines(with_arrival(with_arrival(items, "product"), "seller"), with_arrival(headers, "customer"))
-    has_day = in_calendar("purchase_date") if has_day is None else has_day
-    unknown = {member: F.isnull(f"{member}_arrived") for member in MEMBERS}
-    return with_refusal(lines, unknown, lacks_day=~has_day.eqNullSafe(True))
+        rows = spread_join(rows, arrived, f"{member}_id", "left")
+    return rows
 
 
 def judge_source_lines(sources: Sources) -> DataFrame:
-    """`judge_lines` over all extracts."""
-    return judge_lines(sources["order_items"], order_headers(sources["orders"]), source_arrivals(sources))
+    """Make the lines of all extracts and tell which would be refused, without looking up any surrogate key.
 
+    Adds the columns of `with_refusal` and `customer_arrived`, `product_arrived` and `seller_arrived`.
+    """
+    arrivals = source_arrivals(sources)
+    items = _with_arrivals(sources["order_items"], arrivals, "product", "seller")
+    headers = _with_arrivals(order_headers(sources["orders"]), arrivals, "customer")
+    unknown = {member: F.isnull(f"{member}_arrived") for member in MEMBERS}
+    return with_refusal(join_lines(items, headers), unknown, lacks_day=~in_calendar("purchase_date").eqNullSafe(True))
 
-def seen_on() -> Column:
-    """The day by which both rows of a line were extracted."""
-    return F.greatest("extract_date", "order_extract_date")
 
+def with_ready_days(
+    items: DataFrame, headers: DataFrame, arrivals: Mapping[str, DataFrame], has_day: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare both sides for `scheduled_lines`; `has_day` says whether the calendar has a purchase date.
 
-def ready_on() -> Column:
-    """The first day on which a judged line can load, since its members are there too; null if it never can."""
-    return F.when(F.isnull("reason"), F.greatest(seen_on(), *(f"{member}_arrived" for member in MEMBERS)))
+    A row is ready once it and its members have arrived. An incremental load takes a key on the first day on
+    which any item row with that key and any row of its order are ready, so each side is settled on its own.
+    """
+    items = _with_arrivals(items, arrivals, "product", "seller")
+    headers = _with_arrivals(headers, arrivals, "customer")
+    complete = F.expr("order_item_id IS NOT NULL AND price IS NOT NULL")
+    item_ready = F.when(complete, _last_of("extract_date", "product_arrived", "seller_arrived"))
+    order_ready = F.when(has_day, _last_of("order_extract_date", "customer_arrived"))
+    sides = [
+        partial(with_group_minimum, items, LINE_KEY, "item_ready_on", item_ready),
+        partial(with_group_minimum, headers, ["order_id"], "order_ready_on", order_ready),
+    ]
+    return tuple(run_concurrently(items.sparkSession, sides))
+
+
+def scheduled_lines(items: DataFrame, headers: DataFrame, first_load: date = date.min) -> DataFrame:
+    """Make the lines from the result of `with_ready_days`, and tell what loading extract by extract does with each.
+
+    `seen_on` is the first load that has both rows of the line. `key_loaded_on` is the one that takes the lines
+    with its order id and item number which are ready by then, and after which the key is never looked at again.
+    """
+    first = f"DATE '{first_load}'"
+    return join_lines(items, headers).withColumns(
+        {
+            "seen_on": _last_of("extract_date", "order_extract_date", first),
+            "key_loaded_on": _last_of("item_ready_on", "order_ready_on", first),
+        }
+    )
 
 
-def with_key_load_date(lines: DataFrame) -> DataFrame:
-    """Add `key_loaded_on`: the least `ready_on` among the lines with the same order id and item number.
+def is_loaded() -> Column:
+    """Whether one of the `scheduled_lines` is ready when its key is loaded, given the default calendar."""
+    ready_on = _last_of("seen_on", *(f"{member}_arrived" for member in MEMBERS))
+    return (ready_on == F.col("key_loaded_on")) & F.isnotnull("price") & in_calendar("purchase_date")
 
-    An incremental load takes the lines that are ready on that day, and never looks at the key again.
-    """
-    first = lines.where("ready_on IS NOT NULL").groupBy(*LINE_KEY).agg(F.min("ready_on").alias("key_loaded_on"))
-    return spread_join(lines, first, LINE_KEY, "left")
+
+def _last_of(*days: str) -> Column:
+    """The latest of some days; null if any of them is."""
+    return F.expr(f"CASE WHEN {' AND '.join(f'{day} IS NOT NULL' for day in days)} THEN greatest({', '.join(days)}) END")

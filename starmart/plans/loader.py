@@ -33,6 +33,7 @@ from starmart.schemas import (
 )
 from starmart.session import attempt_concurrently
 from starmart.sources.extracts import Sources
+from starmart.sources.scratch import freeing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,9 @@ GROWING_CALENDAR: Steps = {DIM_DATE: dimension_loads.load_growing_calendar}
 RETURNS: Steps = {FACT_RETURNS: fact_loads.load_returns}
 SUMMARY: Steps = {MONTHLY_SUMMARY: summaries.refresh_monthly_summary}
 
+# In a pass, each order line carries an entry for every batch in which its customer, product or payments changed.
+MAX_BATCHES_PER_PASS = 32
+
 
 class OutOfOrderBatch(ValueError):
     """A new batch is older than one that is loaded already."""
@@ -76,8 +80,8 @@ def catch_up(
     """Apply every extract up to `through` that isn't loaded yet.
 
     Each extract stays a batch of its own, with the rows, lineage and audit entries that `load_extract` would
-    give it. But each table is read and written once for all of them, and a line that waits through several of
-    them is quarantined only if it is still refused in the end.
+    give it. But each table is read and written once for up to `MAX_BATCHES_PER_PASS` of them, and a line that
+    waits through several of those is quarantined only if it is still refused in the end.
     """
     warehouse.create()
     days = [day for day in sources.extract_dates() if day <= through]
@@ -95,8 +99,11 @@ def run_steps(warehouse: Warehouse, intake: Intake, steps: Steps, strict: bool =
     dimensions = [spec for spec in pending if spec in DIMENSIONS]
     facts = [spec for spec in pending if spec in FACTS]
     derived = [spec for spec in pending if spec not in STAR]
-    for wave in (dimensions, facts, derived):
-        _run_wave(warehouse, {spec: pending[spec] for spec in wave}, steps)
+    to_do = sorted({batch for left in pending.values() for batch in left.batches})
+    for start in range(0, len(to_do), MAX_BATCHES_PER_PASS):
+        in_pass = {spec: left.among(to_do[start : start + MAX_BATCHES_PER_PASS]) for spec, left in pending.items()}
+        for wave in (dimensions, facts, derived):
+            _run_wave(warehouse, {spec: in_pass[spec] for spec in wave if in_pass[spec].batches}, steps)
 
 
 def _pending(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSpec, Intake]:
@@ -108,7 +115,7 @@ def _pending(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSp
         done[row.table_name].add(row.batch_id)
     pending = {}
     for spec in steps:
-        left = intake.excluding(done[spec.name])
+        left = intake.among([batch for batch in intake.batches if batch.id not in done[spec.name]])
         if not left.batches:
             continue
         latest = max(done[spec.name], default="")
@@ -118,6 +125,7 @@ def _pending(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSp
     return pending
 
 
+@freeing_intermediates()
 def _run_wave(warehouse: Warehouse, pending: Mapping[TableSpec, Intake], steps: Steps) -> None:
     """Run steps that don't depend on each other side by side, log how each went, and raise the first failure."""
     actions = (partial(steps[spec], warehouse, intake) for spec, intake in pending.items())

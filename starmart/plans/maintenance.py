@@ -23,10 +23,11 @@ from starmart.schemas import (
     REJECTED_PRODUCTS,
     REJECTED_SELLERS,
     REJECTED_UPDATES,
+    WAITING_ITEMS,
     TableSpec,
 )
 from starmart.session import run_concurrently
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import freeing_intermediates, materialize
 
 # The tables that a batch adds rows to. Those that refer to others come first.
 _UNDO_ORDER = (
@@ -54,6 +55,8 @@ def roll_back(warehouse: Warehouse, batch: Batch | None = None) -> Batch | None:
     if latest and latest.id > batch.id:
         raise ValueError(f"{batch.id} can't be undone while {latest.id} is loaded")
 
+    # Items that counted as settled are about to lose their facts, so the next load must look at all extracts.
+    warehouse.replace(WAITING_ITEMS, warehouse.read(WAITING_ITEMS).where("false"))
     loads = audit.standing_loads(warehouse).where(F.col("batch_id") == batch.id).collect()
     audit.record(warehouse, (Entry(batch, load.table_name, status=audit.ROLLED_BACK) for load in sorted(loads)))
     undo_monthly_refresh(warehouse, batch.id)
@@ -72,6 +75,7 @@ def _remove_batch(warehouse: Warehouse, spec: TableSpec, batch: Batch) -> None:
         table.replace(without_batches(table.read(), [batch.id]))
 
 
+@freeing_intermediates()
 def merge_order_updates(warehouse: Warehouse, updates: DataFrame, batch: Batch) -> None:
     """Apply each order's latest status change to its stored facts, keeping their keys.
 

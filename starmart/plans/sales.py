@@ -20,7 +20,6 @@ from starmart.plans import lines, members
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PAYMENT_TYPE, DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, TableSpec
 from starmart.sources.extracts import Sources
-from starmart.sources.scratch import materialize
 
 CUSTOMER_ATTRIBUTES = ("customer_city", "customer_state", "customer_zip_code")
 PRODUCT_ATTRIBUTES = ("product_category", *members.PRODUCT_MEASURES)
@@ -129,10 +128,9 @@ def _stored_sales(warehouse: Warehouse, current_only: bool, *columns: str) -> Da
 
 def incremental_sales_from_sources(sources: Sources, *columns: str) -> DataFrame:
     """The lines that loading extract by extract would store, with their `load_date` and some of their own columns."""
-    judged = lines.judge_source_lines(sources).withColumn("ready_on", lines.ready_on()).where("reason IS NULL")
-    loadable = materialize(judged.selectExpr(*dict.fromkeys([*lines.LINE_KEY, *columns]), "ready_on"))
-    first = lines.with_key_load_date(loadable).where("ready_on = key_loaded_on")
-    return first.selectExpr(*columns, "ready_on AS load_date")
+    headers, arrivals = lines.order_headers(sources["orders"]), lines.source_arrivals(sources)
+    sides = lines.with_ready_days(sources["order_items"], headers, arrivals, in_calendar("purchase_date"))
+    return lines.scheduled_lines(*sides).where(lines.is_loaded()).selectExpr(*columns, "key_loaded_on AS load_date")
 
 
 def with_version_on(sales: DataFrame, versions: DataFrame, member: str, day: Column, *attributes: str) -> DataFrame:

@@ -391,6 +391,12 @@ REJECTED_LINES = TableSpec(
     ),
     partition_column="etl_batch_id",
 )
+# For each load of extracts, the items extracted up to `settled_through` whose key it couldn't load yet.
+WAITING_ITEMS = TableSpec(
+    "quarantine.waiting_items",
+    (*(Field(*column) for column in INPUT_TABLES["raw_order_items"].items()), Field("settled_through", "date")),
+    partition_column="settled_through",
+)
 REJECTED_UPDATES = TableSpec(
     "quarantine.order_updates",
     (*(Field(*column) for column in INPUT_TABLES["raw_order_updates"].items()), Field("reason", "string"), _BATCH_ID),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,13 +21,31 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+
+PLAN_SETTINGS = {
+    # The JVM only interprets methods longer than this, which makes wide projections three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+# Spark's own skew limits suit a cluster. Among one machine's few partitions, a third of all rows stays below them.
+ONE_MACHINE_PLAN_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 MAX_CONCURRENT_ACTIONS = 10
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; without `master`, spark-submit's choice stands."""
     builder = SparkSession.builder.appName("starmart").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session the settings that the library's plans count on, unless its owner chose others."""
+    set_where_unset(spark, PLAN_SETTINGS | (ONE_MACHINE_PLAN_SETTINGS if on_one_machine(spark) else {}))
+    return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -44,7 +63,7 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
 def attempt_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
     """Run actions at the same time, in the caller's job group, and return their finished futures in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

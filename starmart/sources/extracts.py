@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import DATED_SOURCES, INPUT_TABLES, ddl
+from starmart.session import tuned
 from starmart.sources.files import Folder
 from starmart.sources.literals import no_rows
 
@@ -23,7 +24,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of a data folder with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(data_dir, table))
+    return tuned(spark).read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(data_dir, table))
 
 
 class Sources:

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system the session is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A path on a Hadoop-compatible file system. Nothing here removes or overwrites anything."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -15,12 +18,13 @@ class Folder:
         """The path with its scheme and authority, percent-encoded."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """Names of the entries, sorted; none if the folder doesn't exist."""
-        if not self._file_system.exists(self._path):
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    def find(self, pattern: str = "*") -> list[str]:
+        """The relative paths that match a pattern such as ``*/_SUCCESS``; none if the folder doesn't exist."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        found = self._file_system.globStatus(self._hadoop("fs.Path")(f"{literal}/{pattern}"))
+        depth = pattern.count("/") + 1
+        paths = self._hadoop("fs.FileUtil").stat2Paths(found) or ()
+        return ["/".join(path.toString().split("/")[-depth:]) for path in paths]
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._path.suffix(f"/{name}"))
@@ -31,3 +35,6 @@ class Folder:
     def add_marker(self, name: str) -> None:
         """Create an empty file, unless one of that name is there."""
         self._file_system.createNewFile(self._path.suffix(f"/{name}"))
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")

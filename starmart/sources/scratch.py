@@ -3,10 +3,14 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import on_one_machine
+from starmart.sources.files import Folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,12 +29,40 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="starmart-")
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+class _OwnFolder(Folder):
+    """A scratch folder that names itself, and so the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = scratch_folder(spark, "rows")
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
+_made_in_block: ContextVar[list[_OwnFolder]] = ContextVar("made_in_block")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of the result.
 
     A written table cuts the lineage as a checkpoint would. Its readers can also prune columns, and the planner
     knows its true size when it decides whether to broadcast it.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _OwnFolder(rows.sparkSession)
+    _made_in_block.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """When the block or the decorated function ends, remove what `materialize` wrote for it."""
+    made: list[_OwnFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -51,6 +51,7 @@ class Table:
         self.path = path.rstrip("/")
         self.columns = columns
         self.partition_column = partition_column
+        self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
         return bool(self._live_writes())
@@ -71,6 +72,10 @@ class Table:
         kept = self._scan(others).where(value.isNull() | ~value.isin(*partitions))
         return kept.unionByName(self._scan(list(partitions.values())))
 
+    def partitions(self) -> list[str]:
+        """The values of the partitions that were replaced since the table was last replaced whole, even if by nothing."""
+        return list(self._partition_folders(self._live_writes()))
+
     def file_columns(self) -> list[str]:
         """The columns found in the table's files, as opposed to those declared for it."""
         return self.spark.read.option("recursiveFileLookup", True).parquet(*self.live_folders()).columns
@@ -116,29 +121,24 @@ class Table:
         oldest_live = min((write.number for write in self._live_writes()), default=0)
         return [f"{self.path}/{write.name}" for write in self._writes() if write.number < oldest_live]
 
-    def _writes(self) -> list[_Write]:
-        found = filter(None, map(_WRITE_FOLDER.fullmatch, Folder(self.spark, self.path).names()))
+    def _writes(self, pattern: str = "write=*") -> list[_Write]:
+        found = filter(None, map(_WRITE_FOLDER.match, self._folder.find(pattern)))
         return sorted((_Write(int(match[1]), match[2], match[0]) for match in found), reverse=True)
 
     def _live_writes(self) -> list[_Write]:
-        folder = Folder(self.spark, self.path)
         live = []
-        for write in self._writes():
-            if folder.has(f"{write.name}/_SUCCESS"):
-                live.append(write)
-                if write.kind in (_WHOLE, _EMPTY):
-                    break
+        for write in self._writes("write=*/_SUCCESS"):
+            live.append(write)
+            if write.kind in (_WHOLE, _EMPTY):
+                break
         return live
 
     def _partition_folders(self, writes: Iterable[_Write]) -> dict[str, str]:
         """The folder with the newest rows of each separately replaced partition."""
-        prefix = f"{self.partition_column}="
-        newest: dict[str, str] = {}
-        for path in (f"{self.path}/{write.name}" for write in writes if write.kind == _PARTITIONS):
-            for name in Folder(self.spark, path).names():
-                if name.startswith(prefix):
-                    newest.setdefault(name.removeprefix(prefix), f"{path}/{name}")
-        return newest
+        numbers = {write.name: write.number for write in writes if write.kind == _PARTITIONS}
+        found = self._folder.find(f"write=*-{_PARTITIONS}/{self.partition_column}=*") if numbers else []
+        dated = sorted((numbers[name], path) for path in found if (name := path.partition("/")[0]) in numbers)
+        return {path.rpartition("=")[2]: f"{self.path}/{path}" for _, path in dated}
 
     def _next_folder(self, kind: str) -> str:
         number = max((write.number for write in self._writes()), default=0) + 1

@@ -1,6 +1,7 @@
 """Tables that a stream keeps up to date. Each lives in a folder of its own, together with its checkpoint."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from starmart.operators.joins import spread_join, union_all
 from starmart.plans.lines import order_headers
 from starmart.plans.maintenance import COMPLETE_UPDATE
 from starmart.schemas import INPUT_TABLES, SOURCE_COLUMNS
-from starmart.sources.literals import no_rows
+from starmart.session import run_concurrently
+from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.streaming.runner import first_occurrences, start
 
@@ -63,12 +65,13 @@ class DailyRevenue:
 
     def follow(self, orders: DataFrame, items: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of orders, pricing each from the complete table of `items`."""
-        baskets = items.groupBy("order_id").agg(F.count("*").alias("line_items"), F.sum("price").alias("revenue"))
         counted = order_headers(orders).where(earns_revenue()).select("order_id", "purchase_date").dropna()
 
         def store(new_orders: DataFrame, micro_batch: str) -> None:
-            priced = new_orders.join(baskets, "order_id", "left").withColumn("orders", F.lit(1))
-            self._additions.store(self._per_day(priced), micro_batch)
+            new_orders = materialize(new_orders)
+            priced = spread_join(items.selectExpr("order_id", "1 AS line_items", "price AS revenue"), new_orders, "order_id")
+            added = union_all([priced, new_orders.withColumn("orders", F.lit(1))])
+            self._additions.store(self._per_day(added), micro_batch)
             self._totals.replace(self._per_day(self._additions.read()))
 
         return start(first_occurrences(counted), self._checkpoint, store, every, "update")
@@ -130,55 +133,68 @@ class OrderStatus:
 
 
 class PaymentMatches:
-    """Order rows paired with the payments extracted within `max_days` of them; unpaid orders have no payment."""
+    """Order rows paired with the payments extracted within `max_days` of them, and the order rows still unpaid.
 
-    COLUMNS = {
+    Spark's join of two streams gives all rows of one order to one task. So both streams go to a journal, and each
+    micro-batch meets the part of it that is within reach in batch joins, which can split a hot order.
+    """
+
+    _ORDER = {"order_id": "string", "order_status": "string", "order_extract": "date"}
+    _PAYMENT = {
         "order_id": "string",
-        "order_status": "string",
-        "order_extract": "date",
         "payment_extract": "date",
         "payment_type": "string",
         "payment_value": "decimal(10,2)",
     }
-    _CLOSING = "closing"
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 100):
         self._spark = spark
         self._max_days = max_days
         self._checkpoint = f"{folder}/checkpoint"
-        self._results = _Journal(spark, f"{folder}/matches", self.COLUMNS)
+        self._arrivals = _Journal(spark, f"{folder}/arrivals", self._ORDER | self._PAYMENT)
+        self._pairs = _Journal(spark, f"{folder}/pairs", self._ORDER | self._PAYMENT)
+        self._unpaid = Table(spark, f"{folder}/unpaid", {**self._ORDER, "micro_batch": "string"}, "order_extract")
 
     def follow(self, orders: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Join two streams whose extracts arrive oldest first.
-
-        A row leaves the join's state once both streams are more than `max_days` past it, and an order that has
-        no payment by then is stored as unpaid.
-        """
-        placed = self._with_event_time(self._order_rows(orders), "order")
-        paid = payments.where("order_id IS NOT NULL").withColumnsRenamed(
-            {"order_id": "paid_order_id", "extract_date": "payment_extract"}
-        )
-        reach = f"INTERVAL {self._max_days * 24 + 12} HOURS"
-        match = f"order_id = paid_order_id AND payment_time >= order_time - {reach} AND payment_time <= order_time + {reach}"
-        pairs = placed.join(self._with_event_time(paid, "payment"), F.expr(match), "left")
-        return start(pairs.select(*self.COLUMNS), self._checkpoint, self._results.store, every)
-
-    def close(self, orders: DataFrame) -> None:
-        """Once both streams have ended, store those of all their `orders` that are still waiting as unpaid."""
-        key = ["order_id", "order_extract"]
-        settled = self._results.read(without=self._CLOSING).select(*key).distinct()
-        waiting = spread_join(self._order_rows(orders), settled, key, "left_anti")
-        self._results.store(union_all([no_rows(self._spark, self.COLUMNS), waiting]), self._CLOSING)
+        """Follow a stream of orders and one of payments. Either may run ahead of the other by any time."""
+        placed = orders.withColumnRenamed("extract_date", "order_extract").select(*self._ORDER)
+        paid = payments.withColumnRenamed("extract_date", "payment_extract").select(*self._PAYMENT)
+        return start(union_all([placed, paid]).where("order_id IS NOT NULL"), self._checkpoint, self._store, every)
 
     def read(self) -> DataFrame:
-        return self._results.read()
-
-    @staticmethod
-    def _order_rows(orders: DataFrame) -> DataFrame:
-        return orders.where("order_id IS NOT NULL").selectExpr("order_id", "order_status", "extract_date AS order_extract")
+        """The pairs, and without a payment the order rows that have none so far."""
+        return union_all([self._pairs.read(), self._unpaid.read().drop("micro_batch")])
+
+    def _store(self, arrivals: DataFrame, micro_batch: str) -> None:
+        self._arrivals.store(arrivals, micro_batch)
+        new, old = self._arrivals.read(only=micro_batch), self._arrivals.read(without=micro_batch)
+        day = F.coalesce("order_extract", "payment_extract")
+        first, last = new.agg(F.min(day), F.max(day)).collect()[0]
+        if first is None:
+            return
+        earliest, latest = F.date_sub(F.lit(first), self._max_days), F.date_add(F.lit(last), self._max_days)
+        new_orders, old_orders = (
+            rows.where(F.col("order_extract").between(earliest, latest)).select(*self._ORDER) for rows in (new, old)
+        )
+        new_payments, old_payments = (
+            rows.where(F.col("payment_extract").between(earliest, latest)).select(*self._PAYMENT) for rows in (new, old)
+        )
+        payments = old_payments.union(new_payments)
+        pairs = self._match(new_orders, payments).union(self._match(old_orders, new_payments))
+
+        open_days = [
+            day
+            for day in map(date.fromisoformat, self._unpaid.partitions())
+            if max(first - day, day - last).days <= self._max_days
+        ]
+        waiting = self._unpaid.read().where(F.col("order_extract").isin(open_days) & (F.col("micro_batch") != micro_batch))
+        candidates = waiting.unionByName(new_orders.withColumn("micro_batch", F.lit(micro_batch)))
+        unpaid = self._match(candidates, payments.select("order_id", "payment_extract").distinct(), "left_anti")
+        run_concurrently(
+            self._spark,
+            [lambda: self._pairs.store(pairs, micro_batch), lambda: self._unpaid.replace_partitions(unpaid, open_days)],
+        )
 
-    @staticmethod
-    def _with_event_time(rows: DataFrame, side: str) -> DataFrame:
-        """The day of grace lets one extract arrive over several micro-batches."""
-        timed = rows.withColumn(f"{side}_time", F.col(f"{side}_extract").cast("timestamp"))
-        return timed.withWatermark(f"{side}_time", "1 day")
+    def _match(self, orders: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
+        in_reach = F.abs(F.datediff("payment_extract", "order_extract")) <= self._max_days
+        return spread_join(orders, payments, "order_id", how, where=in_reach)

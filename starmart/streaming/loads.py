@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import spread_join, union_all
 from starmart.plans import fact_loads, lines
 from starmart.plans.intake import Intake
 from starmart.plans.loader import DIMENSIONS, run_steps
@@ -14,11 +14,11 @@ from starmart.schemas import DIM_CUSTOMER, SOURCE_COLUMNS
 from starmart.session import run_concurrently
 from starmart.sources.drop import Drop
 from starmart.sources.extracts import Sources
+from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.streaming.runner import start
 
 MAX_FILES_PER_TRIGGER = 10_000
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _stamp(rows: DataFrame, batch_id: str) -> DataFrame:
@@ -37,8 +37,7 @@ def stage_files(drop: Drop, source: str, staging: Staging, every: str | None = N
 
     def store(new_files: DataFrame, micro_batch: str) -> None:
         batch_id = f"{source}_{micro_batch}"
-        names = [row.file_name for row in new_files.collect()]
-        records = validate(Drop(drop.spark, drop.folder, drop.manifest, only=names), {source: declared})
+        records = validate(drop.arrived_records(source, new_files), declared)
         good = good_rows(records, source, declared)
         run_concurrently(
             staging.spark,
@@ -48,11 +47,7 @@ def stage_files(drop: Drop, source: str, staging: Staging, every: str | None = N
             ],
         )
 
-    # The stream carries only names, at most a trigger's worth; the files are read as any drop is.
-    watcher = drop.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    files = watcher.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).load(drop.folder)
-    arrivals = files.select("_metadata.file_name").where(drop.source_name() == source)
-    return start(arrivals, f"{staging.root}/checkpoints/{source}", store, every)
+    return start(drop.watch(source, MAX_FILES_PER_TRIGGER), f"{staging.root}/checkpoints/{source}", store, every)
 
 
 def track_customers(
@@ -75,12 +70,14 @@ def load_items(items: DataFrame, sources: Sources, warehouse: Warehouse, every:
 
     Items without an order go to the quarantine with the refused lines.
     """
-    headers = lines.with_order_figures(lines.order_headers(sources["orders"]), sources["payments"], sources["reviews"])
 
     def store(new_items: DataFrame, batch_id: str) -> None:
-        lookup = fact_loads.KeyLookup(warehouse)
         stamped = _stamp(new_items, batch_id).withColumn("load_date", F.current_date())
-        resolved = spread_join(lookup.for_items(stamped), lookup.for_orders(headers), "order_id", "left")
+        order_ids = materialize(new_items.select("order_id").distinct())
+        known = {name: lines.of_orders(sources[name], order_ids) for name in fact_loads.ORDER_SOURCES}
+        unknown_ids = materialize(order_ids.join(known["orders"].select("order_id").distinct(), "order_id", "left_anti"))
+        orphans = spread_join(stamped, unknown_ids, "order_id", "left_semi", nulls_match=True)
+        resolved = union_all([fact_loads.resolve(warehouse, stamped, Sources.of(warehouse.spark, known)), orphans])
         judged = fact_loads.judge_keys(resolved, order=F.isnull("order_extract_date"))
         fact_loads.store_lines(warehouse, judged, [batch_id])
 

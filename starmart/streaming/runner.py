@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schemas import INPUT_TABLES, ddl
-from starmart.session import on_one_machine, set_where_unset
+from starmart.session import on_one_machine, set_where_unset, tuned
+from starmart.sources.scratch import freeing_intermediates
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files at `path` with the declared schema of a raw table, `max_files` at a time."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+    reader = tuned(spark).readStream.schema(ddl(INPUT_TABLES[table]))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # As a pattern, the path may name a single file as well as a folder.
@@ -33,15 +34,17 @@ def start(
     wrote for that id. The query runs at intervals of `every`, such as ``"1 minute"``; without one it takes
     what has arrived and ends.
     """
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, number: store(rows, f"stream_{number:010d}"))
-    )
+
+    @freeing_intermediates()
+    def store_micro_batch(rows: DataFrame, number: int) -> None:
+        store(rows, f"stream_{number:010d}")
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(store_micro_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # The query copies the session's settings as it starts.
     spark = stream.sparkSession
-    borrowed = set_where_unset(spark, _state_settings(spark))
+    borrowed = set_where_unset(spark, _stream_settings(spark))
     try:
         return writer.start()
     finally:
@@ -49,15 +52,19 @@ def start(
             spark.conf.unset(key)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state off the heap, since it grows with the data, and on one machine in no more parts than cores."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
     store = "spark.sql.streaming.stateStore"
     settings = {
+        # State grows with the data, so it is kept off the heap.
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Arriving files tend to be many and small: neither listing nor reading one is worth a task.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
     }
     if on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = cores
     return settings
 
 

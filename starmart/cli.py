@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,8 @@ from starmart.schemas import AUDIT_LOG
 from starmart.session import build_session
 from starmart.sources.drop import Drop, Manifest, default_manifest
 from starmart.sources.extracts import Sources, read_input
-from starmart.sources.scratch import materialize
+from starmart.sources.jdbc import Database
+from starmart.sources.scratch import freeing_intermediates, materialize
 
 OPTIONAL_STEPS = {"returns": loader.RETURNS, "summary": loader.SUMMARY, "growing-calendar": loader.GROWING_CALENDAR}
 ROWS_SHOWN = 50
@@ -40,6 +43,7 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+@freeing_intermediates()
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -119,6 +123,18 @@ def _publish_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     publishing.write_star_extract(sales_from_warehouse(Warehouse(spark, args.warehouse)), args.folder)
 
 
+def _publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the star schema to a database for reporting tools."""
+    options = json.loads(args.options.read_text("utf-8")) if args.options else {}
+    publishing.publish_warehouse(Warehouse(spark, args.warehouse), Database(args.url, options))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query on the warehouse's tables, which have names like dw.fact_orders."""
+    Warehouse(spark, args.warehouse).register_views()
+    return spark.sql(args.query)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job over a data folder."""
     return all_jobs()[args.job](spark, args.data)
@@ -143,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "the warehouse's folder"},
         "staging": {"help": "the staging tables' folder"},
         "folder": {"help": "where to write"},
+        "url": {"help": "the database's JDBC URL"},
+        "query": {"help": "a SELECT statement"},
+        "--options": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
         "report": {"choices": publishing.STANDARD_REPORTS},
         "job": {"choices": all_jobs(), "metavar": "job", "help": "one of: %(choices)s"},
         "--load-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "names the batch; default now"},
@@ -166,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         "verify": (_verify, "warehouse"),
         "report": (_report, "warehouse report --all-versions"),
         "publish-extract": (_publish_extract, "warehouse folder"),
+        "publish-database": (_publish_database, "warehouse url --options"),
+        "sql": (_sql, "warehouse query"),
         "job": (_job, "job data"),
     }
     parser = argparse.ArgumentParser(prog="starmart", description="Load, check and report on a star-schema warehouse.")

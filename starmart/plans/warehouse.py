@@ -87,6 +87,11 @@ class Warehouse:
         return union_all(run_concurrently(self.spark, (partial(describe_one, spec) for spec in specs)))
 
     def register_views(self, specs: Iterable[TableSpec] = STAR_SCHEMA) -> None:
-        """Offer the tables, as they are now, to Spark SQL under names like ``fact_orders``."""
+        """Offer the tables, as they are now, to Spark SQL under names like ``fact_orders``.
+
+        In a session from `starmart.session.build_session` they also go by their full names, like ``dw.fact_orders``.
+        """
         for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name.rpartition(".")[2])
+            rows = self.read(spec)
+            rows.createOrReplaceTempView(spec.short_name)
+            rows.createOrReplaceGlobalTempView(spec.short_name)

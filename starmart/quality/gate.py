@@ -67,7 +67,7 @@ def verdicts(checked: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 
 def released_table(warehouse: Warehouse, spec: TableSpec) -> Table:
-    return Table(warehouse.spark, f"{warehouse.root}/released/{spec.name.rpartition('.')[2]}")
+    return Table(warehouse.spark, f"{warehouse.root}/released/{spec.short_name}")
 
 
 def release_passing(warehouse: Warehouse, sources: Sources) -> DataFrame:

@@ -148,6 +148,10 @@ class TableSpec:
     bookkeeping: tuple[Field, ...] = ()
     partition_column: str | None = None
 
+    @property
+    def short_name(self) -> str:
+        return self.name.rpartition(".")[2]
+
     @property
     def key(self) -> str:
         return self.fields[0].name

@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.globalTempDatabase": "dw",
     # Recording the Python call site of every column costs more than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs the same few hundred generated classes for every batch.

@@ -1,18 +1,17 @@
 """The command line: ``python -m starmart COMMAND ...``."""
 
 import argparse
-import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.batch import Batch
-from starmart.jobs import dimensions, facts, history, loads, models, quality, reports, staging, streams
-from starmart.plans import loader, maintenance, publishing
+from starmart.jobs.catalog import all_jobs
+from starmart.plans import loader, maintenance, publishing, status_changes
 from starmart.plans.end_to_end import run_drop
 from starmart.plans.sales import sales_from_warehouse
 from starmart.plans.staging import Staging, Typing
@@ -31,18 +30,6 @@ OPTIONAL_STEPS = {"returns": loader.RETURNS, "summary": loader.SUMMARY, "growing
 ROWS_SHOWN = 50
 
 
-def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The jobs over a data folder, by name."""
-    return {
-        name: function
-        for module in (staging, dimensions, facts, loads, reports, history, quality, streams, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
-    }
-
-
 @freeing_intermediates()
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -89,7 +76,10 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge_updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a data folder's order status changes into the loaded facts."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.merge_order_updates(warehouse, read_input(spark, args.data, "raw_order_updates"), Batch(args.load_time))
+    batch = Batch(args.load_time)
+    status_changes.merge_order_updates(warehouse, read_input(spark, args.data, "raw_order_updates"), batch)
+    if args.returns:
+        status_changes.sync_returns(warehouse, batch)
     return _log_of(warehouse)
 
 
@@ -164,10 +154,11 @@ def _parser() -> argparse.ArgumentParser:
         "--options": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
         "report": {"choices": publishing.STANDARD_REPORTS},
         "job": {"choices": all_jobs(), "metavar": "job", "help": "one of: %(choices)s"},
-        "--load-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "names the batch; default now"},
+        "--load-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "batch time; default now"},
         "--batch-time": {"type": datetime.fromisoformat, "help": "load time of a batch whose undo stopped midway"},
         "--through": {"type": date.fromisoformat, "default": date.max, "help": "the last extract date to load"},
         "--strict": {"action": "store_true", "help": "refuse the batch instead of quarantining bad rows"},
+        "--returns": {"action": "store_true", "help": "then bring the returns in line with the facts"},
         "--also": {"action": "append", "default": [], "choices": OPTIONAL_STEPS, "help": "a further load step"},
         "--files": {"action": "append", "default": [], "metavar": "SOURCE=REGEX", "help": "a source's file names"},
         "--typing": {"choices": [typing.value for typing in Typing], "default": Typing.DECLARED.value},
@@ -179,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         "check-headers": (_check_headers, "drop --files"),
         "load": (_load, "data warehouse --load-time --also --strict"),
         "catch-up": (_catch_up, "data warehouse --through --also --strict"),
-        "merge-updates": (_merge_updates, "data warehouse --load-time"),
+        "merge-updates": (_merge_updates, "data warehouse --load-time --returns"),
         "roll-back": (_roll_back, "warehouse --batch-time"),
         "compact": (_compact, "warehouse"),
         "verify": (_verify, "warehouse"),

@@ -35,6 +35,10 @@ def date_attributes(day: str) -> dict[str, Column]:
     }
 
 
+def calendar_rows(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    return date_series(spark, first, last).withColumns(date_attributes("full_date"))
+
+
 def in_calendar(day: str) -> Column:
     """Whether the default calendar has the day; null for a null day."""
     return F.expr(f"{day} >= DATE '{FIRST_DAY}' AND {day} <= DATE '{LAST_DAY}'")

@@ -21,13 +21,14 @@ def total_or_zero(amount: str, where: Column | None = None) -> Column:
     return or_zero(F.sum(amount if where is None else F.when(where, F.col(amount))))
 
 
-def rounded_mean(whole_numbers: str, places: int) -> Column:
+def rounded_mean(whole_numbers: str, places: int, weight: str = "1") -> Column:
     """Mean rounded once from its exact value, halves away from zero; null without values.
 
     Spark's own mean of decimals keeps four more places and so rounds twice: 3.00496 would become 3.01.
     """
-    exact = F.try_divide(F.sum(whole_numbers).cast("decimal(20,0)"), F.count(whole_numbers))
-    return exact.cast(f"decimal(10,{places})")
+    weighted_sum = f"CAST(sum(bigint({whole_numbers}) * {weight}) AS decimal(20,0))"
+    weights = f"sum(IF({whole_numbers} IS NULL, 0, {weight}))"
+    return F.expr(f"CAST(try_divide({weighted_sum}, {weights}) AS decimal(10,{places}))")
 
 
 def share(part: Column, whole: Column) -> Column:

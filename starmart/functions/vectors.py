@@ -1,0 +1,18 @@
+"""Points given as arrays of doubles."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nearest_centre(point: str, centres: Sequence[Sequence[float]]) -> Column:
+    """The number, from 1, of the centre nearest to a point; of several, the first.
+
+    The centres go in as one constant, so that a loop which moves them reuses its generated code.
+    """
+    listed = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    squares = f"zip_with({point}, centre, (a, b) -> (a - b) * (a - b))"
+    distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    return F.expr(f"array_min(transform({listed}, (centre, place) -> struct({distance}, place + 1 AS number))).number")

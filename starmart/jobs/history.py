@@ -61,7 +61,9 @@ def category_revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame
     return history.category_revenue_by_version(facts, members.product_history(sources))
 
 
-def state_revenue_of_unmoved_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def state_revenue_of_unmoved_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The state report as an incrementally loaded warehouse gives it: without the facts of expired addresses."""
     warehouse = caught_up_warehouse(spark, data_dir, warehouse_dir)
     return standard.state_revenue(sales_from_warehouse(warehouse, current_only=True))

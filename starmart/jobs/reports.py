@@ -61,6 +61,11 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payment_mix(sources["orders"], sources["payments"])
 
 
+def allocate_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payment shared out over its products to the cent, so that it counts once in any total."""
+    return revenue.allocate_payments(read_sales(spark, data_dir))
+
+
 def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns against orders per category and quarter."""
     return revenue.category_return_rates(read_sales(spark, data_dir))

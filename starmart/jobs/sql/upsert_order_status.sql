@@ -1,12 +1,6 @@
-WITH winners AS (
-    SELECT order_id, order_status, updated_at, order_delivered_customer_date::DATE AS delivered_date
-    FROM raw_order_updates
-    WHERE order_id IS NOT NULL AND order_status IS NOT NULL AND updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, row_id DESC) = 1
-)
 SELECT order_id, order_item_id, price, coalesce(w.order_status, f.order_status) AS order_status,
        date_key AS order_delivered_date_key,
        (coalesce(w.delivered_date, f.delivered_date) - estimated_date)::INTEGER AS delivery_days, updated_at
 FROM facts f
-LEFT JOIN winners w USING (order_id)
+LEFT JOIN winning_updates w USING (order_id)
 LEFT JOIN calendar_days ON full_date = coalesce(w.delivered_date, f.delivered_date)

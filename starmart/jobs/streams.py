@@ -38,7 +38,8 @@ def stream_customer_history(spark: SparkSession, data_dir: str, warehouse_dir: s
     warehouse = Warehouse.at(spark, warehouse_dir)
     geolocation = Sources.read(spark, data_dir)["geolocation"]
     loads.track_customers(_feed(spark, data_dir, "raw_customers"), warehouse, geolocation).awaitTermination()
-    return warehouse.read_stored(DIM_CUSTOMER).select("customer_id", "version_no", *CUSTOMER_TRACKING.tracked, *VALIDITY)
+    versions = warehouse.read_stored(DIM_CUSTOMER)
+    return versions.select("customer_id", "version_no", *CUSTOMER_TRACKING.tracked, *VALIDITY)
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,7 +56,8 @@ def stream_fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def stream_daily_revenue(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep daily order and revenue totals in step with arriving orders, and return them."""
     totals = live_tables.DailyRevenue(spark, table_dir or scratch_folder(spark, "daily-revenue"))
-    totals.follow(_feed(spark, data_dir, "raw_orders"), read_input(spark, data_dir, "raw_order_items")).awaitTermination()
+    items = read_input(spark, data_dir, "raw_order_items")
+    totals.follow(_feed(spark, data_dir, "raw_orders"), items).awaitTermination()
     return totals.read()
 
 

@@ -25,7 +25,7 @@ def forecast_daily_orders(sales: Sales, first_day: date, days: int = 28) -> Data
     Beside each forecast stand the actual count and the naive guess: the same weekday of the last known week.
     """
     counts = materialize(
-        sales("order_id", "customer_state", "purchase_date")
+        sales.totals("order_id", "customer_state", "purchase_date")
         .where(F.isnotnull("customer_state") & (F.col("purchase_date") < first_day + timedelta(days)))
         .groupBy("customer_state", F.datediff("purchase_date", F.lit(first_day)).alias("day"))
         .agg(F.count_distinct("order_id").alias("orders"))

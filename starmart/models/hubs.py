@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starmart.functions.vectors import nearest_centre
 from starmart.plans.members import zip_positions
 from starmart.sources.literals import literal_rows
 from starmart.sources.scratch import materialize
@@ -38,9 +39,8 @@ def place_hubs(customers: DataFrame, geolocation: DataFrame, hubs: int = 8, iter
 
 def _assign(sites: DataFrame, positions: Sequence[Position]) -> dict[int, Row]:
     """For each hub that is nearest to any site, a row of `HUB_COLUMNS` about those sites."""
-    distances = ", ".join(f"hypot(latitude - ({lat!r}D), longitude - ({lng!r}D))" for lat, lng in positions)
-    assigned = sites.selectExpr("*", f"array({distances}) AS distances")
-    summary = assigned.groupBy(F.expr("int(array_position(distances, array_min(distances))) AS hub_no")).agg(
+    assigned = sites.withColumn("hub_no", nearest_centre("array(latitude, longitude)", positions))
+    summary = assigned.groupBy("hub_no").agg(
         F.expr("sum(latitude * weight) / sum(weight) AS latitude"),
         F.expr("sum(longitude * weight) / sum(weight) AS longitude"),
         F.expr("count(*) AS sites"),

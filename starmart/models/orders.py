@@ -35,7 +35,8 @@ def predict_late_delivery(sales: Sales, geolocation: DataFrame, score_from: date
     """
     dates = ("purchase_date", "estimated_date", "delivery_days")
     facts = with_distance(sales("order_id", "seller_id", "seller_zip_code", "customer_zip_code", *dates), geolocation)
-    extremes = [F.min("purchase_date").alias("purchase_date"), *(F.max(c).alias(c) for c in (*dates[1:], "distance_km"))]
+    greatest = (F.max(name).alias(name) for name in ("estimated_date", "delivery_days", "distance_km"))
+    extremes = [F.min("purchase_date").alias("purchase_date"), *greatest]
     parcels = materialize(facts.groupBy("order_id", "seller_id").agg(*extremes))
 
     promised = F.datediff("estimated_date", "purchase_date")
@@ -57,7 +58,8 @@ def predict_late_delivery(sales: Sales, geolocation: DataFrame, score_from: date
         )
     )
     usual_days = orders.agg(F.avg("days_taken")).collect()[0][0] or 0.0
-    by_seller = spread_join(parcels.select("order_id", "seller_id"), orders.select("order_id", "days_taken"), "order_id")
+    days_taken = orders.select("order_id", "days_taken")
+    by_seller = spread_join(parcels.select("order_id", "seller_id"), days_taken, "order_id")
     seller_delays = (
         _with_delay(by_seller, "seller_id", usual_days)
         .groupBy("order_id")
@@ -90,12 +92,13 @@ def predict_review_score(sales: Sales, score_from: date) -> DataFrame:
         "delivered": F.count_if(is_delivered()) > 0,
         "void": F.count_if(is_void()) > 0,
         "under_way": lateness.isNull() & F.expr("count_if(order_status = 'shipped') > 0"),
-        "log_lines": _log_size(F.count("*")),
+        "log_lines": _log_size(F.sum("lines")),
         "log_price": _log_size(F.sum("price")),
         "log_freight": _log_size(F.sum("freight_value")),
     }
+    of_order = ("order_id", "order_status", "purchase_date", "delivery_days", "review_score")
     orders = materialize(
-        sales("order_id", "order_status", "purchase_date", "delivery_days", "price", "freight_value", "review_score")
+        sales.totals(*of_order, "price", "freight_value")
         .groupBy("order_id")
         .agg(
             (F.min("purchase_date") < score_from).alias("trains"),

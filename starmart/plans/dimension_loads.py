@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import FIRST_DAY, LAST_DAY, date_attributes, date_series
+from starmart.functions.calendar import FIRST_DAY, LAST_DAY, calendar_rows, date_attributes
 from starmart.operators import history
 from starmart.operators.constraints import enforce
 from starmart.operators.joins import union_all
@@ -73,9 +73,14 @@ def load_growing_calendar(
     return _add_members(warehouse, intake, DIM_DATE, union_all([*initial, added]))
 
 
+def create_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
+    """Write every day from `first` to `last` ahead of any batch, unless there is a calendar already."""
+    if warehouse.read(DIM_DATE).isEmpty():
+        warehouse.replace(DIM_DATE, calendar_rows(warehouse.spark, first, last))
+
+
 def _initial_calendar(intake: Intake, first: date, last: date) -> DataFrame:
-    days = date_series(intake.sources.spark, first, last).withColumns(date_attributes("full_date"))
-    return intake.batches[0].stamp(days)
+    return intake.batches[0].stamp(calendar_rows(intake.sources.spark, first, last))
 
 
 def load_payment_types(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
@@ -175,7 +180,11 @@ def _merge_history(
     no_id = F.when(F.isnull(tracking.member), "null_id")
     added, applied, _ = run_concurrently(
         warehouse.spark,
-        [merge, lambda: rows_per_batch(incoming), lambda: _quarantine(warehouse, intake, quarantine, member, raw, no_id)],
+        [
+            merge,
+            lambda: rows_per_batch(incoming),
+            lambda: _quarantine(warehouse, intake, quarantine, member, raw, no_id),
+        ],
     )
     counts = {}
     for batch_id, rows in applied.items():
@@ -198,7 +207,8 @@ def refresh_geography(warehouse: Warehouse, sources: Sources) -> None:
     stored = warehouse.read(DIM_GEOGRAPHY)
     places = members.geography(sources)
     key = DIM_GEOGRAPHY.key
-    added = assign_keys(places.join(stored, "zip_code", "left_anti"), key, ["zip_code"], after=greatest_key(stored, key))
+    newcomers = places.join(stored, "zip_code", "left_anti")
+    added = assign_keys(newcomers, key, ["zip_code"], after=greatest_key(stored, key))
     refreshed = places.join(stored.select("zip_code", key), "zip_code")
     unmentioned = stored.join(places, "zip_code", "left_anti")
     warehouse.replace(DIM_GEOGRAPHY, union_all([added, refreshed, unmentioned]))

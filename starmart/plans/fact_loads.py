@@ -64,7 +64,7 @@ def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date
     """
     headers = lookups.with_member_key(lines.order_headers(sources["orders"]), warehouse, "customer", day)
     headers = lines.with_order_figures(headers, sources["payments"], sources["reviews"])
-    headers = lookups.with_payment_type_key(lookups.with_day_keys(headers, warehouse), warehouse)
+    headers = lookups.with_payment_type_key(lookups.with_order_day_keys(headers, warehouse), warehouse)
     for member in ("seller", "product"):
         items = lookups.with_member_key(items, warehouse, member, day)
     return lines.join_lines(items, headers)
@@ -149,7 +149,7 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, first: date, last:
     timeline of their keys and figures into the join, so the lines themselves are never shuffled.
     """
     timelines = {member: lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS}
-    headers = lookups.with_day_keys(lines.order_headers(sources["orders"]), warehouse)
+    headers = lookups.with_order_day_keys(lines.order_headers(sources["orders"]), warehouse)
     items, headers = lines.with_ready_days(
         sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
     )
@@ -175,15 +175,17 @@ def _waiting_after_each_batch(tried: DataFrame, intake: Intake) -> dict[str, int
     return {intake.batch_of(day).id: count for day, count in waiting.groupBy("day").sum("count").collect()}
 
 
+def returns_of(facts: DataFrame, *also: str) -> DataFrame:
+    """A return, as yet without a key, for each cancelled fact."""
+    kept = ("order_key", "order_id", "customer_key", "product_key", "review_score", "etl_loaded_at", "etl_batch_id")
+    return facts.where(is_canceled()).selectExpr(*kept, "price AS original_price", *also)
+
+
 def load_returns(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     """Add a return for each cancelled fact of these batches. Orders carry no cancellation date or reason."""
-    canceled = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id").isin(intake.batch_ids) & is_canceled())
-    kept = ("order_id", "customer_key", "product_key", "review_score", "etl_loaded_at", "etl_batch_id")
-    returns = number_rows(
-        canceled.selectExpr(*kept, "price AS original_price").hint("rebalance"),
-        FACT_RETURNS.key,
-        after=greatest_key(rows_before(warehouse, FACT_RETURNS, intake), FACT_RETURNS.key),
-    )
+    facts = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id").isin(intake.batch_ids))
+    last_key = greatest_key(rows_before(warehouse, FACT_RETURNS, intake), FACT_RETURNS.key)
+    returns = number_rows(returns_of(facts).hint("rebalance"), FACT_RETURNS.key, after=last_key)
     enforce(returns, FACT_RETURNS)
     warehouse.replace_partitions(FACT_RETURNS, returns, intake.batch_ids)
     return {batch_id: Counts(inserted=rows) for batch_id, rows in rows_per_batch(returns).items()}

@@ -37,9 +37,12 @@ class Intake:
     def load_dates(self) -> list[date]:
         return [batch.load_date for batch in self.batches]
 
-    def among(self, batches: Iterable[Batch]) -> "Intake":
-        """This intake with only those of its batches that are among the given ones."""
-        return replace(self, batches=tuple(sorted(set(self.batches).intersection(batches))))
+    def excluding(self, batch_ids: set[str]) -> "Intake":
+        return replace(self, batches=tuple(batch for batch in self.batches if batch.id not in batch_ids))
+
+    def in_parts(self, size: int) -> list["Intake"]:
+        """Consecutive intakes of at most `size` batches."""
+        return [replace(self, batches=self.batches[at : at + size]) for at in range(0, len(self.batches), size)]
 
     def batch_of(self, extract_date: date) -> Batch:
         return Batch.of_extract(extract_date) if self.by_extract else self.batches[0]

@@ -59,10 +59,13 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.round(F.avg("review_score")).cast("smallint").alias("review_score"))
 
 
+def order_figures(payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    return payments_per_order(payments).join(reviews_per_order(reviews), "order_id", "full")
+
+
 def with_order_figures(rows: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the payment and review figures of each row's order."""
-    figures = payments_per_order(payments).join(reviews_per_order(reviews), "order_id", "full")
-    return spread_join(rows, figures, "order_id", "left")
+    return spread_join(rows, order_figures(payments, reviews), "order_id", "left")
 
 
 def figure_timelines(payments: DataFrame, reviews: DataFrame, first: date) -> DataFrame:
@@ -176,4 +179,5 @@ def is_loaded() -> Column:
 
 def _last_of(*days: str) -> Column:
     """The latest of some days; null if any of them is."""
-    return F.expr(f"CASE WHEN {' AND '.join(f'{day} IS NOT NULL' for day in days)} THEN greatest({', '.join(days)}) END")
+    all_known = " AND ".join(f"{day} IS NOT NULL" for day in days)
+    return F.expr(f"CASE WHEN {all_known} THEN greatest({', '.join(days)}) END")

@@ -80,8 +80,8 @@ def catch_up(
     """Apply every extract up to `through` that isn't loaded yet.
 
     Each extract stays a batch of its own, with the rows, lineage and audit entries that `load_extract` would
-    give it. But each table is read and written once for up to `MAX_BATCHES_PER_PASS` of them, and a line that
-    waits through several of those is quarantined only if it is still refused in the end.
+    give it. But each dimension is written once for all of them, and the facts once per `MAX_BATCHES_PER_PASS`.
+    A line that waits through several batches of a pass is quarantined only if it is still refused in the end.
     """
     warehouse.create()
     days = [day for day in sources.extract_dates() if day <= through]
@@ -96,14 +96,11 @@ def run_steps(warehouse: Warehouse, intake: Intake, steps: Steps, strict: bool =
     pending = _pending(warehouse, intake, steps)
     if strict and pending:
         gate.require_clean(warehouse, pending)
-    dimensions = [spec for spec in pending if spec in DIMENSIONS]
-    facts = [spec for spec in pending if spec in FACTS]
-    derived = [spec for spec in pending if spec not in STAR]
-    to_do = sorted({batch for left in pending.values() for batch in left.batches})
-    for start in range(0, len(to_do), MAX_BATCHES_PER_PASS):
-        in_pass = {spec: left.among(to_do[start : start + MAX_BATCHES_PER_PASS]) for spec, left in pending.items()}
-        for wave in (dimensions, facts, derived):
-            _run_wave(warehouse, {spec: in_pass[spec] for spec in wave if in_pass[spec].batches}, steps)
+    _run_wave(warehouse, {spec: left for spec, left in pending.items() if spec in DIMENSIONS}, steps)
+    if FACT_ORDERS in pending:
+        for part in pending[FACT_ORDERS].in_parts(MAX_BATCHES_PER_PASS):
+            _run_wave(warehouse, {FACT_ORDERS: part}, steps)
+    _run_wave(warehouse, {spec: left for spec, left in pending.items() if spec not in STAR}, steps)
 
 
 def _pending(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSpec, Intake]:
@@ -115,7 +112,7 @@ def _pending(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSp
         done[row.table_name].add(row.batch_id)
     pending = {}
     for spec in steps:
-        left = intake.among([batch for batch in intake.batches if batch.id not in done[spec.name]])
+        left = intake.excluding(done[spec.name])
         if not left.batches:
             continue
         latest = max(done[spec.name], default="")

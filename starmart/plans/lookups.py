@@ -13,15 +13,19 @@ from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PAYMENT_TYPE, DIM_PRODU
 _HISTORIES = {"customer": DIM_CUSTOMER, "product": DIM_PRODUCT}
 
 
-def with_day_keys(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the keys of `purchase_date` and `delivered_date`; the one calendar serves both roles."""
+def with_day_key(rows: DataFrame, warehouse: Warehouse, **day_by_key: str) -> DataFrame:
+    """Add the calendar's key for some date columns, as in ``cancel_date_key="cancel_date"``."""
     calendar = warehouse.read_stored(DIM_DATE)
-    for role in ("purchase", "delivered"):
-        days = calendar.selectExpr(f"full_date AS {role}_date", f"date_key AS order_{role}_date_key")
-        rows = spread_join(rows, days, f"{role}_date", "left")
+    for key, day in day_by_key.items():
+        rows = spread_join(rows, calendar.selectExpr(f"full_date AS {day}", f"date_key AS {key}"), day, "left")
     return rows
 
 
+def with_order_day_keys(headers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    roles = {"order_purchase_date_key": "purchase_date", "order_delivered_date_key": "delivered_date"}
+    return with_day_key(headers, warehouse, **roles)
+
+
 def with_payment_type_key(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return spread_join(rows, warehouse.read(DIM_PAYMENT_TYPE), "payment_type", "left")
 

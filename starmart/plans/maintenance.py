@@ -1,13 +1,14 @@
-"""Changes to facts and dimensions that are loaded already: undoing a batch, merging statuses, compacting."""
+"""Upkeep of a loaded warehouse: undoing a batch and compacting the facts."""
 
-from pyspark.sql import DataFrame, Observation, Row
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.batch import Batch
 from starmart.operators.history import without_batches
-from starmart.operators.joins import spread_join, union_all
 from starmart.plans import audit
-from starmart.plans.audit import Counts, Entry
+from starmart.plans.audit import Entry
 from starmart.plans.summaries import undo_monthly_refresh
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import (
@@ -22,12 +23,10 @@ from starmart.schemas import (
     REJECTED_LINES,
     REJECTED_PRODUCTS,
     REJECTED_SELLERS,
-    REJECTED_UPDATES,
     WAITING_ITEMS,
     TableSpec,
 )
 from starmart.session import run_concurrently
-from starmart.sources.scratch import freeing_intermediates, materialize
 
 # The tables that a batch adds rows to. Those that refer to others come first.
 _UNDO_ORDER = (
@@ -35,8 +34,6 @@ _UNDO_ORDER = (
     (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_PAYMENT_TYPE, DIM_DATE),
 )
 
-COMPLETE_UPDATE = "order_id IS NOT NULL AND order_status IS NOT NULL AND updated_at IS NOT NULL"
-
 
 class RewriteMismatch(RuntimeError):
     """A rewritten table doesn't hold the rows of the original."""
@@ -61,7 +58,7 @@ def roll_back(warehouse: Warehouse, batch: Batch | None = None) -> Batch | None:
     audit.record(warehouse, (Entry(batch, load.table_name, status=audit.ROLLED_BACK) for load in sorted(loads)))
     undo_monthly_refresh(warehouse, batch.id)
     for specs in _UNDO_ORDER:
-        run_concurrently(warehouse.spark, (lambda spec=spec: _remove_batch(warehouse, spec, batch) for spec in specs))
+        run_concurrently(warehouse.spark, (partial(_remove_batch, warehouse, spec, batch) for spec in specs))
     return batch
 
 
@@ -75,64 +72,6 @@ def _remove_batch(warehouse: Warehouse, spec: TableSpec, batch: Batch) -> None:
         table.replace(without_batches(table.read(), [batch.id]))
 
 
-@freeing_intermediates()
-def merge_order_updates(warehouse: Warehouse, updates: DataFrame, batch: Batch) -> None:
-    """Apply each order's latest status change to its stored facts, keeping their keys.
-
-    A fact takes a change only if it is newer than the one that it has, so a feed may come twice or out of order.
-    Only the batches that hold a changed fact are rewritten. Updates that are incomplete or match no fact go to
-    quarantine.
-    """
-    complete = updates.where(COMPLETE_UPDATE)
-    winners = materialize(_winning_updates(complete, warehouse.read(DIM_DATE)))
-    facts = warehouse.read_stored(FACT_ORDERS)
-    is_newer = F.expr(
-        "new_updated_at IS NOT NULL AND (updated_at IS NULL OR (new_updated_at, new_row_id) > (updated_at, update_row_id))"
-    )
-    matches = materialize(
-        spread_join(facts, winners, "order_id").groupBy("order_id", "etl_batch_id").agg(F.count_if(is_newer).alias("facts"))
-    )
-    changed = dict(matches.where("facts > 0").groupBy("etl_batch_id").sum("facts").collect())
-
-    redelivered = is_newer & F.isnotnull("new_delivered_date")
-    changes = {
-        "order_status": (is_newer, F.col("new_status")),
-        "updated_at": (is_newer, F.col("new_updated_at")),
-        "update_row_id": (is_newer, F.col("new_row_id")),
-        "order_delivered_date_key": (redelivered, F.col("new_date_key")),
-        "delivery_days": (redelivered, F.datediff("new_delivered_date", "estimated_date")),
-    }
-    merged = spread_join(facts.where(F.col("etl_batch_id").isin(*changed)), winners, "order_id", "left").withColumns(
-        {name: F.when(applies, value).otherwise(F.col(name)) for name, (applies, value) in changes.items()}
-    )
-
-    unmatched = spread_join(complete, matches.select("order_id"), "order_id", "left_anti")
-    incomplete = updates.where(f"NOT ({COMPLETE_UPDATE})")
-    set_aside = Observation()
-    rejected = union_all(
-        [unmatched.withColumn("reason", F.lit("unknown_order")), incomplete.withColumn("reason", F.lit("incomplete"))]
-    ).observe(set_aside, F.count("*").alias("rows"))
-    run_concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace_partitions(FACT_ORDERS, merged, changed),
-            lambda: warehouse.replace_partitions(REJECTED_UPDATES, batch.stamp(rejected), [batch.id]),
-        ],
-    )
-    counts = Counts(updated=sum(changed.values()), skipped=set_aside.get["rows"])
-    audit.record(warehouse, [Entry(batch, FACT_ORDERS.name, counts, audit.MERGED, "order status changes")])
-
-
-def _winning_updates(updates: DataFrame, calendar: DataFrame) -> DataFrame:
-    change = F.expr(
-        "struct(updated_at AS new_updated_at, row_id AS new_row_id, order_status AS new_status,"
-        " CAST(order_delivered_customer_date AS date) AS new_delivered_date)"
-    )
-    winners = updates.groupBy("order_id").agg(F.max(change).alias("change")).select("order_id", "change.*")
-    days = calendar.selectExpr("full_date AS new_delivered_date", "date_key AS new_date_key")
-    return spread_join(winners, days, "new_delivered_date", "left")
-
-
 def compact_facts(warehouse: Warehouse) -> None:
     """Rewrite the facts into folders by purchase month, with files of even size that are sorted by status and day.
 

@@ -13,6 +13,7 @@ from starmart.sources.extracts import Sources
 
 CUSTOMER_TRACKING = Tracking("customer_id", ("customer_city", "customer_state", "customer_zip_code"))
 PRODUCT_TRACKING = Tracking("product_id", ("product_category", "product_weight_g", "product_length_cm"))
+COORDINATES = ("latitude", "longitude")
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
@@ -46,7 +47,7 @@ def geocode(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Add the centroid of each customer's zip; a coordinate is null if it is unknown or doesn't fit its column."""
     centroids = zip_centroids(geolocation).selectExpr(
         "zip_code AS customer_zip_code",
-        *(f"try_cast({name} AS {DIM_CUSTOMER.field(name).stored_type}) AS {name}" for name in ("latitude", "longitude")),
+        *(f"try_cast({name} AS {DIM_CUSTOMER.field(name).stored_type}) AS {name}" for name in COORDINATES),
     )
     return spread_join(customers, centroids, "customer_zip_code", "left")
 

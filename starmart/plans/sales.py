@@ -5,9 +5,10 @@ behind those are joined. It runs unchanged on a stored star schema (`sales_from_
 of the sources would store (`sales_from_sources`).
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
-from functools import partial
-from typing import NamedTuple, Protocol
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,23 @@ SELLER_ATTRIBUTES = ("seller_city", "seller_state", "seller_zip_code")
 PAYMENT_FIGURES = ("payment_value", "payment_installments", "payment_type")
 
 
-class Sales(Protocol):
+class Sales(ABC):
+    @abstractmethod
     def __call__(self, *columns: str) -> DataFrame:
         """One row per fact, with these columns."""
 
+    def totals(self, *columns: str) -> DataFrame:
+        """For reports that need nothing of an item but `price` and `freight_value`.
+
+        A row may stand for several facts of one order. `lines` counts them and those two columns are their sums.
+        Every other column, `payment_value` too, has the value that each of them has.
+        """
+        return self(*columns).withColumn("lines", F.lit(1))
+
 
 def sales_from_sources(sources: Sources) -> Sales:
     """The lines that the fact table takes, with their members as they are after the latest extract."""
-    return partial(_source_sales, sources)
+    return _SourceSales(sources)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> Sales:
@@ -48,40 +58,58 @@ def sales_from_warehouse(warehouse: Warehouse, current_only: bool = False) -> Sa
     With `current_only`, a fact is left out if a version that it takes a column from has expired. Revenue seen
     that way shrinks as customers move and products change.
     """
-    return partial(_stored_sales, warehouse, current_only)
+    return _StoredSales(warehouse, current_only)
 
 
-def _source_sales(sources: Sources, *columns: str) -> DataFrame:
-    headers = lines.order_headers(sources["orders"]).where(in_calendar("purchase_date"))
-    if "delivered_date" in columns:
+@dataclass(frozen=True)
+class _SourceSales(Sales):
+    sources: Sources
+
+    def __call__(self, *columns: str) -> DataFrame:
+        headers, figures = self._headers(columns), self._order_figures(columns)
+        if figures is not None:
+            headers = spread_join(headers, figures, "order_id", "left")
+        return lines.join_lines(self._items(columns), headers).selectExpr(*columns)
+
+    def totals(self, *columns: str) -> DataFrame:
+        """Items are added up before they are shuffled, and so meet their order's figures without moving again."""
+        sums = (F.sum(name).alias(name) for name in ("price", "freight_value"))
+        baskets = self._items(columns).groupBy("order_id").agg(F.count("*").alias("lines"), *sums)
+        figures = self._order_figures(columns)
+        if figures is not None:
+            baskets = baskets.join(figures, "order_id", "left")
+        return lines.join_lines(baskets, self._headers(columns)).selectExpr(*columns, "lines")
+
+    def _headers(self, columns: Collection[str]) -> DataFrame:
+        headers = lines.order_headers(self.sources["orders"]).where(in_calendar("purchase_date"))
         headers = headers.withColumn("delivered_date", F.when(in_calendar("delivered_date"), F.col("delivered_date")))
-    headers = spread_join(headers, _current_members(sources, "customer", columns), "customer_id")
-
-    wants_payments, wants_reviews = bool(_wanted(PAYMENT_FIGURES, columns)), "review_score" in columns
-    if wants_payments and wants_reviews:
-        headers = lines.with_order_figures(headers, sources["payments"], sources["reviews"])
-    elif wants_payments:
-        headers = spread_join(headers, lines.payments_per_order(sources["payments"]), "order_id", "left")
-    elif wants_reviews:
-        headers = spread_join(headers, lines.reviews_per_order(sources["reviews"]), "order_id", "left")
-
-    items = sources["order_items"].where("order_item_id IS NOT NULL AND price IS NOT NULL")
-    for member in ("seller", "product"):
-        items = spread_join(items, _current_members(sources, member, columns), f"{member}_id")
-    return lines.join_lines(items, headers).selectExpr(*columns)
-
-
-def _current_members(sources: Sources, member: str, columns: Collection[str]) -> DataFrame:
-    """One row per known member. Its history is worked out only if one of its attributes is wanted."""
-    attributes, current = {
-        "customer": (CUSTOMER_ATTRIBUTES, lambda: members.customer_history(sources).where("is_current")),
-        "product": (PRODUCT_ATTRIBUTES, lambda: members.product_history(sources).where("is_current")),
-        "seller": (SELLER_ATTRIBUTES, lambda: members.known_sellers(sources)),
-    }[member]
-    wanted = _wanted(attributes, columns)
-    if wanted:
-        return current().selectExpr(f"{member}_id", *wanted)
-    return sources[f"{member}s"].selectExpr(f"{member}_id").distinct()
+        return spread_join(headers, self._members("customer", columns), "customer_id")
+
+    def _items(self, columns: Collection[str]) -> DataFrame:
+        items = self.sources["order_items"].where("order_item_id IS NOT NULL AND price IS NOT NULL")
+        for member in ("seller", "product"):
+            items = spread_join(items, self._members(member, columns), f"{member}_id")
+        return items
+
+    def _order_figures(self, columns: Collection[str]) -> DataFrame | None:
+        wants_payments, wants_reviews = bool(_wanted(PAYMENT_FIGURES, columns)), "review_score" in columns
+        if wants_payments and wants_reviews:
+            return lines.order_figures(self.sources["payments"], self.sources["reviews"])
+        if wants_payments:
+            return lines.payments_per_order(self.sources["payments"])
+        return lines.reviews_per_order(self.sources["reviews"]) if wants_reviews else None
+
+    def _members(self, member: str, columns: Collection[str]) -> DataFrame:
+        """One row per known member. Its history is worked out only if one of its attributes is wanted."""
+        attributes, current = {
+            "customer": (CUSTOMER_ATTRIBUTES, lambda: members.customer_history(self.sources).where("is_current")),
+            "product": (PRODUCT_ATTRIBUTES, lambda: members.product_history(self.sources).where("is_current")),
+            "seller": (SELLER_ATTRIBUTES, lambda: members.known_sellers(self.sources)),
+        }[member]
+        wanted = _wanted(attributes, columns)
+        if wanted:
+            return current().selectExpr(f"{member}_id", *wanted)
+        return self.sources[f"{member}s"].selectExpr(f"{member}_id").distinct()
 
 
 def _wanted(offered: Iterable[str], columns: Collection[str]) -> list[str]:
@@ -100,30 +128,37 @@ def _same(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+def _versioned(member: str, attributes: Iterable[str]) -> dict[str, str]:
+    return {**_same(f"{member}_id", *attributes), f"{member}_version": "version_no"}
+
+
 _ROLES = (
     _Role("order_purchase_date_key", DIM_DATE, {"purchase_date": "full_date"}),
     _Role("order_delivered_date_key", DIM_DATE, {"delivered_date": "full_date"}),
     _Role("payment_type_key", DIM_PAYMENT_TYPE, _same("payment_type")),
     _Role("seller_key", DIM_SELLER, _same("seller_id", *SELLER_ATTRIBUTES)),
-    _Role("product_key", DIM_PRODUCT, {**_same("product_id", *PRODUCT_ATTRIBUTES), "product_version": "version_no"}),
-    _Role("customer_key", DIM_CUSTOMER, {**_same("customer_id", *CUSTOMER_ATTRIBUTES), "customer_version": "version_no"}),
+    _Role("product_key", DIM_PRODUCT, _versioned("product", PRODUCT_ATTRIBUTES)),
+    _Role("customer_key", DIM_CUSTOMER, _versioned("customer", CUSTOMER_ATTRIBUTES)),
 )
 
 
-def _stored_sales(warehouse: Warehouse, current_only: bool, *columns: str) -> DataFrame:
-    sales = warehouse.read_stored(FACT_ORDERS)
-    for role in _ROLES:
-        wanted = _wanted(role.columns, columns)
-        if not wanted:
-            continue
-        dimension, how = warehouse.read_stored(role.dimension), "left"
-        if current_only and "is_current" in dimension.columns:
-            dimension, how = dimension.where("is_current"), "inner"
-        dimension = dimension.selectExpr(
-            f"{role.dimension.key} AS {role.foreign_key}", *(f"{role.columns[name]} AS {name}" for name in wanted)
-        )
-        sales = spread_join(sales, dimension, role.foreign_key, how)
-    return sales.selectExpr(*columns)
+@dataclass(frozen=True)
+class _StoredSales(Sales):
+    warehouse: Warehouse
+    current_only: bool
+
+    def __call__(self, *columns: str) -> DataFrame:
+        sales = self.warehouse.read_stored(FACT_ORDERS)
+        for role in _ROLES:
+            wanted = [f"{role.columns[name]} AS {name}" for name in _wanted(role.columns, columns)]
+            if not wanted:
+                continue
+            dimension, how = self.warehouse.read_stored(role.dimension), "left"
+            if self.current_only and "is_current" in dimension.columns:
+                dimension, how = dimension.where("is_current"), "inner"
+            dimension = dimension.selectExpr(f"{role.dimension.key} AS {role.foreign_key}", *wanted)
+            sales = spread_join(sales, dimension, role.foreign_key, how)
+        return sales.selectExpr(*columns)
 
 
 def incremental_sales_from_sources(sources: Sources, *columns: str) -> DataFrame:

@@ -121,7 +121,8 @@ def late_arriving_members(sources: Sources) -> DataFrame:
 
     def of_type(member: str, arrivals: DataFrame) -> DataFrame:
         member_id = f"{member}_id"
-        needs = sources[referrers[member_id]].where(f"{member_id} IS NOT NULL").groupBy(member_id, "extract_date").count()
+        referring = sources[referrers[member_id]].where(f"{member_id} IS NOT NULL")
+        needs = referring.groupBy(member_id, "extract_date").count()
         return (
             needs.join(arrivals, member_id, "left")
             .where("arrived IS NULL OR extract_date < arrived")

@@ -28,7 +28,8 @@ def fact_load(sources: Sources) -> DataFrame:
     for member in ("product", "seller"):
         items = spread_join(items, arrivals[member].toDF(f"{member}_id", f"{member}_arrived"), f"{member}_id", "left")
 
-    sound = " AND ".join(f"{name} IS NOT NULL" for name in ("product_arrived", "seller_arrived", "order_item_id", "price"))
+    needed = ("product_arrived", "seller_arrived", "order_item_id", "price")
+    sound = " AND ".join(f"{name} IS NOT NULL" for name in needed)
     loaded = f"IF({sound}, sound_rows, 0)"
     times_counted = {
         "item_rows": "1",

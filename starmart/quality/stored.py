@@ -79,7 +79,8 @@ def _violations_of(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
             findings.append(rows.selectExpr(f"'unique {name}' AS rule", repeats))
         if field.parent:
             dangling = orphans(rows.groupBy(name).count(), name, warehouse.read(field.parent), field.parent.key)
-            findings.append(dangling.selectExpr(f"'foreign_key {name}' AS rule", "coalesce(sum(count), 0) AS violations"))
+            strays = "coalesce(sum(count), 0) AS violations"
+            findings.append(dangling.selectExpr(f"'foreign_key {name}' AS rule", strays))
     return union_all(findings).selectExpr(
         f"'{spec.name}' AS table_name",
         "split_part(rule, ' ', 2) AS column_name",

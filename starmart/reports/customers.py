@@ -16,7 +16,7 @@ _FIFTHS = (20, 40, 60, 80)
 def cohort_retention(sales: Sales) -> DataFrame:
     """For each month's new customers, how many bought, and for how much, in each month from then on."""
     customer_months = (
-        sales("customer_id", "order_status", "purchase_date", "price")
+        sales.totals("customer_id", "order_status", "purchase_date", "price")
         .where(earns_revenue())
         .groupBy("customer_id", month_start("purchase_date").alias("month"))
         .agg(F.sum("price").alias("spent"))
@@ -38,7 +38,7 @@ def customer_rfm(sales: Sales) -> DataFrame:
     A score follows from four exact percentiles, so the customers themselves are never sorted.
     """
     customers = materialize(
-        sales("customer_id", "order_id", "order_status", "purchase_date", "price")
+        sales.totals("customer_id", "order_id", "order_status", "purchase_date", "price")
         .where(earns_revenue())
         .groupBy("customer_id")
         .agg(

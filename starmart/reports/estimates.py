@@ -23,10 +23,10 @@ TRACKED_IDS = 10_000
 def buyer_sketches(sales: Sales) -> DataFrame:
     """A mergeable summary of the delivered lines and their customers, per purchase month and customer state."""
     return (
-        sales("customer_id", "customer_state", "purchase_date", "order_status")
+        sales.totals("customer_id", "customer_state", "purchase_date", "order_status")
         .where(is_delivered())
         .groupBy(month_start("purchase_date").alias("purchase_month"), "customer_state")
-        .agg(F.count("*").alias("line_items"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("buyers"))
+        .agg(F.sum("lines").alias("line_items"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("buyers"))
     )
 
 
@@ -47,7 +47,10 @@ def price_quantiles(sales: Sales, percents: Sequence[int] = (25, 50, 75, 90, 99)
     return (
         sales("product_category", "price")
         .groupBy("product_category")
-        .agg(F.count("*").alias("line_items"), F.percentile_approx("price", fractions, QUANTILE_ACCURACY).alias("prices"))
+        .agg(
+            F.count("*").alias("line_items"),
+            F.percentile_approx("price", fractions, QUANTILE_ACCURACY).alias("prices"),
+        )
         .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "prices")).alias("percentile", "price_estimate"))
         .select("product_category", "percentile", "line_items", "price_estimate")
     )
@@ -65,7 +68,9 @@ def best_sellers(items: DataFrame, least_share: float = 0.002) -> DataFrame:
         sketched = items.where(f"{member}_id IS NOT NULL").selectExpr(
             f"approx_top_k({member}_id, {round(2 / least_share)}, {tracked}) AS top", "count(*) AS total_units"
         )
-        found = sketched.selectExpr(f"'{member}' AS member_type", "inline(top) AS (member_id, units_estimate)", "total_units")
+        found = sketched.selectExpr(
+            f"'{member}' AS member_type", "inline(top) AS (member_id, units_estimate)", "total_units"
+        )
         return found.where(F.col("units_estimate") >= F.col("total_units") * bar)
 
     return union_all(map(of_type, ("product", "seller")))

@@ -53,7 +53,9 @@ def classify_changes(dimension: DataFrame, incoming: DataFrame, tracking: Tracki
 def customer_moves(customers: DataFrame) -> DataFrame:
     """Moves between states per load date. `returns` are moves to a state that the customer had before."""
     versions = customers.where("customer_state IS NOT NULL")
-    arrivals = versions.selectExpr("customer_id", "version_no", "effective_date AS move_date", "customer_state AS to_state")
+    arrivals = versions.selectExpr(
+        "customer_id", "version_no", "effective_date AS move_date", "customer_state AS to_state"
+    )
     departures = versions.selectExpr("customer_id", "version_no + 1 AS version_no", "customer_state AS from_state")
     first_stays = arrivals.groupBy("customer_id", "to_state").agg(F.min("version_no").alias("first_stay"))
     moves = arrivals.join(departures, ["customer_id", "version_no"]).where("from_state != to_state")
@@ -90,7 +92,8 @@ def facts_at_purchase_version(sales: Sales, customers: DataFrame, products: Data
     marked `backdated`.
     """
     facts = sales("order_id", "order_item_id", "purchase_date", "price", "customer_id", "product_id")
-    for member, versions, shown in (("customer", customers, "customer_state"), ("product", products, "product_category")):
+    histories = (("customer", customers, "customer_state"), ("product", products, "product_category"))
+    for member, versions, shown in histories:
         since = f"{member}_since"
         reaching_back = (
             ever_valid(versions)
@@ -125,7 +128,9 @@ def category_revenue_by_version(facts: DataFrame, products: DataFrame) -> DataFr
         sold, versions, "product", F.col("load_date"), "product_category", "latest_category", "is_current"
     )
     both_ways = bound.selectExpr(
-        "price", "is_current", "stack(2, false, product_category, true, latest_category) AS (restated, product_category)"
+        "price",
+        "is_current",
+        "stack(2, false, product_category, true, latest_category) AS (restated, product_category)",
     )
     views = {
         "revenue_as_loaded": "NOT restated",

@@ -32,7 +32,8 @@ def seller_scorecard(sales: Sales, sellers: DataFrame) -> DataFrame:
     )
     cards = sellers.select("seller_id", "seller_state").join(figures, "seller_id", "left")
     cards = cards.fillna(0, ["orders", "canceled_lines"]).withColumn("revenue", or_zero("revenue"))
-    return with_rank(materialize(cards), ["seller_state"], by_falling="revenue", identity="seller_id", name="state_rank")
+    cards = materialize(cards)
+    return with_rank(cards, ["seller_state"], by_falling="revenue", identity="seller_id", name="state_rank")
 
 
 def shipping_distance_bands(sales: Sales, geolocation: DataFrame, band_km: int = 250) -> DataFrame:

@@ -7,7 +7,9 @@ from starmart.functions.calendar import date_series, month_start
 from starmart.functions.numbers import MONEY, or_zero, share, total, total_or_zero
 from starmart.functions.orders import earns_revenue, is_canceled
 from starmart.operators.joins import spread_join
+from starmart.operators.ordered import OrderedGroups, group_total, total_before
 from starmart.plans.sales import Sales
+from starmart.sources.scratch import materialize
 
 DAYS_IN_52_WEEKS = 364
 
@@ -38,7 +40,7 @@ def revenue_cube(sales: Sales) -> DataFrame:
 
 def daily_revenue_trend(sales: Sales) -> DataFrame:
     """Revenue on every day of the calendar, with trailing-week, year-to-date and 52-weeks-earlier figures."""
-    facts = sales("order_status", "purchase_date", "price").where(earns_revenue())
+    facts = sales.totals("order_status", "purchase_date", "price").where(earns_revenue())
     sold = facts.groupBy(F.col("purchase_date").alias("full_date")).agg(F.sum("price").alias("revenue"))
     days = date_series(facts.sparkSession).join(sold, "full_date", "left")
     # These windows run over the calendar, one row per day, whatever the number of facts.
@@ -79,6 +81,34 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return mix.withColumn("month_share", share(F.col("amount"), month_amount))
 
 
+def allocate_payments(sales: Sales) -> DataFrame:
+    """Share each order's payment out over its products, so that it can be totalled by product and still add up.
+
+    Shares follow what was `billed`, price plus freight, where that is positive; if it is nowhere, they follow the
+    `units`. Running totals are cut to whole cents and not the shares themselves, so no cent is lost.
+    """
+    parts = materialize(
+        sales("order_id", "product_id", "price", "freight_value", "payment_value")
+        .groupBy("order_id", "product_id", "payment_value")
+        .agg(F.count("*").alias("units"), total(F.expr("price + coalesce(freight_value, 0)")).alias("billed"))
+        .withColumn("cents", F.expr("greatest(bigint(billed * 100), 0)"))
+    )
+    running = OrderedGroups.of(parts, ["order_id"], ["product_id"]).scan(
+        cents_before=total_before("cents"),
+        all_cents=group_total("cents"),
+        units_before=total_before("units"),
+        all_units=group_total("units"),
+    )
+
+    def paid_by(weight: str) -> str:
+        payment = "CAST(payment_value * 100 AS decimal(22,0))"
+        through, before = f"({weight}_before + {weight})", f"{weight}_before"
+        return f"({payment} * {through}) DIV all_{weight} - ({payment} * {before}) DIV all_{weight}"
+
+    paid = f"CAST(IF(all_cents > 0, {paid_by('cents')}, {paid_by('units')}) * 0.01 AS {MONEY}) AS paid"
+    return running.rows.selectExpr("order_id", "product_id", "units", "billed", paid)
+
+
 def category_return_rates(sales: Sales) -> DataFrame:
     """Returned, that is cancelled, lines against all lines, per product category and quarter of purchase."""
     quarters = (

@@ -15,16 +15,16 @@ def monthly_revenue(sales: Sales) -> DataFrame:
     Every line carries its order's whole payment, so `total_payment_collected` counts that once per line. See
     `starmart.reports.revenue.payment_mix` for the money really paid.
     """
-    facts = sales("order_id", "order_status", "purchase_date", "price", "freight_value", "payment_value")
+    facts = sales.totals("order_id", "order_status", "purchase_date", "price", "freight_value", "payment_value")
     months = (
         facts.where(earns_revenue())
         .groupBy(month_start("purchase_date").alias("month"))
         .agg(
             total("price").alias("gross_revenue"),
             total("freight_value").alias("total_freight"),
-            total("payment_value").alias("total_payment_collected"),
+            total(F.col("payment_value") * F.col("lines")).alias("total_payment_collected"),
             F.count_distinct("order_id").alias("order_count"),
-            F.count("*").alias("line_items"),
+            F.sum("lines").alias("line_items"),
         )
     )
     calendar = date_attributes("month")
@@ -52,14 +52,14 @@ def top_categories(sales: Sales, k: int = 20) -> DataFrame:
 def state_revenue(sales: Sales) -> DataFrame:
     """Delivered orders, customers, revenue and satisfaction per customer state, highest revenue first."""
     return (
-        sales("order_id", "order_status", "customer_id", "customer_state", "price", "review_score")
+        sales.totals("order_id", "order_status", "customer_id", "customer_state", "price", "review_score")
         .where(is_delivered())
         .groupBy("customer_state")
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
             total("price").alias("revenue"),
-            rounded_mean("review_score", 2).alias("avg_satisfaction"),
+            rounded_mean("review_score", 2, weight="lines").alias("avg_satisfaction"),
         )
         .orderBy(F.desc("revenue"), F.asc_nulls_last("customer_state"))
     )
@@ -68,10 +68,10 @@ def state_revenue(sales: Sales) -> DataFrame:
 def delivery_performance(sales: Sales) -> DataFrame:
     """The mean review of delivered lines by how late they came, best first. `orders` counts lines."""
     return (
-        sales("order_status", "delivery_days", "review_score")
+        sales.totals("order_status", "delivery_days", "review_score")
         .where(is_delivered() & F.isnotnull("delivery_days"))
         .groupBy(delivery_bucket("delivery_days").alias("delivery_bucket"))
-        .agg(F.count("*").alias("orders"), rounded_mean("review_score", 2).alias("avg_review"))
+        .agg(F.sum("lines").alias("orders"), rounded_mean("review_score", 2, weight="lines").alias("avg_review"))
         .orderBy(F.desc_nulls_first("avg_review"), "delivery_bucket")
     )
 

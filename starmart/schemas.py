@@ -302,7 +302,7 @@ FACT_RETURNS = TableSpec(
         Field("cancellation_reason", "varchar(50)", default="customer_request"),
         _LOADED_AT,
     ),
-    bookkeeping=(_BATCH_ID,),
+    bookkeeping=(Field("order_key", "bigint"), _BATCH_ID),
     partition_column="etl_batch_id",
 )
 
@@ -354,6 +354,16 @@ FACT_ORDER_SUMMARY = TableSpec(
     ),
 )
 
+FACT_ORDER_MILESTONES = TableSpec(
+    "dw.fact_order_milestones",
+    (
+        _primary_key("order_id", "varchar(50)"),
+        *(Field(f"{step}_at", "timestamp_ntz") for step in ("purchased", "shipped", "delivered", "canceled")),
+        *(Field(span, "int") for span in ("days_to_ship", "days_in_transit", "days_to_deliver")),
+        Field("canceled_after_delivery", "boolean"),
+    ),
+)
+
 _MONTH_FIGURES = (
     Field("line_items", "bigint"),
     Field("gross_revenue", "decimal(20,2)"),

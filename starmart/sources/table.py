@@ -73,7 +73,7 @@ class Table:
         return kept.unionByName(self._scan(list(partitions.values())))
 
     def partitions(self) -> list[str]:
-        """The values of the partitions that were replaced since the table was last replaced whole, even if by nothing."""
+        """The partitions that were replaced or emptied since the table was last replaced whole."""
         return list(self._partition_folders(self._live_writes()))
 
     def file_columns(self) -> list[str]:

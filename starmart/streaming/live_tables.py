@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.calendar import month_start
 from starmart.functions.numbers import MONEY, total_or_zero
 from starmart.functions.orders import earns_revenue
 from starmart.operators.joins import spread_join, union_all
-from starmart.plans.lines import order_headers
-from starmart.plans.maintenance import COMPLETE_UPDATE
+from starmart.plans.lines import of_orders, order_headers
+from starmart.plans.status_changes import COMPLETE_UPDATE, latest_delivery
 from starmart.schemas import INPUT_TABLES, SOURCE_COLUMNS
 from starmart.session import run_concurrently
 from starmart.sources.scratch import materialize
@@ -47,7 +48,8 @@ class DistinctItems:
         self._items = _Journal(spark, f"{folder}/items", self.COLUMNS)
 
     def follow(self, items: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(first_occurrences(items.select(*self.COLUMNS)), self._checkpoint, self._items.store, every, "update")
+        new_items = first_occurrences(items.select(*self.COLUMNS))
+        return start(new_items, self._checkpoint, self._items.store, every, "update")
 
     def read(self) -> DataFrame:
         return self._items.read()
@@ -65,11 +67,12 @@ class DailyRevenue:
 
     def follow(self, orders: DataFrame, items: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of orders, pricing each from the complete table of `items`."""
+        units = items.selectExpr("order_id", "1 AS line_items", "price AS revenue")
         counted = order_headers(orders).where(earns_revenue()).select("order_id", "purchase_date").dropna()
 
         def store(new_orders: DataFrame, micro_batch: str) -> None:
             new_orders = materialize(new_orders)
-            priced = spread_join(items.selectExpr("order_id", "1 AS line_items", "price AS revenue"), new_orders, "order_id")
+            priced = spread_join(units, new_orders, "order_id")
             added = union_all([priced, new_orders.withColumn("orders", F.lit(1))])
             self._additions.store(self._per_day(added), micro_batch)
             self._totals.replace(self._per_day(self._additions.read()))
@@ -102,34 +105,41 @@ class OrderStatus:
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
         self._changes = _Journal(spark, f"{folder}/changes", INPUT_TABLES["raw_order_updates"])
-        self._orders = Table(spark, f"{folder}/orders", self.COLUMNS)
+        self._orders = Table(spark, f"{folder}/orders", {**self.COLUMNS, "updated_month": "date"}, "updated_month")
 
     def follow(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(updates.where(COMPLETE_UPDATE), self._checkpoint, self._store, every)
 
     def read(self) -> DataFrame:
-        return self._orders.read()
+        return self._orders.read().drop("updated_month")
 
     def _store(self, updates: DataFrame, micro_batch: str) -> None:
-        """Work out the touched orders afresh from all their changes, which makes a replay harmless."""
+        """Work out the touched orders afresh from all their changes, which makes a replay harmless.
+
+        Orders lie in the month of their latest change, and only the months that a touched one leaves or enters
+        are rewritten.
+        """
         self._changes.store(updates, micro_batch)
         touched = self._changes.read(only=micro_batch).select("order_id").distinct()
-        delivery = "struct(updated_at, row_id, order_delivered_customer_date AS delivered_at)"
-        distinct_changes = (
-            spread_join(self._changes.read(), touched, "order_id", "left_semi")
-            .groupBy("order_id", "updated_at", "order_status")
-            .agg(
-                F.max("row_id").alias("row_id"),
-                F.expr(f"max({delivery}) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS delivery"),
-            )
+        latest = self._latest(of_orders(self._changes.read(), touched))
+        refreshed = materialize(latest.withColumn("updated_month", month_start(F.col("updated_at").cast("date"))))
+        stored = self._orders.read()
+        affected = of_orders(stored, refreshed).union(refreshed).select("updated_month").distinct()
+        months = [row.updated_month for row in affected.collect()]
+        others = stored.where(F.col("updated_month").isin(months)).join(refreshed, "order_id", "left_anti")
+        self._orders.replace_partitions(others.unionByName(refreshed).hint("rebalance", "updated_month"), months)
+
+    @staticmethod
+    def _latest(changes: DataFrame) -> DataFrame:
+        distinct_changes = changes.groupBy("order_id", "updated_at", "order_status").agg(
+            F.max("row_id").alias("row_id"), latest_delivery().alias("delivery")
         )
-        refreshed = distinct_changes.groupBy("order_id").agg(
+        return distinct_changes.groupBy("order_id").agg(
             F.expr("max_by(order_status, struct(updated_at, row_id)) AS order_status"),
             F.max("updated_at").alias("updated_at"),
             F.expr("max(delivery).delivered_at AS delivered_at"),
             F.count("*").alias("changes"),
         )
-        self._orders.replace(self._orders.read().join(touched, "order_id", "left_anti").unionByName(refreshed))
 
 
 class PaymentMatches:
@@ -187,7 +197,9 @@ class PaymentMatches:
             for day in map(date.fromisoformat, self._unpaid.partitions())
             if max(first - day, day - last).days <= self._max_days
         ]
-        waiting = self._unpaid.read().where(F.col("order_extract").isin(open_days) & (F.col("micro_batch") != micro_batch))
+        waiting = self._unpaid.read().where(
+            F.col("order_extract").isin(open_days) & (F.col("micro_batch") != micro_batch)
+        )
         candidates = waiting.unionByName(new_orders.withColumn("micro_batch", F.lit(micro_batch)))
         unpaid = self._match(candidates, payments.select("order_id", "payment_extract").distinct(), "left_anti")
         run_concurrently(

@@ -75,7 +75,8 @@ def load_items(items: DataFrame, sources: Sources, warehouse: Warehouse, every:
         stamped = _stamp(new_items, batch_id).withColumn("load_date", F.current_date())
         order_ids = materialize(new_items.select("order_id").distinct())
         known = {name: lines.of_orders(sources[name], order_ids) for name in fact_loads.ORDER_SOURCES}
-        unknown_ids = materialize(order_ids.join(known["orders"].select("order_id").distinct(), "order_id", "left_anti"))
+        known_ids = known["orders"].select("order_id").distinct()
+        unknown_ids = materialize(order_ids.join(known_ids, "order_id", "left_anti"))
         orphans = spread_join(stamped, unknown_ids, "order_id", "left_semi", nulls_match=True)
         resolved = union_all([fact_loads.resolve(warehouse, stamped, Sources.of(warehouse.spark, known)), orphans])
         judged = fact_loads.judge_keys(resolved, order=F.isnull("order_extract_date"))

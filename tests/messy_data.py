@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from starmart.schemas import INPUT_TABLES
 from tests.building import DataFolder
 
-NEVER_NULL = {"row_id", "extract_date", "file_id", "file_name", "source_name", "log_id", "batch_id", "run_at", "table_name"}
+NEVER_NULL = {"extract_date", "file_name", "source_name", "batch_id", "run_at", "table_name"}
 ROW_IDS = {"row_id", "file_id", "log_id"}
 HOT_COLUMNS = {
     "raw_orders": ["customer_id"],
@@ -28,7 +28,12 @@ AWKWARD = {
     "bigint": [0, -5, 12345678901],
     "double": [float("nan"), float("inf"), float("-inf"), -0.0, 0.0, 1.005, 999999.995, 1e12],
     "decimal(10,2)": [Decimal("0.00"), Decimal("-0.01"), Decimal("99999999.99")],
-    "timestamp_ntz": [datetime(2014, 12, 31, 23, 59, 59), datetime(2015, 1, 1), datetime(2020, 12, 31, 23, 59), datetime(1500, 3, 1)],
+    "timestamp_ntz": [
+        datetime(2014, 12, 31, 23, 59, 59),
+        datetime(2015, 1, 1),
+        datetime(2020, 12, 31, 23, 59),
+        datetime(1500, 3, 1),
+    ],
 }
 
 

@@ -2,7 +2,8 @@ import pytest
 
 from starmart.cli import main
 from starmart.plans.publishing import STANDARD_REPORTS, extract_table, report_table
-from starmart.schemas import FACT_ORDERS, FACT_RETURNS, SOURCE_COLUMNS
+from starmart.schemas import FACT_ORDERS, FACT_RETURNS, SOURCE_COLUMNS, STAR_SCHEMA
+from starmart.sources.jdbc import Database
 from tests.building import FIRST_DAY, SECOND_DAY, DataFolder, sorted_text, text_lines
 
 
@@ -34,6 +35,15 @@ def test_operating_a_warehouse(spark, warehouse, tmp_path, capsys):
     main(["publish-extract", warehouse.root, str(tmp_path / "extract")])
     assert extract_table(spark, str(tmp_path / "extract")).read().count() == 8
 
+    query = """SELECT d.month_name, sum(f.price) FROM dw.fact_orders f
+               JOIN dw.dim_date d ON d.date_key = f.order_purchase_date_key GROUP BY 1"""
+    main(["--output", str(tmp_path / "months"), "sql", warehouse.root, query])
+    assert sorted_text(spark.read.parquet(str(tmp_path / "months"))) == ["February,160.00", "January,230.00"]
+    database = Database("jdbc:derby:memory:published;create=true")
+    main(["publish-database", warehouse.root, database.url])
+    for spec in STAR_SCHEMA:
+        assert sorted_text(database.read(spark, spec.name)) == sorted_text(warehouse.read(spec))
+
     facts = warehouse.read_stored(FACT_ORDERS)
     warehouse.replace(FACT_ORDERS, facts.union(facts))
     with pytest.raises(SystemExit, match="breaks its constraints"):

@@ -63,10 +63,23 @@ def test_a_file_may_be_split_inside_a_quoted_field(spark, tmp_path, files, confi
     assert read_back(folder, F.col("file_name").isin(*files)) == expected(files)
 
 
-def test_small_files_are_read_without_a_shuffle(spark, tmp_path, capsys):
-    (tmp_path / "one.csv").write_text("a\n1\n")
-    CsvFolder(spark, str(tmp_path)).records(F.lit(True)).explain()
-    assert "Exchange" not in capsys.readouterr().out
+@pytest.mark.parametrize("max_whole_bytes", [2**20, 0])
+def test_records_of_one_line_each_are_not_shuffled(spark, tmp_path, capsys, max_whole_bytes):
+    (tmp_path / "one.csv").write_text('a,b\n1,"2,3"\n')
+    CsvFolder(spark, str(tmp_path), max_whole_bytes).records(F.lit(True)).explain()
+    assert " Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("split_bytes", ["17", "200"])
+def test_records_are_numbered_across_splits_that_share_a_task(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    rng = random.Random(4)
+    lines = ["", "\r", "1,2", '"a,b",c\r', "x" * 40]
+    files = {f"{n}.csv": "\n".join(["h,i", *rng.choices(lines, k=n)]) for n in range(0, 30, 2)}
+    files["blank_header.csv"] = "\n1,2\n"
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert read_back(CsvFolder(spark, str(tmp_path), max_whole_bytes=0)) == expected(files)
 
 
 @pytest.mark.parametrize("max_whole_bytes", [2**20, 0])

@@ -49,6 +49,7 @@ def test_best_sellers(spark, small_dir):
 
 def test_best_sellers_among_more_ids_than_counters(spark):
     items = spark.range(0, 300_000, numPartitions=6).selectExpr(
-        "string(IF(id % 500 < 100, id % 500, -id)) AS product_id", "string(IF(id % 700 < 300, id % 700, -id)) AS seller_id"
+        "string(IF(id % 500 < 100, id % 500, -id)) AS product_id",
+        "string(IF(id % 700 < 300, id % 700, -id)) AS seller_id",
     )
     assert_finds_best_sellers(best_sellers(items).collect(), items)

@@ -2,13 +2,14 @@
 
 import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.batch import Batch
 from starmart.operators.constraints import ConstraintViolation
-from starmart.plans import audit, loader, maintenance
+from starmart.plans import audit, loader, maintenance, status_changes
 from starmart.plans.dimension_loads import refresh_geography
 from starmart.plans.intake import Intake
 from starmart.plans.publishing import standard_report
@@ -29,8 +30,10 @@ from starmart.schemas import (
     MONTHLY_SUMMARY,
     REJECTED_LINES,
     REJECTED_UPDATES,
+    SOURCE_COLUMNS,
+    WAITING_ITEMS,
 )
-from starmart.sources.extracts import read_input
+from starmart.sources.extracts import Sources, read_input
 from starmart.sources.literals import literal_rows
 from starmart.sources.table import Table
 from tests.building import FIRST_DAY, SECOND_DAY, DataFolder, as_text, sorted_text
@@ -92,8 +95,11 @@ def test_first_day(after):
     customers = sorted_text(warehouse.read(DIM_CUSTOMER).drop("effective_date", "expiry_date"))
     assert customers[0] == "1,c1,sao paulo,SP,1001,-23.550000,-46.600000,True,8434e72ebf5de20657d683d3e6106605"
     assert customers[2].startswith("3,c3,,SP,99999,,,True")
-    assert sorted_text(warehouse.read(DIM_PRODUCT), "product_id", "row_hash")[2] == "p3,d41d8cd98f00b204e9800998ecf8427e"
-    figures = sales_from_warehouse(warehouse)("order_id", "payment_value", "payment_type", "payment_installments", "review_score")
+    hashes = sorted_text(warehouse.read(DIM_PRODUCT), "product_id", "row_hash")
+    assert hashes[2] == "p3,d41d8cd98f00b204e9800998ecf8427e"
+    figures = sales_from_warehouse(warehouse)(
+        "order_id", "payment_value", "payment_type", "payment_installments", "review_score"
+    )
     assert sorted_text(figures)[:3] == ["o1,165.00,voucher,3,5", "o1,165.00,voucher,3,5", "o2,88.00,boleto,1,3"]
     assert sorted_text(warehouse.read(REJECTED_LINES), "order_id", "reason", "fatal") == ["o6,unknown_customer,False"]
     assert as_text(warehouse.read(FACT_RETURNS)) == ["1,o5,2,1,,60.00,1,customer_request,2025-01-15 00:00:00"]
@@ -115,7 +121,8 @@ def test_first_day_reports_in_order(after, report, rows):
 
 def test_second_day_changes_history(after):
     warehouse = after[DAY_2]
-    assert sorted_text(warehouse.read(DIM_CUSTOMER), "customer_key", "customer_id", "effective_date", "expiry_date") == [
+    customers = warehouse.read(DIM_CUSTOMER)
+    assert sorted_text(customers, "customer_key", "customer_id", "effective_date", "expiry_date") == [
         "1,c1,2025-01-15,9999-12-31",
         "2,c2,2025-01-15,2025-01-15",
         "3,c3,2025-01-15,9999-12-31",
@@ -123,7 +130,8 @@ def test_second_day_changes_history(after):
         "5,c4,2025-01-16,9999-12-31",
     ]
     products = warehouse.read(DIM_PRODUCT).orderBy("product_key")
-    assert as_text(products.select("product_id", "product_weight_g", "product_height_cm", "effective_date", "expiry_date")) == [
+    shown = ("product_id", "product_weight_g", "product_height_cm", "effective_date", "expiry_date")
+    assert as_text(products.select(*shown)) == [
         "p1,500.00,10.00,2025-01-15,9999-12-31",
         "p2,1000.00,20.00,2025-01-15,2025-01-15",
         "p3,,,2025-01-15,9999-12-31",
@@ -149,6 +157,20 @@ def test_a_line_waits_for_its_customer_and_loaded_facts_stay(after):
     assert constraint_violations(after[DAY_3]).where("violations > 0").collect() == []
 
 
+def test_a_nightly_load_needs_no_earlier_items_and_leaves_no_intermediates(spark, after, shop, tmp_path):
+    warehouse = copy_of(after[DAY_2], tmp_path)
+    waiting = sorted_text(warehouse.read(WAITING_ITEMS), "order_id", "settled_through")
+    assert waiting == ["o6,2025-01-15", "o6,2025-01-16"]
+    frames = {name: shop.sources[name] for name in SOURCE_COLUMNS}
+    frames["order_items"] = frames["order_items"].where(F.col("extract_date") == DAY_3)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+
+    loader.load_extract(warehouse, Sources.of(spark, frames), DAY_3, ALL_STEPS)
+    assert contents(warehouse) == contents(after[DAY_3])
+    assert set(scratch.glob("*/*")) == before
+
+
 def test_only_touched_months_are_rewritten(after):
     summary = after[DAY_3].read(MONTHLY_SUMMARY)
     assert sorted_text(summary.withColumn("write", F.regexp_extract(F.input_file_name(), r"write=0*(\d+)", 1))) == [
@@ -161,7 +183,8 @@ def test_catching_up_equals_nightly_loads(after, shop, tmp_path):
     warehouse = copy_of(after[DAY_1], tmp_path)
     loader.catch_up(warehouse, shop.sources, steps=ALL_STEPS)
     assert contents(warehouse) == contents(after[DAY_3])
-    assert sorted_text(warehouse.read(AUDIT_LOG).drop("log_id")) == sorted_text(after[DAY_3].read(AUDIT_LOG).drop("log_id"))
+    caught_up, nightly = (sorted_text(loaded.read(AUDIT_LOG).drop("log_id")) for loaded in (warehouse, after[DAY_3]))
+    assert caught_up == nightly
 
 
 def test_a_finished_batch_writes_nothing_when_it_comes_again(after, shop, tmp_path):
@@ -233,22 +256,37 @@ def test_status_changes_keep_keys_and_never_go_backwards(spark, after, tmp_path)
     def merge(hour, updates):
         feed = DataFolder(spark, tmp_path / f"feed{hour}").deliver(str(DAY_1), order_updates=updates)
         batch = Batch(datetime(2025, 1, 15, hour))
-        maintenance.merge_order_updates(warehouse, read_input(spark, feed.path, "raw_order_updates"), batch)
+        status_changes.merge_order_updates(warehouse, read_input(spark, feed.path, "raw_order_updates"), batch)
 
     newer = "o9,delivered,2017-02-27 09:00,2017-02-27 10:00 \n o404,shipped,,2017-02-27 10:00 \n o1,,,2017-03-01 00:00"
     merge(1, newer)
-    assert sorted_text(warehouse.read(REJECTED_UPDATES), "order_id", "reason") == ["o1,incomplete", "o404,unknown_order"]
+    set_aside = sorted_text(warehouse.read(REJECTED_UPDATES), "order_id", "reason")
+    assert set_aside == ["o1,incomplete", "o404,unknown_order"]
     merge(2, "o9,processing,,2017-02-16 10:00")
     merge(3, newer)
 
     facts, before = warehouse.read(FACT_ORDERS), after[DAY_1].read(FACT_ORDERS)
-    changed = sorted_text(facts.exceptAll(before), "order_id", "order_status", "order_delivered_date_key", "delivery_days")
+    shown = ("order_id", "order_status", "order_delivered_date_key", "delivery_days")
+    changed = sorted_text(facts.exceptAll(before), *shown)
     assert changed == ["o9,delivered,789,2"]
     assert sorted_text(facts, "order_key", "order_id") == sorted_text(before, "order_key", "order_id")
     merges = warehouse.read(AUDIT_LOG).where("status = 'merged'").orderBy("log_id")
     assert as_text(merges.select("rows_updated", "rows_skipped")) == ["1,2", "0,0", "0,2"]
 
 
+def test_returns_follow_late_cancellations_and_revivals(spark, after, tmp_path):
+    warehouse, batch = copy_of(after[DAY_1], tmp_path), Batch.of_extract(DAY_2)
+
+    def returns_after(name, updates):
+        feed = DataFolder(spark, tmp_path / name).deliver(str(DAY_2), order_updates=updates)
+        status_changes.merge_order_updates(warehouse, read_input(spark, feed.path, "raw_order_updates"), batch)
+        status_changes.sync_returns(warehouse, batch)
+        return sorted_text(warehouse.read(FACT_RETURNS), "return_key", "order_id", "cancel_date_key")
+
+    assert returns_after("cancel", "o9,canceled,,2017-02-27 10:00") == ["1,o5,", "2,o9,789"]
+    assert returns_after("revive", "o5,shipped,,2017-02-28 10:00") == ["2,o9,789"]
+
+
 @pytest.mark.parametrize(
     ("bad_rows", "fault"),
     [

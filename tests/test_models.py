@@ -123,7 +123,8 @@ def test_the_forecast_beats_last_week(spark, small_dir):
     rows = models.forecast_daily_orders(spark, small_dir).collect()
     assert_same_rows((row[:4] for row in rows), expected)
     assert all(row.forecast_orders >= 0 for row in rows)
-    error, naive = (sum(abs(row.actual_orders - row[guess]) for row in rows) for guess in ("forecast_orders", "naive_orders"))
+    guesses = ("forecast_orders", "naive_orders")
+    error, naive = (sum(abs(row.actual_orders - row[guess]) for row in rows) for guess in guesses)
     assert error < naive
 
 
@@ -134,7 +135,8 @@ def test_a_rush_does_not_tilt_the_trend():
 
 def purchases(data_dir, condition):
     bought = defaultdict(set)
-    for customer, product in fetch(data_dir, f"SELECT customer_id, product_id FROM facts WHERE purchase_date {condition}"):
+    query = f"SELECT customer_id, product_id FROM facts WHERE purchase_date {condition}"
+    for customer, product in fetch(data_dir, query):
         bought[customer].add(product)
     return bought
 

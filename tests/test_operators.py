@@ -33,7 +33,9 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    facts = spark.range(0, 60_000, numPartitions=12).selectExpr("IF(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    facts = spark.range(0, 60_000, numPartitions=12).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
     totals = spark.range(60_000).groupBy(F.expr("id DIV 10 AS key")).count()
     joined = spread_join(facts, totals, "key", "left").withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows((row[:3] for row in joined), facts.join(totals, "key", "left").collect())

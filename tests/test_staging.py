@@ -28,7 +28,10 @@ ODD_FILES = [
 @pytest.fixture(scope="module")
 def archive(spark, small_dir, tmp_path_factory):
     folder = DataFolder(spark, tmp_path_factory.mktemp("archive"))
-    odd = [{"file_id": n, "source_name": source, "file_name": "same.csv", "content": text} for n, source, text in ODD_FILES]
+    odd = [
+        {"file_id": number, "source_name": source, "file_name": "same.csv", "content": text}
+        for number, source, text in ODD_FILES
+    ]
     folder.add_rows("landing_files", pq.read_table(f"{small_dir}/landing_files.parquet").to_pylist() + odd)
     return folder.path
 
@@ -147,7 +150,11 @@ def drop_of(spark, folder, files):
 
 def test_staging_replaces_rows_and_schema_and_keeps_missing_sources(spark, tmp_path):
     area = Staging(spark, str(tmp_path / "staging"))
-    first = {"orders.csv": "order_id,note\no1,x\no2,y\n", "shop_sellers_dataset.csv": "seller_id\ns1\n", "notes.csv": "a\n1"}
+    first = {
+        "orders.csv": "order_id,note\no1,x\no2,y\n",
+        "shop_sellers_dataset.csv": "seller_id\ns1\n",
+        "notes.csv": "a\n1",
+    }
     area.stage(drop_of(spark, tmp_path / "first", first), DEFAULT_BATCH)
     second = {"orders_2.csv": "order_id,channel\no3,web\n", "reviews.csv": ""}
     report = area.stage(drop_of(spark, tmp_path / "second", second), Batch(datetime(2025, 1, 16)))

@@ -1,5 +1,6 @@
 """Each stream, fed in waves and stopped after a write but before its commit, ends like one unbroken run."""
 
+import gzip
 import itertools
 import random
 
@@ -96,7 +97,8 @@ def test_customer_history_with_an_extract_delivered_again(spark, tiny_dir, tmp_p
     waves = {"raw_customers": [first, second, first + third]}
     warehouse = Warehouse(spark, run_in_waves(spark, "stream_customer_history", tiny_dir, tmp_path, waves))
     keys = warehouse.read_stored(DIM_CUSTOMER).select("customer_key", "customer_id", "version_no")
-    assert_matches_sql(keys, f"SELECT customer_key, customer_id, version_no FROM ({SQL['merge_dim_customer']})", tiny_dir)
+    in_one_merge = f"SELECT customer_key, customer_id, version_no FROM ({SQL['merge_dim_customer']})"
+    assert_matches_sql(keys, in_one_merge, tiny_dir)
 
 
 def test_payments_that_lag_behind_their_orders(spark, tiny_dir, tmp_path, stop_once):
@@ -126,9 +128,10 @@ def test_each_landing_file_is_staged_once(spark, tmp_path, stop_once):
     (landing / "orders_2.csv").write_text("order_id\no9\n")
     run()
     (landing / "order_items_3.csv").write_text("price,order_id\n1.50,o1\n")
+    (landing / "order_items_4.csv.gz").write_bytes(gzip.compress(b"order_id,price\no4,2.00\n"))
     with pytest.raises(StreamingQueryException):
         run()
     run()
     staged = loads.streamed_table(staging, "order_items").read()
-    assert sorted_text(staged, "file_id", "order_id", "price") == ["1,o1,1.50", "3,o1,1.50"]
+    assert sorted_text(staged, "file_id", "order_id", "price") == ["1,o1,1.50", "3,o1,1.50", "4,o4,2.00"]
     assert sorted_text(staging.quarantine.read(), "file_id", "record_no", "bad_value") == ["1,2,free"]

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The first and last day of the default calendar.
 FIRST_DAY = date(2015, 1, 1)
 LAST_DAY = date(2020, 12, 31)
 

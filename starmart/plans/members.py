@@ -11,8 +11,10 @@ from starmart.operators.joins import spread_join
 from starmart.schemas import DIM_CUSTOMER, DIM_PRODUCT
 from starmart.sources.extracts import Sources
 
+# The attributes whose change makes a new version, in the order in which they are hashed.
 CUSTOMER_TRACKING = Tracking("customer_id", ("customer_city", "customer_state", "customer_zip_code"))
 PRODUCT_TRACKING = Tracking("product_id", ("product_category", "product_weight_g", "product_length_cm"))
+
 COORDINATES = ("latitude", "longitude")
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 

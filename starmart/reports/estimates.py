@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import month_start
 from starmart.functions.orders import is_delivered
-from starmart.operators.joins import spread_join, union_all
+from starmart.operators.joins import spread_join
 from starmart.operators.ordered import OrderedGroups, group_total, total_before
 from starmart.plans.sales import Sales
 from starmart.sources.scratch import materialize
@@ -18,6 +18,8 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 2_000
 # With this many counters, an id's count is off by at most about 0.02 percent of all units.
 TRACKED_IDS = 10_000
+# The sketches of the reading tasks are merged in this many groups first, so that no one task gets them all.
+MERGE_GROUPS = 512
 
 
 def buyer_sketches(sales: Sales) -> DataFrame:
@@ -62,18 +64,18 @@ def best_sellers(items: DataFrame, least_share: float = 0.002) -> DataFrame:
     The bar is lowered by the sketch's error, so none is missed and a few just below the share may come along.
     """
     tracked = max(TRACKED_IDS, round(20 / least_share))
-    bar = least_share * 7 / 8
-
-    def of_type(member: str) -> DataFrame:
-        sketched = items.where(f"{member}_id IS NOT NULL").selectExpr(
-            f"approx_top_k({member}_id, {round(2 / least_share)}, {tracked}) AS top", "count(*) AS total_units"
-        )
-        found = sketched.selectExpr(
-            f"'{member}' AS member_type", "inline(top) AS (member_id, units_estimate)", "total_units"
-        )
-        return found.where(F.col("units_estimate") >= F.col("total_units") * bar)
-
-    return union_all(map(of_type, ("product", "seller")))
+    partial_sketches = (
+        items.selectExpr("stack(2, 'product', product_id, 'seller', seller_id) AS (member_type, member_id)")
+        .where("member_id IS NOT NULL")
+        .groupBy("member_type", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(member_id, {tracked}) AS sketch"), F.count("*").alias("units"))
+    )
+    sketches = partial_sketches.groupBy("member_type").agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("units").alias("total_units")
+    )
+    most_frequent = f"inline(approx_top_k_estimate(sketch, {round(2 / least_share)})) AS (member_id, units_estimate)"
+    found = sketches.selectExpr("member_type", most_frequent, "total_units")
+    return found.where(F.col("units_estimate") >= F.col("total_units") * least_share * 7 / 8)
 
 
 def sample_orders(sales: Sales, one_in: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
 
+# The expiry date of a version that is still current.
 OPEN_END = date(9999, 12, 31)
 
 # The columns of the nine sources, in file order.
@@ -183,6 +184,7 @@ _VALIDITY = (
 )
 _VERSION_LINEAGE = (Field("version_no", "int", default=1), _BATCH_ID, Field("closed_by_batch_id", "varchar(30)"))
 
+# The eight tables of the star schema: their columns in order, with sizes, constraints and defaults.
 DIM_DATE = TableSpec(
     "dw.dim_date",
     (
@@ -324,6 +326,7 @@ AUDIT_LOG = TableSpec(
 STAR_SCHEMA = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_PAYMENT_TYPE, FACT_ORDERS, FACT_RETURNS, AUDIT_LOG)
 LOAD_ORDER = (DIM_DATE, DIM_PAYMENT_TYPE, DIM_SELLER, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS)
 
+# Optional tables, which are derived from the sources or from the star schema.
 DIM_GEOGRAPHY = TableSpec(
     "dw.dim_geography",
     (

@@ -53,3 +53,4 @@ def test_best_sellers_among_more_ids_than_counters(spark):
         "string(IF(id % 700 < 300, id % 700, -id)) AS seller_id",
     )
     assert_finds_best_sellers(best_sellers(items).collect(), items)
+    assert best_sellers(items.where("product_id IS NULL")).collect() == []

@@ -1,11 +1,11 @@
 """Delivery hubs, placed among the customers by weighted k-means."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.functions.vectors import nearest_centre
 from starmart.plans.members import zip_positions
 from starmart.sources.literals import literal_rows
 from starmart.sources.scratch import materialize
@@ -39,7 +39,7 @@ def place_hubs(customers: DataFrame, geolocation: DataFrame, hubs: int = 8, iter
 
 def _assign(sites: DataFrame, positions: Sequence[Position]) -> dict[int, Row]:
     """For each hub that is nearest to any site, a row of `HUB_COLUMNS` about those sites."""
-    assigned = sites.withColumn("hub_no", nearest_centre("array(latitude, longitude)", positions))
+    assigned = sites.withColumn("hub_no", _nearest(positions))
     summary = assigned.groupBy("hub_no").agg(
         F.expr("sum(latitude * weight) / sum(weight) AS latitude"),
         F.expr("sum(longitude * weight) / sum(weight) AS longitude"),
@@ -47,3 +47,10 @@ def _assign(sites: DataFrame, positions: Sequence[Position]) -> dict[int, Row]:
         F.expr("sum(weight) AS customers"),
     )
     return {row.hub_no: row for row in summary.collect()}
+
+
+def _nearest(positions: Sequence[Position]) -> Column:
+    """The number of a site's nearest hub. The positions are one constant, so every iteration runs the same code."""
+    hubs = f"from_json('{json.dumps(positions)}', 'array<array<double>>')"
+    distance = "pow(latitude - hub[0], 2) + pow(longitude - hub[1], 2)"
+    return F.expr(f"array_min(transform({hubs}, (hub, place) -> struct({distance}, place + 1 AS number))).number")

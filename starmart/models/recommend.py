@@ -48,7 +48,7 @@ def recommend_products(sales: Sales, before: date, k: int = 10) -> DataFrame:
     facts = sales("customer_id", "order_id", "product_id", "purchase_date").where(F.col("purchase_date") < before)
     facts = materialize(facts.drop("purchase_date"))
     together = repeated_pairs(facts.selectExpr("order_id AS basket", "product_id AS item"))
-    owned = facts.select("customer_id", "product_id").distinct()
+    owned = materialize(facts.select("customer_id", "product_id").distinct())
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("purchases"))
 
     suggested = spread_join(owned, materialize(association_rules(together)), "product_id")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import row_hash
+from starmart.operators.joins import union_all
 from starmart.operators.ordered import OrderedGroups, following, previous, total_before
 from starmart.schemas import OPEN_END
 
@@ -29,14 +30,16 @@ def compare_with_current(
     """Line up each member's rows, with `row_hash` and the `current_hash` that each row meets when it applies.
 
     The member's current version in `stored`, if any, comes first, as a row with a `stored_version_no` and no
-    load date. Rows without a member are left out. See `OrderedGroups.of` for `sized_by`.
+    load date. Rows without a member are left out. `sized_by` is a cheaper frame with the same members, such as
+    the raw rows; see `OrderedGroups.of`.
     """
     rows = incoming.where(f"{tracking.member} IS NOT NULL").withColumns(
         {"row_hash": row_hash(tracking.tracked), "stored_version_no": F.lit(None).cast("int")}
     )
     if stored is not None:
         current = stored.where("is_current").selectExpr(tracking.member, "row_hash", "version_no AS stored_version_no")
-        rows = rows.unionByName(current, allowMissingColumns=True)
+        arriving = (rows if sized_by is None else sized_by).select(tracking.member).distinct()
+        rows = union_all([rows, current.join(arriving, tracking.member, "left_semi")])
     members = OrderedGroups.of(rows, [tracking.member], ["load_date", "position"], sized_by)
     return members.scan(current_hash=previous("row_hash"))
 

@@ -29,12 +29,13 @@ class CoOccurrence(NamedTuple):
 
 def repeated_pairs(contents: DataFrame, tile_size: int = TILE_SIZE) -> CoOccurrence:
     """Count co-occurrences in rows of non-null `basket` and `item`. Repeated rows change nothing."""
-    contents = materialize(contents.select("basket", "item").distinct())
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = spread_join(contents, sizes, "basket")
-    largest = F.max(F.expr(f"CASE WHEN size > {tile_size} THEN struct(size, basket) END"))
-    per_item = sized.groupBy("item").agg(F.count("*").alias("baskets"), largest.alias("withheld"))
-    items, basket_count = run_concurrently(contents.sparkSession, [lambda: materialize(per_item), sizes.count])
+    contents = contents.select("basket", "item").distinct()
+    sized = materialize(spread_join(contents, contents.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
+    in_large_baskets = sized.where(f"size > {tile_size}")
+    largest = in_large_baskets.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("withheld"))
+    per_item = sized.groupBy("item").agg(F.count("*").alias("baskets")).join(largest, "item", "left")
+    all_baskets = sized.groupBy("size").count().selectExpr("coalesce(sum(count DIV size), 0)")
+    items, (basket_count,) = run_concurrently(sized.sparkSession, [lambda: materialize(per_item), all_baskets.first])
 
     offered = spread_join(sized.where("size > 1"), items.where("baskets > 1"), "item").where(
         "NOT basket <=> withheld.basket"
@@ -55,8 +56,8 @@ def repeated_pairs(contents: DataFrame, tile_size: int = TILE_SIZE) -> CoOccurre
         "IF(both_withhold, least(withheld_a, withheld_b).basket, NULL) AS basket",
         "IF(withheld_a < withheld_b, item_b, item_a) AS item",
     )
-    in_large_baskets = sized.where(f"size > {tile_size}").selectExpr("basket", "item", "1 AS found")
-    pairs = spread_join(probes, in_large_baskets, ["basket", "item"], "left").selectExpr(
+    held = in_large_baskets.selectExpr("basket", "item", "1 AS found")
+    pairs = spread_join(probes, held, ["basket", "item"], "left").selectExpr(
         "item_a", "item_b", "met + coalesce(found, 0) AS shared", "baskets_a", "baskets_b"
     )
     return CoOccurrence(pairs.where("shared > 1"), items.drop("withheld"), basket_count)
@@ -69,10 +70,11 @@ def _pairs_in_tiles(offered: DataFrame, tile_size: int) -> DataFrame:
         .groupBy("basket", "chunks", F.expr("pmod(hash(item), chunks) AS chunk"))
         .agg(F.expr("collect_list(struct(item, withheld IS NOT NULL AS withholds)) AS members"))
     )
-    rows = chunks.where("chunk < chunks - 1").selectExpr(
+    of_large_baskets = chunks.where("chunks > 1")
+    rows = of_large_baskets.where("chunk < chunks - 1").selectExpr(
         "basket", "chunk AS row", "explode(sequence(chunk + 1, chunks - 1)) AS col", "members AS these"
     )
-    cols = chunks.where("chunk > 0").selectExpr(
+    cols = of_large_baskets.where("chunk > 0").selectExpr(
         "basket", "explode(sequence(0, chunk - 1)) AS row", "chunk AS col", "members AS those"
     )
     within = chunks.selectExpr("members AS these", "members AS those", "true AS same_chunk")

@@ -38,9 +38,11 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
     estimates = sketches.cube("purchase_month", "customer_state").agg(
         levels[F.grouping_id().cast("int")].alias("level"),
         F.sum("line_items").alias("line_items"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers_estimate"),
+        F.hll_union_agg("buyers").alias("buyers"),
     )
-    return estimates.select("level", "purchase_month", "customer_state", "line_items", "customers_estimate")
+    # Merged with itself, a sketch is read from its registers alone, and not from the order in which they filled.
+    customers = F.hll_sketch_estimate(F.hll_union("buyers", "buyers")).alias("customers_estimate")
+    return estimates.select("level", "purchase_month", "customer_state", "line_items", customers)
 
 
 def price_quantiles(sales: Sales, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:

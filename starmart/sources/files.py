@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a stream passes over a new file whose time stamp is a week older than the newest, as a moved file's can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. Nothing here removes or overwrites anything."""

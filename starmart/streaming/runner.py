@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schemas import INPUT_TABLES, ddl
 from starmart.session import on_one_machine, set_where_unset, tuned
+from starmart.sources.files import FILES_OF_ANY_AGE
 from starmart.sources.scratch import freeing_intermediates
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files at `path` with the declared schema of a raw table, `max_files` at a time."""
-    reader = tuned(spark).readStream.schema(ddl(INPUT_TABLES[table]))
+    reader = tuned(spark).readStream.schema(ddl(INPUT_TABLES[table])).options(**FILES_OF_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # As a pattern, the path may name a single file as well as a folder.

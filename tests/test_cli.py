@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from starmart.cli import main
+from starmart.jobs.catalog import all_jobs
 from starmart.plans.publishing import STANDARD_REPORTS, extract_table, report_table
 from starmart.schemas import FACT_ORDERS, FACT_RETURNS, SOURCE_COLUMNS, STAR_SCHEMA
 from starmart.sources.jdbc import Database
@@ -53,3 +57,8 @@ def test_operating_a_warehouse(spark, warehouse, tmp_path, capsys):
 def test_a_job_writes_its_result(spark, tiny_dir, tmp_path):
     main(["--output", str(tmp_path / "result"), "job", "recent_loads", tiny_dir])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 50
+
+
+def test_every_job_is_documented():
+    page = Path(__file__).parents[1] / "docs" / "jobs.md"
+    assert sorted(re.findall(r"^\| `(\w+)`", page.read_text("utf-8"), re.MULTILINE)) == sorted(all_jobs())

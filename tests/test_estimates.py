@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from starmart.jobs import reports
-from starmart.reports.estimates import best_sellers
+from starmart.reports.estimates import best_sellers, unique_customers
 from tests.comparing import fetch
 
 
@@ -19,6 +21,17 @@ def test_unique_customers(spark, small_dir):
     assert all(abs(estimates[row[:4]] - row[4]) <= max(1, 0.03 * row[4]) for row in exact)
 
 
+def test_an_estimate_depends_only_on_who_bought(spark):
+    def estimate(month):
+        buyers = spark.range(9000).selectExpr(f"{month} AS purchase_month", "'SP' AS customer_state", "id")
+        sketches = buyers.groupBy("purchase_month", "customer_state").agg(
+            F.count("*").alias("line_items"), F.hll_sketch_agg("id", 14).alias("buyers")
+        )
+        return unique_customers(sketches).where("level = 'all'").first().customers_estimate
+
+    assert estimate("id % 40") == estimate("id DIV 300") == estimate("1")
+
+
 def test_price_quantiles(spark, small_dir):
     prices = defaultdict(list)
     for category, price in fetch(small_dir, "SELECT product_category, price FROM sales"):

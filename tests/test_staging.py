@@ -7,7 +7,7 @@ import pytest
 from starmart.batch import Batch
 from starmart.jobs import DEFAULT_BATCH, staging, streams
 from starmart.jobs.cross_checks import cross_checks
-from starmart.plans.staging import Staging, Typing
+from starmart.plans.staging import Staging, Typing, read_csv
 from starmart.schemas import SOURCE_COLUMNS
 from starmart.sources.drop import Drop
 from tests import plain_csv
@@ -172,3 +172,12 @@ def test_inferred_types_hold_every_value(spark, tmp_path):
     sellers = area.table("sellers").read().select("zip", "size", "name", "none")
     assert [data_type for _, data_type in sellers.dtypes] == ["bigint", "double", "string", "double"]
     assert sorted_text(sellers) == [",2.5,x,", "1001,1.0,7,"]
+
+
+def test_a_single_file_is_read_with_inferred_or_given_types(spark, tmp_path):
+    file = tmp_path / "notes.csv"
+    file.write_text('zip,note\n01001,"two\nlines"\nNA,7\n')
+    inferred = read_csv(spark, str(file))
+    assert inferred.dtypes == [("zip", "bigint"), ("note", "string")]
+    assert sorted_text(inferred) == [",7", "1001,two\nlines"]
+    assert sorted_text(read_csv(spark, str(file), {"note": "int", "zip": "string"})) == [",01001", "7,"]

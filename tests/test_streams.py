@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -128,6 +129,7 @@ def test_each_landing_file_is_staged_once(spark, tmp_path, stop_once):
     (landing / "orders_2.csv").write_text("order_id\no9\n")
     run()
     (landing / "order_items_3.csv").write_text("price,order_id\n1.50,o1\n")
+    os.utime(landing / "order_items_3.csv", (10**9, 10**9))
     (landing / "order_items_4.csv.gz").write_bytes(gzip.compress(b"order_id,price\no4,2.00\n"))
     with pytest.raises(StreamingQueryException):
         run()

@@ -14,7 +14,7 @@ from starmart.operators.constraints import enforce
 from starmart.operators.history import entry_on, outside_batches
 from starmart.operators.joins import spread_join
 from starmart.operators.keys import greatest_key, number_rows
-from starmart.plans import lines, lookups
+from starmart.plans import lines, lookups, schedule
 from starmart.plans.audit import Counts
 from starmart.plans.dimension_loads import rows_before, rows_per_batch
 from starmart.plans.intake import Intake
@@ -150,12 +150,12 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, first: date, last:
     """
     timelines = {member: lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS}
     headers = lookups.with_order_day_keys(lines.order_headers(sources["orders"]), warehouse)
-    items, headers = lines.with_ready_days(
+    items, headers = schedule.with_ready_days(
         sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
     )
     figures = lines.figure_timelines(sources["payments"], sources["reviews"], first)
     tried = (
-        lines.scheduled_lines(items, spread_join(headers, figures, "order_id", "left"), first)
+        schedule.scheduled_lines(items, spread_join(headers, figures, "order_id", "left"), first)
         .withColumn("tried_on", F.coalesce("key_loaded_on", F.lit(last)))
         .where("seen_on <= tried_on")
     )

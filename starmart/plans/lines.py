@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import in_calendar
 from starmart.functions.numbers import MONEY
 from starmart.operators.history import timeline
-from starmart.operators.joins import spread_join, union_all, with_group_minimum
+from starmart.operators.joins import spread_join, union_all
 from starmart.plans.members import first_arrivals
-from starmart.session import run_concurrently
 from starmart.sources.extracts import Sources
 
 MEMBERS = ("customer", "product", "seller")
@@ -117,7 +115,7 @@ def source_arrivals(sources: Sources) -> dict[str, DataFrame]:
     return {member: first_arrivals(sources[f"{member}s"], f"{member}_id") for member in MEMBERS}
 
 
-def _with_arrivals(rows: DataFrame, arrivals: Mapping[str, DataFrame], *members: str) -> DataFrame:
+def with_arrivals(rows: DataFrame, arrivals: Mapping[str, DataFrame], *members: str) -> DataFrame:
     for member in members:
         arrived = arrivals[member].withColumnRenamed("arrived", f"{member}_arrived")
         rows = spread_join(rows, arrived, f"{member}_id", "left")
@@ -130,54 +128,7 @@ def judge_source_lines(sources: Sources) -> DataFrame:
     Adds the columns of `with_refusal` and `customer_arrived`, `product_arrived` and `seller_arrived`.
     """
     arrivals = source_arrivals(sources)
-    items = _with_arrivals(sources["order_items"], arrivals, "product", "seller")
-    headers = _with_arrivals(order_headers(sources["orders"]), arrivals, "customer")
+    items = with_arrivals(sources["order_items"], arrivals, "product", "seller")
+    headers = with_arrivals(order_headers(sources["orders"]), arrivals, "customer")
     unknown = {member: F.isnull(f"{member}_arrived") for member in MEMBERS}
     return with_refusal(join_lines(items, headers), unknown, lacks_day=~in_calendar("purchase_date").eqNullSafe(True))
-
-
-def with_ready_days(
-    items: DataFrame, headers: DataFrame, arrivals: Mapping[str, DataFrame], has_day: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Prepare both sides for `scheduled_lines`; `has_day` says whether the calendar has a purchase date.
-
-    A row is ready once it and its members have arrived. An incremental load takes a key on the first day on
-    which any item row with that key and any row of its order are ready, so each side is settled on its own.
-    """
-    items = _with_arrivals(items, arrivals, "product", "seller")
-    headers = _with_arrivals(headers, arrivals, "customer")
-    complete = F.expr("order_item_id IS NOT NULL AND price IS NOT NULL")
-    item_ready = F.when(complete, _last_of("extract_date", "product_arrived", "seller_arrived"))
-    order_ready = F.when(has_day, _last_of("order_extract_date", "customer_arrived"))
-    sides = [
-        partial(with_group_minimum, items, LINE_KEY, "item_ready_on", item_ready),
-        partial(with_group_minimum, headers, ["order_id"], "order_ready_on", order_ready),
-    ]
-    return tuple(run_concurrently(items.sparkSession, sides))
-
-
-def scheduled_lines(items: DataFrame, headers: DataFrame, first_load: date = date.min) -> DataFrame:
-    """Make the lines from the result of `with_ready_days`, and tell what loading extract by extract does with each.
-
-    `seen_on` is the first load that has both rows of the line. `key_loaded_on` is the one that takes the lines
-    with its order id and item number which are ready by then, and after which the key is never looked at again.
-    """
-    first = f"DATE '{first_load}'"
-    return join_lines(items, headers).withColumns(
-        {
-            "seen_on": _last_of("extract_date", "order_extract_date", first),
-            "key_loaded_on": _last_of("item_ready_on", "order_ready_on", first),
-        }
-    )
-
-
-def is_loaded() -> Column:
-    """Whether one of the `scheduled_lines` is ready when its key is loaded, given the default calendar."""
-    ready_on = _last_of("seen_on", *(f"{member}_arrived" for member in MEMBERS))
-    return (ready_on == F.col("key_loaded_on")) & F.isnotnull("price") & in_calendar("purchase_date")
-
-
-def _last_of(*days: str) -> Column:
-    """The latest of some days; null if any of them is."""
-    all_known = " AND ".join(f"{day} IS NOT NULL" for day in days)
-    return F.expr(f"CASE WHEN {all_known} THEN greatest({', '.join(days)}) END")

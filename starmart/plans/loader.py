@@ -69,7 +69,7 @@ def full_load(warehouse: Warehouse, sources: Sources, batch: Batch, steps: Steps
 
 
 def load_extract(warehouse: Warehouse, sources: Sources, day: date, steps: Steps = STAR, strict: bool = False) -> None:
-    """Apply the extract of one day. The sources must still hold the earlier extracts, for lines that had to wait."""
+    """Apply the extract of one day. The sources must still hold the earlier extracts, which late items refer to."""
     warehouse.create()
     run_steps(warehouse, Intake.extracts(sources, [day]), steps, strict)
 

@@ -24,6 +24,7 @@ from starmart.schemas import (
     REJECTED_PRODUCTS,
     REJECTED_SELLERS,
     WAITING_ITEMS,
+    Field,
     TableSpec,
 )
 from starmart.session import run_concurrently
@@ -51,6 +52,8 @@ def roll_back(warehouse: Warehouse, batch: Batch | None = None) -> Batch | None:
         return None
     if latest and latest.id > batch.id:
         raise ValueError(f"{batch.id} can't be undone while {latest.id} is loaded")
+    if _has_streamed_dependants(warehouse, batch):
+        raise ValueError(f"{batch.id} can't be undone while streamed facts refer to its rows")
 
     # Items that counted as settled are about to lose their facts, so the next load must look at all extracts.
     warehouse.replace(WAITING_ITEMS, warehouse.read(WAITING_ITEMS).where("false"))
@@ -62,6 +65,17 @@ def roll_back(warehouse: Warehouse, batch: Batch | None = None) -> Batch | None:
     return batch
 
 
+def _has_streamed_dependants(warehouse: Warehouse, batch: Batch) -> bool:
+    """Streamed facts belong to no logged batch, so they may have come after the latest."""
+    streamed = warehouse.read(FACT_ORDERS).where("etl_batch_id NOT LIKE 'batch%'")
+
+    def refers_by(field: Field) -> bool:
+        added = warehouse.read_stored(field.parent).where(F.col("etl_batch_id") == batch.id)
+        return not streamed.select(field.name).distinct().intersect(added.select(field.parent.key)).isEmpty()
+
+    return not streamed.isEmpty() and any(refers_by(field) for field in FACT_ORDERS.fields if field.parent)
+
+
 def _remove_batch(warehouse: Warehouse, spec: TableSpec, batch: Batch) -> None:
     table = warehouse.table(spec)
     if not table.exists():

@@ -17,7 +17,7 @@ from starmart.functions.calendar import in_calendar
 from starmart.functions.geo import great_circle_km
 from starmart.operators.history import ever_valid, valid_on
 from starmart.operators.joins import spread_join
-from starmart.plans import lines, members
+from starmart.plans import lines, members, schedule
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PAYMENT_TYPE, DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, TableSpec
 from starmart.sources.extracts import Sources
@@ -164,8 +164,9 @@ class _StoredSales(Sales):
 def incremental_sales_from_sources(sources: Sources, *columns: str) -> DataFrame:
     """The lines that loading extract by extract would store, with their `load_date` and some of their own columns."""
     headers, arrivals = lines.order_headers(sources["orders"]), lines.source_arrivals(sources)
-    sides = lines.with_ready_days(sources["order_items"], headers, arrivals, in_calendar("purchase_date"))
-    return lines.scheduled_lines(*sides).where(lines.is_loaded()).selectExpr(*columns, "key_loaded_on AS load_date")
+    sides = schedule.with_ready_days(sources["order_items"], headers, arrivals, in_calendar("purchase_date"))
+    loaded = schedule.scheduled_lines(*sides).where(schedule.is_loaded())
+    return loaded.selectExpr(*columns, "key_loaded_on AS load_date")
 
 
 def with_version_on(sales: DataFrame, versions: DataFrame, member: str, day: Column, *attributes: str) -> DataFrame:

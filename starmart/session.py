@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Lets SQL name the registered tables as dw.fact_orders and so on.
     "spark.sql.globalTempDatabase": "dw",
     # Recording the Python call site of every column costs more than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,7 +30,7 @@ PLAN_SETTINGS = {
 }
 # Spark's own skew limits suit a cluster. Among one machine's few partitions, a third of all rows stays below them.
 ONE_MACHINE_PLAN_SETTINGS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
 }

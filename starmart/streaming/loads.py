@@ -8,12 +8,13 @@ from starmart.operators.joins import spread_join, union_all
 from starmart.plans import fact_loads, lines
 from starmart.plans.intake import Intake
 from starmart.plans.loader import DIMENSIONS, run_steps
-from starmart.plans.staging import ORIGIN_COLUMNS, Staging, good_rows, validate
+from starmart.plans.staging import Staging
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIM_CUSTOMER, SOURCE_COLUMNS
 from starmart.session import run_concurrently
 from starmart.sources.drop import Drop
 from starmart.sources.extracts import Sources
+from starmart.sources.records import ORIGIN_COLUMNS, good_rows, validate
 from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.streaming.runner import start

@@ -7,9 +7,10 @@ import pytest
 from starmart.batch import Batch
 from starmart.jobs import DEFAULT_BATCH, staging, streams
 from starmart.jobs.cross_checks import cross_checks
-from starmart.plans.staging import Staging, Typing, read_csv
+from starmart.plans.staging import Staging, Typing
 from starmart.schemas import SOURCE_COLUMNS
 from starmart.sources.drop import Drop
+from starmart.sources.records import read_csv
 from tests import plain_csv
 from tests.building import DataFolder, as_text, sorted_text
 from tests.comparing import assert_matches_sql, assert_same_rows

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.jobs import streams
 from starmart.jobs.cross_checks import cross_checks
+from starmart.plans.maintenance import roll_back
 from starmart.plans.staging import Staging
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, INPUT_TABLES, REJECTED_LINES
@@ -91,6 +92,8 @@ def test_facts(spark, tiny_dir, tmp_path, stop_once):
     facts = warehouse.read(FACT_ORDERS)
     assert facts.select("order_key").distinct().count() == facts.count()
     assert not warehouse.read(REJECTED_LINES).where("reason = 'unknown_order'").isEmpty()
+    with pytest.raises(ValueError, match="streamed facts"):
+        roll_back(warehouse)
 
 
 def test_customer_history_with_an_extract_delivered_again(spark, tiny_dir, tmp_path, stop_once):

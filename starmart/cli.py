@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.batch import Batch
 from starmart.jobs.catalog import all_jobs
-from starmart.plans import loader, maintenance, publishing, status_changes
+from starmart.plans import adoption, loader, maintenance, publishing, status_changes
 from starmart.plans.end_to_end import run_drop
 from starmart.plans.sales import sales_from_warehouse
 from starmart.plans.staging import Staging, Typing
@@ -115,8 +115,14 @@ def _publish_extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the star schema to a database for reporting tools."""
-    options = json.loads(args.options.read_text("utf-8")) if args.options else {}
-    publishing.publish_warehouse(Warehouse(spark, args.warehouse), Database(args.url, options))
+    publishing.publish_warehouse(Warehouse(spark, args.warehouse), _database(args))
+
+
+def _adopt_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start a new warehouse from a star schema in a database, keeping its keys and history."""
+    warehouse = Warehouse(spark, args.warehouse)
+    adoption.adopt_database(warehouse, _database(args))
+    return _log_of(warehouse)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,6 +140,10 @@ def _log_of(warehouse: Warehouse) -> DataFrame:
     return recent_loads(warehouse.read(AUDIT_LOG))
 
 
+def _database(args: argparse.Namespace) -> Database:
+    return Database(args.url, json.loads(args.options.read_text("utf-8")) if args.options else {})
+
+
 def _manifest(args: argparse.Namespace) -> Manifest:
     return {**default_manifest(), **dict(entry.split("=", 1) for entry in args.files)}
 
@@ -177,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
         "report": (_report, "warehouse report --all-versions"),
         "publish-extract": (_publish_extract, "warehouse folder"),
         "publish-database": (_publish_database, "warehouse url --options"),
+        "adopt-database": (_adopt_database, "url warehouse --options"),
         "sql": (_sql, "warehouse query"),
         "job": (_job, "job data"),
     }

@@ -27,7 +27,7 @@ class Database:
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; over several connections if `split_by` names an evenly spread integer column."""
         reader = spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=self.rows_per_call)
-        reader = reader.options(**self.options)
+        reader = reader.option("preferTimestampNTZ", True).options(**self.options)
         if split_by:
             low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first()
             if low is not None:

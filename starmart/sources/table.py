@@ -117,9 +117,12 @@ class Table:
         return [f"{self.path}/{write.name}" for write in self._live_writes()]
 
     def superseded(self) -> list[str]:
-        """Folders from before the latest whole replacement, which no new reader will open."""
-        oldest_live = min((write.number for write in self._live_writes()), default=0)
-        return [f"{self.path}/{write.name}" for write in self._writes() if write.number < oldest_live]
+        """Folders that no new reader will open: writes from before the latest whole one, and replaced partitions."""
+        live = self._live_writes()
+        oldest_live = min((write.number for write in live), default=0)
+        older = [f"{self.path}/{write.name}" for write in self._writes() if write.number < oldest_live]
+        in_use = set(self._partition_folders(live).values())
+        return older + [folder for folder in self._all_partition_folders(live) if folder not in in_use]
 
     def _writes(self, pattern: str = "write=*") -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.match, self._folder.find(pattern)))
@@ -135,10 +138,14 @@ class Table:
 
     def _partition_folders(self, writes: Iterable[_Write]) -> dict[str, str]:
         """The folder with the newest rows of each separately replaced partition."""
+        return {folder.rpartition("=")[2]: folder for folder in self._all_partition_folders(writes)}
+
+    def _all_partition_folders(self, writes: Iterable[_Write]) -> list[str]:
+        """Oldest first."""
         numbers = {write.name: write.number for write in writes if write.kind == _PARTITIONS}
         found = self._folder.find(f"write=*-{_PARTITIONS}/{self.partition_column}=*") if numbers else []
-        dated = sorted((numbers[name], path) for path in found if (name := path.partition("/")[0]) in numbers)
-        return {path.rpartition("=")[2]: f"{self.path}/{path}" for _, path in dated}
+        numbered = sorted((numbers[name], path) for path in found if (name := path.partition("/")[0]) in numbers)
+        return [f"{self.path}/{path}" for _, path in numbered]
 
     def _next_folder(self, kind: str) -> str:
         number = max((write.number for write in self._writes()), default=0) + 1

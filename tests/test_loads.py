@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.batch import Batch
 from starmart.operators.constraints import ConstraintViolation
-from starmart.plans import audit, loader, maintenance, status_changes
+from starmart.plans import adoption, audit, loader, maintenance, status_changes
 from starmart.plans.dimension_loads import refresh_geography
 from starmart.plans.intake import Intake
-from starmart.plans.publishing import standard_report
+from starmart.plans.publishing import publish_warehouse, standard_report
 from starmart.plans.sales import sales_from_warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.quality import gate
@@ -31,9 +31,11 @@ from starmart.schemas import (
     REJECTED_LINES,
     REJECTED_UPDATES,
     SOURCE_COLUMNS,
+    STAR_SCHEMA,
     WAITING_ITEMS,
 )
 from starmart.sources.extracts import Sources, read_input
+from starmart.sources.jdbc import Database
 from starmart.sources.literals import literal_rows
 from starmart.sources.table import Table
 from tests.building import FIRST_DAY, SECOND_DAY, DataFolder, as_text, sorted_text
@@ -187,6 +189,22 @@ def test_catching_up_equals_nightly_loads(after, shop, tmp_path):
     assert caught_up == nightly
 
 
+def test_loads_go_on_in_a_warehouse_adopted_from_a_database(after, shop, warehouse):
+    database = Database("jdbc:derby:memory:adopted;create=true")
+    publish_warehouse(after[DAY_2], database)
+    database.replace(after[DAY_2].read(DIM_PRODUCT).withColumn("row_hash", F.lit("another kind")), DIM_PRODUCT.name)
+    adoption.adopt_database(warehouse, database)
+    loader.catch_up(warehouse, shop.sources, steps=ALL_STEPS)
+
+    for spec in STAR_SCHEMA:
+        shown = [field.name for field in spec.stored_fields if field in spec.fields or field.name == "version_no"]
+        adopted, nightly = (each.read_stored(spec).select(shown) for each in (warehouse, after[DAY_3]))
+        assert sorted_text(adopted.drop("order_key")) == sorted_text(nightly.drop("order_key"))
+    assert constraint_violations(warehouse, [FACT_ORDERS]).where("violations > 0").collect() == []
+    with pytest.raises(ValueError, match="in use"):
+        adoption.adopt_database(warehouse, database)
+
+
 def test_a_finished_batch_writes_nothing_when_it_comes_again(after, shop, tmp_path):
     warehouse = copy_of(after[DAY_3], tmp_path)
     files = set(tmp_path.rglob("*"))

@@ -45,6 +45,7 @@ def test_partitions_are_replaced_and_emptied_over_any_layout(table, rows):
     table.replace_partitions(rows((6, "x", "b3")))
     table.clear_partitions(["b1"])
     assert sorted_text(table.read()) == ["3,y,", "4,x,b2", "6,x,b3"]
+    assert table.superseded() == [f"{table.path}/write=000002-partitions/batch=b3"]
 
 
 def test_a_draft_counts_once_published(table, rows):

@@ -44,14 +44,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_drop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a folder of CSV files, load it as one batch and write the six standard reports."""
-    return _log_of(run_drop(spark, args.drop, args.warehouse, args.load_time, _manifest(args), args.strict))
+    warehouse = run_drop(spark, args.drop, args.warehouse, args.load_time, _manifest(args), _steps(args), args.strict)
+    return _log_of(warehouse)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Stage a folder of CSV files, and count the rows and nulls of every staged column."""
+    """Stage a folder of CSV files, and show which batch each source's table then holds."""
     area = Staging(spark, args.staging)
     report = area.stage(Drop(spark, args.drop, _manifest(args)), Batch(args.load_time), Typing(args.typing))
-    return area.column_summary(report.staged)
+    return area.column_summary(report.staged) if args.by_column else area.holdings(report)
 
 
 def _check_headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -172,11 +173,12 @@ def _parser() -> argparse.ArgumentParser:
         "--also": {"action": "append", "default": [], "choices": OPTIONAL_STEPS, "help": "a further load step"},
         "--files": {"action": "append", "default": [], "metavar": "SOURCE=REGEX", "help": "a source's file names"},
         "--typing": {"choices": [typing.value for typing in Typing], "default": Typing.DECLARED.value},
+        "--by-column": {"action": "store_true", "help": "count the nulls of every staged column instead"},
         "--all-versions": {"action": "store_true", "help": "also count facts that are bound to expired versions"},
     }
     commands = {
-        "run-drop": (_run_drop, "drop warehouse --load-time --files --strict"),
-        "stage": (_stage, "drop staging --load-time --files --typing"),
+        "run-drop": (_run_drop, "drop warehouse --load-time --files --also --strict"),
+        "stage": (_stage, "drop staging --load-time --files --typing --by-column"),
         "check-headers": (_check_headers, "drop --files"),
         "load": (_load, "data warehouse --load-time --also --strict"),
         "catch-up": (_catch_up, "data warehouse --through --also --strict"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starmart.batch import Batch
-from starmart.plans.loader import full_load
+from starmart.plans.loader import STAR, Steps, full_load
 from starmart.plans.publishing import write_reports
 from starmart.plans.staging import Staging
 from starmart.plans.warehouse import Warehouse
@@ -18,6 +18,7 @@ def run_drop(
     warehouse_root: str,
     load_time: datetime,
     manifest: Manifest | None = None,
+    steps: Steps = STAR,
     strict: bool = False,
 ) -> Warehouse:
     """Stage a drop, load it into the warehouse as one batch and write the six standard reports."""
@@ -25,6 +26,6 @@ def run_drop(
     warehouse = Warehouse(spark, warehouse_root)
     staging = Staging(spark, f"{warehouse.root}/staging")
     staging.stage(Drop(spark, drop_folder, manifest), batch)
-    full_load(warehouse, staging.sources(), batch, strict=strict)
+    full_load(warehouse, staging.sources(), batch, steps, strict)
     write_reports(warehouse)
     return warehouse

@@ -61,17 +61,6 @@ def test_stage_sources(spark, archive):
     assert_same_rows(staging.stage_sources(spark, archive).collect(), expected)
 
 
-def test_restage_partial_drop(spark, archive):
-    rows = Counter(source for _, _, source, _, _ in accepted(archive))
-    expected = [
-        (source, "staged", rows[source], "batch_20250116_0900")
-        if source in ("orders", "order_items", "payments")
-        else (source, "skipped", rows[source], "batch_20250115_0900")
-        for source in SOURCE_COLUMNS
-    ]
-    assert_same_rows(staging.restage_partial_drop(spark, archive).collect(), expected)
-
-
 def test_read_order_files(spark, archive):
     expected = []
     for file_id, number, source, header, fields in accepted(archive, "orders"):
@@ -164,6 +153,12 @@ def test_staging_replaces_rows_and_schema_and_keeps_missing_sources(spark, tmp_p
     assert "sellers" in report.skipped
     assert as_text(area.table("orders").read()) == ["o3,web,orders_2.csv,2,1,batch_20250116_0000,2025-01-16 00:00:00"]
     assert sorted_text(area.table("sellers").read(), "seller_id", "etl_batch_id") == ["s1,batch_20250115_0900"]
+    assert sorted_text(area.holdings(report).where("source_name IN ('orders', 'products', 'reviews', 'sellers')")) == [
+        "orders,staged,1,batch_20250116_0000",
+        "products,skipped,0,",
+        "reviews,staged,0,",
+        "sellers,skipped,1,batch_20250115_0900",
+    ]
 
 
 def test_inferred_types_hold_every_value(spark, tmp_path):

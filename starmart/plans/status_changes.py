@@ -10,6 +10,7 @@ from starmart.plans import audit
 from starmart.plans.audit import Counts, Entry
 from starmart.plans.fact_loads import returns_of
 from starmart.plans.lookups import with_day_key
+from starmart.plans.summaries import restate_months
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import FACT_ORDERS, FACT_RETURNS, REJECTED_UPDATES
 from starmart.session import run_concurrently
@@ -28,11 +29,11 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame, batch: Batch)
 
     A fact takes a change only if it is newer than the one that it has, so a feed may come twice or out of order.
     Only the batches that hold a changed fact are rewritten. Updates that are incomplete or match no fact go to
-    quarantine.
+    quarantine. The monthly summary follows, if there is one; for the returns see `sync_returns`.
     """
     winners = materialize(_winning_updates(warehouse, updates.where(COMPLETE_UPDATE)))
     facts = warehouse.read_stored(FACT_ORDERS)
-    per_batch = spread_join(facts, winners, "order_id").groupBy("order_id", "etl_batch_id")
+    per_batch = spread_join(facts, winners, "order_id").groupBy("order_id", "purchase_month", "etl_batch_id")
     matches = materialize(per_batch.agg(F.expr(f"count_if({_IS_NEWER}) AS facts")))
     changed = dict(matches.where("facts > 0").groupBy("etl_batch_id").sum("facts").collect())
 
@@ -48,6 +49,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame, batch: Batch)
         return warehouse.read(REJECTED_UPDATES).where(F.col("etl_batch_id") == batch.id).count()
 
     _, skipped = run_concurrently(warehouse.spark, [rewrite_facts, set_aside])
+    restate_months(warehouse, matches)
     counts = Counts(updated=sum(changed.values()), skipped=skipped)
     audit.record(warehouse, [Entry(batch, FACT_ORDERS.name, counts, audit.MERGED, "order status changes")])
 

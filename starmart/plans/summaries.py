@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.functions.orders import earns_revenue, is_delivered
+from starmart.operators.history import outside_batches
 from starmart.plans.audit import Counts
 from starmart.plans.intake import Intake
 from starmart.plans.sales import Sales
@@ -51,15 +52,31 @@ def refresh_monthly_summary(warehouse: Warehouse, intake: Intake) -> dict[str, C
 
 
 def undo_monthly_refresh(warehouse: Warehouse, batch_id: str) -> None:
-    """Put the months that a batch touched back to their figures before it."""
-    of_batch = F.col("etl_batch_id") == batch_id
-    refreshes = warehouse.read_stored(MONTHLY_REFRESHES)
-    months = [row.purchase_month for row in refreshes.where(of_batch).select("purchase_month").collect()]
-    if months:
-        _publish_months(warehouse, months, refreshes.where(~of_batch))
+    """Take a batch's facts out of the months that it touched."""
+    touched = warehouse.read_stored(MONTHLY_REFRESHES).where(F.col("etl_batch_id") == batch_id)
+    if not touched.isEmpty():
+        restate_months(warehouse, touched, without_batches=[batch_id])
         warehouse.table(MONTHLY_REFRESHES).clear_partitions([batch_id])
 
 
+def restate_months(warehouse: Warehouse, touched: DataFrame, without_batches: Sequence[str] = ()) -> None:
+    """If the warehouse keeps a monthly summary, work out afresh each `purchase_month` that occurs in `touched`."""
+    if not warehouse.table(MONTHLY_SUMMARY).exists():
+        return
+    months = [row.purchase_month for row in touched.select("purchase_month").distinct().collect()]
+    figures = (
+        warehouse.read_stored(FACT_ORDERS)
+        .where(F.col("purchase_month").isin(months) & earns_revenue() & outside_batches(without_batches))
+        .groupBy("purchase_month")
+        .agg(
+            F.count("*").alias("line_items"),
+            total("price").alias("gross_revenue"),
+            F.count_distinct("order_id").alias("order_count"),
+        )
+    )
+    warehouse.replace_partitions(MONTHLY_SUMMARY, figures, months)
+
+
 def _figures_after_each_batch(facts: DataFrame) -> DataFrame:
     """A month's running figures by batch. An order counts with the first batch that has a line of it."""
     batch = ("etl_batch_id", "load_date")
@@ -77,11 +94,11 @@ def _figures_after_each_batch(facts: DataFrame) -> DataFrame:
     return per_batch.withColumns({name: F.sum(added).over(so_far) for name, added in running.items()})
 
 
-def _publish_months(warehouse: Warehouse, months: Sequence[date], refreshes: DataFrame | None = None) -> None:
+def _publish_months(warehouse: Warehouse, months: Sequence[date]) -> None:
     """Replace some months of the summary with their latest refresh."""
-    refreshes = warehouse.read_stored(MONTHLY_REFRESHES) if refreshes is None else refreshes
     latest = (
-        refreshes.where(F.col("purchase_month").isin(months))
+        warehouse.read_stored(MONTHLY_REFRESHES)
+        .where(F.col("purchase_month").isin(months))
         .groupBy("purchase_month")
         .agg(*(F.max_by(name, "etl_batch_id").alias(name) for name in MONTHLY_SUMMARY.columns[1:]))
     )

@@ -37,15 +37,37 @@ class _Journal:
             rows = rows.where(F.col("micro_batch") != without)
         return rows.drop("micro_batch")
 
+    def fold(self) -> None:
+        self._table.replace(self._table.read())
 
-class DistinctItems:
+
+class LiveTable:
+    """A folder with a stream's checkpoint and the tables that it writes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
+        self._journals: list[_Journal] = []
+
+    def compact(self) -> None:
+        """Fold the folders that the micro-batches have added. Call it now and then, while the stream is stopped."""
+        for journal in self._journals:
+            journal.fold()
+
+    def _journal(self, name: str, columns: Mapping[str, str]) -> _Journal:
+        self._journals.append(_Journal(self._spark, f"{self._folder}/{name}", columns))
+        return self._journals[-1]
+
+
+class DistinctItems(LiveTable):
     """Order items without resent ones. Two rows are one item if they differ at most in their extract date."""
 
     COLUMNS = SOURCE_COLUMNS["order_items"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
-        self._items = _Journal(spark, f"{folder}/items", self.COLUMNS)
+        super().__init__(spark, folder)
+        self._items = self._journal("items", self.COLUMNS)
 
     def follow(self, items: DataFrame, every: str | None = None) -> StreamingQuery:
         new_items = first_occurrences(items.select(*self.COLUMNS))
@@ -55,14 +77,14 @@ class DistinctItems:
         return self._items.read()
 
 
-class DailyRevenue:
+class DailyRevenue(LiveTable):
     """Orders, lines and revenue per purchase day. A resent order counts once, and a late one on its own day."""
 
     COLUMNS = {"purchase_date": "date", "orders": "bigint", "line_items": "bigint", "revenue": MONEY}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
-        self._additions = _Journal(spark, f"{folder}/additions", self.COLUMNS)
+        super().__init__(spark, folder)
+        self._additions = self._journal("additions", self.COLUMNS)
         self._totals = Table(spark, f"{folder}/totals", self.COLUMNS)
 
     def follow(self, orders: DataFrame, items: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -91,7 +113,7 @@ class DailyRevenue:
         )
 
 
-class OrderStatus:
+class OrderStatus(LiveTable):
     """Each order's latest status and delivery time, from changes that may come twice or out of order."""
 
     COLUMNS = {
@@ -103,8 +125,8 @@ class OrderStatus:
     }
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
-        self._changes = _Journal(spark, f"{folder}/changes", INPUT_TABLES["raw_order_updates"])
+        super().__init__(spark, folder)
+        self._changes = self._journal("changes", INPUT_TABLES["raw_order_updates"])
         self._orders = Table(spark, f"{folder}/orders", {**self.COLUMNS, "updated_month": "date"}, "updated_month")
 
     def follow(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -142,7 +164,7 @@ class OrderStatus:
         )
 
 
-class PaymentMatches:
+class PaymentMatches(LiveTable):
     """Order rows paired with the payments extracted within `max_days` of them, and the order rows still unpaid.
 
     Spark's join of two streams gives all rows of one order to one task. So both streams go to a journal, and each
@@ -158,11 +180,10 @@ class PaymentMatches:
     }
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 100):
-        self._spark = spark
+        super().__init__(spark, folder)
         self._max_days = max_days
-        self._checkpoint = f"{folder}/checkpoint"
-        self._arrivals = _Journal(spark, f"{folder}/arrivals", self._ORDER | self._PAYMENT)
-        self._pairs = _Journal(spark, f"{folder}/pairs", self._ORDER | self._PAYMENT)
+        self._arrivals = self._journal("arrivals", self._ORDER | self._PAYMENT)
+        self._pairs = self._journal("pairs", self._ORDER | self._PAYMENT)
         self._unpaid = Table(spark, f"{folder}/unpaid", {**self._ORDER, "micro_batch": "string"}, "order_extract")
 
     def follow(self, orders: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -292,7 +292,7 @@ def test_status_changes_keep_keys_and_never_go_backwards(spark, after, tmp_path)
     assert as_text(merges.select("rows_updated", "rows_skipped")) == ["1,2", "0,0", "0,2"]
 
 
-def test_returns_follow_late_cancellations_and_revivals(spark, after, tmp_path):
+def test_returns_and_months_follow_late_cancellations_and_revivals(spark, after, tmp_path):
     warehouse, batch = copy_of(after[DAY_1], tmp_path), Batch.of_extract(DAY_2)
 
     def returns_after(name, updates):
@@ -303,6 +303,7 @@ def test_returns_follow_late_cancellations_and_revivals(spark, after, tmp_path):
 
     assert returns_after("cancel", "o9,canceled,,2017-02-27 10:00") == ["1,o5,", "2,o9,789"]
     assert returns_after("revive", "o5,shipped,,2017-02-28 10:00") == ["2,o9,789"]
+    assert sorted_text(warehouse.read(MONTHLY_SUMMARY)) == ["2017-01-01,3,230.00,2", "2017-02-01,3,110.00,3"]
 
 
 @pytest.mark.parametrize(

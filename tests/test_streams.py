@@ -120,6 +120,16 @@ def test_a_payment_matches_up_to_100_days_either_way(spark, tmp_path, configure)
     assert sorted_text(matches, "order_id", "payment_extract") == ["o1,2017-09-23", "o1,2018-04-11", "o2,"]
 
 
+def test_a_stream_goes_on_after_its_folders_are_folded(spark, tmp_path):
+    data, place = DataFolder(spark, tmp_path / "data"), str(tmp_path / "place")
+    data.deliver("2018-01-01", orders="o1,c1,created \n o2,c1,created", payments="o3,voucher,1,5.00")
+    streams.stream_order_payments(spark, data.path, place)
+    live_tables.PaymentMatches(spark, place).compact()
+    data.deliver("2018-01-02", orders="o3,c1,created", payments="o1,voucher,1,7.00")
+    matches = streams.stream_order_payments(spark, data.path, place)
+    assert sorted_text(matches, "order_id", "payment_value") == ["o1,7.00", "o2,", "o3,5.00"]
+
+
 def test_each_landing_file_is_staged_once(spark, tmp_path, stop_once):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -76,7 +76,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _merge_updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a data folder's order status changes into the loaded facts."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     batch = Batch(args.load_time)
     status_changes.merge_order_updates(warehouse, read_input(spark, args.data, "raw_order_updates"), batch)
     if args.returns:
@@ -86,19 +86,19 @@ def _merge_updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _roll_back(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Undo the latest batch."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     maintenance.roll_back(warehouse, args.batch_time and Batch(args.batch_time))
     return _log_of(warehouse)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the facts into folders by purchase month."""
-    maintenance.compact_facts(Warehouse(spark, args.warehouse))
+    maintenance.compact_facts(Warehouse.existing(spark, args.warehouse))
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored tables against their declared constraints, and fail if any is broken."""
-    broken = materialize(constraint_violations(Warehouse(spark, args.warehouse)).where("violations > 0"))
+    broken = materialize(constraint_violations(Warehouse.existing(spark, args.warehouse)).where("violations > 0"))
     if not broken.isEmpty():
         broken.show(ROWS_SHOWN, truncate=False)
         raise SystemExit("the warehouse breaks its constraints")
@@ -106,17 +106,17 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the six standard reports on the warehouse."""
-    return publishing.standard_report(Warehouse(spark, args.warehouse), args.report, not args.all_versions)
+    return publishing.standard_report(Warehouse.existing(spark, args.warehouse), args.report, not args.all_versions)
 
 
 def _publish_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the facts with their dimensions' attributes as one wide table."""
-    publishing.write_star_extract(sales_from_warehouse(Warehouse(spark, args.warehouse)), args.folder)
+    publishing.write_star_extract(sales_from_warehouse(Warehouse.existing(spark, args.warehouse)), args.folder)
 
 
 def _publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the star schema to a database for reporting tools."""
-    publishing.publish_warehouse(Warehouse(spark, args.warehouse), _database(args))
+    publishing.publish_warehouse(Warehouse.existing(spark, args.warehouse), _database(args))
 
 
 def _adopt_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -128,7 +128,7 @@ def _adopt_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse's tables, which have names like dw.fact_orders."""
-    Warehouse(spark, args.warehouse).register_views()
+    Warehouse.existing(spark, args.warehouse).register_views()
     return spark.sql(args.query)
 
 

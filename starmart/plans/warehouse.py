@@ -27,6 +27,14 @@ class Warehouse:
         """The warehouse under `root`, or a new one in scratch space."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse under `root`; a mistyped path is an error here, and not a warehouse without rows."""
+        warehouse = cls(spark, root)
+        if not any(warehouse.table(spec).exists() for spec in STAR_SCHEMA):
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return warehouse
+
     def table(self, spec: TableSpec) -> Table:
         columns = {field.name: field.stored_type for field in spec.stored_fields}
         return Table(self.spark, f"{self.root}/{spec.name.replace('.', '/')}", columns, spec.partition_column)

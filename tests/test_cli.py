@@ -54,6 +54,12 @@ def test_operating_a_warehouse(spark, warehouse, tmp_path, capsys):
         main(["verify", warehouse.root])
 
 
+def test_a_mistyped_warehouse_is_not_published_as_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["publish-extract", str(tmp_path / "nowhere"), str(tmp_path / "extract")])
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_job_writes_its_result(spark, tiny_dir, tmp_path):
     main(["--output", str(tmp_path / "result"), "job", "recent_loads", tiny_dir])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 50

@@ -70,7 +70,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the extracts of a data folder that the warehouse lacks, each as a batch of its own."""
     warehouse = Warehouse(spark, args.warehouse)
-    loader.catch_up(warehouse, Sources.read(spark, args.data), args.through, _steps(args), args.strict)
+    loader.catch_up(warehouse, Sources.read(spark, args.data), args.since, args.through, _steps(args), args.strict)
     return _log_of(warehouse)
 
 
@@ -167,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": all_jobs(), "metavar": "job", "help": "one of: %(choices)s"},
         "--load-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "batch time; default now"},
         "--batch-time": {"type": datetime.fromisoformat, "help": "load time of a batch whose undo stopped midway"},
+        "--since": {"type": date.fromisoformat, "default": date.min, "help": "the first extract date to load"},
         "--through": {"type": date.fromisoformat, "default": date.max, "help": "the last extract date to load"},
         "--strict": {"action": "store_true", "help": "refuse the batch instead of quarantining bad rows"},
         "--returns": {"action": "store_true", "help": "then bring the returns in line with the facts"},
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         "stage": (_stage, "drop staging --load-time --files --typing --by-column"),
         "check-headers": (_check_headers, "drop --files"),
         "load": (_load, "data warehouse --load-time --also --strict"),
-        "catch-up": (_catch_up, "data warehouse --through --also --strict"),
+        "catch-up": (_catch_up, "data warehouse --since --through --also --strict"),
         "merge-updates": (_merge_updates, "data warehouse --load-time --returns"),
         "roll-back": (_roll_back, "warehouse --batch-time"),
         "compact": (_compact, "warehouse"),

@@ -75,16 +75,21 @@ def load_extract(warehouse: Warehouse, sources: Sources, day: date, steps: Steps
 
 
 def catch_up(
-    warehouse: Warehouse, sources: Sources, through: date = date.max, steps: Steps = STAR, strict: bool = False
+    warehouse: Warehouse,
+    sources: Sources,
+    since: date = date.min,
+    through: date = date.max,
+    steps: Steps = STAR,
+    strict: bool = False,
 ) -> None:
-    """Apply every extract up to `through` that isn't loaded yet.
+    """Apply every extract in a range of days that isn't loaded yet. After a `full_load`, start past what it took.
 
     Each extract stays a batch of its own, with the rows, lineage and audit entries that `load_extract` would
     give it. But each dimension is written once for all of them, and the facts once per `MAX_BATCHES_PER_PASS`.
     A line that waits through several batches of a pass is quarantined only if it is still refused in the end.
     """
     warehouse.create()
-    days = [day for day in sources.extract_dates() if day <= through]
+    days = [day for day in sources.extract_dates() if since <= day <= through]
     run_steps(warehouse, Intake.extracts(sources, days), steps, strict)
 
 

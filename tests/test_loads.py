@@ -189,6 +189,15 @@ def test_catching_up_equals_nightly_loads(after, shop, tmp_path):
     assert caught_up == nightly
 
 
+def test_catching_up_goes_on_from_a_full_load(spark, after, shop, warehouse, tmp_path):
+    first_day = DataFolder(spark, tmp_path / "first").deliver(str(DAY_1), **FIRST_DAY)
+    loader.full_load(warehouse, first_day.sources, Batch(datetime(2025, 1, 15, 9)))
+    loader.catch_up(warehouse, shop.sources, since=DAY_2)
+    mixed, nightly = (each.read(FACT_ORDERS) for each in (warehouse, after[DAY_3]))
+    lineage = ("order_key", "etl_loaded_at", "etl_batch_id")
+    assert sorted_text(mixed.drop(*lineage)) == sorted_text(nightly.drop(*lineage))
+
+
 def test_loads_go_on_in_a_warehouse_adopted_from_a_database(after, shop, warehouse):
     database = Database("jdbc:derby:memory:adopted;create=true")
     publish_warehouse(after[DAY_2], database)

@@ -12,6 +12,8 @@ from starmart.jobs import models
 from starmart.jobs.cross_checks import with_shared_views
 from starmart.models.forecast import forecast_total
 from starmart.models.recommend import LEAST_GAIN, PRIOR_ORDERS, PRIOR_PURCHASES
+from starmart.models.segments import segment_customers
+from starmart.plans.sales import sales_from_sources
 from starmart.schemas import INPUT_TABLES
 from tests.building import FIRST_DAY, DataFolder, sorted_text
 from tests.comparing import assert_matches_sql, assert_same_rows, fetch
@@ -188,3 +190,17 @@ def test_segments_cover_all_buyers_and_repeat(spark, data_dir):
     sizes = Counter(row.segment for row in first)
     assert sorted(sizes) == [1, 2, 3, 4, 5, 6]
     assert max(sizes.values()) < 0.6 * len(first)
+
+
+def test_segments_recover_two_planted_kinds_of_customer(spark, tmp_path):
+    rows = defaultdict(list)
+    for n in range(40):
+        zip_code, product, price, payment = ("01001", "p2", 900 + n, "credit_card,10") if n % 2 else ("", "p1", n, ",1")
+        rows["customers"].append(f"c{n},{zip_code}")
+        rows["orders"].append(f"o{n},c{n},delivered,2017-01-{1 + n % 28:02d} 10:00")
+        rows["order_items"].append(f"o{n},1,{product},s1,{price}")
+        rows["payments"].append(f"o{n},{payment},{price}")
+    planted = FIRST_DAY | {source: "\n".join(lines) for source, lines in rows.items()}
+    sources = DataFolder(spark, tmp_path).deliver("2018-01-01", **planted).sources
+    found = segment_customers(sales_from_sources(sources), sources["geolocation"], segments=2)
+    assert dict(found.select("customer_id", "segment").collect()) == {f"c{n}": 2 - n % 2 for n in range(40)}

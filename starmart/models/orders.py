@@ -35,28 +35,43 @@ def predict_late_delivery(sales: Sales, geolocation: DataFrame, score_from: date
     """
     dates = ("purchase_date", "estimated_date", "delivery_days")
     facts = with_distance(sales("order_id", "seller_id", "seller_zip_code", "customer_zip_code", *dates), geolocation)
+    parcels = materialize(facts.groupBy("order_id", "seller_id").agg(*_extremes()))
+    orders = materialize(_orders_with_outcome(parcels, score_from))
+    described = materialize(_with_past_delays(orders, parcels))
+
+    features = [name for name in described.columns if name not in ("order_id", "trains", "late", "days_taken", "week")]
+    chance = fit_probability(described.where("trains"), features, "late")
+    return described.where("NOT trains").select(
+        "order_id", "late", F.round(chance, PREDICTION_PLACES).alias("late_probability")
+    )
+
+
+def _extremes() -> list[Column]:
+    """Aggregates that settle what a resent order's rows, or its parcels, disagree on."""
     greatest = (F.max(name).alias(name) for name in ("estimated_date", "delivery_days", "distance_km"))
-    extremes = [F.min("purchase_date").alias("purchase_date"), *greatest]
-    parcels = materialize(facts.groupBy("order_id", "seller_id").agg(*extremes))
+    return [F.min("purchase_date").alias("purchase_date"), *greatest]
 
+
+def _orders_with_outcome(parcels: DataFrame, score_from: date) -> DataFrame:
+    """Each order's own features. Only an order that `trains` the model shows its `days_taken`."""
     promised = F.datediff("estimated_date", "purchase_date")
     trains = F.col("purchase_date") < score_from
-    orders = materialize(
-        parcels.groupBy("order_id")
-        .agg(*extremes, F.count("*").alias("sellers"))
-        .where("delivery_days IS NOT NULL")
-        .select(
-            "order_id",
-            trains.alias("trains"),
-            F.expr("delivery_days > 0 AS late"),
-            F.when(trains, _between(promised + F.col("delivery_days"), 0, _MAX_DAYS)).alias("days_taken"),
-            F.weekofyear("purchase_date").alias("week"),
-            F.log1p(_between(promised, 0, _MAX_DAYS)).alias("log_promised"),
-            F.log("sellers").alias("log_sellers"),
-            F.expr("coalesce(distance_km / 1000, 0) AS distance"),
-            F.expr("double(distance_km IS NULL) AS distance_unknown"),
-        )
+    orders = parcels.groupBy("order_id").agg(*_extremes(), F.count("*").alias("sellers"))
+    return orders.where("delivery_days IS NOT NULL").select(
+        "order_id",
+        trains.alias("trains"),
+        F.expr("delivery_days > 0 AS late"),
+        F.when(trains, _between(promised + F.col("delivery_days"), 0, _MAX_DAYS)).alias("days_taken"),
+        F.weekofyear("purchase_date").alias("week"),
+        F.log1p(_between(promised, 0, _MAX_DAYS)).alias("log_promised"),
+        F.log("sellers").alias("log_sellers"),
+        F.expr("coalesce(distance_km / 1000, 0) AS distance"),
+        F.expr("double(distance_km IS NULL) AS distance_unknown"),
     )
+
+
+def _with_past_delays(orders: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Add how much slower than usual the training orders were in the same week and from the same sellers."""
     usual_days = orders.agg(F.avg("days_taken")).collect()[0][0] or 0.0
     days_taken = orders.select("order_id", "days_taken")
     by_seller = spread_join(parcels.select("order_id", "seller_id"), days_taken, "order_id")
@@ -65,13 +80,7 @@ def predict_late_delivery(sales: Sales, geolocation: DataFrame, score_from: date
         .groupBy("order_id")
         .agg(F.max("delay").alias("worst_seller_delay"), F.avg("delay").alias("mean_seller_delay"))
     )
-    described = materialize(_with_delay(orders, "week", usual_days).join(seller_delays, "order_id"))
-
-    features = [name for name in described.columns if name not in ("order_id", "trains", "late", "days_taken", "week")]
-    chance = fit_probability(described.where("trains"), features, "late")
-    return described.where("NOT trains").select(
-        "order_id", "late", F.round(chance, PREDICTION_PLACES).alias("late_probability")
-    )
+    return _with_delay(orders, "week", usual_days).join(seller_delays, "order_id")
 
 
 def _with_delay(rows: DataFrame, key: str, usual_days: float) -> DataFrame:

@@ -12,6 +12,7 @@ from starmart.plans.warehouse import Warehouse
 from starmart.schemas import AUDIT_LOG
 from starmart.sources.literals import literal_rows
 
+# Only a success tells the loader that a table has a batch. A gate logs `PASSED`, and a later correction `MERGED`.
 SUCCESS = "success"
 FAILED = "failed"
 ROLLED_BACK = "rolled_back"

@@ -164,35 +164,38 @@ def _merge_history(
     raw = intake.new_rows(f"{member}s")
     incoming = prepare(raw.where(f"{tracking.member} IS NOT NULL"))
 
-    def merge() -> dict[tuple[str, bool], int]:
+    def merge() -> dict[str, Counts]:
         stored = history.without_batches(warehouse.read_stored(spec), intake.batch_ids)
-        versions = assign_keys(
-            enrich(history.new_versions(incoming, tracking, stored, sized_by=raw)),
-            spec.key,
-            ["load_date", tracking.member, "version_no"],
-            after=greatest_key(stored, spec.key),
-        )
-        enforce(versions, spec)
-        warehouse.replace(spec, union_all([history.close_replaced(stored, versions, tracking), versions]))
-        tally = versions.groupBy("etl_batch_id", F.expr("version_no = 1")).count().collect()
-        return {(batch_id, is_first): rows for batch_id, is_first, rows in tally}
-
-    no_id = F.when(F.isnull(tracking.member), "null_id")
-    added, applied, _ = run_concurrently(
-        warehouse.spark,
-        [
-            merge,
-            lambda: rows_per_batch(incoming),
-            lambda: _quarantine(warehouse, intake, quarantine, member, raw, no_id),
-        ],
-    )
+        versions = enrich(history.new_versions(incoming, tracking, stored, sized_by=raw))
+        return _add_versions(warehouse, spec, tracking, stored, versions)
+
+    def set_aside() -> None:
+        _quarantine(warehouse, intake, quarantine, member, raw, F.when(F.isnull(tracking.member), "null_id"))
+
+    added, applied, _ = run_concurrently(warehouse.spark, [merge, lambda: rows_per_batch(incoming), set_aside])
     counts = {}
     for batch_id, rows in applied.items():
-        first, further = added.get((batch_id, True), 0), added.get((batch_id, False), 0)
+        first, further, _ = added.get(batch_id, Counts())
         counts[batch_id] = Counts(first, further, rows - first - further)
     return counts
 
 
+def _add_versions(
+    warehouse: Warehouse, spec: TableSpec, tracking: history.Tracking, stored: DataFrame, versions: DataFrame
+) -> dict[str, Counts]:
+    in_order = ["load_date", tracking.member, "version_no"]
+    keyed = assign_keys(versions, spec.key, in_order, after=greatest_key(stored, spec.key))
+
+    def write() -> None:
+        enforce(keyed, spec)
+        warehouse.replace(spec, union_all([history.close_replaced(stored, keyed, tracking), keyed]))
+
+    is_first = F.col("version_no") == 1
+    per_batch = keyed.groupBy("etl_batch_id").agg(F.count_if(is_first), F.count_if(~is_first))
+    _, tally = run_concurrently(warehouse.spark, [write, per_batch.collect])
+    return {batch_id: Counts(first, further) for batch_id, first, further in tally}
+
+
 def _quarantine(
     warehouse: Warehouse, intake: Intake, spec: TableSpec, member: str, rows: DataFrame, reason: Column
 ) -> None:

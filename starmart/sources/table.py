@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import ddl
@@ -33,6 +33,11 @@ class _Write(NamedTuple):
     name: str
 
 
+def _writer(rows: DataFrame, mark_success: bool = True) -> DataFrameWriter:
+    """The marker is asked for by name, since a cluster may have turned it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
+
+
 class Table:
     """The table in the folder `path`.
 
@@ -59,7 +64,7 @@ class Table:
     def create(self, columns: Mapping[str, str]) -> None:
         """Store a table without rows, unless there is a table already."""
         if not self.exists():
-            no_rows(self.spark, columns).write.parquet(self._next_folder(_EMPTY))
+            _writer(no_rows(self.spark, columns)).parquet(self._next_folder(_EMPTY))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
@@ -82,12 +87,12 @@ class Table:
 
     def replace(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table."""
-        rows.write.partitionBy(*folders_by).parquet(self._next_folder(_WHOLE))
+        _writer(rows).partitionBy(*folders_by).parquet(self._next_folder(_WHOLE))
 
     def append(self, rows: DataFrame) -> None:
         if self.partition_column:
             raise ValueError(f"{self.path} is partitioned; use replace_partitions")
-        rows.write.parquet(self._next_folder(_APPENDED))
+        _writer(rows).parquet(self._next_folder(_APPENDED))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty those among `values` that get no row.
@@ -99,7 +104,7 @@ class Table:
             if not _PARTITION_VALUE.fullmatch(value):
                 raise ValueError(f"{value!r} can't name a partition")
             Folder(self.spark, f"{folder}/{self.partition_column}={value}").create()
-        rows.write.mode("append").partitionBy(self.partition_column).parquet(folder)
+        _writer(rows).mode("append").partitionBy(self.partition_column).parquet(folder)
 
     def clear_partitions(self, values: Iterable[object]) -> None:
         """Remove partitions from the table without reading or rewriting the others."""
@@ -108,8 +113,7 @@ class Table:
     def draft(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> "Draft":
         """Write a replacement that readers don't see until it is published."""
         folder = self._next_folder(_WHOLE)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*folders_by).parquet(folder)
+        _writer(rows, mark_success=False).partitionBy(*folders_by).parquet(folder)
         return Draft(self._scan([folder]), Folder(self.spark, folder))
 
     def live_folders(self) -> list[str]:

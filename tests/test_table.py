@@ -48,6 +48,13 @@ def test_partitions_are_replaced_and_emptied_over_any_layout(table, rows):
     assert table.superseded() == [f"{table.path}/write=000002-partitions/batch=b3"]
 
 
+def test_writes_count_where_success_markers_are_turned_off(table, rows, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    table.replace(rows((1, "x", "b1")))
+    table.replace_partitions(rows((2, "y", "b2")))
+    assert sorted_text(table.read()) == ["1,x,b1", "2,y,b2"]
+
+
 def test_a_draft_counts_once_published(table, rows):
     table.replace(rows((1, "x", "b1")))
     draft = table.draft(rows((2, "y", "b2")), folders_by=["kind"])

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from starmart.sources.scratch import materialize
 
+# Up to this many left rows per key, a join's output follows the size of its right input, which Spark can see.
+CROWDED_KEY_ROWS = 32
+# About this many rows of each side meet in one tile of a crowded key.
+TILE_ROWS = 512
+
 
 def spread_join(
     left: DataFrame,
@@ -41,6 +46,50 @@ def spread_join(
     return joined.drop("_left_hash", "_right_hash", *right_names.values())
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, where: Column | None = None) -> DataFrame:
+    """Inner join that also spreads the keys that are frequent on both sides.
+
+    Adaptive execution goes by input bytes, so it leaves 5,000 rows that meet 5,000 others in one task. Here the
+    rows of a crowded key are dealt into parts on each side, and each pair of parts is a tile that any task may
+    take. Pass as `left` the side whose keys seldom repeat: only its key column is read to find crowded keys.
+    """
+    crowded = _parts_per_key(left.where(F.col(key).isNotNull()), key, "_left_parts", CROWDED_KEY_ROWS)
+    if crowded.isEmpty():
+        return spread_join(left, right, key, where=where)
+    crowded = materialize(crowded.join(_parts_per_key(right, key, "_right_parts", 0), key))
+    tile = [key, "_left_part", "_right_part"]
+    # An explicit number, or adaptive execution would put the tiles together again for their few input bytes.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left_tiles = _dealt_to_tiles(left, crowded, key, "_left_part", "_right_part").repartition(tasks, *tile)
+    right_tiles = _dealt_to_tiles(right, crowded, key, "_right_part", "_left_part").repartition(tasks, *tile)
+    tiled = left_tiles.join(right_tiles, tile).drop("_left_part", "_right_part")
+    others = spread_join(spread_join(left, crowded.select(key), key, "left_anti"), right, key, where=where)
+    return others.unionByName(tiled if where is None else tiled.where(where))
+
+
+def _parts_per_key(rows: DataFrame, key: str, name: str, more_rows_than: int) -> DataFrame:
+    counted = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > more_rows_than)
+    return counted.withColumn(name, F.ceil(F.col(name) / TILE_ROWS))
+
+
+def _dealt_to_tiles(rows: DataFrame, crowded: DataFrame, key: str, own_part: str, other_part: str) -> DataFrame:
+    """The rows of crowded keys, each in one part of its own side and repeated for every part of the other.
+
+    Equal rows are counted and dealt out in turn. A random salt would spread them too, but could lose or double
+    rows when a lost task is repeated.
+    """
+    counted = spread_join(rows, crowded, key).groupBy(*rows.columns, "_left_parts", "_right_parts")
+    turns = counted.agg(F.count("*").alias("_copies")).withColumn(
+        "_turn", F.expr(f"explode(sequence(0, least(_copies, {own_part}s) - 1))")
+    )
+    return (
+        turns.withColumn(own_part, F.pmod(F.hash(*rows.columns) + F.col("_turn"), F.col(f"{own_part}s")))
+        .repartition(key, own_part)
+        .withColumn("_copy", F.expr(f"explode(sequence(_turn, _copies - 1, {own_part}s))"))
+        .select(*rows.columns, own_part, F.expr(f"explode(sequence(0, {other_part}s - 1)) AS {other_part}"))
+    )
+
+
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the least `value` among the rows with the same keys.
 

@@ -1,7 +1,8 @@
 """Spark session defaults, and a way to submit independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
 PLAN_SETTINGS = {
     # The JVM only interprets methods longer than this, which makes wide projections three times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches of whole texts lie outside the heap, once in the executor and once in each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Spark's own skew limits suit a cluster. Among one machine's few partitions, a third of all rows stays below them.
 ONE_MACHINE_PLAN_SETTINGS = {
@@ -51,7 +54,7 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -62,6 +65,17 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return unset
 
 
+@contextmanager
+def setting_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session's owner has left open, for the length of a block."""
+    applied = set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def attempt_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
     """Run actions at the same time, in the caller's job group, and return their finished futures in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

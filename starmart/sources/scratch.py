@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -66,3 +66,12 @@ def freeing_intermediates() -> Iterator[None]:
         _made_in_block.reset(outer)
         for folder in made:
             folder.remove()
+
+
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and remove the intermediates that it wrote on the way."""
+    with freeing_intermediates():
+        stored = materialize(build())
+        folder = _made_in_block.get().pop()
+    _made_in_block.get([]).append(folder)
+    return stored

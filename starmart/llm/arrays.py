@@ -97,6 +97,12 @@ def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of non-null strings laid end to end, and how many each string has."""
+    joined = utf8_bytes(strings)[0].tobytes().decode()
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(strings).to_numpy()
+
+
 def lower_case_letters(texts: pa.Array) -> pa.Array:
     """The texts in lower case, with a space for every character that is neither a letter nor a mark."""
     data, offsets = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM]", " "))

@@ -9,15 +9,33 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import whole_text
+from starmart.llm.exact_search import exact_top_k
 from starmart.llm.jaccard_join import near_duplicate_groups
+from starmart.llm.language import fit_language_model, with_language
 from starmart.llm.line_dedup import drop_repeated_lines
 from starmart.llm.packing import pack_pieces
+from starmart.llm.piece_lattice import PieceModel
+from starmart.llm.quality import fit_quality_model, with_quality
+from starmart.llm.samples import in_fold
+from starmart.llm.secret_scan import BASE_RULES, with_secrets
+from starmart.llm.sentence_pieces import with_decoded_text, with_token_ids
 from starmart.llm.token_pieces import cut_into_pieces
+from starmart.llm.toxicity import fit_severity_model, with_severity
+from starmart.llm.tree_search import approximate_top_k
 from starmart.session import tuned
 
+NEIGHBOURS = 20
+# The rows whose id is a multiple of this are the queries of both searches.
+QUERY_STRIDE = 20
+QUANTISATION_STEPS = 64
+GOOD_QUALITY = 0.7
+# A toxic text is mild, and one grade worse from each of these numbers of distinct abusive terms on.
+SEVERITY_STEPS = (4, 10)
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,20 +50,101 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest integer inner products of each query, on components rounded down to steps of 1/64."""
+    # Non-finite components become null, which keeps their vector out.
+    quantised = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda component: F.when(F.abs(component) < float("inf"), F.floor(QUANTISATION_STEPS * component)),
+    )
+    vectors = read_table(tuned(spark), data_dir, "embeddings").select("vec_id", quantised.alias("embedding"))
+    return exact_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to boilerplate removal, and a digest of what it keeps."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to exactly its text."""
+    model = PieceModel(tokenizer_file(SENTENCE_PIECE_MODEL, tokenizer_dir))
+    docs = read_table(tuned(spark), data_dir, "documents").select("doc_id", "text")
+    return with_decoded_text(with_token_ids(docs, model), model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded_text") == whole_text("text")).alias("round_trips"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closest language, learned from two thirds of them, and whether a narrow margin rejects it."""
+    docs = read_table(tuned(spark), data_dir, "documents").withColumn("held_out", in_fold("doc_id", 1, of=3))
+    return with_language(docs, fit_language_model(docs.where("NOT held_out"))).select(
+        "doc_id",
+        "held_out",
+        F.col("closest_language").alias("lang_pred"),
+        "score",
+        "margin",
+        F.expr("language != closest_language AS rejected"),
+    )
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of at least 0.8."""
     groups = near_duplicate_groups(read_table(tuned(spark), data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels of three quarters of them."""
+    docs, held_out = read_table(tuned(spark), data_dir, "documents"), in_fold("doc_id", 2, of=4)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality")
+    return with_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= GOOD_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3, learned from the labels of nine tenths of them."""
+    docs, held_out = read_table(tuned(spark), data_dir, "documents"), in_fold("doc_id", 0, of=10)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    graded = with_severity(docs, fit_severity_model(docs, labels, "toxic", escalate_at=SEVERITY_STEPS))
+    return graded.select("doc_id", "toxic", "severity", "grade", "toxic_probability", held_out.alias("held_out"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest for the three base rules, and the spans of all rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return with_secrets(read_table(tuned(spark), data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    docs, tokenizer = read_table(tuned(spark), data_dir, "documents"), tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir)
+    docs = read_table(tuned(spark), data_dir, "documents")
+    tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest inner products that a k-means tree finds for each query, calibrated to a recall of 0.95."""
+    vectors = read_table(tuned(spark), data_dir, "embeddings")
+    return approximate_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)

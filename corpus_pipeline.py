@@ -25,7 +25,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts stay, repeated rows share one fate, and without labels of both kinds everything stays.
     """
     labelled, labels = (queries.read_table(tuned(spark), sf_dir, name) for name in ("documents", "labels"))
-    return drop_toxic(docs, fit_severity_model(labelled, labels, "toxic", escalate_at=queries.SEVERITY_STEPS))
+    return drop_toxic(docs, fit_severity_model(labelled, labels, "toxic", split_at=queries.SEVERITY_SPLITS))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

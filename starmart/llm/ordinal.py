@@ -27,9 +27,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    examples: Examples, features: int, *, penalty: float, steps: int = 600
+    examples: Examples, features: int, *, penalty: float, steps: int = 400
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood under an L1 `penalty`, by projected Adam.
+    """The weights and thresholds of greatest likelihood under a ridge `penalty`, by projected Adam.
 
     Weights can't be negative and thresholds are positive. So an example without features has grade 0, and no
     amount of harmless text around an insult can hide it.
@@ -43,7 +43,8 @@ def fit_cumulative_link(
         weights, gaps = np.split(parameters, [features])
         scores = np.bincount(rows, weights[columns] * values, len(grades))
         by_score, by_gap = _loss_gradients(scores, gaps, grades, importance)
-        gradient = np.concatenate([np.bincount(columns, by_score[rows] * values, features) + penalty, by_gap])
+        by_weight = np.bincount(columns, by_score[rows] * values, features) + penalty * weights
+        gradient = np.concatenate([by_weight, by_gap])
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)

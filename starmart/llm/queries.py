@@ -30,8 +30,8 @@ NEIGHBOURS = 20
 QUERY_STRIDE = 20
 QUANTISATION_STEPS = 64
 GOOD_QUALITY = 0.7
-# A toxic text is mild, and one grade worse from each of these numbers of distinct abusive terms on.
-SEVERITY_STEPS = (4, 10)
+# The labels only say toxic or not. By their amount of abuse, toxic texts are split into three grades at these shares.
+SEVERITY_SPLITS = (0.5, 0.85)
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -114,7 +114,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, learned from the labels of nine tenths of them."""
     docs, held_out = read_table(tuned(spark), data_dir, "documents"), in_fold("doc_id", 0, of=10)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    graded = with_severity(docs, fit_severity_model(docs, labels, "toxic", escalate_at=SEVERITY_STEPS))
+    graded = with_severity(docs, fit_severity_model(docs, labels, "toxic", split_at=SEVERITY_SPLITS))
     return graded.select("doc_id", "toxic", "severity", "grade", "toxic_probability", held_out.alias("held_out"))
 
 

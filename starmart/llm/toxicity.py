@@ -18,7 +18,7 @@ from starmart.sources.scratch import freeing_intermediates, materialize
 STEM_LETTERS = 5
 # A term is tried as a feature if toxic texts hold it this many times as often as clean ones, and the G statistic
 # of that difference is at least the second value, which chance reaches once in a thousand.
-LEAST_LIFT, LEAST_EVIDENCE = 5, 10.8
+LEAST_LIFT, LEAST_EVIDENCE = 20, 10.8
 
 
 @dataclass(frozen=True)
@@ -43,17 +43,17 @@ def fit_severity_model(
     labels: DataFrame,
     grade: str,
     *,
-    escalate_at: Sequence[int] = (),
+    split_at: Sequence[float] = (),
     per_grade: int = 20_000,
     max_terms: int = 20_000,
-    penalty: float = 0.3,
+    penalty: float = 0.05,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> SeverityModel:
     """Fit on the whole texts of at most `per_grade` documents of each `grade`, where 0 or less is clean.
 
-    Labels that only say yes or no can be refined by `escalate_at`: a toxic text rises by one grade for each of
-    these numbers that its abusive terms reach, as found by a first fit. Terms are counted and chosen by Spark, and
+    Labels that only say yes or no can be graded by `split_at`: a first fit weighs the abuse in each toxic text, and
+    the text rises by a grade for each of these quantiles that it exceeds. Terms are counted and chosen by Spark, and
     only the sample's counts of at most `max_terms` of them are collected. Null ids and grades are ignored, copies
     count once, and of conflicting grades the greatest holds. Without examples of both kinds, nothing is toxic.
     """
@@ -62,10 +62,10 @@ def fit_severity_model(
     terms = _telling_terms(sample, max_terms)
     examples = _examples(sample, terms)
     weights, thresholds = fit_cumulative_link(examples, len(terms), penalty=penalty)
-    if escalate_at:
-        abusive = weights[examples.columns] >= thresholds[0] / 2
-        hits = np.bincount(examples.rows[abusive], minlength=len(examples.grades))
-        grades = examples.grades + (examples.grades > 0) * np.searchsorted(sorted(escalate_at), hits, "right")
+    if split_at and len(terms):
+        abuse = np.bincount(examples.rows, weights[examples.columns] * examples.values, len(examples.grades))
+        toxic = examples.grades > 0
+        grades = examples.grades + toxic * np.searchsorted(np.quantile(abuse[toxic], sorted(split_at)), abuse)
         weights, thresholds = fit_cumulative_link(examples._replace(grades=grades), len(terms), penalty=penalty)
     return SeverityModel(terms.filter(weights > 0), weights[weights > 0], thresholds)
 

@@ -15,7 +15,6 @@ from starmart.llm.packing import pack_pieces
 from starmart.llm.secret_scan import redact_secrets
 from starmart.llm.token_pieces import cut_into_pieces
 from starmart.llm.toxicity import drop_toxic, fit_severity_model
-from starmart.session import tuned
 from starmart.sources.scratch import materialize_alone
 
 
@@ -24,7 +23,8 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay, repeated rows share one fate, and without labels of both kinds everything stays.
     """
-    labelled, labels = (queries.read_table(tuned(spark), sf_dir, name) for name in ("documents", "labels"))
+    queries.with_small_batches(spark)
+    labelled, labels = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, fit_severity_model(labelled, labels, "toxic", split_at=queries.SEVERITY_SPLITS))
 
 
@@ -42,13 +42,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows with the same id and text become one. Texts without words link with nothing, and stay.
     """
-    tuned(spark)
+    queries.with_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mask. Every row stays, and texts without a secret, or null, are unchanged."""
-    tuned(spark)
+    queries.with_small_batches(spark)
     return _with_new_text(redact_secrets(_beside_original(docs)), F.col("text"))
 
 
@@ -57,7 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, a null or empty text as the end-of-document id alone. Other columns end here.
     """
-    tuned(spark)
+    queries.with_small_batches(spark)
     tokenizer = queries.tokenizer_file(queries.BYTE_LEVEL_TOKENIZER)
     pieces = cut_into_pieces(docs, tokenizer, capacity=queries.SEQUENCE_TOKENS, end_id=queries.END_OF_DOCUMENT_ID)
     return pack_pieces(pieces, queries.SEQUENCE_TOKENS)

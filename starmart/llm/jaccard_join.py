@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.text import column_named
 from starmart.llm.columns import document_key, named, spare_name
 from starmart.llm.shingles import shingle_sets
 from starmart.operators.components import connected_components
@@ -74,7 +75,7 @@ def drop_near_duplicates(
     key = spare_name(docs)
     keyed = docs.withColumn(key, F.struct(*named(document_key(doc_id, text))))
     copy = spare_name(keyed)
-    other_values = F.to_json(F.struct(F.lit(0), *(keyed[i] for i, name in enumerate(docs.columns) if name != text)))
+    other_values = F.to_json(F.struct(*(column_named(name) for name in docs.columns if name != text)))
     once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(other_values)))
     followers = groups.where("NOT leads").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
     return once.where(F.col(copy) == 1).join(followers, key, "left_anti").drop(key, copy)

@@ -23,7 +23,7 @@ from starmart.llm.sentence_pieces import with_decoded_text, with_token_ids
 from starmart.llm.token_pieces import cut_into_pieces
 from starmart.llm.toxicity import fit_severity_model, with_severity
 from starmart.llm.tree_search import approximate_top_k
-from starmart.session import tuned
+from starmart.session import set_where_unset
 
 NEIGHBOURS = 20
 # The rows whose id is a multiple of this are the queries of both searches.
@@ -38,6 +38,16 @@ BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """Limit the session's Arrow batches, unless its owner chose a limit.
+
+    A batch of whole texts lies outside the heap, once in the executor and once in each Python worker. Spark reads
+    the limit only when a plan runs, so it has to stay set after a query has returned its frame.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+    return spark
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -57,7 +67,7 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("embedding").cast("array<double>"),
         lambda component: F.when(F.abs(component) < float("inf"), F.floor(QUANTISATION_STEPS * component)),
     )
-    vectors = read_table(tuned(spark), data_dir, "embeddings").select("vec_id", quantised.alias("embedding"))
+    vectors = read_table(with_small_batches(spark), data_dir, "embeddings").select("vec_id", quantised.alias("embedding"))
     return exact_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
 
 
@@ -70,7 +80,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to exactly its text."""
     model = PieceModel(tokenizer_file(SENTENCE_PIECE_MODEL, tokenizer_dir))
-    docs = read_table(tuned(spark), data_dir, "documents").select("doc_id", "text")
+    docs = read_table(with_small_batches(spark), data_dir, "documents").select("doc_id", "text")
     return with_decoded_text(with_token_ids(docs, model), model).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -81,7 +91,7 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's closest language, learned from two thirds of them, and whether a narrow margin rejects it."""
-    docs = read_table(tuned(spark), data_dir, "documents").withColumn("held_out", in_fold("doc_id", 1, of=3))
+    docs = read_table(with_small_batches(spark), data_dir, "documents").withColumn("held_out", in_fold("doc_id", 1, of=3))
     return with_language(docs, fit_language_model(docs.where("NOT held_out"))).select(
         "doc_id",
         "held_out",
@@ -94,13 +104,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of at least 0.8."""
-    groups = near_duplicate_groups(read_table(tuned(spark), data_dir, "documents"))
+    groups = near_duplicate_groups(read_table(with_small_batches(spark), data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from the labels of three quarters of them."""
-    docs, held_out = read_table(tuned(spark), data_dir, "documents"), in_fold("doc_id", 2, of=4)
+    docs, held_out = read_table(with_small_batches(spark), data_dir, "documents"), in_fold("doc_id", 2, of=4)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality")
     return with_quality(docs, model).select(
         "doc_id",
@@ -112,7 +122,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, learned from the labels of nine tenths of them."""
-    docs, held_out = read_table(tuned(spark), data_dir, "documents"), in_fold("doc_id", 0, of=10)
+    docs, held_out = read_table(with_small_batches(spark), data_dir, "documents"), in_fold("doc_id", 0, of=10)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     graded = with_severity(docs, fit_severity_model(docs, labels, "toxic", split_at=SEVERITY_SPLITS))
     return graded.select("doc_id", "toxic", "severity", "grade", "toxic_probability", held_out.alias("held_out"))
@@ -128,7 +138,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return with_secrets(read_table(tuned(spark), data_dir, "documents")).select(
+    return with_secrets(read_table(with_small_batches(spark), data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
@@ -138,7 +148,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    docs = read_table(tuned(spark), data_dir, "documents")
+    docs = read_table(with_small_batches(spark), data_dir, "documents")
     tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
@@ -146,5 +156,5 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 greatest inner products that a k-means tree finds for each query, calibrated to a recall of 0.95."""
-    vectors = read_table(tuned(spark), data_dir, "embeddings")
+    vectors = read_table(with_small_batches(spark), data_dir, "embeddings")
     return approximate_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)

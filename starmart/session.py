@@ -37,6 +37,12 @@ ONE_MACHINE_PLAN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
 }
+_SETTINGS_BY_CORES = (
+    # Two passes over a CSV file must cut it alike, also if executors come or go between them.
+    "spark.sql.files.minPartitionNum",
+    # Left alone, Spark looks each file that a stream takes up in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
 
 MAX_CONCURRENT_ACTIONS = 10
 
@@ -49,7 +55,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a running session the settings that the library's plans count on, unless its owner chose others."""
-    set_where_unset(spark, PLAN_SETTINGS | (ONE_MACHINE_PLAN_SETTINGS if on_one_machine(spark) else {}))
+    by_cores = dict.fromkeys(_SETTINGS_BY_CORES, str(spark.sparkContext.defaultParallelism))
+    set_where_unset(spark, PLAN_SETTINGS | by_cores | (ONE_MACHINE_PLAN_SETTINGS if on_one_machine(spark) else {}))
     return spark
 
 

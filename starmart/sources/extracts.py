@@ -1,20 +1,18 @@
 """The raw tables of a data folder, and the nine sources that a load reads."""
 
 import functools
-import logging
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.schemas import DATED_SOURCES, INPUT_TABLES, ddl
-from starmart.session import tuned
-from starmart.sources.files import Folder
+from starmart.schemas import DATED_SOURCES, INPUT_TABLES, SOURCE_COLUMNS, ddl
+from starmart.sources.jdbc import Database
 from starmart.sources.literals import no_rows
+from starmart.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# Sources that only add attributes to the rows of others.
+# Sources that only add attributes to the rows of others, so that a load can be told to do without them.
 OPTIONAL_SOURCES = ("payments", "reviews", "geolocation", "categories")
 
 
@@ -24,7 +22,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of a data folder with its declared schema."""
-    return tuned(spark).read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(data_dir, table))
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(data_dir, table))
 
 
 class Sources:
@@ -38,16 +36,26 @@ class Sources:
     def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
         """The ``raw_*`` tables of a data folder. Each is opened when it is first used.
 
-        The folder may lack the `OPTIONAL_SOURCES`; using any other source that it lacks is an error.
+        Using one that the folder lacks is an error. To load without it, say so with `without`.
+        """
+        return cls(spark, lambda name: read_input(spark, data_dir, f"raw_{name}"))
+
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: Database, day: date, prefix: str = "") -> "Sources":
+        """The staging tables of a database, named like the sources after a `prefix`, as the extract of one day.
+
+        Each is copied once, so that all steps of a load see the same rows. Columns bind by name, and one that a
+        table lacks is null.
         """
 
-        def open_source(name: str) -> DataFrame | None:
-            if name in OPTIONAL_SOURCES and not Folder(spark, data_dir).has(f"raw_{name}.parquet"):
-                log.warning("%s has no raw_%s; going on without", data_dir, name)
-                return None
-            return read_input(spark, data_dir, f"raw_{name}")
+        def open_source(name: str) -> DataFrame:
+            rows = database.read(spark, f"{prefix}{name}")
+            values = {column.lower(): F.col(column) for column in rows.columns}
+            values |= {"row_id": F.monotonically_increasing_id(), "extract_date": F.lit(day)}
+            declared = INPUT_TABLES[f"raw_{name}"].items()
+            return rows.select(*(values.get(column, F.lit(None)).cast(kind).alias(column) for column, kind in declared))
 
-        return cls(spark, open_source)
+        return cls.of(spark, {name: materialize(open_source(name)) for name in SOURCE_COLUMNS})
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame | None]) -> "Sources":

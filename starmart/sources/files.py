@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # By default a stream passes over a new file whose time stamp is a week older than the newest, as a moved file's can be.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
@@ -41,3 +41,11 @@ class Folder:
 
     def _hadoop(self, class_name: str):
         return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `file_path` of each file that Spark listed for a scan, with the empty ones that the scan passes over."""
+    spark = rows.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_path")

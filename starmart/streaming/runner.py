@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schemas import INPUT_TABLES, ddl
-from starmart.session import on_one_machine, set_where_unset, tuned
+from starmart.session import on_one_machine, setting_where_unset
 from starmart.sources.files import FILES_OF_ANY_AGE
 from starmart.sources.scratch import freeing_intermediates
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files at `path` with the declared schema of a raw table, `max_files` at a time."""
-    reader = tuned(spark).readStream.schema(ddl(INPUT_TABLES[table])).options(**FILES_OF_ANY_AGE)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**FILES_OF_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # As a pattern, the path may name a single file as well as a folder.
@@ -45,12 +45,8 @@ def start(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # The query copies the session's settings as it starts.
     spark = stream.sparkSession
-    borrowed = set_where_unset(spark, _state_settings(spark))
-    try:
+    with setting_where_unset(spark, _state_settings(spark)):
         return writer.start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

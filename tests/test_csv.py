@@ -100,3 +100,27 @@ def test_values_are_read_strictly(spark, data_type):
     rows = literal_rows(spark, [[text] for text in texts], {"text": "string"})
     parsed = dict(rows.select("text", parse(F.col("text"), data_type)).collect())
     assert parsed == {text: plain_csv.parse(text, data_type) for text in texts}
+
+
+@pytest.mark.parametrize(("suffix", "max_whole_bytes"), [("", 2**20), ("", 0), (".gz", 2**20)])
+def test_files_of_one_name_in_partition_folders_stay_apart(spark, tmp_path, suffix, max_whole_bytes):
+    contents = {"day=1": "a,b\n1,2\n3,4\n", "day=2": "b,a\n5,6\n", "day=3": 'c\n"7\n8"\n', "day=4": 'd\n"9\n"\n'}
+    for day, content in contents.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / f"part.csv{suffix}").write_bytes((gzip.compress if suffix else bytes)(content.encode()))
+    folder = CsvFolder(spark, str(tmp_path), max_whole_bytes)
+    rows = folder.records(F.lit(True)).collect()
+    found = [(row.file_path.split("/")[-2], row.record_no, row.header, row.fields) for row in rows]
+    assert sorted(found) == expected(contents)
+    assert folder.headers(F.lit(True)).count() == len(contents)
+
+
+@pytest.mark.parametrize("max_whole_bytes", [2**20, 0])
+def test_the_lines_after_an_unclosed_quote_stay_separate_rows(spark, tmp_path, configure, max_whole_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    (tmp_path / "a.csv").write_text('h\n"short\none"\n"rather too\nlong"\nfine\n"open\n\nx,y\nz\n')
+    rows = CsvFolder(spark, str(tmp_path), max_whole_bytes, max_record_bytes=11).records(F.lit(True))
+    assert sorted(map(tuple, rows.select("record_no", "unclosed", "fields").collect())) == [
+        *((0, False, ["h"]), (1, False, ["short\none"]), (2, True, ['"rather too']), (2, True, ['long"'])),
+        *((3, False, ["fine"]), (4, True, ['"open']), (4, True, ["x,y"]), (4, True, ["z"])),
+    ]

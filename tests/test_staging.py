@@ -151,7 +151,8 @@ def test_staging_replaces_rows_and_schema_and_keeps_missing_sources(spark, tmp_p
 
     assert report.staged == {"orders": 1, "reviews": 0}
     assert "sellers" in report.skipped
-    assert as_text(area.table("orders").read()) == ["o3,web,orders_2.csv,2,1,batch_20250116_0000,2025-01-16 00:00:00"]
+    origin = f"file:{tmp_path}/second/orders_2.csv,orders_2.csv,2,1"
+    assert as_text(area.table("orders").read()) == [f"o3,web,{origin},batch_20250116_0000,2025-01-16 00:00:00"]
     assert sorted_text(area.table("sellers").read(), "seller_id", "etl_batch_id") == ["s1,batch_20250115_0900"]
     assert sorted_text(area.holdings(report).where("source_name IN ('orders', 'products', 'reviews', 'sellers')")) == [
         "orders,staged,1,batch_20250116_0000",
@@ -177,3 +178,25 @@ def test_a_single_file_is_read_with_inferred_or_given_types(spark, tmp_path):
     assert inferred.dtypes == [("zip", "bigint"), ("note", "string")]
     assert sorted_text(inferred) == [",7", "1001,two\nlines"]
     assert sorted_text(read_csv(spark, str(file), {"note": "int", "zip": "string"})) == [",01001", "7,"]
+
+
+def test_every_file_and_line_is_staged_quarantined_or_reported(spark, tmp_path):
+    area = Staging(spark, str(tmp_path / "staging"))
+    files = {
+        "orders.csv": 'order_id\no1\n"o2\no3',
+        "orders_2018-01-02.csv": "order_id\no4",
+        "orders_2.CSV": "order_id\no5",
+        "odrers.csv": "order_id\no6",
+    }
+    report = area.stage(drop_of(spark, tmp_path / "drop", files), DEFAULT_BATCH)
+    assert (report.staged, report.unmatched_files) == ({"orders": 3}, 1)
+    assert area.unmatched_files.read().first().file_path.endswith("/drop/odrers.csv")
+    assert sorted_text(area.quarantine.read().selectExpr("reason", "fields[0]")) == ['unclosed_quote,"o2', "unclosed_quote,o3"]
+
+
+def test_too_many_columns_are_refused_with_the_name_of_their_file(spark, tmp_path):
+    area = Staging(spark, str(tmp_path / "staging"))
+    drop = drop_of(spark, tmp_path / "drop", {"orders_1.csv": "order_id\no1", "orders_2.csv": "o2,c2,shipped"})
+    with pytest.raises(ValueError, match=r"more than 3 different columns, the most unusual in \S*orders_2.csv"):
+        area.stage(drop, DEFAULT_BATCH, max_columns=3)
+    assert not area.table("orders").exists()

@@ -14,7 +14,8 @@ from starmart.models.linear import PREDICTION_PLACES
 from starmart.plans.sales import Sales
 from starmart.sources.scratch import materialize
 
-TREND_WEEKS = 52
+# A week counts half as much towards the trend and the weekly rhythm for every so many weeks of its age.
+TREND_HALF_LIFE_WEEKS = 26
 # An order counts half as much towards its state's share for every so many days of its age.
 SHARE_HALF_LIFE_DAYS = 120
 
@@ -51,16 +52,24 @@ def forecast_daily_orders(sales: Sales, first_day: date, days: int = 28) -> Data
     )
 
 
-def forecast_total(totals: dict[int, int], days: int) -> list[float]:
+def forecast_total(totals: dict[int, int], days: int, half_life_weeks: float = TREND_HALF_LIFE_WEEKS) -> list[float]:
     """Continue a daily series whose last day is -1: a line through its weekly sums, times each weekday's share.
 
-    The line is Theil and Sen's, made of medians, so that a few weeks of rush don't tilt it.
+    All weeks count, the older ones less. The line is Theil and Sen's, made of medians, so that a few weeks of rush
+    don't tilt it.
     """
-    weeks = min(TREND_WEEKS, max(1, -min(totals, default=0) // 7))
+    weeks = max(1, -(min(totals, default=0) // 7))
     series = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], dtype=float).reshape(weeks, 7)
     weekly, week_no = series.sum(axis=1), np.arange(-weeks, 0)
+    weights = 2 ** (week_no / half_life_weeks)
     earlier, later = np.triu_indices(weeks, k=1)
-    slope = np.median((weekly[later] - weekly[earlier]) / (later - earlier)) if weeks > 1 else 0.0
-    level = np.median(weekly - slope * week_no)
-    weekday_shares = (series.sum(axis=0) + 1) / (series.sum() + 7)
+    slopes = (weekly[later] - weekly[earlier]) / (later - earlier)
+    slope = _weighted_median(slopes, weights[earlier] * weights[later]) if weeks > 1 else 0.0
+    level = _weighted_median(weekly - slope * week_no, weights)
+    weekday_shares = (weights @ series + 1) / (weights @ weekly + 7)
     return [float(max(level + slope * (day // 7), 0.0) * weekday_shares[day % 7]) for day in range(days)]
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]

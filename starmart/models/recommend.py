@@ -1,8 +1,11 @@
 """Product recommendations from association rules over everybody's orders.
 
-A rule says by how much an order's holding one product raises its chance of holding another. A product's score
-for a customer adds up the rules that lead to it from the customer's own products, on top of its popularity; so a
-short history leans on what is popular.
+A rule says by how much more often a product stands on the line next to another than it is bought at all. A
+product's score for a customer adds up the rules that lead to it from the customer's own products, on top of its
+popularity; so a short history leans on what is popular.
+
+Every line of every order counts, but only with its two neighbours. The gains of a product's rules therefore add up
+to at most 2, which bounds their number, and all the work is linear in the purchases.
 """
 
 from datetime import date
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join, union_all
 from starmart.operators.keys import assign_keys
-from starmart.operators.pairs import CoOccurrence, repeated_pairs
+from starmart.operators.pairs import CoOccurrence, repeated_neighbours
 from starmart.plans.sales import Sales
 from starmart.sources.scratch import materialize
 
@@ -45,9 +48,9 @@ def recommend_products(sales: Sales, before: date, k: int = 10) -> DataFrame:
     Products that no rule leads to score by popularity alone. So the exact best `k` are among those that rules
     suggest and the `k` most popular that the customer lacks, and only those are scored.
     """
-    facts = sales("customer_id", "order_id", "product_id", "purchase_date").where(F.col("purchase_date") < before)
-    facts = materialize(facts.drop("purchase_date"))
-    together = repeated_pairs(facts.selectExpr("order_id AS basket", "product_id AS item"))
+    facts = sales("customer_id", "order_id", "order_item_id", "product_id", "purchase_date")
+    facts = materialize(facts.where(F.col("purchase_date") < before).drop("purchase_date"))
+    together = repeated_neighbours(facts.selectExpr("order_id AS basket", "product_id AS item", "order_item_id AS place"))
     owned = materialize(facts.select("customer_id", "product_id").distinct())
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("purchases"))
 

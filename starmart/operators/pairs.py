@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import spread_join
+from starmart.operators.ordered import OrderedGroups, previous
 from starmart.session import run_concurrently
 from starmart.sources.scratch import materialize
 
@@ -27,6 +28,21 @@ class CoOccurrence(NamedTuple):
     basket_count: int
 
 
+def repeated_neighbours(contents: DataFrame) -> CoOccurrence:
+    """Like `repeated_pairs`, but two items share a basket only if they stand next to each other there.
+
+    An item stands at its least `place`, and equal places go by item. A basket of n items makes n - 1 pairs.
+    """
+    placed = materialize(contents.groupBy("basket", "item").agg(F.min("place").alias("place")))
+    lined_up = OrderedGroups.of(placed, ["basket"], ["place", "item"]).scan(before=previous("item")).rows
+    ends = lined_up.dropna(subset="before").selectExpr("least(item, before) AS item_a", "greatest(item, before) AS item_b")
+    pairs = ends.groupBy("item_a", "item_b").agg(F.count("*").alias("shared")).where("shared > 1")
+    items = materialize(placed.groupBy("item").agg(F.count("*").alias("baskets")))
+    for side in "ab":
+        pairs = spread_join(pairs, items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    return CoOccurrence(pairs, items, placed.select("basket").distinct().count())
+
+
 def repeated_pairs(contents: DataFrame, tile_size: int = TILE_SIZE) -> CoOccurrence:
     """Count co-occurrences in rows of non-null `basket` and `item`. Repeated rows change nothing."""
     contents = contents.select("basket", "item").distinct()

@@ -152,11 +152,13 @@ def recommendations(rows):
 
 def test_recommendations_equal_scoring_every_product(spark, messy_dir):
     owned = purchases(messy_dir, "< DATE '2018-07-01'")
-    baskets = defaultdict(set)
-    for order, product in fetch(messy_dir, "SELECT order_id, product_id FROM facts WHERE purchase_date < '2018-07-01'"):
-        baskets[order].add(product)
+    baskets = defaultdict(dict)
+    lines = "SELECT order_id, order_item_id, product_id FROM facts WHERE purchase_date < '2018-07-01'"
+    for order, _, product in sorted(fetch(messy_dir, lines)):
+        baskets[order].setdefault(product)
     orders = Counter(product for basket in baskets.values() for product in basket)
-    shared = Counter(pair for basket in baskets.values() for pair in itertools.permutations(basket, 2))
+    neighbours = [pair for basket in baskets.values() for pair in itertools.pairwise(basket)]
+    shared = Counter([*neighbours, *(pair[::-1] for pair in neighbours)])
 
     def score(products, other):
         popularity = orders[other] / len(baskets)

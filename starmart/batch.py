@@ -20,7 +20,7 @@ class Batch:
 
     @property
     def id(self) -> str:
-        """A label such as ``batch_20250115_0900``. Two loads in one minute are the same batch."""
+        """A label such as ``batch_20250115_0900``. A warehouse takes only one batch per minute."""
         return f"batch_{self.loaded_at.year:04d}{self.loaded_at:%m%d_%H%M}"
 
     @property

@@ -22,8 +22,10 @@ from starmart.reports.standard import recent_loads
 from starmart.schemas import AUDIT_LOG
 from starmart.session import build_session
 from starmart.sources.drop import Drop, Manifest, default_manifest
-from starmart.sources.extracts import Sources, read_input
+from starmart.sources.extracts import OPTIONAL_SOURCES, Sources, read_input
 from starmart.sources.jdbc import Database
+from starmart.sources.literals import literal_rows
+from starmart.sources.records import MAX_COLUMNS
 from starmart.sources.scratch import freeing_intermediates, materialize
 
 OPTIONAL_STEPS = {"returns": loader.RETURNS, "summary": loader.SUMMARY, "growing-calendar": loader.GROWING_CALENDAR}
@@ -44,14 +46,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_drop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a folder of CSV files, load it as one batch and write the six standard reports."""
-    warehouse = run_drop(spark, args.drop, args.warehouse, args.load_time, _manifest(args), _steps(args), args.strict)
-    return _log_of(warehouse)
+    options = _manifest(args), _steps(args), args.strict, args.max_columns
+    return _log_of(run_drop(spark, args.drop, args.warehouse, args.load_time, *options))
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a folder of CSV files, and show which batch each source's table then holds."""
     area = Staging(spark, args.staging)
-    report = area.stage(Drop(spark, args.drop, _manifest(args)), Batch(args.load_time), Typing(args.typing))
+    drop = Drop(spark, args.drop, _manifest(args))
+    report = area.stage(drop, Batch(args.load_time), Typing(args.typing), args.max_columns)
     return area.column_summary(report.staged) if args.by_column else area.holdings(report)
 
 
@@ -63,14 +66,22 @@ def _check_headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load all raw tables of a data folder as one batch."""
     warehouse = Warehouse(spark, args.warehouse)
-    loader.full_load(warehouse, Sources.read(spark, args.data), Batch(args.load_time), _steps(args), args.strict)
+    loader.full_load(warehouse, _sources(spark, args), Batch(args.load_time), _steps(args), args.strict)
+    return _log_of(warehouse)
+
+
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a database's staging tables, which are named like the sources, as one batch."""
+    warehouse, batch = Warehouse(spark, args.warehouse), Batch(args.load_time)
+    sources = Sources.from_database(spark, _database(args), batch.load_date, args.prefix)
+    loader.full_load(warehouse, sources, batch, _steps(args), args.strict)
     return _log_of(warehouse)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the extracts of a data folder that the warehouse lacks, each as a batch of its own."""
     warehouse = Warehouse(spark, args.warehouse)
-    loader.catch_up(warehouse, Sources.read(spark, args.data), args.since, args.through, _steps(args), args.strict)
+    loader.catch_up(warehouse, _sources(spark, args), args.since, args.through, _steps(args), args.strict)
     return _log_of(warehouse)
 
 
@@ -96,6 +107,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_facts(Warehouse.existing(spark, args.warehouse))
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the warehouse's folders that no new reader will open, for a retention job to remove."""
+    folders = maintenance.superseded_folders(Warehouse.existing(spark, args.warehouse))
+    return literal_rows(spark, [[folder] for folder in folders], {"folder": "string"})
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored tables against their declared constraints, and fail if any is broken."""
     broken = materialize(constraint_violations(Warehouse.existing(spark, args.warehouse)).where("violations > 0"))
@@ -115,7 +132,7 @@ def _publish_extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the star schema to a database for reporting tools."""
+    """Copy the star schema to a database for reporting tools, or add what is new to an earlier copy."""
     publishing.publish_warehouse(Warehouse.existing(spark, args.warehouse), _database(args))
 
 
@@ -141,6 +158,10 @@ def _log_of(warehouse: Warehouse) -> DataFrame:
     return recent_loads(warehouse.read(AUDIT_LOG))
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    return Sources.read(spark, args.data).without(*args.without)
+
+
 def _database(args: argparse.Namespace) -> Database:
     return Database(args.url, json.loads(args.options.read_text("utf-8")) if args.options else {})
 
@@ -173,19 +194,24 @@ def _parser() -> argparse.ArgumentParser:
         "--returns": {"action": "store_true", "help": "then bring the returns in line with the facts"},
         "--also": {"action": "append", "default": [], "choices": OPTIONAL_STEPS, "help": "a further load step"},
         "--files": {"action": "append", "default": [], "metavar": "SOURCE=REGEX", "help": "a source's file names"},
+        "--without": {"action": "append", "default": [], "choices": OPTIONAL_SOURCES, "help": "treat it as empty"},
+        "--prefix": {"default": "", "help": "what the staging tables' names start with, such as a schema and a dot"},
+        "--max-columns": {"type": int, "default": MAX_COLUMNS, "help": "refuse a drop with more column names"},
         "--typing": {"choices": [typing.value for typing in Typing], "default": Typing.DECLARED.value},
         "--by-column": {"action": "store_true", "help": "count the nulls of every staged column instead"},
         "--all-versions": {"action": "store_true", "help": "also count facts that are bound to expired versions"},
     }
     commands = {
-        "run-drop": (_run_drop, "drop warehouse --load-time --files --also --strict"),
-        "stage": (_stage, "drop staging --load-time --files --typing --by-column"),
+        "run-drop": (_run_drop, "drop warehouse --load-time --files --also --strict --max-columns"),
+        "stage": (_stage, "drop staging --load-time --files --typing --by-column --max-columns"),
         "check-headers": (_check_headers, "drop --files"),
-        "load": (_load, "data warehouse --load-time --also --strict"),
-        "catch-up": (_catch_up, "data warehouse --since --through --also --strict"),
+        "load": (_load, "data warehouse --load-time --also --strict --without"),
+        "load-database": (_load_database, "url warehouse --options --prefix --load-time --also --strict"),
+        "catch-up": (_catch_up, "data warehouse --since --through --also --strict --without"),
         "merge-updates": (_merge_updates, "data warehouse --load-time --returns"),
         "roll-back": (_roll_back, "warehouse --batch-time"),
         "compact": (_compact, "warehouse"),
+        "superseded": (_superseded, "warehouse"),
         "verify": (_verify, "warehouse"),
         "report": (_report, "warehouse report --all-versions"),
         "publish-extract": (_publish_extract, "warehouse folder"),

@@ -14,16 +14,19 @@ class ConstraintViolation(ValueError):
     """Rows break a rule of the table that they were meant for."""
 
 
-def conform(rows: DataFrame, fields: Sequence[Field], batch: Batch | None = None) -> DataFrame:
+def conform(
+    rows: DataFrame, fields: Sequence[Field], batch: Batch | None = None, also: Sequence[str] = ()
+) -> DataFrame:
     """Bind rows to declared columns by name.
 
-    Unknown columns are dropped and omitted ones take their defaults; a supplied null stays null. Omitting a
-    required column that has no default is refused. Defaults that tell the time need a `batch`.
+    Unknown columns are dropped, unless named in `also`, and omitted ones take their defaults; a supplied null stays
+    null. Omitting a required column that has no default is refused. Defaults that tell the time need a `batch`.
     """
     supplied = set(rows.columns)
     defaults = {field.name: _default(field, batch) for field in fields if field.name not in supplied}
     completed = rows.withColumns(defaults) if defaults else rows
-    return completed.selectExpr(*(f"CAST({field.name} AS {field.stored_type}) AS {field.name}" for field in fields))
+    casts = (f"CAST({field.name} AS {field.stored_type}) AS {field.name}" for field in fields)
+    return completed.selectExpr(*casts, *also)
 
 
 def _default(field: Field, batch: Batch | None) -> Column:

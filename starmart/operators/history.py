@@ -77,12 +77,12 @@ def new_versions(
     )
 
 
-def close_replaced(stored: DataFrame, versions: DataFrame, tracking: Tracking) -> DataFrame:
+def close_replaced(stored: DataFrame, versions: DataFrame, member: str) -> DataFrame:
     """The stored dimension, with each version that one of the new `versions` follows expired the day before."""
     successors = versions.where("version_no > 1").selectExpr(
-        tracking.member, "version_no - 1 AS version_no", "effective_date AS replaced_on", "etl_batch_id AS replaced_by"
+        member, "version_no - 1 AS version_no", "effective_date AS replaced_on", "etl_batch_id AS replaced_by"
     )
-    closed = stored.join(successors, [tracking.member, "version_no"], "left").withColumns(
+    closed = stored.join(successors, [member, "version_no"], "left").withColumns(
         {
             "expiry_date": F.expr("coalesce(date_sub(replaced_on, 1), expiry_date)"),
             "is_current": F.expr("is_current AND replaced_on IS NULL"),
@@ -94,8 +94,13 @@ def close_replaced(stored: DataFrame, versions: DataFrame, tracking: Tracking) -
 
 def without_batches(stored: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
     """The dimension before its latest batches: their versions are gone, and those they closed are open again."""
+    return reopened(stored.where(outside_batches(batch_ids)), batch_ids)
+
+
+def reopened(stored: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
+    """The stored versions, with those that these batches closed open again."""
     reopens = F.col("closed_by_batch_id").isin(*batch_ids)
-    return stored.where(outside_batches(batch_ids)).withColumns(
+    return stored.withColumns(
         {
             "expiry_date": F.when(reopens, F.lit(OPEN_END)).otherwise(F.col("expiry_date")),
             "is_current": F.when(reopens, True).otherwise(F.col("is_current")),

@@ -46,14 +46,18 @@ def spread_join(
     return joined.drop("_left_hash", "_right_hash", *right_names.values())
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, where: Column | None = None) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, *, where: Column | None = None, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Inner join that also spreads the keys that are frequent on both sides.
 
     Adaptive execution goes by input bytes, so it leaves 5,000 rows that meet 5,000 others in one task. Here the
     rows of a crowded key are dealt into parts on each side, and each pair of parts is a tile that any task may
     take. Pass as `left` the side whose keys seldom repeat: only its key column is read to find crowded keys.
+    `sized_by` is a cheaper frame with the same keys, to be read in its place; it never changes the result.
     """
-    crowded = _parts_per_key(left.where(F.col(key).isNotNull()), key, "_left_parts", CROWDED_KEY_ROWS)
+    left_keys = (left if sized_by is None else sized_by).where(F.col(key).isNotNull())
+    crowded = _parts_per_key(left_keys, key, "_left_parts", CROWDED_KEY_ROWS)
     if crowded.isEmpty():
         return spread_join(left, right, key, where=where)
     crowded = materialize(crowded.join(_parts_per_key(right, key, "_right_parts", 0), key))

@@ -37,6 +37,9 @@ from starmart.sources.extracts import Sources
 
 Step = Callable[[Warehouse, Intake], dict[str, Counts]]
 
+# A history is rewritten as one folder once this many batches were added to it, so that reading it stays quick.
+MAX_ADDED_BATCHES = 30
+
 
 def rows_per_batch(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("etl_batch_id").count().collect())
@@ -73,6 +76,14 @@ def load_growing_calendar(
     return _add_members(warehouse, intake, DIM_DATE, union_all([*initial, added]))
 
 
+def will_add_day(warehouse: Warehouse, step: Step, day: str) -> Column:
+    """Whether one of the two calendar steps, or a partial of one with another range, is about to add an order's day."""
+    if getattr(step, "func", step) is load_growing_calendar:
+        return F.isnotnull(day)
+    bounds = {"first": FIRST_DAY, "last": LAST_DAY, **getattr(step, "keywords", {})}
+    return F.col(day).between(bounds["first"], bounds["last"]) & F.lit(warehouse.read(DIM_DATE).isEmpty())
+
+
 def create_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
     """Write every day from `first` to `last` ahead of any batch, unless there is a calendar already."""
     if warehouse.read(DIM_DATE).isEmpty():
@@ -167,7 +178,7 @@ def _merge_history(
     def merge() -> dict[str, Counts]:
         stored = history.without_batches(warehouse.read_stored(spec), intake.batch_ids)
         versions = enrich(history.new_versions(incoming, tracking, stored, sized_by=raw))
-        return _add_versions(warehouse, spec, tracking, stored, versions)
+        return _add_versions(warehouse, intake, spec, stored, versions)
 
     def set_aside() -> None:
         _quarantine(warehouse, intake, quarantine, member, raw, F.when(F.isnull(tracking.member), "null_id"))
@@ -181,14 +192,19 @@ def _merge_history(
 
 
 def _add_versions(
-    warehouse: Warehouse, spec: TableSpec, tracking: history.Tracking, stored: DataFrame, versions: DataFrame
+    warehouse: Warehouse, intake: Intake, spec: TableSpec, stored: DataFrame, versions: DataFrame
 ) -> dict[str, Counts]:
-    in_order = ["load_date", tracking.member, "version_no"]
-    keyed = assign_keys(versions, spec.key, in_order, after=greatest_key(stored, spec.key))
+    """Write only the new versions, and nothing if there are none; `Warehouse.read_stored` closes the old ones."""
+    table, earlier = warehouse.table(spec), history.outside_batches(intake.batch_ids)
+    last_key, attempted = table.read().agg(F.max(F.when(earlier, F.col(spec.key))), F.bool_or(~earlier)).collect()[0]
+    keyed = assign_keys(versions, spec.key, ["load_date", spec.versioned_by, "version_no"], after=last_key or 0)
 
     def write() -> None:
         enforce(keyed, spec)
-        warehouse.replace(spec, union_all([history.close_replaced(stored, keyed, tracking), keyed]))
+        if last_key is None or len(table.partitions()) >= MAX_ADDED_BATCHES:
+            warehouse.replace(spec, union_all([history.close_replaced(stored, keyed, spec.versioned_by), keyed]))
+        elif attempted or not keyed.isEmpty():
+            warehouse.replace_partitions(spec, keyed, intake.batch_ids)
 
     is_first = F.col("version_no") == 1
     per_batch = keyed.groupBy("etl_batch_id").agg(F.count_if(is_first), F.count_if(~is_first))
@@ -199,10 +215,14 @@ def _add_versions(
 def _quarantine(
     warehouse: Warehouse, intake: Intake, spec: TableSpec, member: str, rows: DataFrame, reason: Column
 ) -> None:
-    """Keep the rows that have a `reason` aside, each whole, as JSON."""
+    warehouse.replace_partitions(spec, as_refused(rows, member, reason), intake.batch_ids)
+
+
+def as_refused(rows: DataFrame, member: str, reason: Column) -> DataFrame:
+    """The rows of a member's source that have a `reason`, each whole, as JSON, for its quarantine."""
     record = F.expr(f"to_json(struct({', '.join(INPUT_TABLES[f'raw_{member}s'])}))")
     refused = rows.withColumns({"reason": reason, "member_id": F.col(f"{member}_id"), "record": record})
-    warehouse.replace_partitions(spec, refused.where("reason IS NOT NULL"), intake.batch_ids)
+    return refused.where("reason IS NOT NULL")
 
 
 def refresh_geography(warehouse: Warehouse, sources: Sources) -> None:

@@ -1,17 +1,28 @@
 """From a folder of CSV files to the stored reports."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.batch import Batch
-from starmart.plans.loader import STAR, Steps, full_load
+from starmart.operators.joins import spread_join
+from starmart.plans import audit, fact_loads, lines
+from starmart.plans.intake import Intake
+from starmart.plans.loader import STAR, Steps, pending_steps, run_steps
 from starmart.plans.publishing import write_reports
 from starmart.plans.staging import Staging
 from starmart.plans.warehouse import Warehouse
+from starmart.schemas import DROP_ARCHIVE, FACT_ORDERS, SOURCE_COLUMNS
+from starmart.session import run_concurrently
 from starmart.sources.drop import Drop, Manifest
+from starmart.sources.extracts import Sources
+from starmart.sources.records import MAX_COLUMNS
+from starmart.sources.scratch import freeing_intermediates, materialize
 
 
+@freeing_intermediates()
 def run_drop(
     spark: SparkSession,
     drop_folder: str,
@@ -20,12 +31,57 @@ def run_drop(
     manifest: Manifest | None = None,
     steps: Steps = STAR,
     strict: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> Warehouse:
-    """Stage a drop, load it into the warehouse as one batch and write the six standard reports."""
+    """Stage a drop, load it into the warehouse as one batch and write the six standard reports.
+
+    A drop may hold everything again or only what is new, and an item may come in a drop before or after its order's.
+    A batch that is older than a loaded one, or shares its minute, is refused before anything is staged.
+    """
     batch = Batch(load_time)
     warehouse = Warehouse(spark, warehouse_root)
     staging = Staging(spark, f"{warehouse.root}/staging")
-    staging.stage(Drop(spark, drop_folder, manifest), batch)
-    full_load(warehouse, staging.sources(), batch, steps, strict)
+    if pending_steps(warehouse, Intake.whole(staging.sources(), batch), steps):
+        staging.stage(Drop(spark, drop_folder, manifest), batch, max_columns=max_columns)
+        staged = staging.sources()
+        sources = _with_earlier_drops(warehouse, staged, batch)
+
+        def archive(source: str) -> None:
+            warehouse.replace_partitions(DROP_ARCHIVE[source], batch.stamp(staged[source]), [batch.id])
+
+        run_concurrently(spark, [warehouse.create, *(partial(archive, source) for source in DROP_ARCHIVE)])
+        run_steps(warehouse, Intake.whole(sources, batch), steps, strict)
     write_reports(warehouse)
     return warehouse
+
+
+def _with_earlier_drops(warehouse: Warehouse, staged: Sources, batch: Batch) -> Sources:
+    """The staged sources, with what loaded drops said about the orders of the new and the waiting items.
+
+    An order's rows are those of the latest drop that has it. Payments and reviews add up over the drops, and those
+    that are sent again count once.
+    """
+    if not warehouse.table(DROP_ARCHIVE["orders"]).exists():
+        return staged
+    loads = audit.standing_loads(warehouse).where(f"table_name = '{FACT_ORDERS.name}' AND batch_id < '{batch.id}'")
+    items = fact_loads.new_and_waiting(warehouse, Intake.whole(staged, batch))
+    order_ids = materialize(items.select("order_id").distinct())
+    frames = {source: staged[source] for source in SOURCE_COLUMNS}
+    for source, spec in DROP_ARCHIVE.items():
+        loaded = spread_join(warehouse.read(spec), loads.selectExpr("batch_id AS etl_batch_id"), "etl_batch_id")
+        told = lines.of_orders(loaded, order_ids).union(batch.stamp(staged[source]).select(*spec.columns))
+        frames[source] = materialize(_of_latest_drop(told) if source == "orders" else _without_resent(told, source))
+    return Sources.of(warehouse.spark, frames)
+
+
+def _of_latest_drop(orders: DataFrame) -> DataFrame:
+    latest = orders.groupBy("order_id").agg(F.max("etl_batch_id").alias("etl_batch_id"))
+    return spread_join(orders, latest, latest.columns, "left_semi", nulls_match=True).drop("etl_batch_id")
+
+
+def _without_resent(rows: DataFrame, source: str) -> DataFrame:
+    """Each row as often as any one drop has it."""
+    columns = list(SOURCE_COLUMNS[source])
+    per_drop = rows.groupBy(*columns, "etl_batch_id").count().groupBy(*columns)
+    fullest = per_drop.agg(F.max(F.struct("count", "etl_batch_id"))["etl_batch_id"].alias("etl_batch_id"))
+    return spread_join(rows, fullest, fullest.columns, "left_semi", nulls_match=True).drop("etl_batch_id")

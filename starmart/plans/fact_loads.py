@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.batch import as_one_batch, as_own_batches
 from starmart.functions.calendar import month_start
 from starmart.functions.orders import is_canceled
-from starmart.operators.constraints import enforce
+from starmart.operators.constraints import conform, enforce
 from starmart.operators.history import entry_on, outside_batches
 from starmart.operators.joins import spread_join
 from starmart.operators.keys import greatest_key, number_rows
@@ -23,38 +23,33 @@ from starmart.schemas import FACT_ORDERS, FACT_RETURNS, OPEN_END, REJECTED_LINES
 from starmart.session import run_concurrently
 from starmart.sources.extracts import Sources
 from starmart.sources.scratch import materialize
+from starmart.sources.table import Table
 
 ORDER_SOURCES = ("orders", "payments", "reviews")
 
-_ACCEPTED, _REFUSED = "reason IS NULL", "reason IS NOT NULL"
-
 
 def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     """Append the lines whose order id and item number no earlier batch loaded; quarantine those refused.
 
-    An item that can't load is tried again with every batch, so it waits for its late order or member. A whole
-    load counts each refused line as skipped; a load of extracts counts those whose key is still not loaded.
+    An item that can't load is tried again with every batch, so it waits for its late order or member, and its line
+    is in the quarantine of each batch that refuses it. A whole load counts each refused line as skipped; a load of
+    extracts counts those whose key is still not loaded.
     """
-    sources = _unloaded(warehouse, intake)
+    sources = unloaded(warehouse, intake)
     items, is_backlog = sources["order_items"], len(intake.batches) > 1
     if is_backlog:
-        resolved = _resolve_backlog(warehouse, sources, intake.load_dates[0], intake.load_dates[-1])
+        resolved = _resolve_backlog(warehouse, sources, intake.load_dates)
+        skips = F.expr("NOT tried_on <=> key_loaded_on")
     else:
         day = intake.load_dates[0] if intake.by_extract else OPEN_END
-        resolved = resolve(warehouse, as_one_batch(items, intake.batches[0]), sources, day)
-    tried = store_lines(warehouse, judge_keys(resolved), intake.batch_ids)
-    facts, refused = tried.where(_ACCEPTED), tried.where(_REFUSED)
-
-    def settle_the_rest() -> dict[str, int]:
-        if not intake.by_extract:
-            return rows_per_batch(refused)
-        waiting_keys = _carry_over(warehouse, items, facts, through=intake.load_dates[-1])
-        if is_backlog:
-            return _waiting_after_each_batch(tried, intake)
-        return rows_per_batch(spread_join(refused, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True))
-
-    inserted, skipped = run_concurrently(warehouse.spark, [partial(rows_per_batch, facts), settle_the_rest])
-    return {batch_id: Counts(inserted.get(batch_id, 0), 0, skipped.get(batch_id, 0)) for batch_id in intake.batch_ids}
+        resolved, skips = resolve(warehouse, as_one_batch(items, intake.batches[0]), sources, day), F.lit(True)
+    counts, refused = store_facts(warehouse, judge_keys(resolved), intake.batch_ids, skips)
+    quarantine = partial(store_refused, warehouse, refused, intake.batch_ids)
+    _, waiting_keys = run_concurrently(warehouse.spark, [quarantine, partial(_carry_over, warehouse, intake, items)])
+    if is_backlog or not intake.by_extract:
+        return counts
+    skipped = spread_join(refused, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True)
+    return {batch_id: of_batch._replace(skipped=skipped.count()) for batch_id, of_batch in counts.items()}
 
 
 def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date = OPEN_END) -> DataFrame:
@@ -67,7 +62,7 @@ def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date
     headers = lookups.with_payment_type_key(lookups.with_order_day_keys(headers, warehouse), warehouse)
     for member in ("seller", "product"):
         items = lookups.with_member_key(items, warehouse, member, day)
-    return lines.join_lines(items, headers)
+    return lines.join_lines(items, headers, sources["orders"])
 
 
 def judge_keys(resolved: DataFrame, **unknown: Column) -> DataFrame:
@@ -76,34 +71,46 @@ def judge_keys(resolved: DataFrame, **unknown: Column) -> DataFrame:
     return lines.with_refusal(resolved, unknown, lacks_day=F.isnull("order_purchase_date_key"))
 
 
-def store_lines(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
-    """Store the result of `judge_keys` as these batches' facts and quarantine, and return the rows of both.
+def store_facts(
+    warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str], skips: Column
+) -> tuple[dict[str, Counts], DataFrame]:
+    """Write the accepted lines of `judge_keys` as these batches' facts; return the counts and the refused lines.
 
-    Facts are numbered as they lie, which spares the largest table a global sort. Refused lines leave gaps.
-    Only they keep their members' ids, which would be most of what the numbering has to store.
+    Refused lines that meet `skips` count as skipped. Facts are written once, where they lie. Each task numbers its
+    own from a range that no other task has, so keys have gaps, but stay unique when a task is repeated.
     """
-    earlier = warehouse.read_stored(FACT_ORDERS).where(outside_batches(batch_ids))
-    ids = {f"{member}_id": F.expr(f"IF({_REFUSED}, {member}_id, NULL)") for member in lines.MEMBERS}
-    numbered = number_rows(judged.withColumns(ids), FACT_ORDERS.key, after=greatest_key(earlier, FACT_ORDERS.key))
+    key = F.monotonically_increasing_id() + F.lit(_last_key(warehouse, batch_ids) + 1)
+    keyed = judged.withColumns({FACT_ORDERS.key: key, "purchase_month": month_start("purchase_date")})
+    is_refused, tally = F.isnotnull("reason"), Observation()
+    tallies = [
+        F.count_if((F.col("etl_batch_id") == batch_id) & counted).alias(f"{name}_{batch_id}")
+        for batch_id in batch_ids
+        for name, counted in (("inserted", ~is_refused), ("skipped", is_refused & skips))
+    ]
+    observed = keyed.observe(tally, *tallies).withColumn("refusal", F.when(is_refused, F.struct(*REJECTED_LINES.columns)))
+    rows = conform(observed, FACT_ORDERS.stored_fields, also=["refusal"])
+    refused = warehouse.table(FACT_ORDERS).replace_partitions_except(rows, batch_ids, F.col("refusal"))
+    found = tally.get
+    return {name: Counts(found[f"inserted_{name}"], 0, found[f"skipped_{name}"]) for name in batch_ids}, refused
+
 
-    def write_facts() -> None:
-        facts = numbered.where(_ACCEPTED).withColumn("purchase_month", month_start("purchase_date"))
-        enforce(facts.drop(FACT_ORDERS.key), FACT_ORDERS)
-        warehouse.replace_partitions(FACT_ORDERS, facts, batch_ids)
+def store_refused(warehouse: Warehouse, refused: DataFrame, batch_ids: Sequence[str]) -> None:
+    warehouse.replace_partitions(REJECTED_LINES, refused.hint("rebalance"), batch_ids)
 
-    def write_refused() -> None:
-        warehouse.replace_partitions(REJECTED_LINES, numbered.where(_REFUSED).hint("rebalance"), batch_ids)
 
-    run_concurrently(warehouse.spark, [write_facts, write_refused])
-    return numbered
+def _last_key(warehouse: Warehouse, batch_ids: Sequence[str]) -> int:
+    """Keys rise from write to write, so only the newest write with facts of other batches is read."""
+    writes = warehouse.table(FACT_ORDERS).latest_writes()
+    keys = (greatest_key(facts.where(outside_batches(batch_ids)), FACT_ORDERS.key) for facts in writes)
+    return next(filter(None, keys), 0)
 
 
-def _unloaded(warehouse: Warehouse, intake: Intake) -> Sources:
+def unloaded(warehouse: Warehouse, intake: Intake) -> Sources:
     """The items that aren't loaded yet, and what the sources know about their orders.
 
     Earlier orders, payments, reviews and facts are only probed for those orders, not joined or added up again.
     """
-    items = _new_and_waiting(warehouse, intake)
+    items = new_and_waiting(warehouse, intake)
     about_orders = {name: intake.rows_so_far(name) for name in ORDER_SOURCES}
     loaded = rows_before(warehouse, FACT_ORDERS, intake).select(*lines.LINE_KEY)
     if not loaded.isEmpty():
@@ -114,67 +121,69 @@ def _unloaded(warehouse: Warehouse, intake: Intake) -> Sources:
     return Sources.of(warehouse.spark, {"order_items": items, **about_orders})
 
 
-def _new_and_waiting(warehouse: Warehouse, intake: Intake) -> DataFrame:
-    """The items that the latest load left waiting and those extracted since; all items if it left no such list."""
+def new_and_waiting(warehouse: Warehouse, intake: Intake) -> DataFrame:
+    """The items that the latest load left waiting and those that came since; all items if it left no such list.
+
+    In a whole load, an item that is sent again takes the place of the waiting ones with its key.
+    """
     items, waiting = intake.rows_so_far("order_items"), warehouse.table(WAITING_ITEMS)
-    earlier = [day for day in map(date.fromisoformat, waiting.partitions()) if day < intake.load_dates[0]]
-    if not (earlier and intake.by_extract):
+    if intake.by_extract:
+        settled = max((name for name in waiting.partitions() if name < str(intake.load_dates[0])), default=None)
+    else:
+        settled = _latest_whole_load(waiting, before=intake.batch_ids[0])
+    if settled is None:
         return items
-    carried = waiting.read().where(F.col("settled_through") == max(earlier)).drop("settled_through")
-    return items.where(F.col("extract_date") > max(earlier)).select(*carried.columns).union(carried)
+    carried = waiting.read().where(F.col("settled_through") == settled).drop("settled_through")
+    if intake.by_extract:
+        return carried.unionByName(items.where(F.col("extract_date") > date.fromisoformat(settled)))
+    resent = items.select(*lines.LINE_KEY).distinct()
+    return spread_join(carried, resent, lines.LINE_KEY, "left_anti", nulls_match=True).unionByName(items)
 
 
-def _carry_over(warehouse: Warehouse, items: DataFrame, facts: DataFrame, through: date) -> DataFrame:
-    """Store the items whose key none of the new facts has, so that the next batch needn't search all extracts.
+def _latest_whole_load(waiting: Table, before: str) -> str | None:
+    """An undo folds the lists into one folder, where they are found by their rows."""
+    listed = [name for name in waiting.partitions() if name.startswith("batch") and name < before]
+    if listed or not waiting.exists():
+        return max(listed, default=None)
+    earlier = waiting.read().where(f"settled_through LIKE 'batch%' AND settled_through < '{before}'")
+    return earlier.agg(F.max("settled_through")).collect()[0][0]
 
-    Returns those keys.
-    """
+
+def _carry_over(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
+    """Store the items whose key none of the new facts has, for the next batch to try again; return those keys."""
+    facts = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id").isin(intake.batch_ids))
     keys = items.selectExpr(*lines.LINE_KEY, "false AS loaded").union(facts.selectExpr(*lines.LINE_KEY, "true"))
-    waiting_keys = materialize(
-        keys.where("order_id IS NOT NULL")
-        .groupBy(*lines.LINE_KEY)
-        .agg(F.bool_or("loaded").alias("loaded"))
-        .where("NOT loaded")
-        .drop("loaded")
-    )
+    waiting_keys = keys.groupBy(*lines.LINE_KEY).agg(F.bool_or("loaded").alias("loaded")).where("NOT loaded")
+    # Stored first, so that Spark knows their size and, if they are few, leaves the items where they are.
+    waiting_keys = materialize(waiting_keys.drop("loaded"))
     waiting = spread_join(items, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True)
-    warehouse.replace_partitions(WAITING_ITEMS, waiting.withColumn("settled_through", F.lit(through)), [through])
+    settled = str(intake.load_dates[-1]) if intake.by_extract else intake.batch_ids[0]
+    warehouse.replace_partitions(WAITING_ITEMS, waiting.withColumn("settled_through", F.lit(settled)), [settled])
     return waiting_keys
 
 
-def _resolve_backlog(warehouse: Warehouse, sources: Sources, first: date, last: date) -> DataFrame:
-    """Make the lines of the batches from `first` to `last` in one pass, each as the last batch to try it would.
+def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -> DataFrame:
+    """Make the lines of the batches of some days in one pass, once for each day on which a line is `tried_on`.
 
-    That batch is the one that loads the line's key, or else the last of all. Items and orders each bring a
+    A line is tried from the day that brings both its rows until its key is loaded. Items and orders each bring a
     timeline of their keys and figures into the join, so the lines themselves are never shuffled.
     """
+    first, last = days[0], days[-1]
     timelines = {member: lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS}
     headers = lookups.with_order_day_keys(lines.order_headers(sources["orders"]), warehouse)
     items, headers = schedule.with_ready_days(
         sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
     )
     figures = lines.figure_timelines(sources["payments"], sources["reviews"], first)
-    tried = (
-        schedule.scheduled_lines(items, spread_join(headers, figures, "order_id", "left"), first)
-        .withColumn("tried_on", F.coalesce("key_loaded_on", F.lit(last)))
-        .where("seen_on <= tried_on")
-    )
+    headers = spread_join(headers, figures, "order_id", "left")
+    tries = F.filter(F.lit(days), lambda day: day.between(F.col("seen_on"), F.coalesce("key_loaded_on", F.lit(last))))
+    tried = schedule.scheduled_lines(items, headers, sources["orders"], first).withColumn("tried_on", F.explode(tries))
     keys = {f"{member}_key": entry_on(f"{member}_keys", "tried_on")[f"{member}_key"] for member in lines.MEMBERS}
     as_tried = tried.withColumns({**keys, "figures": entry_on("figures", "tried_on")}).select("*", "figures.*")
     flat = as_tried.drop("figures", "since", *(f"{member}_keys" for member in lines.MEMBERS))
     return lookups.with_payment_type_key(as_own_batches(flat, "tried_on"), warehouse)
 
 
-def _waiting_after_each_batch(tried: DataFrame, intake: Intake) -> dict[str, int]:
-    waiting = (
-        tried.groupBy("seen_on", "key_loaded_on")
-        .count()
-        .withColumn("day", F.explode(F.lit(intake.load_dates)))
-        .where("seen_on <= day AND (key_loaded_on IS NULL OR day < key_loaded_on)")
-    )
-    return {intake.batch_of(day).id: count for day, count in waiting.groupBy("day").sum("count").collect()}
-
-
 def returns_of(facts: DataFrame, *also: str) -> DataFrame:
     """A return, as yet without a key, for each cancelled fact."""
     kept = ("order_key", "order_id", "customer_key", "product_key", "review_score", "etl_loaded_at", "etl_batch_id")

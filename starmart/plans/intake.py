@@ -44,9 +44,6 @@ class Intake:
         """Consecutive intakes of at most `size` batches."""
         return [replace(self, batches=self.batches[at : at + size]) for at in range(0, len(self.batches), size)]
 
-    def batch_of(self, extract_date: date) -> Batch:
-        return Batch.of_extract(extract_date) if self.by_extract else self.batches[0]
-
     def of_these_batches(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("extract_date").isin(self.load_dates)) if self.by_extract else rows
 

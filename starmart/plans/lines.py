@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import in_calendar
 from starmart.functions.numbers import MONEY
 from starmart.operators.history import timeline
-from starmart.operators.joins import spread_join, union_all
+from starmart.operators.joins import many_to_many_join, spread_join, union_all
 from starmart.plans.members import first_arrivals
 from starmart.sources.extracts import Sources
 
@@ -38,8 +38,9 @@ def order_headers(orders: DataFrame) -> DataFrame:
     )
 
 
-def join_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
-    return spread_join(items, headers, "order_id")
+def join_lines(items: DataFrame, headers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Pair items with headers. The raw `orders` behind the headers tell which ids are frequent enough to be split."""
+    return many_to_many_join(headers, items, "order_id", sized_by=orders)
 
 
 def of_orders(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def figure_timelines(payments: DataFrame, reviews: DataFrame, first: date) -> Da
 def prepare_order_lines(sources: Sources) -> DataFrame:
     """Every line with its dates and lateness, and with its order's payment and review figures repeated on it."""
     headers = with_order_figures(order_headers(sources["orders"]), sources["payments"], sources["reviews"])
-    return join_lines(sources["order_items"], headers)
+    return join_lines(sources["order_items"], headers, sources["orders"])
 
 
 def with_refusal(lines: DataFrame, unknown: Mapping[str, Column], lacks_day: Column) -> DataFrame:
@@ -127,8 +128,12 @@ def judge_source_lines(sources: Sources) -> DataFrame:
 
     Adds the columns of `with_refusal` and `customer_arrived`, `product_arrived` and `seller_arrived`.
     """
-    arrivals = source_arrivals(sources)
+    return judge_lines(sources, order_headers(sources["orders"]), source_arrivals(sources), in_calendar("purchase_date"))
+
+
+def judge_lines(sources: Sources, headers: DataFrame, arrivals: Mapping[str, DataFrame], has_day: Column) -> DataFrame:
+    """`judge_source_lines` against given members; `has_day` says whether the calendar has a header's purchase date."""
     items = with_arrivals(sources["order_items"], arrivals, "product", "seller")
-    headers = with_arrivals(order_headers(sources["orders"]), arrivals, "customer")
+    joined = join_lines(items, with_arrivals(headers, arrivals, "customer"), sources["orders"])
     unknown = {member: F.isnull(f"{member}_arrived") for member in MEMBERS}
-    return with_refusal(join_lines(items, headers), unknown, lacks_day=~in_calendar("purchase_date").eqNullSafe(True))
+    return with_refusal(joined, unknown, lacks_day=~has_day.eqNullSafe(True))

@@ -62,6 +62,14 @@ class OutOfOrderBatch(ValueError):
     """A new batch is older than one that is loaded already."""
 
 
+class BatchClash(ValueError):
+    """A new batch has the id of another that was loaded in the same minute."""
+
+
+class SkippedExtract(ValueError):
+    """An extract was submitted while an earlier one isn't loaded."""
+
+
 def full_load(warehouse: Warehouse, sources: Sources, batch: Batch, steps: Steps = STAR, strict: bool = False) -> None:
     """Load all rows of the sources as one batch."""
     warehouse.create()
@@ -69,7 +77,11 @@ def full_load(warehouse: Warehouse, sources: Sources, batch: Batch, steps: Steps
 
 
 def load_extract(warehouse: Warehouse, sources: Sources, day: date, steps: Steps = STAR, strict: bool = False) -> None:
-    """Apply the extract of one day. The sources must still hold the earlier extracts, which late items refer to."""
+    """Apply the extract of one day. The sources must still hold the earlier extracts, which late items refer to.
+
+    A day that would pass over an extract is refused, since that extract could never be loaded afterwards.
+    """
+    _require_no_gap(warehouse, sources, day, [spec.name for spec in steps if spec in STAR])
     warehouse.create()
     run_steps(warehouse, Intake.extracts(sources, [day]), steps, strict)
 
@@ -84,9 +96,8 @@ def catch_up(
 ) -> None:
     """Apply every extract in a range of days that isn't loaded yet. After a `full_load`, start past what it took.
 
-    Each extract stays a batch of its own, with the rows, lineage and audit entries that `load_extract` would
+    Each extract stays a batch of its own, with the rows, quarantine and audit entries that `load_extract` would
     give it. But each dimension is written once for all of them, and the facts once per `MAX_BATCHES_PER_PASS`.
-    A line that waits through several batches of a pass is quarantined only if it is still refused in the end.
     """
     warehouse.create()
     days = [day for day in sources.extract_dates() if since <= day <= through]
@@ -96,11 +107,17 @@ def catch_up(
 def run_steps(warehouse: Warehouse, intake: Intake, steps: Steps, strict: bool = False) -> None:
     """Run the steps that aren't logged for these batches: dimensions, then facts, then what derives from facts.
 
-    A lenient load quarantines bad rows. A `strict` one loads nothing if a row would break a constraint.
+    A lenient load quarantines bad rows. A `strict` one takes the batches one at a time, and stops before the first
+    in which a row would break a constraint of the warehouse as it then stands.
     """
-    pending = _pending(warehouse, intake, steps)
-    if strict and pending:
-        gate.require_clean(warehouse, pending)
+    for part in intake.in_parts(1) if strict else [intake]:
+        pending = pending_steps(warehouse, part, steps)
+        if strict and pending:
+            gate.require_clean(warehouse, pending, steps)
+        _run_pending(warehouse, pending, steps)
+
+
+def _run_pending(warehouse: Warehouse, pending: Mapping[TableSpec, Intake], steps: Steps) -> None:
     _run_wave(warehouse, {spec: left for spec, left in pending.items() if spec in DIMENSIONS}, steps)
     if FACT_ORDERS in pending:
         for part in pending[FACT_ORDERS].in_parts(MAX_BATCHES_PER_PASS):
@@ -108,12 +125,21 @@ def run_steps(warehouse: Warehouse, intake: Intake, steps: Steps, strict: bool =
     _run_wave(warehouse, {spec: left for spec, left in pending.items() if spec not in STAR}, steps)
 
 
-def _pending(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSpec, Intake]:
-    """For each table with work left, the batches that it still lacks."""
+def _require_no_gap(warehouse: Warehouse, sources: Sources, day: date, table_names: list[str]) -> None:
+    latest = dict(audit.standing_loads(warehouse).groupBy("table_name").agg(F.max("run_at").cast("date")).collect())
+    loaded_through = min((latest.get(name, date.min) for name in table_names), default=day)
+    if (day - loaded_through).days > 1 and (skipped := sources.extract_dates(after=loaded_through, before=day)):
+        raise SkippedExtract(f"the extract of {skipped[0]} must be loaded before that of {day}; see catch_up")
+
+
+def pending_steps(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[TableSpec, Intake]:
+    """For each table with work left, the batches that it still lacks. Raises if the log rules one of them out."""
     if not intake.batches:
         return {}
-    done = defaultdict(set)
+    done, load_times = defaultdict(set), {batch.id: batch.loaded_at for batch in intake.batches}
     for row in audit.standing_loads(warehouse).where(F.col("batch_id") >= intake.batch_ids[0]).collect():
+        if load_times.get(row.batch_id, row.run_at) != row.run_at:
+            raise BatchClash(f"{row.batch_id} was loaded at {row.run_at}; give that time to resume it, or a later minute")
         done[row.table_name].add(row.batch_id)
     pending = {}
     for spec in steps:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.batch import Batch
-from starmart.operators.history import without_batches
 from starmart.plans import audit
 from starmart.plans.audit import Entry
 from starmart.plans.summaries import undo_monthly_refresh
@@ -28,6 +27,8 @@ from starmart.schemas import (
     TableSpec,
 )
 from starmart.session import run_concurrently
+from starmart.sources.files import Folder
+from starmart.sources.table import Table
 
 # The tables that a batch adds rows to. Those that refer to others come first.
 _UNDO_ORDER = (
@@ -55,8 +56,10 @@ def roll_back(warehouse: Warehouse, batch: Batch | None = None) -> Batch | None:
     if _has_streamed_dependants(warehouse, batch):
         raise ValueError(f"{batch.id} can't be undone while streamed facts refer to its rows")
 
-    # Items that counted as settled are about to lose their facts, so the next load must look at all extracts.
-    warehouse.replace(WAITING_ITEMS, warehouse.read(WAITING_ITEMS).where("false"))
+    # Items that counted as settled are about to lose their facts, so the next load must look at all extracts. What
+    # earlier whole loads left waiting stays, since their input is gone.
+    of_earlier_whole_loads = f"settled_through LIKE 'batch%' AND settled_through < '{batch.id}'"
+    warehouse.replace(WAITING_ITEMS, warehouse.read(WAITING_ITEMS).where(of_earlier_whole_loads))
     loads = audit.standing_loads(warehouse).where(F.col("batch_id") == batch.id).collect()
     audit.record(warehouse, (Entry(batch, load.table_name, status=audit.ROLLED_BACK) for load in sorted(loads)))
     undo_monthly_refresh(warehouse, batch.id)
@@ -78,12 +81,8 @@ def _has_streamed_dependants(warehouse: Warehouse, batch: Batch) -> bool:
 
 def _remove_batch(warehouse: Warehouse, spec: TableSpec, batch: Batch) -> None:
     table = warehouse.table(spec)
-    if not table.exists():
-        return
-    if spec.partition_column:
+    if table.exists():
         table.clear_partitions([batch.id])
-    else:
-        table.replace(without_batches(table.read(), [batch.id]))
 
 
 def compact_facts(warehouse: Warehouse) -> None:
@@ -108,3 +107,10 @@ def _fingerprint(rows: DataFrame) -> Row:
     # The hash skips nulls, so each column also brings a flag that pins its value to its place.
     values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
     return rows.selectExpr("count(*) AS rows", f"sum(CAST(xxhash64({values}) AS decimal(38,0))) AS checksum").first()
+
+
+def superseded_folders(warehouse: Warehouse) -> list[str]:
+    """The folders under the warehouse that no new reader will open, for a retention job to remove."""
+    root = Folder(warehouse.spark, warehouse.root)
+    tables = {path.partition("/write=")[0] for depth in (2, 3) for path in root.find("*/" * depth + "write=*")}
+    return [folder for name in sorted(tables) for folder in Table(warehouse.spark, f"{warehouse.root}/{name}").superseded()]

@@ -34,9 +34,9 @@ class Sales(ABC):
         """One row per fact, with these columns."""
 
     def totals(self, *columns: str) -> DataFrame:
-        """For reports that need nothing of an item but `price` and `freight_value`.
+        """For reports that need nothing of an item but `price`, `freight_value` and `product_category`.
 
-        A row may stand for several facts of one order. `lines` counts them and those two columns are their sums.
+        A row may stand for several facts of one order. `lines` counts them and the first two columns are their sums.
         Every other column, `payment_value` too, has the value that each of them has.
         """
         return self(*columns).withColumn("lines", F.lit(1))
@@ -69,16 +69,17 @@ class _SourceSales(Sales):
         headers, figures = self._headers(columns), self._order_figures(columns)
         if figures is not None:
             headers = spread_join(headers, figures, "order_id", "left")
-        return lines.join_lines(self._items(columns), headers).selectExpr(*columns)
+        return lines.join_lines(self._items(columns), headers, self.sources["orders"]).selectExpr(*columns)
 
     def totals(self, *columns: str) -> DataFrame:
-        """Items are added up before they are shuffled, and so meet their order's figures without moving again."""
+        """Items are added up before they are shuffled by order, so no order is frequent on both sides of the join."""
         sums = (F.sum(name).alias(name) for name in ("price", "freight_value"))
-        baskets = self._items(columns).groupBy("order_id").agg(F.count("*").alias("lines"), *sums)
+        grain = ["order_id", *_wanted(["product_category"], columns)]
+        baskets = self._items(columns).groupBy(*grain).agg(F.count("*").alias("lines"), *sums)
         figures = self._order_figures(columns)
         if figures is not None:
             baskets = baskets.join(figures, "order_id", "left")
-        return lines.join_lines(baskets, self._headers(columns)).selectExpr(*columns, "lines")
+        return spread_join(baskets, self._headers(columns), "order_id").selectExpr(*columns, "lines")
 
     def _headers(self, columns: Collection[str]) -> DataFrame:
         headers = lines.order_headers(self.sources["orders"]).where(in_calendar("purchase_date"))
@@ -165,7 +166,7 @@ def incremental_sales_from_sources(sources: Sources, *columns: str) -> DataFrame
     """The lines that loading extract by extract would store, with their `load_date` and some of their own columns."""
     headers, arrivals = lines.order_headers(sources["orders"]), lines.source_arrivals(sources)
     sides = schedule.with_ready_days(sources["order_items"], headers, arrivals, in_calendar("purchase_date"))
-    loaded = schedule.scheduled_lines(*sides).where(schedule.is_loaded())
+    loaded = schedule.scheduled_lines(*sides, sources["orders"]).where(schedule.is_loaded())
     return loaded.selectExpr(*columns, "key_loaded_on AS load_date")
 
 

@@ -33,14 +33,14 @@ def with_ready_days(
     return tuple(run_concurrently(items.sparkSession, sides))
 
 
-def scheduled_lines(items: DataFrame, headers: DataFrame, first_load: date = date.min) -> DataFrame:
+def scheduled_lines(items: DataFrame, headers: DataFrame, orders: DataFrame, first_load: date = date.min) -> DataFrame:
     """Make the lines from the result of `with_ready_days`, and tell what loading extract by extract does with each.
 
     `seen_on` is the first load that has both rows of the line. `key_loaded_on` is the one that takes the lines
     with its order id and item number which are ready by then, and after which the key is never looked at again.
     """
     first = f"DATE '{first_load}'"
-    return join_lines(items, headers).withColumns(
+    return join_lines(items, headers, orders).withColumns(
         {
             "seen_on": _last_of("extract_date", "order_extract_date", first),
             "key_loaded_on": _last_of("item_ready_on", "order_ready_on", first),

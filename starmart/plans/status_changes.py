@@ -28,18 +28,20 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame, batch: Batch)
     """Apply each order's latest status change to its stored facts, keeping their keys.
 
     A fact takes a change only if it is newer than the one that it has, so a feed may come twice or out of order.
-    Only the batches that hold a changed fact are rewritten. Updates that are incomplete or match no fact go to
+    Only the purchase months of changed facts are rewritten. Updates that are incomplete or match no fact go to
     quarantine. The monthly summary follows, if there is one; for the returns see `sync_returns`.
     """
     winners = materialize(_winning_updates(warehouse, updates.where(COMPLETE_UPDATE)))
     facts = warehouse.read_stored(FACT_ORDERS)
-    per_batch = spread_join(facts, winners, "order_id").groupBy("order_id", "purchase_month", "etl_batch_id")
-    matches = materialize(per_batch.agg(F.expr(f"count_if({_IS_NEWER}) AS facts")))
-    changed = dict(matches.where("facts > 0").groupBy("etl_batch_id").sum("facts").collect())
+    per_month = spread_join(facts, winners, "order_id").groupBy("order_id", "purchase_month")
+    matches = materialize(per_month.agg(F.expr(f"count_if({_IS_NEWER}) AS facts")))
+    changed = dict(matches.where("facts > 0").groupBy("purchase_month").sum("facts").collect())
 
     def rewrite_facts() -> None:
-        affected = facts.where(F.col("etl_batch_id").isin(*changed))
-        warehouse.replace_partitions(FACT_ORDERS, _updated(affected, winners), changed)
+        if changed:
+            months = _updated(facts.where(F.col("purchase_month").isin(*changed)), winners)
+            laid_out = months.select(*facts.columns).hint("rebalance", "purchase_month")
+            warehouse.replace_partitions(FACT_ORDERS, laid_out, changed, by="purchase_month")
 
     def set_aside() -> int:
         unmatched = spread_join(updates.where(COMPLETE_UPDATE), matches.select("order_id"), "order_id", "left_anti")
@@ -81,6 +83,7 @@ def sync_returns(warehouse: Warehouse, batch: Batch) -> None:
     """Make the returns those of the facts as they stand now; a return that is stored already keeps its key.
 
     A fact that the feed cancelled gets a return dated by that change, and one that it revived loses its return.
+    Only the batches whose returns differ are rewritten.
     """
     stored = warehouse.read_stored(FACT_RETURNS)
     due = returns_of(warehouse.read_stored(FACT_ORDERS), "CAST(updated_at AS date) AS cancel_date")
@@ -88,7 +91,14 @@ def sync_returns(warehouse: Warehouse, batch: Batch) -> None:
     returns = materialize(dated.join(stored.select("order_key", FACT_RETURNS.key), "order_key", "left"))
     kept, new = returns.where("return_key IS NOT NULL"), returns.where("return_key IS NULL")
     added = number_rows(new, FACT_RETURNS.key, after=greatest_key(stored, FACT_RETURNS.key))
-    warehouse.replace(FACT_RETURNS, kept.union(added))
+    compared = union_all([stored, returns]).groupBy("etl_batch_id", "order_key", FACT_RETURNS.key, "cancel_date_key")
+    differing = [row[0] for row in compared.count().where("count = 1").select("etl_batch_id").distinct().collect()]
+    if None in differing:
+        # Returns that were adopted from a database belong to no batch.
+        warehouse.replace(FACT_RETURNS, kept.union(added))
+    elif differing:
+        rewritten = kept.union(added).where(F.col("etl_batch_id").isin(differing))
+        warehouse.replace_partitions(FACT_RETURNS, rewritten, differing)
     before, remaining, inserted = run_concurrently(warehouse.spark, [stored.count, kept.count, added.count])
     counts, notes = Counts(inserted=inserted, skipped=remaining), f"{before - remaining} returns withdrawn"
     audit.record(warehouse, [Entry(batch, FACT_RETURNS.name, counts, audit.MERGED, notes)])

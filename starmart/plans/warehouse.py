@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.batch import Batch
-from starmart.operators.constraints import conform, enforce
+from starmart.operators.constraints import ConstraintViolation, conform, enforce
+from starmart.operators.history import close_replaced, reopened
 from starmart.operators.joins import union_all
-from starmart.schemas import STAR_SCHEMA, TableSpec
+from starmart.operators.keys import greatest_key
+from starmart.schemas import FACT_ORDERS, STAR_SCHEMA, TableSpec
 from starmart.session import run_concurrently
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.table import Table
@@ -49,20 +51,31 @@ class Warehouse:
         return self.read_stored(spec).selectExpr(*spec.columns)
 
     def read_stored(self, spec: TableSpec) -> DataFrame:
-        """A table's declared and bookkeeping columns."""
-        return self.table(spec).read()
+        """A table's declared and bookkeeping columns.
+
+        A load adds only its new versions to a history. The versions that they follow are closed here.
+        """
+        table = self.table(spec)
+        rows = table.read()
+        if not (spec.versioned_by and (batch_ids := table.partitions())):
+            return rows
+        added = rows.where(F.col("etl_batch_id").isin(batch_ids))
+        return close_replaced(reopened(rows, batch_ids), added, spec.versioned_by)
 
     def replace(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table. Here and in the other writes, columns bind as in `conform`."""
         self.table(spec).replace(conform(rows, spec.stored_fields, batch))
 
-    def replace_partitions(self, spec: TableSpec, rows: DataFrame, values: Iterable[object]) -> None:
-        self.table(spec).replace_partitions(conform(rows, spec.stored_fields), values)
+    def replace_partitions(
+        self, spec: TableSpec, rows: DataFrame, values: Iterable[object], by: str | None = None
+    ) -> None:
+        self.table(spec).replace_partitions(conform(rows, spec.stored_fields), values, by)
 
     def append(self, spec: TableSpec, feed: DataFrame, batch: Batch | None = None) -> None:
         """Add rows from outside the loads, after checking that the table stays valid with them.
 
-        A table that is partitioned by batch takes the feed as the rows of `batch`.
+        A table that is partitioned by batch takes the feed as the rows of `batch`. Order facts must bring keys above
+        all stored ones, since a load looks for the last key only in the newest write.
         """
         table = self.table(spec)
         if spec.partition_column == "etl_batch_id":
@@ -72,6 +85,8 @@ class Warehouse:
         rows = conform(feed, spec.stored_fields, batch)
         grown = table.read().union(rows)
         enforce(grown, spec)
+        if spec is FACT_ORDERS and not rows.where(F.col(spec.key) <= greatest_key(table.read(), spec.key)).isEmpty():
+            raise ConstraintViolation(f"{spec.name} refuses keys below its greatest")
         if spec.partition_column:
             touched = rows.select(spec.partition_column).distinct()
             table.replace_partitions(grown.join(touched, spec.partition_column, "left_semi"))

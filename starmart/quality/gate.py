@@ -1,6 +1,6 @@
 """The strict gate: one bad row holds back its table's whole batch, as constraints in a database would."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,12 +11,15 @@ from starmart.operators.constraints import ConstraintViolation
 from starmart.operators.joins import union_all
 from starmart.plans import audit
 from starmart.plans.audit import Counts, Entry
+from starmart.plans.dimension_loads import Step, rows_before, will_add_day
+from starmart.plans.fact_loads import unloaded
 from starmart.plans.intake import Intake
-from starmart.plans.lines import judge_source_lines
-from starmart.plans.members import flag_seller_conflicts, known_sellers
+from starmart.plans.lines import MEMBERS, judge_lines, judge_source_lines, order_headers
+from starmart.plans.lookups import with_day_key
+from starmart.plans.members import first_sellers, flag_seller_conflicts, known_sellers
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.checks import limit_rules
-from starmart.schemas import DIM_CUSTOMER, DIM_PAYMENT_TYPE, DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, TableSpec
+from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PAYMENT_TYPE, DIM_PRODUCT, DIM_SELLER, FACT_ORDERS, TableSpec
 from starmart.session import run_concurrently
 from starmart.sources.extracts import Sources
 from starmart.sources.scratch import materialize
@@ -33,19 +36,25 @@ GATED = {
 
 
 def candidates(sources: Sources, spec: TableSpec) -> DataFrame:
-    """The rows bound for a table, each with its first `fault`, if it has one."""
-    source = GATED[spec]
-    rows, limits = limit_rules(sources, source)
+    """The rows of all extracts that are bound for a table, each with its first `fault`, if it has one."""
+    if spec is FACT_ORDERS:
+        return _with_fault(sources, spec, judge_source_lines(sources))
+    if spec is DIM_SELLER:
+        return _with_fault(sources, spec, flag_seller_conflicts(sources["sellers"], known_sellers(sources)))
+    return _with_fault(sources, spec)
+
+
+def _with_fault(sources: Sources, spec: TableSpec, judged: DataFrame | None = None) -> DataFrame:
+    """Lines and sellers must be given as `judged` against the members that are known."""
+    rows, limits = limit_rules(sources, GATED[spec])
     faults: list[Column] = [F.when(broken, f"oversized_{name}") for name, broken in limits.items()]
     if spec is FACT_ORDERS:
-        rows = judge_source_lines(sources)
         faults.append(F.expr("CASE WHEN fatal THEN reason END"))
     elif spec is not DIM_PAYMENT_TYPE:
         faults.append(F.when(F.isnull(spec.columns[1]), "null_id"))
     if spec is DIM_SELLER:
-        rows = flag_seller_conflicts(rows, known_sellers(sources))
         faults.append(F.when(F.col("conflicts"), "conflicting_address"))
-    return rows.withColumn("fault", F.coalesce(*faults))
+    return (rows if judged is None else judged).withColumn("fault", F.coalesce(*faults))
 
 
 def verdicts(checked: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -85,23 +94,43 @@ def release_passing(warehouse: Warehouse, sources: Sources) -> DataFrame:
     return judged
 
 
-def require_clean(warehouse: Warehouse, pending: Mapping[TableSpec, Intake]) -> None:
-    """Log a failure and raise if the gate would hold back any of the batches that are about to load."""
-    intakes = {spec: intake for spec, intake in pending.items() if spec in GATED}
-    if not intakes:
-        return
-    checked = {spec: intake.of_these_batches(candidates(intake.sources, spec)) for spec, intake in intakes.items()}
-    failures = sorted(verdicts(checked).where("bad_rows > 0").collect())
-    if failures:
-        audit.record(warehouse, _failure_entries(intakes, failures))
+def require_clean(warehouse: Warehouse, pending: Mapping[TableSpec, Intake], steps: Mapping[TableSpec, Step]) -> None:
+    """Log a failure and raise if a row of the one batch that is about to load would break a constraint.
+
+    Rows are judged against the stored tables and what this batch adds to them, never against later extracts. The
+    lines are those that the batch will try, the waiting ones included.
+    """
+    intake = next(iter(pending.values()))
+
+    def known(spec: TableSpec, added: DataFrame) -> DataFrame:
+        stored = rows_before(warehouse, spec, intake) if spec in pending else warehouse.read_stored(spec)
+        stored = stored.select(*added.columns)
+        return stored.union(added.join(stored, added.columns[0], "left_anti")) if spec in pending else stored
+
+    def checked(spec: TableSpec) -> DataFrame:
+        if spec is DIM_SELLER:
+            sellers = intake.new_rows("sellers")
+            return _with_fault(intake.sources, spec, flag_seller_conflicts(sellers, known(spec, first_sellers(sellers))))
+        if spec is not FACT_ORDERS:
+            return intake.of_these_batches(_with_fault(intake.sources, spec))
+        arrivals = {}
+        for member, dimension in zip(MEMBERS, (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER)):
+            ids = known(dimension, intake.new_rows(f"{member}s").select(f"{member}_id").distinct())
+            arrivals[member] = ids.distinct().withColumn("arrived", F.lit(True))
+        sources = unloaded(warehouse, intake)
+        headers = with_day_key(order_headers(sources["orders"]), warehouse, stored_day="purchase_date")
+        has_day = F.isnotnull("stored_day")
+        if DIM_DATE in pending:
+            has_day |= will_add_day(warehouse, steps[DIM_DATE], "purchase_date")
+        return _with_fault(sources, spec, judge_lines(sources, headers, arrivals, has_day))
+
+    batch = intake.batches[0]
+    rows = {spec: checked(spec).withColumn("extract_date", F.lit(batch.load_date)) for spec in pending if spec in GATED}
+    if rows and (failures := sorted(verdicts(rows).where("bad_rows > 0").collect())):
+        audit.record(warehouse, (_entry(batch, failure) for failure in failures))
         raise ConstraintViolation("; ".join(f"{row.table_name} has {row.faults}" for row in failures))
 
 
-def _failure_entries(intakes: Mapping[TableSpec, Intake], failures: Iterable[Row]) -> list[Entry]:
-    by_name = {spec.name: intake for spec, intake in intakes.items()}
-    return [_entry(by_name[row.table_name].batch_of(row.extract_date), row) for row in failures]
-
-
 def _entry(batch: Batch, verdict: Row) -> Entry:
     """A passed gate isn't logged as a success, which would tell the loader that the table is loaded."""
     if verdict.bad_rows:

@@ -35,14 +35,14 @@ def monthly_revenue(sales: Sales) -> DataFrame:
 def top_categories(sales: Sales, k: int = 20) -> DataFrame:
     """The `k` product categories with the most delivered revenue, with their reviews and lateness."""
     return (
-        sales("order_id", "order_status", "product_category", "price", "review_score", "delivery_days")
+        sales.totals("order_id", "order_status", "product_category", "price", "review_score", "delivery_days")
         .where(is_delivered())
         .groupBy("product_category")
         .agg(
             F.count_distinct("order_id").alias("orders"),
             total("price").alias("revenue"),
-            rounded_mean("review_score", 2).alias("avg_review"),
-            rounded_mean("delivery_days", 1).alias("avg_delivery_days"),
+            rounded_mean("review_score", 2, weight="lines").alias("avg_review"),
+            rounded_mean("delivery_days", 1, weight="lines").alias("avg_delivery_days"),
         )
         .orderBy(F.desc("revenue"), F.asc_nulls_last("product_category"))
         .limit(k)

@@ -142,12 +142,14 @@ class TableSpec:
 
     `fields` are what readers see. `bookkeeping` columns are stored beside them, and let a load repeat, amend
     or undo a batch from the stored table alone. `partition_column` is the unit in which rows are replaced.
+    A dimension with history is `versioned_by` its natural key.
     """
 
     name: str
     fields: tuple[Field, ...]
     bookkeeping: tuple[Field, ...] = ()
     partition_column: str | None = None
+    versioned_by: str | None = None
 
     @property
     def short_name(self) -> str:
@@ -219,6 +221,8 @@ DIM_CUSTOMER = TableSpec(
         *_VALIDITY,
     ),
     bookkeeping=_VERSION_LINEAGE,
+    partition_column="etl_batch_id",
+    versioned_by="customer_id",
 )
 
 DIM_PRODUCT = TableSpec(
@@ -237,6 +241,8 @@ DIM_PRODUCT = TableSpec(
         *_VALIDITY,
     ),
     bookkeeping=_VERSION_LINEAGE,
+    partition_column="etl_batch_id",
+    versioned_by="product_id",
 )
 
 DIM_SELLER = TableSpec(
@@ -383,6 +389,10 @@ MONTHLY_REFRESHES = TableSpec(
 )
 
 
+def _input_fields(table: str) -> tuple[Field, ...]:
+    return tuple(Field(*column) for column in INPUT_TABLES[table].items())
+
+
 def _member_quarantine(name: str) -> TableSpec:
     fields = (Field("reason", "string"), Field("member_id", "string"), Field("record", "string"), _BATCH_ID)
     return TableSpec(f"quarantine.{name}", fields, partition_column="etl_batch_id")
@@ -408,14 +418,19 @@ REJECTED_LINES = TableSpec(
     ),
     partition_column="etl_batch_id",
 )
-# For each load of extracts, the items extracted up to `settled_through` whose key it couldn't load yet.
+# The items whose key a load couldn't take yet. `settled_through` is its last extract date, or a whole load's batch id.
 WAITING_ITEMS = TableSpec(
     "quarantine.waiting_items",
-    (*(Field(*column) for column in INPUT_TABLES["raw_order_items"].items()), Field("settled_through", "date")),
+    (*_input_fields("raw_order_items"), Field("settled_through", "string")),
     partition_column="settled_through",
 )
+# What each drop of files said about orders, kept for items that come in a later drop.
+DROP_ARCHIVE = {
+    source: TableSpec(f"archive.{source}", (*_input_fields(f"raw_{source}"), _BATCH_ID), partition_column="etl_batch_id")
+    for source in ("orders", "payments", "reviews")
+}
 REJECTED_UPDATES = TableSpec(
     "quarantine.order_updates",
-    (*(Field(*column) for column in INPUT_TABLES["raw_order_updates"].items()), Field("reason", "string"), _BATCH_ID),
+    (*_input_fields("raw_order_updates"), Field("reason", "string"), _BATCH_ID),
     partition_column="etl_batch_id",
 )

@@ -68,7 +68,10 @@ class Sources:
     def without(self, *names: str) -> "Sources":
         return Sources(self.spark, lambda name: None if name in names else self._open(name))
 
-    def extract_dates(self, names: Iterable[str] = DATED_SOURCES) -> list[date]:
+    def extract_dates(
+        self, names: Iterable[str] = DATED_SOURCES, *, after: date = date.min, before: date = date.max
+    ) -> list[date]:
         """The days on which any of the named sources was extracted, oldest first."""
         days = functools.reduce(DataFrame.union, (self[name].select("extract_date") for name in names))
+        days = days.where(f"extract_date > DATE '{after}' AND extract_date < DATE '{before}'")
         return sorted(row.extract_date for row in days.distinct().collect())

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,29 @@ class Database:
     max_connections: int = 8
     rows_per_call: int = 5000
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Replace a table, rows and columns."""
-        self._write(rows, table, "overwrite")
+    def replace(self, rows: DataFrame, table: str, text_sizes: Mapping[str, int] | None = None) -> None:
+        """Replace a table, rows and columns.
+
+        Columns in `text_sizes` become ``VARCHAR`` of that size, or of their longest value, since nothing is cut.
+        """
+        types = {}
+        if text_sizes:
+            longest = rows.agg(*(F.max(F.octet_length(name)) for name in text_sizes)).first()
+            sized = (f"{name} VARCHAR({max(size, found or 0)})" for (name, size), found in zip(text_sizes.items(), longest))
+            types["createTableColumnTypes"] = ", ".join(sized)
+        self._write(rows, table, "overwrite", **types)
+
+    @property
+    def takes_null_in_varchar(self) -> bool:
+        """Spark sends Derby a null text as a large object, which Derby refuses for any other type of column."""
+        return not self.url.startswith("jdbc:derby")
+
+    def has(self, spark: SparkSession, table: str) -> bool:
+        try:
+            self.read(spark, table)
+        except (AnalysisException, Py4JJavaError):
+            return False
+        return True
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table; columns bind by name."""
@@ -36,8 +58,8 @@ class Database:
                 )
         return reader.load()
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         writer = rows.write.format("jdbc").options(
             url=self.url, dbtable=table, batchsize=self.rows_per_call, numPartitions=self.max_connections
         )
-        writer.options(**self.options).mode(mode).save()
+        writer.options(**{**options, **self.options}).mode(mode).save()

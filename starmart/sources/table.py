@@ -11,11 +11,13 @@ Nothing is ever deleted; `Table.superseded` lists the folders that a retention j
 one writer at a time.
 """
 
+import functools
+import itertools
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import ddl
@@ -23,6 +25,7 @@ from starmart.sources.files import Folder
 from starmart.sources.literals import no_rows
 
 _EMPTY, _WHOLE, _APPENDED, _PARTITIONS = "empty", "whole", "appended", "partitions"
+_ASIDE = "_set_aside"
 _WRITE_FOLDER = re.compile(r"write=(\d+)-(\w+)")
 _PARTITION_VALUE = re.compile(r"[A-Za-z0-9_.-]+")
 
@@ -38,6 +41,17 @@ def _writer(rows: DataFrame, mark_success: bool = True) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
 
 
+def _number(folder: str) -> int:
+    return int(_WRITE_FOLDER.match(folder)[1])
+
+
+def _still_holds(column: str, folders: Mapping[str, str]) -> Column:
+    """Whether no write after a row's own has replaced the partition that the row has by this column."""
+    value, values = f"CAST({column} AS string)", ", ".join(map(repr, folders))
+    numbers = ", ".join(f"{replaced!r}, {_number(folder)}" for replaced, folder in folders.items())
+    return F.expr(f"IF({value} IN ({values}), int(substring_index(write, '-', 1)) > map({numbers})[{value}], true)")
+
+
 class Table:
     """The table in the folder `path`.
 
@@ -70,20 +84,29 @@ class Table:
         """The rows as of now. Later writes don't change the returned frame."""
         writes = self._live_writes()
         partitions = self._partition_folders(writes)
-        others = [f"{self.path}/{write.name}" for write in writes if write.kind in (_WHOLE, _APPENDED)]
-        if not (partitions and others):
-            return self._scan(others or list(partitions.values()))
-        value = F.col(self.partition_column).cast("string")
-        kept = self._scan(others).where(value.isNull() | ~value.isin(*partitions))
-        return kept.unionByName(self._scan(list(partitions.values())))
+        layouts = {column: list(folders.values()) for column, folders in partitions.items()}
+        layouts[None] = [write.name for write in writes if write.kind in (_WHOLE, _APPENDED)]
+        scans = [
+            self._scan(folders, [_still_holds(column, partitions[column]) for column in partitions if column != own])
+            for own, folders in layouts.items()
+            if folders
+        ]
+        return functools.reduce(DataFrame.unionByName, scans) if scans else self._scan([])
+
+    def latest_writes(self) -> Iterator[DataFrame]:
+        """The rows that each write by the partition column added, newest first, and then those of the whole table."""
+        folders = self._partition_folders(self._live_writes()).get(self.partition_column, {})
+        for _, of_write in itertools.groupby(sorted(folders.values(), key=_number, reverse=True), _number):
+            yield self._scan(list(of_write))
+        yield self.read()
 
     def partitions(self) -> list[str]:
         """The partitions that were replaced or emptied since the table was last replaced whole."""
-        return list(self._partition_folders(self._live_writes()))
+        return list(self._partition_folders(self._live_writes()).get(self.partition_column, ()))
 
     def file_columns(self) -> list[str]:
         """The columns found in the table's files, as opposed to those declared for it."""
-        return self.spark.read.option("recursiveFileLookup", True).parquet(*self.live_folders()).columns
+        return self.spark.read.option("recursiveFileLookup", True).parquet(*self.live_folders()).drop(_ASIDE).columns
 
     def replace(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table."""
@@ -94,17 +117,25 @@ class Table:
             raise ValueError(f"{self.path} is partitioned; use replace_partitions")
         _writer(rows).parquet(self._next_folder(_APPENDED))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = (), by: str | None = None) -> None:
         """Replace the partitions that `rows` fall in, and empty those among `values` that get no row.
 
-        Doing so twice is the same as doing it once, which makes a repeated batch harmless.
+        Doing so twice is the same as doing it once, which makes a repeated batch harmless. With `by`, the rows are
+        replaced by the values of another column than the usual one.
         """
-        folder = self._next_folder(_PARTITIONS)
-        for value in map(str, values):
-            if not _PARTITION_VALUE.fullmatch(value):
-                raise ValueError(f"{value!r} can't name a partition")
-            Folder(self.spark, f"{folder}/{self.partition_column}={value}").create()
-        _writer(rows).mode("append").partitionBy(self.partition_column).parquet(folder)
+        self._write_partitions(rows, values, by or self.partition_column)
+
+    def replace_partitions_except(self, rows: DataFrame, values: Iterable[object], aside: Column) -> DataFrame:
+        """Like `replace_partitions`, but rows with a non-null `aside` struct don't enter the table.
+
+        The same job writes their structs to a folder that readers skip, and a scan of those is returned. So one pass
+        over the input serves both outputs, and the table's rows are written only once.
+        """
+        partition = F.when(F.isnull(_ASIDE), F.col(self.partition_column)).otherwise(_ASIDE)
+        routed = rows.select(*self.columns, aside.alias(_ASIDE)).withColumn(self.partition_column, partition)
+        folder = self._write_partitions(routed, [*values, _ASIDE], self.partition_column)
+        reader = self.spark.read.schema(routed.select(_ASIDE).schema)
+        return reader.parquet(f"{folder}/{self.partition_column}={_ASIDE}").select(f"{_ASIDE}.*")
 
     def clear_partitions(self, values: Iterable[object]) -> None:
         """Remove partitions from the table without reading or rewriting the others."""
@@ -114,7 +145,7 @@ class Table:
         """Write a replacement that readers don't see until it is published."""
         folder = self._next_folder(_WHOLE)
         _writer(rows, mark_success=False).partitionBy(*folders_by).parquet(folder)
-        return Draft(self._scan([folder]), Folder(self.spark, folder))
+        return Draft(self._scan([folder.rpartition("/")[2]]), Folder(self.spark, folder))
 
     def live_folders(self) -> list[str]:
         """The writes that make up the table, newest first."""
@@ -124,9 +155,9 @@ class Table:
         """Folders that no new reader will open: writes from before the latest whole one, and replaced partitions."""
         live = self._live_writes()
         oldest_live = min((write.number for write in live), default=0)
-        older = [f"{self.path}/{write.name}" for write in self._writes() if write.number < oldest_live]
-        in_use = set(self._partition_folders(live).values())
-        return older + [folder for folder in self._all_partition_folders(live) if folder not in in_use]
+        older = [write.name for write in self._writes() if write.number < oldest_live]
+        in_use = {folder for folders in self._partition_folders(live).values() for folder in folders.values()}
+        return [f"{self.path}/{folder}" for folder in older + self._all_partition_folders(live) if folder not in in_use]
 
     def _writes(self, pattern: str = "write=*") -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.match, self._folder.find(pattern)))
@@ -140,30 +171,44 @@ class Table:
                 break
         return live
 
-    def _partition_folders(self, writes: Iterable[_Write]) -> dict[str, str]:
-        """The folder with the newest rows of each separately replaced partition."""
-        return {folder.rpartition("=")[2]: folder for folder in self._all_partition_folders(writes)}
+    def _write_partitions(self, rows: DataFrame, values: Iterable[object], column: str) -> str:
+        folder = self._next_folder(_PARTITIONS)
+        for value in map(str, values):
+            if not _PARTITION_VALUE.fullmatch(value):
+                raise ValueError(f"{value!r} can't name a partition")
+            Folder(self.spark, f"{folder}/{column}={value}").create()
+        _writer(rows).mode("append").partitionBy(column).parquet(folder)
+        return folder
+
+    def _partition_folders(self, writes: Iterable[_Write]) -> dict[str, dict[str, str]]:
+        """By column and value, the folder with the newest rows of each separately replaced partition."""
+        newest = {}
+        for folder in self._all_partition_folders(writes):
+            column, _, value = folder.partition("/")[2].partition("=")
+            if value != _ASIDE:
+                newest.setdefault(column, {})[value] = folder
+        return newest
 
     def _all_partition_folders(self, writes: Iterable[_Write]) -> list[str]:
-        """Oldest first."""
-        numbers = {write.name: write.number for write in writes if write.kind == _PARTITIONS}
-        found = self._folder.find(f"write=*-{_PARTITIONS}/{self.partition_column}=*") if numbers else []
-        numbered = sorted((numbers[name], path) for path in found if (name := path.partition("/")[0]) in numbers)
-        return [f"{self.path}/{path}" for _, path in numbered]
+        """Within the table's folder, oldest first."""
+        names = {write.name for write in writes if write.kind == _PARTITIONS}
+        found = self._folder.find(f"write=*-{_PARTITIONS}/*=*") if names else []
+        return sorted((path for path in found if path.partition("/")[0] in names), key=_number)
 
     def _next_folder(self, kind: str) -> str:
         number = max((write.number for write in self._writes()), default=0) + 1
         return f"{self.path}/write={number:06d}-{kind}"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], conditions: Iterable[Column] = ()) -> DataFrame:
         if not folders:
             if self.columns is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return no_rows(self.spark, self.columns)
+        paths = [f"{self.path}/{folder}" for folder in folders]
         if self.columns is None:
-            return self.spark.read.parquet(*folders)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.columns)
+            return self.spark.read.parquet(*paths)
+        rows = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path).parquet(*paths)
+        return functools.reduce(lambda kept, condition: kept.where(condition), conditions, rows).selectExpr(*self.columns)
 
 
 class Draft(NamedTuple):

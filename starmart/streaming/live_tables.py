@@ -10,35 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.calendar import month_start
 from starmart.functions.numbers import MONEY, total_or_zero
 from starmart.functions.orders import earns_revenue
-from starmart.operators.joins import spread_join, union_all
-from starmart.plans.lines import of_orders, order_headers
+from starmart.operators.joins import many_to_many_join, spread_join, union_all
+from starmart.plans.lines import order_headers
 from starmart.plans.status_changes import COMPLETE_UPDATE, latest_delivery
 from starmart.schemas import INPUT_TABLES, SOURCE_COLUMNS
 from starmart.session import run_concurrently
 from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.streaming.runner import first_occurrences, start
-
-
-class _Journal:
-    """Rows kept by micro-batch. Storing a micro-batch again replaces it."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
-        self._table = Table(spark, path, {**columns, "micro_batch": "string"}, "micro_batch")
-
-    def store(self, rows: DataFrame, micro_batch: str) -> None:
-        self._table.replace_partitions(rows.withColumn("micro_batch", F.lit(micro_batch)), [micro_batch])
-
-    def read(self, only: str | None = None, without: str | None = None) -> DataFrame:
-        rows = self._table.read()
-        if only:
-            rows = rows.where(F.col("micro_batch") == only)
-        if without:
-            rows = rows.where(F.col("micro_batch") != without)
-        return rows.drop("micro_batch")
-
-    def fold(self) -> None:
-        self._table.replace(self._table.read())
+from starmart.streaming.state import Journal, OrderLookup, of_bucketed_orders, order_bucket
 
 
 class LiveTable:
@@ -48,15 +28,15 @@ class LiveTable:
         self._spark = spark
         self._folder = folder
         self._checkpoint = f"{folder}/checkpoint"
-        self._journals: list[_Journal] = []
+        self._journals: list[Journal] = []
 
     def compact(self) -> None:
-        """Fold the folders that the micro-batches have added. Call it now and then, while the stream is stopped."""
+        """Fold the micro-batches' folders now, while the stream is stopped. A running stream does so by itself."""
         for journal in self._journals:
             journal.fold()
 
-    def _journal(self, name: str, columns: Mapping[str, str]) -> _Journal:
-        self._journals.append(_Journal(self._spark, f"{self._folder}/{name}", columns))
+    def _journal(self, name: str, columns: Mapping[str, str], folded_by: str | None = None) -> Journal:
+        self._journals.append(Journal(self._spark, f"{self._folder}/{name}", columns, folded_by))
         return self._journals[-1]
 
 
@@ -90,11 +70,12 @@ class DailyRevenue(LiveTable):
     def follow(self, orders: DataFrame, items: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of orders, pricing each from the complete table of `items`."""
         units = items.selectExpr("order_id", "1 AS line_items", "price AS revenue")
+        units_by_order = OrderLookup(units, f"{self._folder}/items")
         counted = order_headers(orders).where(earns_revenue()).select("order_id", "purchase_date").dropna()
 
         def store(new_orders: DataFrame, micro_batch: str) -> None:
             new_orders = materialize(new_orders)
-            priced = spread_join(units, new_orders, "order_id")
+            priced = spread_join(units_by_order.of_orders(new_orders.select("order_id")), new_orders, "order_id")
             added = union_all([priced, new_orders.withColumn("orders", F.lit(1))])
             self._additions.store(self._per_day(added), micro_batch)
             self._totals.replace(self._per_day(self._additions.read()))
@@ -126,7 +107,7 @@ class OrderStatus(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._changes = self._journal("changes", INPUT_TABLES["raw_order_updates"])
+        self._changes = self._journal("changes", {**INPUT_TABLES["raw_order_updates"], "bucket": "int"}, "bucket")
         self._orders = Table(spark, f"{folder}/orders", {**self.COLUMNS, "updated_month": "date"}, "updated_month")
 
     def follow(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -138,17 +119,17 @@ class OrderStatus(LiveTable):
     def _store(self, updates: DataFrame, micro_batch: str) -> None:
         """Work out the touched orders afresh from all their changes, which makes a replay harmless.
 
-        Orders lie in the month of their latest change, and only the months that a touched one leaves or enters
-        are rewritten.
+        Changes lie in buckets of their order, of which only those of touched orders are read. Orders lie in the
+        month of their latest change, and only the months that a touched one leaves or enters are read and rewritten.
         """
-        self._changes.store(updates, micro_batch)
-        touched = self._changes.read(only=micro_batch).select("order_id").distinct()
-        latest = self._latest(of_orders(self._changes.read(), touched))
-        refreshed = materialize(latest.withColumn("updated_month", month_start(F.col("updated_at").cast("date"))))
-        stored = self._orders.read()
-        affected = of_orders(stored, refreshed).union(refreshed).select("updated_month").distinct()
-        months = [row.updated_month for row in affected.collect()]
-        others = stored.where(F.col("updated_month").isin(months)).join(refreshed, "order_id", "left_anti")
+        new = self._changes.store(updates.withColumn("bucket", order_bucket()), micro_batch).drop("bucket")
+        earlier = of_bucketed_orders(self._changes.read(without=micro_batch), new.select("order_id").distinct())
+        month = month_start(F.col("updated_at").cast("date"))
+        refreshed = materialize(self._latest(earlier.union(new)).withColumn("updated_month", month))
+        before = earlier.groupBy("order_id").agg(F.max("updated_at").alias("updated_at"))
+        months = [row[0] for row in before.select(month).union(refreshed.select(month)).distinct().collect()]
+        stored = self._orders.read().where(F.col("updated_month").isin(months))
+        others = stored.join(refreshed, "order_id", "left_anti")
         self._orders.replace_partitions(others.unionByName(refreshed).hint("rebalance", "updated_month"), months)
 
     @staticmethod
@@ -167,8 +148,8 @@ class OrderStatus(LiveTable):
 class PaymentMatches(LiveTable):
     """Order rows paired with the payments extracted within `max_days` of them, and the order rows still unpaid.
 
-    Spark's join of two streams gives all rows of one order to one task. So both streams go to a journal, and each
-    micro-batch meets the part of it that is within reach in batch joins, which can split a hot order.
+    Spark's join of two streams gives all rows of one order to one task. So both streams go to a journal by day, and
+    each micro-batch meets the days that are within reach in batch joins, which can split a hot order.
     """
 
     _ORDER = {"order_id": "string", "order_status": "string", "order_extract": "date"}
@@ -182,7 +163,7 @@ class PaymentMatches(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 100):
         super().__init__(spark, folder)
         self._max_days = max_days
-        self._arrivals = self._journal("arrivals", self._ORDER | self._PAYMENT)
+        self._arrivals = self._journal("arrivals", self._ORDER | self._PAYMENT | {"day": "date"}, "day")
         self._pairs = self._journal("pairs", self._ORDER | self._PAYMENT)
         self._unpaid = Table(spark, f"{folder}/unpaid", {**self._ORDER, "micro_batch": "string"}, "order_extract")
 
@@ -197,21 +178,19 @@ class PaymentMatches(LiveTable):
         return union_all([self._pairs.read(), self._unpaid.read().drop("micro_batch")])
 
     def _store(self, arrivals: DataFrame, micro_batch: str) -> None:
-        self._arrivals.store(arrivals, micro_batch)
-        new, old = self._arrivals.read(only=micro_batch), self._arrivals.read(without=micro_batch)
-        day = F.coalesce("order_extract", "payment_extract")
-        first, last = new.agg(F.min(day), F.max(day)).collect()[0]
+        dated = arrivals.withColumn("day", F.coalesce("order_extract", "payment_extract"))
+        new = self._arrivals.store(dated, micro_batch)
+        first, last = new.agg(F.min("day"), F.max("day")).collect()[0]
         if first is None:
             return
         earliest, latest = F.date_sub(F.lit(first), self._max_days), F.date_add(F.lit(last), self._max_days)
-        new_orders, old_orders = (
-            rows.where(F.col("order_extract").between(earliest, latest)).select(*self._ORDER) for rows in (new, old)
-        )
-        new_payments, old_payments = (
-            rows.where(F.col("payment_extract").between(earliest, latest)).select(*self._PAYMENT) for rows in (new, old)
-        )
+        old = self._arrivals.read(without=micro_batch).where(F.col("day").between(earliest, latest))
+        new_orders, old_orders = (rows.where("order_extract = day").select(*self._ORDER) for rows in (new, old))
+        new_payments, old_payments = (rows.where("payment_extract = day").select(*self._PAYMENT) for rows in (new, old))
         payments = old_payments.union(new_payments)
-        pairs = self._match(new_orders, payments).union(self._match(old_orders, new_payments))
+        in_reach = F.abs(F.datediff("payment_extract", "order_extract")) <= self._max_days
+        meetings = (new_orders, payments), (old_orders, new_payments)
+        pairs = union_all(many_to_many_join(*sides, "order_id", where=in_reach) for sides in meetings)
 
         open_days = [
             day
@@ -222,12 +201,9 @@ class PaymentMatches(LiveTable):
             F.col("order_extract").isin(open_days) & (F.col("micro_batch") != micro_batch)
         )
         candidates = waiting.unionByName(new_orders.withColumn("micro_batch", F.lit(micro_batch)))
-        unpaid = self._match(candidates, payments.select("order_id", "payment_extract").distinct(), "left_anti")
+        paid_on = payments.select("order_id", "payment_extract").distinct()
+        unpaid = spread_join(candidates, paid_on, "order_id", "left_anti", where=in_reach)
         run_concurrently(
             self._spark,
             [lambda: self._pairs.store(pairs, micro_batch), lambda: self._unpaid.replace_partitions(unpaid, open_days)],
         )
-
-    def _match(self, orders: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
-        in_reach = F.abs(F.datediff("payment_extract", "order_extract")) <= self._max_days
-        return spread_join(orders, payments, "order_id", how, where=in_reach)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.joins import spread_join, union_all
-from starmart.plans import fact_loads, lines
+from starmart.plans import fact_loads
+from starmart.plans.dimension_loads import as_refused
 from starmart.plans.intake import Intake
-from starmart.plans.loader import DIMENSIONS, run_steps
+from starmart.plans.loader import DIMENSIONS, pending_steps, run_steps
 from starmart.plans.staging import Staging
 from starmart.plans.warehouse import Warehouse
-from starmart.schemas import DIM_CUSTOMER, SOURCE_COLUMNS
+from starmart.schemas import DIM_CUSTOMER, REJECTED_CUSTOMERS, SOURCE_COLUMNS
 from starmart.session import run_concurrently
 from starmart.sources.drop import Drop
 from starmart.sources.extracts import Sources
@@ -18,6 +19,7 @@ from starmart.sources.records import ORIGIN_COLUMNS, good_rows, validate
 from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.streaming.runner import start
+from starmart.streaming.state import OrderLookup
 
 MAX_FILES_PER_TRIGGER = 10_000
 
@@ -56,12 +58,24 @@ def track_customers(
 ) -> StreamingQuery:
     """Merge customer extracts, which must arrive whole and oldest first, into the stored history.
 
-    Each extract is a logged batch, so one that comes again is skipped.
+    Each extract is a logged batch, and the ids of its rows are kept. So rows that come again are skipped, while new
+    rows of an extract that is merged already go to quarantine as ``extract_closed``.
     """
-
-    def store(customers: DataFrame, _micro_batch: str) -> None:
-        sources = Sources.of(warehouse.spark, {"customers": customers, "geolocation": geolocation})
-        run_steps(warehouse, Intake.extracts(sources), {DIM_CUSTOMER: DIMENSIONS[DIM_CUSTOMER]})
+    steps = {DIM_CUSTOMER: DIMENSIONS[DIM_CUSTOMER]}
+    row_ids = {"row_id": "bigint", "extract_date": "date"}
+    merged = Table(warehouse.spark, f"{warehouse.root}/streams/merged_customers", row_ids, "extract_date")
+
+    def store(customers: DataFrame, micro_batch: str) -> None:
+        intake = Intake.extracts(Sources.of(warehouse.spark, {"customers": customers, "geolocation": geolocation}))
+        new_days = [day for left in pending_steps(warehouse, intake, steps).values() for day in left.load_dates]
+        if closed_days := set(intake.load_dates) - set(new_days):
+            closed, seen = (rows.where(F.col("extract_date").isin(closed_days)) for rows in (customers, merged.read()))
+            late = _stamp(closed.join(seen, list(row_ids), "left_anti"), micro_batch)
+            refused = as_refused(late, "customer", F.lit("extract_closed"))
+            warehouse.replace_partitions(REJECTED_CUSTOMERS, refused, [micro_batch])
+        if new_days:
+            merged.replace_partitions(customers.where(F.col("extract_date").isin(new_days)).select(*row_ids))
+            run_steps(warehouse, intake, steps)
 
     return start(extracts, f"{warehouse.root}/checkpoints/dim_customer", store, every)
 
@@ -71,16 +85,18 @@ def load_items(items: DataFrame, sources: Sources, warehouse: Warehouse, every:
 
     Items without an order go to the quarantine with the refused lines.
     """
+    lookups = {name: OrderLookup(sources[name], f"{warehouse.root}/streams/{name}") for name in fact_loads.ORDER_SOURCES}
 
     def store(new_items: DataFrame, batch_id: str) -> None:
         stamped = _stamp(new_items, batch_id).withColumn("load_date", F.current_date())
         order_ids = materialize(new_items.select("order_id").distinct())
-        known = {name: lines.of_orders(sources[name], order_ids) for name in fact_loads.ORDER_SOURCES}
+        known = {name: lookup.of_orders(order_ids) for name, lookup in lookups.items()}
         known_ids = known["orders"].select("order_id").distinct()
         unknown_ids = materialize(order_ids.join(known_ids, "order_id", "left_anti"))
         orphans = spread_join(stamped, unknown_ids, "order_id", "left_semi", nulls_match=True)
         resolved = union_all([fact_loads.resolve(warehouse, stamped, Sources.of(warehouse.spark, known)), orphans])
         judged = fact_loads.judge_keys(resolved, order=F.isnull("order_extract_date"))
-        fact_loads.store_lines(warehouse, judged, [batch_id])
+        _, refused = fact_loads.store_facts(warehouse, judged, [batch_id], skips=F.lit(True))
+        fact_loads.store_refused(warehouse, refused, [batch_id])
 
     return start(items, f"{warehouse.root}/checkpoints/fact_orders", store, every)

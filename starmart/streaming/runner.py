@@ -25,7 +25,7 @@ def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None
 def start(
     stream: DataFrame,
     checkpoint: str,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, str], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:

@@ -48,7 +48,7 @@ def test_merging_and_undoing_equal_the_row_by_row_model(spark, changes):
     incoming = as_own_batches(literal_rows(spark, rows, INPUT))
     stored = materialize(new_versions(incoming.where(f"load_date = '{DAYS[0]}'"), TRACKING))
     added = materialize(new_versions(incoming.where(f"load_date > '{DAYS[0]}'"), TRACKING, stored))
-    merged = close_replaced(stored, added, TRACKING).union(added)
+    merged = close_replaced(stored, added, TRACKING.member).union(added)
     assert_same_rows(merged.select(*SHOWN).collect(), one_by_one(rows))
 
     undone = without_batches(merged, [Batch.of_extract(DAYS[-1]).id])

@@ -31,8 +31,10 @@ from starmart.llm.arrays import (
 from starmart.llm.columns import document_key, named, whole_text
 from starmart.sources.scratch import materialize
 
-# The n-grams of this much text make one fragment of the count, about a million of them.
-FRAGMENT_TEXT_BYTES = 6 << 20
+# A fragment of the count holds the n-grams of this much text: at most about a million of them.
+MIN_FRAGMENT_BYTES, MAX_FRAGMENT_BYTES = 64 << 10, 6 << 20
+# Within those bounds there are this many per shuffle partition, which evens out how they hash to tasks.
+FRAGMENTS_PER_TASK = 3
 # A batch names its documents by 16-bit numbers.
 _BATCH_DOCUMENTS = 2**15
 _SEVERAL = -1
@@ -61,7 +63,8 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
     """
     texts = docs.select(*named(document_key(doc_id, text)), whole_text(text).alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    fragments = math.ceil(text_bytes / FRAGMENT_TEXT_BYTES)
+    even_share = text_bytes / FRAGMENTS_PER_TASK / int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = math.ceil(text_bytes / min(max(even_share, MIN_FRAGMENT_BYTES), MAX_FRAGMENT_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(_bounded(batches), TaskContext.get().partitionId() << 32):

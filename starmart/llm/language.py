@@ -62,7 +62,12 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def fit_language_model(
-    docs: DataFrame, *, per_language: int = 2000, dictionary_bytes: int = 96 << 10, lang: str = "lang", text: str = "text"
+    docs: DataFrame,
+    *,
+    per_language: int = 2000,
+    dictionary_bytes: int = 96 << 10,
+    lang: str = "lang",
+    text: str = "text",
 ) -> LanguageModel:
     """Fill each language's dictionary with the words that most of its texts hold.
 

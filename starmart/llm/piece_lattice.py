@@ -44,7 +44,7 @@ class Paths(NamedTuple):
 
 
 class PieceModel:
-    """The pieces of a SentencePiece file. The library itself only reads the file and normalises text."""
+    """The pieces of a SentencePiece file, none longer than `reach`. The library only reads it and normalises text."""
 
     def __init__(self, model_file: str):
         self._processor = processor = SentencePieceProcessor(model_file=model_file)
@@ -56,6 +56,7 @@ class PieceModel:
         self._unknown = processor.unk_id()
         self.piece_lengths = np.ones(len(texts), np.int64)
         self.piece_lengths[ordinary] = list(map(len, ids))
+        self.reach = int(self.piece_lengths.max())
         # BPE files store merge ranks as scores, which are whole numbers; log probabilities are not.
         self._merges = MergeRule(ids, scores) if np.all(scores % 1 == 0) else None
         self.weights = np.where(self._merges.reachable, 0, -np.inf) if self._merges else scores
@@ -99,7 +100,7 @@ class PieceModel:
         characters = np.insert(characters.astype(np.int64), np.cumsum(lengths), -1)
         start = np.flatnonzero(characters >= 0)
         node, starts, pieces = np.zeros(len(start), np.int64), [], []
-        for length in range(self.piece_lengths.max()):
+        for length in range(self.reach):
             step = self._steps.get_indexer(node << 32 | characters[start + length])
             piece = self._piece_after_step[step]
             if length == 0:

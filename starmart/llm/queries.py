@@ -67,7 +67,8 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("embedding").cast("array<double>"),
         lambda component: F.when(F.abs(component) < float("inf"), F.floor(QUANTISATION_STEPS * component)),
     )
-    vectors = read_table(with_small_batches(spark), data_dir, "embeddings").select("vec_id", quantised.alias("embedding"))
+    embeddings = read_table(with_small_batches(spark), data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised.alias("embedding"))
     return exact_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
 
 
@@ -91,7 +92,8 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's closest language, learned from two thirds of them, and whether a narrow margin rejects it."""
-    docs = read_table(with_small_batches(spark), data_dir, "documents").withColumn("held_out", in_fold("doc_id", 1, of=3))
+    docs = read_table(with_small_batches(spark), data_dir, "documents")
+    docs = docs.withColumn("held_out", in_fold("doc_id", 1, of=3))
     return with_language(docs, fit_language_model(docs.where("NOT held_out"))).select(
         "doc_id",
         "held_out",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_lengths, slices, text_function
 from starmart.llm.columns import spare_name, whole_text, with_lookup
-from starmart.llm.piece_lattice import PieceModel
+from starmart.llm.piece_lattice import Paths, PieceModel
 from starmart.sources.scratch import materialize
 
 State = tuple[int, int]
@@ -41,7 +41,7 @@ def with_token_ids(
     model without byte pieces. Of equally good unigram paths, the one with longer last pieces wins. Every row comes
     back, repeated or not and whatever its other columns hold; `token_ids` is replaced. No rows give no rows.
     """
-    reach = int(model.piece_lengths.max())
+    reach = model.reach
     if chunk_characters < 2 * reach:
         raise ValueError(f"a chunk must hold at least {2 * reach} characters")
     fits = F.length(whole_text(text)) <= chunk_characters
@@ -75,7 +75,7 @@ def with_decoded_text(docs: DataFrame, model: PieceModel, *, token_ids: str = "t
 
 def _scanned(texts: DataFrame, model: PieceModel, chunk_characters: int) -> DataFrame:
     """The `ids` of each `row`. Only a text's matrices, a few numbers per chunk, ever meet before the end."""
-    reach = int(model.piece_lengths.max())
+    reach = model.reach
 
     def split(whole: pa.Array) -> pa.Array:
         normalized = model.normalize(whole).to_pylist()
@@ -113,7 +113,7 @@ def transfer_matrices(
     model: PieceModel, windows: pa.Array, is_first: Sequence[bool], is_last: Sequence[bool]
 ) -> list[Matrix]:
     """Each chunk's matrix, up to a constant, from one forward pass for each place where its first piece could start."""
-    reach = int(model.piece_lengths.max())
+    reach = model.reach
     outlines = [_without_interior(words, reach) for words in model.words(windows).to_pylist()]
     passes = [(chunk, back) for chunk, first in enumerate(is_first) for back in range(1 if first else reach)]
     matrices: list[Matrix] = [{} for _ in outlines]
@@ -121,21 +121,28 @@ def transfer_matrices(
         texts = [outlines[chunk][0 if is_first[chunk] else reach - back :] for chunk, back in passes[part]]
         paths = model.best_paths(pa.array(texts, pa.string()))
         for (chunk, back), end in zip(passes[part], paths.origins[1:] - 1):
-            for next_ahead in [0] if is_last[chunk] else range(1, reach + 1):
-                position = end if is_last[chunk] else end - reach + next_ahead
-                first, last = paths.first_piece[position], paths.last_piece[position]
-                ahead, next_back = int(model.piece_lengths[first]) - back, int(model.piece_lengths[last]) - next_ahead
-                if ahead > 0 and next_back >= 0:
-                    states = EDGE if is_first[chunk] else (back, ahead), EDGE if is_last[chunk] else (next_back, next_ahead)
-                    # The piece across the next cut belongs to the next chunk.
-                    matrices[chunk][states] = paths.weight[position] - (0 if is_last[chunk] else model.weights[last])
+            for ahead, exit_, weight in _exits(model, paths, end, back, is_last[chunk]):
+                matrices[chunk][EDGE if is_first[chunk] else (back, ahead), exit_] = weight
     return matrices
 
 
+def _exits(model: PieceModel, paths: Paths, end: int, back: int, is_last: bool) -> Iterator[tuple[int, State, float]]:
+    """For each best path of a pass whose outer pieces cover both cuts: its entry's `ahead`, its exit and weight."""
+    for next_ahead in [0] if is_last else range(1, model.reach + 1):
+        position = end if is_last else end - model.reach + next_ahead
+        first, last = paths.first_piece[position], paths.last_piece[position]
+        ahead, next_back = int(model.piece_lengths[first]) - back, int(model.piece_lengths[last]) - next_ahead
+        if ahead > 0 and is_last:
+            yield ahead, EDGE, paths.weight[position]
+        elif ahead > 0 and next_back >= 0:
+            # The piece across the next cut belongs to the next chunk.
+            yield ahead, (next_back, next_ahead), paths.weight[position] - model.weights[last]
+
+
 def _without_interior(words: list[str], reach: int) -> str:
     """Leave out the words that lie clear of both cuts: every path takes the same way through them."""
     ends = list(itertools.accumulate(map(len, words)))
-    return "".join(word for word, end in zip(words, ends) if end - len(word) <= 2 * reach or end >= ends[-1] - 2 * reach)
+    return "".join(word for word, end in zip(words, ends) if min(end - len(word), ends[-1] - end) <= 2 * reach)
 
 
 def max_plus_product(left: Matrix, right: Matrix) -> Matrix:

@@ -154,7 +154,8 @@ def search(index: TreeIndex, queries: DataFrame, k: int, visits: int, block_comp
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch.take(rows) for batch in batches for rows in tiles_of(np.arange(len(batch)))):
             vectors = as_matrix(some["vector"], tree.dimensions)
-            yield _visits_by_shard(some, [_visited_leaves(tree, sizes, query, visits, k) for query in vectors], shard_of)
+            visited = [_visited_leaves(tree, sizes, query, visits, k) for query in vectors]
+            yield _visits_by_shard(some, visited, shard_of)
 
     @F.arrow_udf("long")
     def shard_of_leaf(leaves: pa.Array) -> pa.Array:

@@ -32,7 +32,8 @@ def test_languages_of_held_out_documents(spark, small_dir, tmp_path):
     docs = queries.read_table(spark, small_dir, "documents")
     hidden = docs.withColumn("lang", F.when(in_fold("doc_id", 1, of=3), "xx").otherwise(F.col("lang")))
     hidden.write.parquet(f"{tmp_path}/documents.parquet")
-    rows, truth = queries.language_id(spark, tmp_path).collect(), dict(table_rows(small_dir, "documents", "doc_id", "lang"))
+    rows = queries.language_id(spark, tmp_path).collect()
+    truth = dict(table_rows(small_dir, "documents", "doc_id", "lang"))
     assert sorted(row[:2] for row in rows) == [(doc_id, remainder(doc_id, 3) == 1) for doc_id in sorted(truth)]
     assert {row.lang_pred for row in rows} == set(truth.values()) and all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
@@ -72,7 +73,8 @@ def test_quality_of_held_out_documents(spark, small_dir, tmp_path):
     truth = dict(table_rows(small_dir, "labels", "doc_id", "quality"))
     assert all(row.held_out == (remainder(row.doc_id, 4) == 2) and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9
 
 
 def test_quality_of_odd_rows(spark):
@@ -98,7 +100,8 @@ def test_quality_without_rows(spark):
 
 def test_toxicity_of_held_out_documents(spark, small_dir):
     data_dir = Path(small_dir).with_name("sf0.1")
-    rows, truth = queries.toxicity_severity(spark, data_dir).collect(), dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_severity(spark, data_dir).collect()
+    truth = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
     clean, toxic = ([row.toxic for row in rows if row.held_out and truth.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(clean) < 0.01 and np.mean(toxic) > 0.85
     assert {row.grade for row in rows} == {0, 1, 2, 3}

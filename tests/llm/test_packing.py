@@ -23,7 +23,8 @@ def tokenizer_file():
 
 
 def plain_pieces(docs, tokenizer_file, capacity):
-    encoded = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for _, text in docs], add_special_tokens=False)
+    texts = [text or "" for _, text in docs]
+    encoded = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
     for (doc_id, _), encoding in zip(docs, encoded):
         ids = np.array([*encoding.ids, 2], "<u4")
         cuts = sorted({0, *range(len(ids), 0, -capacity)})

@@ -75,7 +75,8 @@ def test_exact_search_of_odd_vectors(spark, tmp_path):
 
 def test_the_approximate_query_reaches_its_recall_with_exact_scores(spark, small_dir):
     rows = table_rows(small_dir, "embeddings", "vec_id", "embedding")
-    found, expected, vectors = queries.approximate_neighbours(spark, small_dir).collect(), brute_force(rows, 20), dict(rows)
+    found = queries.approximate_neighbours(spark, small_dir).collect()
+    expected, vectors = brute_force(rows, 20), dict(rows)
     assert sorted(row[:2] for row in found) == [row[:2] for row in expected]
     assert [row.score for row in found] == pytest.approx(
         [np.dot(vectors[row.query_id], vectors[row.vec_id]) for row in found], abs=1e-14

@@ -69,8 +69,8 @@ def test_a_query_never_rules_out_a_matching_text():
     def pattern(depth):
         if depth == 0:
             return chance.choice(["a", "b", "A", "é", "ab", "aba", "[ab]", "[a-b]", "[^a]", ".", r"\b", "(?=a)"])
-        shape = chance.choice(["{}{}"] * 5 + ["({}|{})", "({})?{}", "({})+{}", "{}({})*", "({}){{2}}{}", "(?i:{}){{2,4}}{}"])
-        return shape.format(pattern(depth - 1), pattern(depth - 1))
+        shapes = ["{}{}"] * 5 + ["({}|{})", "({})?{}", "({})+{}", "{}({})*", "({}){{2}}{}", "(?i:{}){{2,4}}{}"]
+        return chance.choice(shapes).format(pattern(depth - 1), pattern(depth - 1))
 
     texts = ["".join(chance.choices("aaabbAé ", k=chance.randint(0, 12))) for _ in range(150)]
     for each in (pattern(chance.randint(1, 3)) for _ in range(600)):

@@ -50,7 +50,8 @@ def recommend_products(sales: Sales, before: date, k: int = 10) -> DataFrame:
     """
     facts = sales("customer_id", "order_id", "order_item_id", "product_id", "purchase_date")
     facts = materialize(facts.where(F.col("purchase_date") < before).drop("purchase_date"))
-    together = repeated_neighbours(facts.selectExpr("order_id AS basket", "product_id AS item", "order_item_id AS place"))
+    contents = facts.selectExpr("order_id AS basket", "product_id AS item", "order_item_id AS place")
+    together = repeated_neighbours(contents)
     owned = materialize(facts.select("customer_id", "product_id").distinct())
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("purchases"))
 

@@ -35,7 +35,8 @@ def repeated_neighbours(contents: DataFrame) -> CoOccurrence:
     """
     placed = materialize(contents.groupBy("basket", "item").agg(F.min("place").alias("place")))
     lined_up = OrderedGroups.of(placed, ["basket"], ["place", "item"]).scan(before=previous("item")).rows
-    ends = lined_up.dropna(subset="before").selectExpr("least(item, before) AS item_a", "greatest(item, before) AS item_b")
+    neighbours = lined_up.where("before IS NOT NULL")
+    ends = neighbours.selectExpr("least(item, before) AS item_a", "greatest(item, before) AS item_b")
     pairs = ends.groupBy("item_a", "item_b").agg(F.count("*").alias("shared")).where("shared > 1")
     items = materialize(placed.groupBy("item").agg(F.count("*").alias("baskets")))
     for side in "ab":

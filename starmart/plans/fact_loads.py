@@ -87,7 +87,8 @@ def store_facts(
         for batch_id in batch_ids
         for name, counted in (("inserted", ~is_refused), ("skipped", is_refused & skips))
     ]
-    observed = keyed.observe(tally, *tallies).withColumn("refusal", F.when(is_refused, F.struct(*REJECTED_LINES.columns)))
+    refusal = F.when(is_refused, F.struct(*REJECTED_LINES.columns))
+    observed = keyed.observe(tally, *tallies).withColumn("refusal", refusal)
     rows = conform(observed, FACT_ORDERS.stored_fields, also=["refusal"])
     refused = warehouse.table(FACT_ORDERS).replace_partitions_except(rows, batch_ids, F.col("refusal"))
     found = tally.get

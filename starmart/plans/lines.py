@@ -128,7 +128,8 @@ def judge_source_lines(sources: Sources) -> DataFrame:
 
     Adds the columns of `with_refusal` and `customer_arrived`, `product_arrived` and `seller_arrived`.
     """
-    return judge_lines(sources, order_headers(sources["orders"]), source_arrivals(sources), in_calendar("purchase_date"))
+    headers = order_headers(sources["orders"])
+    return judge_lines(sources, headers, source_arrivals(sources), in_calendar("purchase_date"))
 
 
 def judge_lines(sources: Sources, headers: DataFrame, arrivals: Mapping[str, DataFrame], has_day: Column) -> DataFrame:

@@ -139,7 +139,7 @@ def pending_steps(warehouse: Warehouse, intake: Intake, steps: Steps) -> dict[Ta
     done, load_times = defaultdict(set), {batch.id: batch.loaded_at for batch in intake.batches}
     for row in audit.standing_loads(warehouse).where(F.col("batch_id") >= intake.batch_ids[0]).collect():
         if load_times.get(row.batch_id, row.run_at) != row.run_at:
-            raise BatchClash(f"{row.batch_id} was loaded at {row.run_at}; give that time to resume it, or a later minute")
+            raise BatchClash(f"{row.batch_id} was loaded at {row.run_at}; pass that time, or a later minute")
         done[row.table_name].add(row.batch_id)
     pending = {}
     for spec in steps:

@@ -112,5 +112,6 @@ def _fingerprint(rows: DataFrame) -> Row:
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The folders under the warehouse that no new reader will open, for a retention job to remove."""
     root = Folder(warehouse.spark, warehouse.root)
-    tables = {path.partition("/write=")[0] for depth in (2, 3) for path in root.find("*/" * depth + "write=*")}
-    return [folder for name in sorted(tables) for folder in Table(warehouse.spark, f"{warehouse.root}/{name}").superseded()]
+    names = {path.partition("/write=")[0] for depth in (2, 3) for path in root.find("*/" * depth + "write=*")}
+    tables = (Table(warehouse.spark, f"{warehouse.root}/{name}") for name in sorted(names))
+    return [folder for table in tables for folder in table.superseded()]

@@ -110,7 +110,8 @@ def require_clean(warehouse: Warehouse, pending: Mapping[TableSpec, Intake], ste
     def checked(spec: TableSpec) -> DataFrame:
         if spec is DIM_SELLER:
             sellers = intake.new_rows("sellers")
-            return _with_fault(intake.sources, spec, flag_seller_conflicts(sellers, known(spec, first_sellers(sellers))))
+            compared = flag_seller_conflicts(sellers, known(spec, first_sellers(sellers)))
+            return _with_fault(intake.sources, spec, compared)
         if spec is not FACT_ORDERS:
             return intake.of_these_batches(_with_fault(intake.sources, spec))
         arrivals = {}

@@ -426,8 +426,8 @@ WAITING_ITEMS = TableSpec(
 )
 # What each drop of files said about orders, kept for items that come in a later drop.
 DROP_ARCHIVE = {
-    source: TableSpec(f"archive.{source}", (*_input_fields(f"raw_{source}"), _BATCH_ID), partition_column="etl_batch_id")
-    for source in ("orders", "payments", "reviews")
+    name: TableSpec(f"archive.{name}", (*_input_fields(f"raw_{name}"), _BATCH_ID), partition_column="etl_batch_id")
+    for name in ("orders", "payments", "reviews")
 }
 REJECTED_UPDATES = TableSpec(
     "quarantine.order_updates",

@@ -46,6 +46,6 @@ class Folder:
 def input_files(rows: DataFrame) -> DataFrame:
     """The `file_path` of each file that Spark listed for a scan, with the empty ones that the scan passes over."""
     spark = rows.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    paths = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
     listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("file_path")

@@ -25,8 +25,8 @@ class Database:
         """
         types = {}
         if text_sizes:
-            longest = rows.agg(*(F.max(F.octet_length(name)) for name in text_sizes)).first()
-            sized = (f"{name} VARCHAR({max(size, found or 0)})" for (name, size), found in zip(text_sizes.items(), longest))
+            longest = rows.agg(*(F.max(F.octet_length(name)).alias(name) for name in text_sizes)).first()
+            sized = (f"{name} VARCHAR({max(size, longest[name] or 0)})" for name, size in text_sizes.items())
             types["createTableColumnTypes"] = ", ".join(sized)
         self._write(rows, table, "overwrite", **types)
 

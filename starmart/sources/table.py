@@ -25,7 +25,8 @@ from starmart.sources.files import Folder
 from starmart.sources.literals import no_rows
 
 _EMPTY, _WHOLE, _APPENDED, _PARTITIONS = "empty", "whole", "appended", "partitions"
-_ASIDE = "_set_aside"
+# Columns with which a write keeps rows that aren't the table's beside those that are.
+RESERVED_COLUMNS = _ASIDE, _IS_ASIDE = "_set_aside", "_is_set_aside"
 _WRITE_FOLDER = re.compile(r"write=(\d+)-(\w+)")
 _PARTITION_VALUE = re.compile(r"[A-Za-z0-9_.-]+")
 
@@ -41,6 +42,10 @@ def _writer(rows: DataFrame, mark_success: bool = True) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
 
 
+def _set_aside(routed: DataFrame, folder: str) -> DataFrame:
+    return routed.sparkSession.read.schema(routed.select(_ASIDE).schema).parquet(folder).select(f"{_ASIDE}.*")
+
+
 def _number(folder: str) -> int:
     return int(_WRITE_FOLDER.match(folder)[1])
 
@@ -112,6 +117,17 @@ class Table:
         """Make `rows` the whole table."""
         _writer(rows).partitionBy(*folders_by).parquet(self._next_folder(_WHOLE))
 
+    def replace_except(self, rows: DataFrame, aside: Column, *kept: Column | str) -> DataFrame:
+        """Like `replace_partitions_except`, for the `kept` columns of a whole table that declares none.
+
+        There must be a row, be it one that is set aside, or no file would tell the table's columns.
+        """
+        routed = rows.select(*kept, aside.alias(_ASIDE)).withColumn(_IS_ASIDE, F.isnotnull(_ASIDE))
+        folder = self._next_folder(_WHOLE)
+        Folder(self.spark, f"{folder}/{_IS_ASIDE}=true").create()
+        _writer(routed).mode("append").partitionBy(_IS_ASIDE).parquet(folder)
+        return _set_aside(routed, f"{folder}/{_IS_ASIDE}=true")
+
     def append(self, rows: DataFrame) -> None:
         if self.partition_column:
             raise ValueError(f"{self.path} is partitioned; use replace_partitions")
@@ -134,8 +150,7 @@ class Table:
         partition = F.when(F.isnull(_ASIDE), F.col(self.partition_column)).otherwise(_ASIDE)
         routed = rows.select(*self.columns, aside.alias(_ASIDE)).withColumn(self.partition_column, partition)
         folder = self._write_partitions(routed, [*values, _ASIDE], self.partition_column)
-        reader = self.spark.read.schema(routed.select(_ASIDE).schema)
-        return reader.parquet(f"{folder}/{self.partition_column}={_ASIDE}").select(f"{_ASIDE}.*")
+        return _set_aside(routed, f"{folder}/{self.partition_column}={_ASIDE}")
 
     def clear_partitions(self, values: Iterable[object]) -> None:
         """Remove partitions from the table without reading or rewriting the others."""
@@ -206,9 +221,12 @@ class Table:
             return no_rows(self.spark, self.columns)
         paths = [f"{self.path}/{folder}" for folder in folders]
         if self.columns is None:
-            return self.spark.read.parquet(*paths)
+            rows = self.spark.read.parquet(*paths)
+            return rows.where(f"{_IS_ASIDE} = 'false'").drop(*RESERVED_COLUMNS) if _IS_ASIDE in rows.columns else rows
         rows = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path).parquet(*paths)
-        return functools.reduce(lambda kept, condition: kept.where(condition), conditions, rows).selectExpr(*self.columns)
+        for condition in conditions:
+            rows = rows.where(condition)
+        return rows.selectExpr(*self.columns)
 
 
 class Draft(NamedTuple):

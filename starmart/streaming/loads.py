@@ -40,7 +40,7 @@ def stage_files(drop: Drop, source: str, staging: Staging, every: str | None = N
 
     def store(new_files: DataFrame, micro_batch: str) -> None:
         batch_id = f"{source}_{micro_batch}"
-        records = validate(drop.arrived_records(source, new_files), declared)
+        records = materialize(validate(drop.arrived_records(source, new_files), declared))
         good = good_rows(records, source, declared)
         run_concurrently(
             staging.spark,
@@ -85,7 +85,8 @@ def load_items(items: DataFrame, sources: Sources, warehouse: Warehouse, every:
 
     Items without an order go to the quarantine with the refused lines.
     """
-    lookups = {name: OrderLookup(sources[name], f"{warehouse.root}/streams/{name}") for name in fact_loads.ORDER_SOURCES}
+    copies = f"{warehouse.root}/streams"
+    lookups = {name: OrderLookup(sources[name], f"{copies}/{name}") for name in fact_loads.ORDER_SOURCES}
 
     def store(new_items: DataFrame, batch_id: str) -> None:
         stamped = _stamp(new_items, batch_id).withColumn("load_date", F.current_date())

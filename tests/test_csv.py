@@ -84,7 +84,7 @@ def test_records_are_numbered_across_splits_that_share_a_task(spark, tmp_path, c
 
 @pytest.mark.parametrize("max_whole_bytes", [2**20, 0])
 def test_headers(spark, tmp_path, files, max_whole_bytes):
-    headers = dict(CsvFolder(spark, str(tmp_path), max_whole_bytes).headers(F.lit(True)).collect())
+    headers = dict(CsvFolder(spark, str(tmp_path), max_whole_bytes).headers(F.lit(True)).drop("file_path").collect())
     assert headers == {name: plain_csv.records(content)[0] for name, content in files.items() if content}
 
 

@@ -191,7 +191,8 @@ def test_every_file_and_line_is_staged_quarantined_or_reported(spark, tmp_path):
     report = area.stage(drop_of(spark, tmp_path / "drop", files), DEFAULT_BATCH)
     assert (report.staged, report.unmatched_files) == ({"orders": 3}, 1)
     assert area.unmatched_files.read().first().file_path.endswith("/drop/odrers.csv")
-    assert sorted_text(area.quarantine.read().selectExpr("reason", "fields[0]")) == ['unclosed_quote,"o2', "unclosed_quote,o3"]
+    set_aside = area.quarantine.read().selectExpr("reason", "fields[0]")
+    assert sorted_text(set_aside) == ['unclosed_quote,"o2', "unclosed_quote,o3"]
 
 
 def test_too_many_columns_are_refused_with_the_name_of_their_file(spark, tmp_path):

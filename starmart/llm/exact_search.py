@@ -22,6 +22,7 @@ from starmart.llm.vectors import (
     BestMatches,
     as_matrix,
     ranked,
+    rows_per_block,
     tiles_of,
     usable_vectors,
 )
@@ -43,8 +44,8 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's `k` greatest inner products, as `query_id`, `rank`, `vec_id` and `score`.
 
-    A task holds one block of candidates and one of queries, each of about `block_components` numbers. Scores are
-    exact integers if both sides have integer components, and doubles otherwise.
+    A task holds one block of candidates and one of queries, each of at most about `block_components` numbers.
+    Scores are exact integers if both sides have integer components, and doubles otherwise.
 
     Ties go to the smaller id, a query never matches its own id, and with fewer candidates it gets them all. Rows
     with a null id, a null vector, or a null or non-finite component take no part; nor do integer vectors of length
@@ -55,8 +56,8 @@ def exact_top_k(
     score_type = "long" if integral else "double"
     queries = materialize(usable_vectors(queries, vec_id, vector, score_type))
     candidates = materialize(usable_vectors(candidates, vec_id, vector, score_type))
-    dimensions = candidates.agg(F.max(F.size("vector"))).first()[0] or 1
-    block_rows = max(k + 1, block_components // dimensions)
+    count, dimensions = candidates.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    block_rows = max(k + 1, rows_per_block(candidates.sparkSession, count, block_components // dimensions))
     longest_first = assign_keys(candidates, "place", [F.desc("norm"), "id"], after=-1)
     blocks = longest_first.withColumn("block", F.expr(f"place DIV {block_rows}"))
     search = _BlockSearch(k, *_singular_directions(candidates, dimensions), score_type)

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import flat, list_lengths, places_in_runs
@@ -13,6 +13,8 @@ ROUNDING_SLACK = 1e-9
 # One matrix product covers at most this many queries and candidates.
 TILE_QUERIES, TILE_CANDIDATES = 1024, 1024
 _RESCORED_COMPONENTS = 1 << 20
+# Smaller blocks aren't worth the queries' journey to them.
+MIN_BLOCK_ROWS = 256
 
 
 def usable_vectors(rows: DataFrame, vec_id: str, vector: str, component_type: str) -> DataFrame:
@@ -32,6 +34,12 @@ def _norm(vector: str) -> Column:
     return F.sqrt(F.aggregate(F.col(vector).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
 
 
+def rows_per_block(spark: SparkSession, rows: int, most: int) -> int:
+    """A block size of at most `most` that gives every shuffle partition some of the rows."""
+    even_share = rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, max(even_share, MIN_BLOCK_ROWS)))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """One row per vector, padded with zeros or cut to the dimensions that the candidates have."""
     lengths, components = list_lengths(vectors), flat(vectors)

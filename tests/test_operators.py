@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import rounded_mean
 from starmart.operators import ordered
 from starmart.operators.components import connected_components
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import many_to_many_join, spread_join
 from starmart.operators.keys import assign_keys, number_rows
 from starmart.operators.pairs import repeated_pairs
 from starmart.sources.literals import literal_rows
@@ -147,3 +147,20 @@ def test_components_equal_brute_force(spark):
 )
 def test_a_mean_is_rounded_once_and_away_from_zero(spark, rows, value, mean):
     assert spark.range(rows).selectExpr(f"{value} AS score").agg(rounded_mean("score", 2)).first()[0] == Decimal(mean)
+
+
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "exact copies"])
+def test_a_key_that_is_frequent_on_both_sides_is_spread_over_many_tasks(spark, configure, value):
+    spark_defaults = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    }
+    configure({**spark_defaults, "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+    left = spark.range(400_000).selectExpr("IF(id < 5000, -1, id) AS key", f"{value} AS a")
+    right = left.toDF("key", "b")
+    checks = F.count("*"), F.sum(F.hash("key", "a", "b"))
+    tasks = many_to_many_join(left, right, "key").groupBy(F.spark_partition_id()).agg(*checks).collect()
+    _, sizes, checksums = zip(*tasks)
+    assert (sum(sizes), sum(checksums)) == left.join(right, "key").agg(*checks).first()
+    assert max(sizes) < sum(sizes) / 5

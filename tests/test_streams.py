@@ -4,6 +4,7 @@ import gzip
 import itertools
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,9 @@ from starmart.jobs.cross_checks import cross_checks
 from starmart.plans.maintenance import roll_back
 from starmart.plans.staging import Staging
 from starmart.plans.warehouse import Warehouse
-from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, INPUT_TABLES, REJECTED_LINES
+from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, INPUT_TABLES, REJECTED_CUSTOMERS, REJECTED_LINES
 from starmart.sources.drop import Drop
-from starmart.streaming import live_tables, loads, runner
+from starmart.streaming import live_tables, loads, runner, state
 from tests.building import DataFolder, sorted_text
 from tests.comparing import assert_matches_sql
 
@@ -150,3 +151,50 @@ def test_each_landing_file_is_staged_once(spark, tmp_path, stop_once):
     staged = loads.streamed_table(staging, "order_items").read()
     assert sorted_text(staged, "file_id", "order_id", "price") == ["1,o1,1.50", "3,o1,1.50", "4,o4,2.00"]
     assert sorted_text(staging.quarantine.read(), "file_id", "record_no", "bad_value") == ["1,2,free"]
+
+
+def test_a_later_file_of_a_merged_extract_is_quarantined_and_a_repeat_is_not(spark, tmp_path):
+    data, place = DataFolder(spark, tmp_path / "data").deliver("2018-01-01", customers="c1"), str(tmp_path / "place")
+    streams.stream_customer_history(spark, data.path, place)
+    data.add_rows("raw_customers", rows_of(data.path, "raw_customers"))
+    streams.stream_customer_history(spark, data.deliver("2018-01-01", customers="c2").path, place)
+    assert sorted_text(Warehouse(spark, place).read(REJECTED_CUSTOMERS), "member_id", "reason") == ["c2,extract_closed"]
+
+
+def spoil_files_without(folder, order_id):
+    """Deliberately corrupt the other orders' files, so that reading any of them fails."""
+    files = Path(folder).rglob("*.parquet")
+    others = [file for file in files if order_id not in pq.read_table(file)["order_id"].to_pylist()]
+    assert others
+    for file in others:
+        file.write_bytes(b"not to be read")
+
+
+def test_a_status_change_reads_only_its_own_bucket_and_months(spark, tmp_path, monkeypatch):
+    data, place = DataFolder(spark, tmp_path / "data"), str(tmp_path / "place")
+    monkeypatch.setattr(state, "MAX_JOURNAL_FOLDERS", 1)
+    for changes in ("\n".join(f"o{n},created,,2018-0{n}-01" for n in range(1, 9)), "o1,shipped,,2018-01-02"):
+        streams.stream_order_status(spark, data.deliver("2018-01-01", order_updates=changes).path, place)
+    monkeypatch.undo()
+    spoil_files_without(place, "o1")
+    streams.stream_order_status(spark, data.deliver("2018-01-01", order_updates="o1,lost,,2019-01-01").path, place)
+    latest = spark.read.parquet(str(max(Path(place, "orders").glob("write=*"))))
+    assert sorted_text(latest, "order_id", "order_status", "changes") == ["o1,lost,3"]
+
+
+def test_a_payment_reads_only_the_days_within_reach(spark, tmp_path):
+    data, place = DataFolder(spark, tmp_path / "data"), str(tmp_path / "place")
+    data.deliver("2017-01-01", orders="o1,c1,created").deliver("2018-01-01", orders="o2,c1,created")
+    streams.stream_order_payments(spark, data.path, place)
+    live_tables.PaymentMatches(spark, place).compact()
+    spoil_files_without(f"{place}/arrivals", "o2")
+    matches = streams.stream_order_payments(spark, data.deliver("2018-01-02", payments="o2,card,1,7").path, place)
+    assert sorted_text(matches, "order_id", "payment_value") == ["o1,", "o2,7.00"]
+
+
+def test_later_lookups_read_only_the_buckets_of_their_orders(spark, tmp_path):
+    rows = spark.range(20).selectExpr("concat('o', id) AS order_id", "id AS price")
+    lookup, wanted = state.OrderLookup(rows, str(tmp_path)), rows.where("price = 7").select("order_id")
+    assert [sorted_text(lookup.of_orders(wanted)) for _ in range(2)] == [["o7,7"]] * 2
+    spoil_files_without(tmp_path, "o7")
+    assert sorted_text(lookup.of_orders(wanted)) == ["o7,7"]

@@ -48,6 +48,20 @@ def test_partitions_are_replaced_and_emptied_over_any_layout(table, rows):
     assert table.superseded() == [f"{table.path}/write=000002-partitions/batch=b3"]
 
 
+def test_the_latest_write_holds_whichever_column_it_replaces_by(table, rows):
+    table.replace_partitions(rows((1, "x", "b1"), (2, "y", "b1"), (3, "x", "b2")))
+    table.replace_partitions(rows((4, "x", "b1"), (5, "x", "b2")), by="kind")
+    table.replace_partitions(rows((6, "x", "b3")))
+    table.clear_partitions(["b2"])
+    assert sorted_text(table.read()) == ["2,y,b1", "4,x,b1", "6,x,b3"]
+
+
+def test_rows_that_are_set_aside_never_enter_the_table(table, rows):
+    odd = F.expr("IF(n % 2 = 1, struct(n, batch), NULL)")
+    aside = table.replace_partitions_except(rows((1, "x", "b1"), (2, "y", "b1")), ["b1"], odd)
+    assert (sorted_text(table.read()), sorted_text(aside)) == (["2,y,b1"], ["1,b1"])
+
+
 def test_writes_count_where_success_markers_are_turned_off(table, rows, configure):
     configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     table.replace(rows((1, "x", "b1")))

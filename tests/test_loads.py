@@ -29,6 +29,7 @@ from starmart.schemas import (
     MONTHLY_REFRESHES,
     MONTHLY_SUMMARY,
     REJECTED_LINES,
+    REJECTED_SELLERS,
     REJECTED_UPDATES,
     SOURCE_COLUMNS,
     STAR_SCHEMA,
@@ -75,7 +76,7 @@ def contents(warehouse):
     """Everything that two warehouses with the same batches have in common."""
     tables = {
         spec.name: sorted_text(warehouse.read_stored(spec).drop("order_key", "return_key"))
-        for spec in (*ALL_STEPS, MONTHLY_REFRESHES)
+        for spec in (*ALL_STEPS, MONTHLY_REFRESHES, REJECTED_LINES, REJECTED_SELLERS)
     }
     return tables | {"loads": sorted_text(audit.standing_loads(warehouse))}
 
@@ -214,6 +215,23 @@ def test_loads_go_on_in_a_warehouse_adopted_from_a_database(after, shop, warehou
         adoption.adopt_database(warehouse, database)
 
 
+def test_publishing_again_adds_only_new_facts_and_starts_over_after_an_undo(spark, after, tmp_path, monkeypatch):
+    database, replace, replaced = Database("jdbc:derby:memory:again;create=true"), Database.replace, []
+    publish_warehouse(after[DAY_2], database)
+    monkeypatch.setattr(Database, "replace", lambda *given: (replaced.append(given[2]), replace(*given)))
+    publish_warehouse(after[DAY_3], database)
+    assert replaced == [DIM_CUSTOMER.name]
+    for spec in STAR_SCHEMA:
+        assert sorted_text(database.read(spark, spec.name)) == sorted_text(after[DAY_3].read(spec))
+    types = "(SELECT CAST(columndatatype AS varchar(40)) AS kind FROM sys.syscolumns WHERE columnname = 'order_id') t"
+    assert all(declared.startswith("VARCHAR(50)") for declared in as_text(database.read(spark, types)))
+
+    undone = copy_of(after[DAY_3], tmp_path)
+    maintenance.roll_back(undone)
+    publish_warehouse(undone, database)
+    assert database.read(spark, FACT_ORDERS.name).count() == 8
+
+
 def test_a_finished_batch_writes_nothing_when_it_comes_again(after, shop, tmp_path):
     warehouse = copy_of(after[DAY_3], tmp_path)
     files = set(tmp_path.rglob("*"))
@@ -289,6 +307,8 @@ def test_status_changes_keep_keys_and_never_go_backwards(spark, after, tmp_path)
     merge(1, newer)
     set_aside = sorted_text(warehouse.read(REJECTED_UPDATES), "order_id", "reason")
     assert set_aside == ["o1,incomplete", "o404,unknown_order"]
+    rewritten = spark.read.parquet(warehouse.table(FACT_ORDERS).live_folders()[0])
+    assert sorted_text(rewritten.select("purchase_month").distinct()) == ["2017-02-01"]
     merge(2, "o9,processing,,2017-02-16 10:00")
     merge(3, newer)
 

@@ -13,6 +13,7 @@ from starmart.jobs.cross_checks import with_shared_views
 from starmart.models.forecast import forecast_total
 from starmart.models.recommend import LEAST_GAIN, PRIOR_ORDERS, PRIOR_PURCHASES
 from starmart.models.segments import segment_customers
+from starmart.operators.pairs import repeated_neighbours
 from starmart.plans.sales import sales_from_sources
 from starmart.schemas import INPUT_TABLES
 from tests.building import FIRST_DAY, DataFolder, sorted_text
@@ -135,6 +136,17 @@ def test_a_rush_does_not_tilt_the_trend():
     assert forecast_total(totals, 14) == pytest.approx([100] * 14)
 
 
+def test_weeks_from_over_a_year_ago_still_count():
+    recent = dict.fromkeys(range(-364, 0), 100)
+    with_old_mondays = recent | dict.fromkeys(range(-728, -364, 7), 700)
+    assert forecast_total(with_old_mondays, 7)[0] > forecast_total(recent, 7)[0] + 1
+
+
+def test_two_huge_orders_make_as_many_pairs_as_they_have_lines(spark):
+    lines = spark.range(200_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item", "id DIV 2 AS place")
+    assert repeated_neighbours(lines).pairs.count() == 99_999
+
+
 def purchases(data_dir, condition):
     bought = defaultdict(set)
     query = f"SELECT customer_id, product_id FROM facts WHERE purchase_date {condition}"
@@ -206,3 +218,17 @@ def test_segments_recover_two_planted_kinds_of_customer(spark, tmp_path):
     sources = DataFolder(spark, tmp_path).deliver("2018-01-01", **planted).sources
     found = segment_customers(sales_from_sources(sources), sources["geolocation"], segments=2)
     assert dict(found.select("customer_id", "segment").collect()) == {f"c{n}": 2 - n % 2 for n in range(40)}
+
+
+def test_segments_tell_apart_customers_who_differ_only_in_rare_categories(spark, tmp_path):
+    rows = defaultdict(list)
+    for n in range(20):
+        rows["customers"].append(f"c{n}")
+        rows["orders"].append(f"o{n},c{n},delivered,2017-01-01")
+        rows["order_items"] += [f"o{n},{line},p{product},s1,1" for line, product in enumerate([0, 1, 2, 3 + n % 2])]
+    texts = {source: "\n".join(lines) for source, lines in rows.items()}
+    products = "\n".join(f"p{n},category{n}" for n in range(5))
+    sources = DataFolder(spark, tmp_path).deliver("2018-01-01", products=products, sellers="s1", **texts).sources
+    found = segment_customers(sales_from_sources(sources), sources["geolocation"], segments=2).collect()
+    kinds = {(int(row.customer_id[1:]) % 2, row.segment) for row in found}
+    assert kinds in ({(0, 1), (1, 2)}, {(0, 2), (1, 1)})

@@ -52,8 +52,6 @@ def near_duplicate_groups(
     one whose id repeats. Rows without an id link like any other, and lead only a group in which no row has one.
     Among different texts with the least id, the least hash leads. Other columns are ignored; no rows give no rows.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
 
     def groups() -> DataFrame:
         rows = shingle_sets(docs, doc_id, text, width, percent, fragments)
@@ -64,6 +62,40 @@ def near_duplicate_groups(
         return materialize_alone(groups)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    percent: int = 80,
+    fragments: int = 8,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`, as `doc_id`, `similar_id` and their `similarity`.
+
+    Rows with the same set are represented by the one with the least id, and each of the others is paired only with
+    it. Every link between different sets is listed once, so the result is as large as the links are many; where
+    only the groups matter, `near_duplicate_groups` finds them without that. Odd rows are treated as there.
+    """
+
+    def pairs() -> DataFrame:
+        rows = shingle_sets(docs, doc_id, text, width, percent, fragments)
+        sets = _distinct_sets(rows)
+        members = _unsettled(_bucket_members(sets, percent), _no_components(sets))
+        met = _pairs_with_every_leader(members).union(_remaining_pairs(members))
+        once = met.selectExpr("least(node, partner) AS node", "greatest(node, partner) AS partner").distinct()
+        links = _similar(once, sets, percent)
+        for end in ("node", "partner"):
+            links = spread_join(links, sets.selectExpr(f"node AS {end}", f"first_row AS {end}_row"), end)
+        links = links.selectExpr("least(node_row, partner_row)", "greatest(node_row, partner_row)", "similarity")
+        copies = spread_join(rows.select("digest", _seniority().alias("row")), sets, "digest")
+        copies = copies.where("row != first_row").selectExpr("first_row", "row", "1D AS similarity").distinct()
+        return copies.union(links).selectExpr("first_row.doc_id", "row.doc_id AS similar_id", "similarity")
+
+    with setting_where_unset(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialize_alone(pairs)
+
+
 def drop_near_duplicates(
     docs: DataFrame, *, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -92,14 +124,18 @@ def _seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
 
 
+def _no_components(sets: DataFrame) -> DataFrame:
+    return no_rows(sets.sparkSession, {"node": "long", "component": "long"})
+
+
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The `component` of each linked `node`."""
-    components = no_rows(sets.sparkSession, {"node": "long", "component": "long"})
+    components = _no_components(sets)
     members = _unsettled(_bucket_members(sets, percent), components)
     for candidates in (_pairs_with_best_leader, _pairs_with_every_leader, _remaining_pairs):
         if members.isEmpty():
             break
-        links = materialize(_similar(candidates(members), sets, percent))
+        links = materialize(_similar(candidates(members), sets, percent).drop("similarity"))
         if not links.isEmpty():
             components = _connected(links.union(components))
             if candidates is not _remaining_pairs:
@@ -123,7 +159,8 @@ def _bucket_members(sets: DataFrame, percent: int) -> DataFrame:
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets with several components that could still link there, each with the bucket's leader.
 
-    The leader has the greatest reach for its size: it holds the least that the others lack.
+    The leader has the greatest reach for its size: it holds the least that the others lack. If even its reach falls
+    short of its size, no two members can link; otherwise it stays the leader as long as the bucket is unsettled.
     """
     members = spread_join(members.select("bucket", "node", "size", "reach"), components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -134,7 +171,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         F.expr("max(struct(reach / size AS merit, node, size, reach, component)) AS leader"),
     )
     in_reach = F.expr("size <= most_reach AND least_size <= reach")
-    unsettled = spread_join(members, buckets.where("mixed"), "bucket", where=in_reach)
+    unsettled = spread_join(members, buckets.where("mixed AND leader.merit >= 1"), "bucket", where=in_reach)
     return materialize(unsettled.select(*members.columns, "leader"))
 
 
@@ -151,7 +188,7 @@ def _pairs_with_every_leader(members: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs that could join two components. Each has an end outside its bucket's largest component."""
+    """All pairs without a leader that could join two components. Each has an end outside its bucket's largest."""
     members = members.where("node != leader.node").drop("leader")
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
@@ -170,7 +207,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     overlaps = met.groupBy("node", "partner", "size", "partner_size").agg(
         F.sum(F.size(F.array_intersect("segment", "partner_segment"))).alias("overlap")
     )
-    return overlaps.where(f"100 * overlap >= {percent} * (size + partner_size - overlap)").select("node", "partner")
+    union = "(size + partner_size - overlap)"
+    linked = overlaps.where(f"100 * overlap >= {percent} * {union}")
+    return linked.selectExpr("node", "partner", f"overlap / {union} AS similarity")
 
 
 def _connected(links: DataFrame) -> DataFrame:

@@ -54,6 +54,16 @@ def pack_pieces(
     return sharing.union(alone).drop(item)
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of packed token pieces: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
+    placed = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
+    in_order = placed.agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces"))
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    return in_order.withColumn("token_ids", joined).selectExpr(
+        "sequence_id", "token_ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
+    )
+
+
 def _places(items: DataFrame, capacity: int, enough: int, group_items: int, fan_in: int) -> DataFrame:
     """The final `bin` and `offset` of each `item`. A bin is named after its first item."""
     groups = max(1, math.ceil(items.count() / group_items))

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from starmart.llm import jaccard_join, queries, shingles
-from starmart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from starmart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import counted, frame, prose, table_rows, with_clashing_columns
 
 RESULT = ("doc_id", "n_shingles", "component_id")
@@ -49,6 +49,19 @@ def test_tangled_families_match_brute_force(spark, monkeypatch, width, percent,
     assert counted(near_duplicate_groups(frame(spark, docs), width=width, percent=percent), *RESULT) == expected
 
 
+def test_all_links_between_different_sets_are_listed_and_copies_only_with_their_first(spark):
+    chance = random.Random(7)
+    sets = [frozenset(chance.choices("abcdefghijkl", k=9)) for _ in range(200)]
+    expected = Counter(
+        (one, other, len(its & theirs) / len(its | theirs))
+        for (one, its), (other, theirs) in itertools.combinations(enumerate(sets), 2)
+        if one == sets.index(its) and sets.index(theirs) in (one, other)
+        if 4 * len(its & theirs) >= 3 * len(its | theirs)
+    )
+    docs = frame(spark, [*enumerate(map(" ".join, sets)), (200, None), (201, None)])
+    assert counted(similar_pairs(docs, width=1, percent=75)) == expected
+
+
 def test_the_threshold_and_odd_rows(spark):
     words, long_text = prose(1, 14).split(), prose(2, 150_000)
     rows = [

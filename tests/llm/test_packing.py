@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import queries
-from starmart.llm.packing import best_fit, pack_pieces
+from starmart.llm.packing import assemble_sequences, best_fit, pack_pieces
 from starmart.llm.token_pieces import TextEncoder, cut_into_pieces
 from tests.llm.corpus import counted, frame, prose, table_rows, with_clashing_columns
 
@@ -67,6 +67,13 @@ def test_odd_documents_are_cut_and_packed(spark, tokenizer_file):
     gapless_sequences(packed, 8)
 
 
+def test_pieces_are_assembled_in_the_order_of_their_offsets(spark, tokenizer_file):
+    pieces = cut_into_pieces(frame(spark, [(1, "a"), (2, "b c")]), tokenizer_file, capacity=8, end_id=2)
+    [sequence] = assemble_sequences(pack_pieces(pieces, 8)).collect()
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [65, 269, 2, 64, 2]
+    assert (sequence.doc_ids, sequence.offsets) == ([2, 1], [0, 3])
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert best_fit([5, 7, 3, 5, 9], 10) == ([0, 1, 1, 0, 4], [0, 0, 7, 5, 0])
 

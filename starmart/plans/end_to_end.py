@@ -1,5 +1,6 @@
 """From a folder of CSV files to the stored reports."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -21,6 +22,8 @@ from starmart.sources.extracts import Sources
 from starmart.sources.records import MAX_COLUMNS
 from starmart.sources.scratch import freeing_intermediates, materialize
 
+log = logging.getLogger(__name__)
+
 
 @freeing_intermediates()
 def run_drop(
@@ -42,28 +45,35 @@ def run_drop(
     warehouse = Warehouse(spark, warehouse_root)
     staging = Staging(spark, f"{warehouse.root}/staging")
     if pending_steps(warehouse, Intake.whole(staging.sources(), batch), steps):
-        staging.stage(Drop(spark, drop_folder, manifest), batch, max_columns=max_columns)
-        staged = staging.sources()
-        sources = _with_earlier_drops(warehouse, staged, batch)
-
-        def archive(source: str) -> None:
-            warehouse.replace_partitions(DROP_ARCHIVE[source], batch.stamp(staged[source]), [batch.id])
-
-        run_concurrently(spark, [warehouse.create, *(partial(archive, source) for source in DROP_ARCHIVE)])
-        run_steps(warehouse, Intake.whole(sources, batch), steps, strict)
+        drop = Drop(spark, drop_folder, manifest)
+        run_concurrently(spark, [partial(staging.stage, drop, batch, max_columns=max_columns), warehouse.create])
+        _load_staged(warehouse, staging, batch, steps, strict)
+    else:
+        log.warning("%s is loaded already, so %s isn't read", batch.id, drop_folder)
     write_reports(warehouse)
     return warehouse
 
 
-def _with_earlier_drops(warehouse: Warehouse, staged: Sources, batch: Batch) -> Sources:
-    """The staged sources, with what loaded drops said about the orders of the new and the waiting items.
+def _load_staged(warehouse: Warehouse, staging: Staging, batch: Batch, steps: Steps, strict: bool) -> None:
+    loads = audit.standing_loads(warehouse).where(f"table_name = '{FACT_ORDERS.name}' AND batch_id < '{batch.id}'")
+    follows_a_drop = warehouse.table(DROP_ARCHIVE["orders"]).exists()
+    latest_load = follows_a_drop and loads.agg(F.max("batch_id")).first()[0]
+    staged = staging.sources(loaded_through=latest_load or "")
+    sources = _with_earlier_drops(warehouse, staged, batch, loads) if latest_load else staged
+
+    def archive(source: str) -> None:
+        warehouse.replace_partitions(DROP_ARCHIVE[source], batch.stamp(staged[source]), [batch.id])
+
+    run_concurrently(warehouse.spark, (partial(archive, source) for source in DROP_ARCHIVE))
+    run_steps(warehouse, Intake.whole(sources, batch), steps, strict)
+
+
+def _with_earlier_drops(warehouse: Warehouse, staged: Sources, batch: Batch, loads: DataFrame) -> Sources:
+    """The staged sources, with what the drops of these `loads` said about the orders of new and waiting items.
 
     An order's rows are those of the latest drop that has it. Payments and reviews add up over the drops, and those
     that are sent again count once.
     """
-    if not warehouse.table(DROP_ARCHIVE["orders"]).exists():
-        return staged
-    loads = audit.standing_loads(warehouse).where(f"table_name = '{FACT_ORDERS.name}' AND batch_id < '{batch.id}'")
     items = fact_loads.new_and_waiting(warehouse, Intake.whole(staged, batch))
     order_ids = materialize(items.select("order_id").distinct())
     frames = {source: staged[source] for source in SOURCE_COLUMNS}

@@ -90,7 +90,9 @@ def store_facts(
     refusal = F.when(is_refused, F.struct(*REJECTED_LINES.columns))
     observed = keyed.observe(tally, *tallies).withColumn("refusal", refusal)
     rows = conform(observed, FACT_ORDERS.stored_fields, also=["refusal"])
-    refused = warehouse.table(FACT_ORDERS).replace_partitions_except(rows, batch_ids, F.col("refusal"))
+    # Within a file facts lie by month, so that Parquet's statistics let a reader of some months skip the others.
+    table = warehouse.table(FACT_ORDERS)
+    refused = table.replace_partitions_except(rows, batch_ids, F.col("refusal"), sorted_by=["purchase_month"])
     found = tally.get
     return {name: Counts(found[f"inserted_{name}"], 0, found[f"skipped_{name}"]) for name in batch_ids}, refused
 

@@ -141,7 +141,9 @@ class Table:
         """
         self._write_partitions(rows, values, by or self.partition_column)
 
-    def replace_partitions_except(self, rows: DataFrame, values: Iterable[object], aside: Column) -> DataFrame:
+    def replace_partitions_except(
+        self, rows: DataFrame, values: Iterable[object], aside: Column, sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Like `replace_partitions`, but rows with a non-null `aside` struct don't enter the table.
 
         The same job writes their structs to a folder that readers skip, and a scan of those is returned. So one pass
@@ -149,7 +151,8 @@ class Table:
         """
         partition = F.when(F.isnull(_ASIDE), F.col(self.partition_column)).otherwise(_ASIDE)
         routed = rows.select(*self.columns, aside.alias(_ASIDE)).withColumn(self.partition_column, partition)
-        folder = self._write_partitions(routed, [*values, _ASIDE], self.partition_column)
+        in_order = routed.sortWithinPartitions(self.partition_column, *sorted_by)
+        folder = self._write_partitions(in_order, [*values, _ASIDE], self.partition_column)
         return _set_aside(routed, f"{folder}/{self.partition_column}={_ASIDE}")
 
     def clear_partitions(self, values: Iterable[object]) -> None:

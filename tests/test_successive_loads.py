@@ -31,7 +31,7 @@ def test_items_before_and_after_their_order_load_once_over_drops(spark, tmp_path
     first = csv_folder(
         tmp_path / "first",
         customers="c1",
-        products="p1",
+        products="p1,toy \n p1,game",
         sellers="s1",
         orders="o1,c1,shipped,2018-01-01 10:00:00 \n o3,c2,shipped,2018-01-01 10:00:00",
         order_items="o1,1,p1,s1,1 \n o2,1,p1,s1,2 \n o2,2,p1,s1,3 \n o3,1,p1,s1,4 \n o404,1,p1,s1,5",
@@ -55,6 +55,7 @@ def test_items_before_and_after_their_order_load_once_over_drops(spark, tmp_path
         "o3,4.00,,delivered",
     ]
     assert sorted_text(warehouse.read(WAITING_ITEMS).where("settled_through LIKE '%0901'"), "order_id") == ["o404"]
+    assert warehouse.read(DIM_PRODUCT).count() == 2
     maintenance.roll_back(warehouse)
     assert sorted_text(warehouse.read(WAITING_ITEMS), "order_id") == ["o2", "o2", "o3", "o404"]
     assert f"{root}/staging/sources/orders/write=000001-whole" in maintenance.superseded_folders(warehouse)

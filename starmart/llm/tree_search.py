@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import flat, list_lengths, lists_of, offsets_of
 from starmart.llm.kmeans_tree import KMeansTree
-from starmart.llm.vectors import BestMatches, as_matrix, ranked, tiles_of, usable_vectors
+from starmart.llm.vectors import BestMatches, as_matrix, ranked, rows_per_block, tiles_of, usable_vectors
 from starmart.operators.joins import spread_join
 from starmart.sources.scratch import materialize
 
@@ -149,7 +149,7 @@ def search(index: TreeIndex, queries: DataFrame, k: int, visits: int, block_comp
     """
     tree, sizes = index.tree, index.sizes
     block_rows = max(1, block_components // tree.dimensions)
-    shard_of = offsets_of(sizes)[:-1] // max(1, block_rows // 2)
+    shard_of = offsets_of(sizes)[:-1] // rows_per_block(queries.sparkSession, int(sizes.sum()), block_rows // 2)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch.take(rows) for batch in batches for rows in tiles_of(np.arange(len(batch)))):

@@ -6,9 +6,11 @@ A pair's overlap is counted in each fragment on its own, and the counts are summ
 Which pairs are counted follows from prefix and position filtering (Xiao and others, 2008): two similar sets meet in
 the *bucket* of the rarest n-gram that they share, and there neither is larger than the other's *reach*. A bucket of
 many near copies is never expanded into its pairs. Its members are first tried against its leader, and only pairs
-that these links leave in different components are counted after that. So no link that matters is missed.
+that these links leave in different components are counted after that, unless their bitmaps show that they differ too
+much (Sandes and others, 2020). All these filters are exact, so no link that matters is missed.
 """
 
+import functools
 import math
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import column_named
 from starmart.llm.columns import document_key, named, spare_name
-from starmart.llm.shingles import shingle_sets
+from starmart.llm.shingles import BITMAP_WORDS, shingle_sets
 from starmart.operators.components import connected_components
 from starmart.operators.joins import many_to_many_join, spread_join
 from starmart.session import setting_where_unset
@@ -55,7 +57,7 @@ def near_duplicate_groups(
 
     def groups() -> DataFrame:
         rows = shingle_sets(docs, doc_id, text, width, percent, fragments)
-        sets = _distinct_sets(rows)
+        sets = _representatives(rows, "family")
         return _with_groups(rows, sets, _components(sets, percent))
 
     with setting_where_unset(docs.sparkSession, _FREE_SHUFFLE_FILES):
@@ -80,9 +82,9 @@ def similar_pairs(
 
     def pairs() -> DataFrame:
         rows = shingle_sets(docs, doc_id, text, width, percent, fragments)
-        sets = _distinct_sets(rows)
+        sets = _representatives(rows, "digest")
         members = _unsettled(_bucket_members(sets, percent), _no_components(sets))
-        met = _pairs_with_every_leader(members).union(_remaining_pairs(members))
+        met = _pairs_with_every_leader(members).union(_remaining_pairs(members, sets, percent))
         once = met.selectExpr("least(node, partner) AS node", "greatest(node, partner) AS partner").distinct()
         links = _similar(once, sets, percent)
         for end in ("node", "partner"):
@@ -113,10 +115,10 @@ def drop_near_duplicates(
     return once.where(F.col(copy) == 1).join(followers, key, "left_anti").drop(key, copy)
 
 
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """One numbered `node` for all copies of each set that could link with another."""
-    alike = (F.first(name).alias(name) for name in ("size", "shared", "segments", "prefix"))
-    sets = rows.where("shared > 0").groupBy("digest").agg(*alike, F.min(_seniority()).alias("first_row"))
+def _representatives(rows: DataFrame, same: str) -> DataFrame:
+    """One numbered `node` for all rows that could link with another and have the `same` digest or family."""
+    alike = (F.first(name).alias(name) for name in ("size", "shared", "segments", "prefix", "bitmap"))
+    sets = rows.where("shared > 0").groupBy(same).agg(*alike, F.min(_seniority()).alias("first_row"))
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -132,13 +134,14 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The `component` of each linked `node`."""
     components = _no_components(sets)
     members = _unsettled(_bucket_members(sets, percent), components)
-    for candidates in (_pairs_with_best_leader, _pairs_with_every_leader, _remaining_pairs):
+    remaining = functools.partial(_remaining_pairs, sets=sets, percent=percent)
+    for candidates in (_pairs_with_best_leader, _pairs_with_every_leader, remaining):
         if members.isEmpty():
             break
         links = materialize(_similar(candidates(members), sets, percent).drop("similarity"))
         if not links.isEmpty():
             components = _connected(links.union(components))
-            if candidates is not _remaining_pairs:
+            if candidates is not remaining:
                 members = _unsettled(members, components)
     return components
 
@@ -187,15 +190,22 @@ def _pairs_with_every_leader(members: DataFrame) -> DataFrame:
     return _with_leaders(members).selectExpr("node", "other.node AS partner").distinct()
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs without a leader that could join two components. Each has an end outside its bucket's largest."""
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs without a leader that could join two components. Each has an end outside its bucket's largest.
+
+    Two sets differ at least in their unshared n-grams and in one more for each bit in which their bitmaps differ.
+    """
     members = members.where("node != leader.node").drop("leader")
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = materialize(spread_join(members, largest, "bucket", where=F.expr("component != largest")))
-    others = members.select("bucket", F.struct("node", "size", "reach", "component").alias("other"))
-    once = F.expr(f"{_MAY_LINK} AND (other.component = largest OR node < other.node)")
-    pairs = many_to_many_join(outsiders, others, "bucket", where=once)
+    members = spread_join(members, sets.selectExpr("node", "size - shared AS unshared", "bitmap"), "node")
+    members = materialize(spread_join(members, largest, "bucket"))
+    others = members.selectExpr("bucket", "struct(node, size, reach, component, unshared, bitmap) AS other")
+    bits = " + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    close = f"{100 + percent} * (unshared + other.unshared + {bits}) <= {100 - percent} * (size + other.size)"
+    once = "other.component = largest OR node < other.node"
+    may_link = F.expr(f"{_MAY_LINK} AND ({once}) AND {close}")
+    pairs = many_to_many_join(members.where("component != largest"), others, "bucket", where=may_link)
     return pairs.selectExpr("other.node AS node", "node AS partner").distinct()
 
 
@@ -233,11 +243,11 @@ def _contracted(links: pa.Table) -> pa.Table:
 
 def _with_groups(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     labelled = sets.join(components, "node", "left").selectExpr(
-        "digest", "first_row", "coalesce(component, node) AS component"
+        "family", "first_row", "coalesce(component, node) AS component"
     )
     leaders = labelled.groupBy("component").agg(F.min("first_row").alias("leader"))
-    leader_of_set = spread_join(labelled, leaders, "component").select("digest", "leader")
-    grouped = spread_join(rows.select("doc_id", "text_hash", "size", "digest"), leader_of_set, "digest", "left")
+    leader_of_set = spread_join(labelled, leaders, "component").select("family", "leader")
+    grouped = spread_join(rows.select("doc_id", "text_hash", "size", "family"), leader_of_set, "family", "left")
     leader = F.coalesce("leader", _seniority())
     return grouped.select(
         "doc_id",

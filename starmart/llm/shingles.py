@@ -38,6 +38,8 @@ FRAGMENTS_PER_TASK = 3
 # A batch names its documents by 16-bit numbers.
 _BATCH_DOCUMENTS = 2**15
 _SEVERAL = -1
+# The length of a set's bitmap, in words of 64 bits.
+BITMAP_WORDS = 8
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "size": pa.int64(), "digest": pa.binary()})
 # A message holds a batch's n-grams in one fragment. The batch's note to itself, with a negative fragment of its
@@ -59,7 +61,9 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
 
     A set that shares at least `percent` of its n-grams with other rows also has those n-grams, cut into
     `segments` ranges of the global order, and their `prefix`: so many of the rarest, rarest first, that any set
-    similar to it must hold one of them. `shared` is how many n-grams the segments hold.
+    similar to it must hold one of them. `shared` is how many n-grams the segments hold, and each of them flips one
+    bit of the `bitmap`. Sets of one size that differ only in n-grams that nobody else holds have the same links; if
+    they also link with each other, they have the same `family`.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -79,7 +83,7 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int, percent: i
     sent = texts.sortWithinPartitions("doc_id", "text_hash").mapInArrow(send, from_arrow_schema(_MESSAGE))
     answered = materialize(sent.groupBy("fragment").applyInArrow(_answers, sent.schema))
     columns = "doc_id long, text_hash long, size long, digest binary"
-    columns += ", shared long, segments array<array<long>>, prefix array<long>"
+    columns += ", shared long, segments array<array<long>>, prefix array<long>, bitmap array<long>, family binary"
     return materialize(answered.groupBy("batch").applyInArrow(assemble, columns))
 
 
@@ -148,7 +152,12 @@ def _digests(hashes: np.ndarray, rows: np.ndarray, row_count: int) -> pa.Array:
     halves = np.zeros((2, row_count), np.uint64)
     np.add.at(halves[0], rows, hashes.view(np.uint64))
     np.add.at(halves[1], rows, mix(hashes.view(np.uint64)))
-    return pa.Array.from_buffers(pa.binary(16), row_count, [None, pa.py_buffer(halves.T.tobytes())]).cast(pa.binary())
+    return _as_bytes(halves.T)
+
+
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
 
 
 def _answers(messages: pa.Table) -> pa.Table:
@@ -169,7 +178,8 @@ def _sets_of_batch(messages: pa.Table, percent: int, segments: int) -> pa.Table:
     documents = pa.Table.from_struct_array(pc.list_flatten(messages["documents"]))
     hashes, rows = flat(messages["hashes"]), flat(messages["holders"]).astype(np.int64)
     shared = np.bincount(rows[rows != _SEVERAL], minlength=len(documents))
-    needed = np.maximum(-(-documents["size"].to_numpy() * percent // 100), 1)
+    sizes = documents["size"].to_numpy()
+    needed = np.maximum(-(-sizes * percent // 100), 1)
     shared[shared < needed] = 0
     kept = np.flatnonzero((rows != _SEVERAL) & (shared[rows] > 0))
     kept = kept[np.lexsort((hashes[kept], rows[kept]))]
@@ -183,6 +193,21 @@ def _sets_of_batch(messages: pa.Table, percent: int, segments: int) -> pa.Table:
 
     lengths = np.bincount(rows * segments + _fragment_of(hashes, segments), minlength=len(documents) * segments)
     cut = lists_of(hashes, lengths.reshape(-1, segments)[shared > 0].ravel())
-    documents = documents.append_column("shared", pa.array(shared))
-    documents = documents.append_column("segments", lists_of(cut, (shared > 0) * segments))
-    return documents.append_column("prefix", lists_of(prefix, prefix_lengths))
+    described = {
+        "shared": shared,
+        "segments": lists_of(cut, (shared > 0) * segments),
+        "prefix": lists_of(prefix, prefix_lengths),
+        "bitmap": _bitmaps(hashes, rows, shared > 0),
+        "family": pc.if_else(
+            100 * shared >= percent * (2 * sizes - shared),
+            pc.binary_join_element_wise(_digests(hashes, rows, len(sizes)), _as_bytes(sizes[:, None]), b""),
+            documents["digest"],
+        ),
+    }
+    return pa.table({**dict(zip(documents.column_names, documents.columns)), **described})
+
+
+def _bitmaps(hashes: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    bitmaps = np.zeros(len(wanted) * BITMAP_WORDS, np.int64)
+    np.bitwise_xor.at(bitmaps, rows * BITMAP_WORDS + (hashes >> 6) % BITMAP_WORDS, 1 << (hashes & 63))
+    return lists_of(bitmaps[np.repeat(wanted, BITMAP_WORDS)], wanted * BITMAP_WORDS)

@@ -91,16 +91,32 @@ def test_one_row_of_each_group_stays_whole(spark):
     assert counted(kept, "doc_id", "text") == Counter([(4, text), (7, "other"), (8, None), (9, None)])
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    counted_pairs, similar = [], jaccard_join._similar
+@pytest.fixture
+def counted_pairs(monkeypatch):
+    """How many pairs have had their overlaps counted, by call."""
+    counts, similar = [], jaccard_join._similar
 
     def counting(pairs, *others):
-        counted_pairs.append(pairs.count())
+        counts.append(pairs.count())
         return similar(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_similar", counting)
-    words, passage = prose(4, 150).split(), prose(5, 60)
-    copies = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
+    return counts
+
+
+def edited_copies(length, count):
+    words = prose(4, length).split()
+    return [" ".join([*words[: n % length], f"edit{n}", *words[n % length + 1 :]]) for n in range(count)]
+
+
+def test_a_large_group_that_is_almost_similar_enough_is_not_expanded_into_pairs(spark, counted_pairs):
+    docs = [(n, text) for n, text in enumerate(edited_copies(66, 1000)) if 5 <= n % 66 < 60]
+    assert counted(near_duplicate_groups(frame(spark, docs)), *RESULT) == brute_force(docs)
+    assert sum(counted_pairs) < len(docs)
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, counted_pairs):
+    copies, passage = edited_copies(150, 1500), prose(5, 60)
     strangers = [f"{prose(100 + n, 10)} {passage}" for n in range(1500)]
     groups = counted(near_duplicate_groups(frame(spark, enumerate(copies + strangers))), "component_id")
     assert groups[0,] == 1500 and len(groups) == 1501

@@ -43,13 +43,21 @@ def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     else:
         day = intake.load_dates[0] if intake.by_extract else OPEN_END
         resolved, skips = resolve(warehouse, as_one_batch(items, intake.batches[0]), sources, day), F.lit(True)
-    counts, refused = store_facts(warehouse, judge_keys(resolved), intake.batch_ids, skips)
-    quarantine = partial(store_refused, warehouse, refused, intake.batch_ids)
-    _, waiting_keys = run_concurrently(warehouse.spark, [quarantine, partial(_carry_over, warehouse, intake, items)])
-    if is_backlog or not intake.by_extract:
-        return counts
-    skipped = spread_join(refused, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True)
-    return {batch_id: of_batch._replace(skipped=skipped.count()) for batch_id, of_batch in counts.items()}
+    write_facts = partial(store_facts, warehouse, judge_keys(resolved), intake.batch_ids, skips)
+    (counts, refused), orphans = run_concurrently(warehouse.spark, [write_facts, partial(_keys_without_order, sources)])
+
+    def carry_over() -> None:
+        last = intake.batch_ids[-1]
+        open_keys = refused.where(F.col("skipped") & (F.col("etl_batch_id") == last)).select(*lines.LINE_KEY)
+        if intake.by_extract and not is_backlog:
+            facts = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id") == last).select(*lines.LINE_KEY)
+            taken = spread_join(facts, open_keys, lines.LINE_KEY, "left_semi").distinct()
+            open_keys = materialize(spread_join(open_keys, taken, lines.LINE_KEY, "left_anti"))
+            counts[last] = counts[last]._replace(skipped=open_keys.count())
+        _store_waiting(warehouse, intake, items, open_keys.union(orphans))
+
+    run_concurrently(warehouse.spark, [partial(store_refused, warehouse, refused, intake.batch_ids), carry_over])
+    return counts
 
 
 def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date = OPEN_END) -> DataFrame:
@@ -76,7 +84,7 @@ def store_facts(
 ) -> tuple[dict[str, Counts], DataFrame]:
     """Write the accepted lines of `judge_keys` as these batches' facts; return the counts and the refused lines.
 
-    Refused lines that meet `skips` count as skipped. Facts are written once, where they lie. Each task numbers its
+    Refused lines that meet `skips` are `skipped`. Facts are written once, where they lie. Each task numbers its
     own from a range that no other task has, so keys have gaps, but stay unique when a task is repeated.
     """
     key = F.monotonically_increasing_id() + F.lit(_last_key(warehouse, batch_ids) + 1)
@@ -87,7 +95,7 @@ def store_facts(
         for batch_id in batch_ids
         for name, counted in (("inserted", ~is_refused), ("skipped", is_refused & skips))
     ]
-    refusal = F.when(is_refused, F.struct(*REJECTED_LINES.columns))
+    refusal = F.when(is_refused, F.struct(*REJECTED_LINES.columns, skips.alias("skipped")))
     observed = keyed.observe(tally, *tallies).withColumn("refusal", refusal)
     rows = conform(observed, FACT_ORDERS.stored_fields, also=["refusal"])
     # Within a file facts lie by month, so that Parquet's statistics let a reader of some months skip the others.
@@ -152,17 +160,16 @@ def _latest_whole_load(waiting: Table, before: str) -> str | None:
     return earlier.agg(F.max("settled_through")).collect()[0][0]
 
 
-def _carry_over(warehouse: Warehouse, intake: Intake, items: DataFrame) -> DataFrame:
-    """Store the items whose key none of the new facts has, for the next batch to try again; return those keys."""
-    facts = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id").isin(intake.batch_ids))
-    keys = items.selectExpr(*lines.LINE_KEY, "false AS loaded").union(facts.selectExpr(*lines.LINE_KEY, "true"))
-    waiting_keys = keys.groupBy(*lines.LINE_KEY).agg(F.bool_or("loaded").alias("loaded")).where("NOT loaded")
-    # Stored first, so that Spark knows their size and, if they are few, leaves the items where they are.
-    waiting_keys = materialize(waiting_keys.drop("loaded"))
-    waiting = spread_join(items, waiting_keys, lines.LINE_KEY, "left_semi", nulls_match=True)
+def _keys_without_order(sources: Sources) -> DataFrame:
+    keys, known = sources["order_items"].select(*lines.LINE_KEY), sources["orders"].select("order_id").distinct()
+    return materialize(spread_join(keys, known, "order_id", "left_anti").distinct())
+
+
+def _store_waiting(warehouse: Warehouse, intake: Intake, items: DataFrame, keys: DataFrame) -> None:
+    """Store the items with these keys, for the next batch to try again unless their key is loaded by then."""
+    waiting = spread_join(items, keys, lines.LINE_KEY, "left_semi", nulls_match=True)
     settled = str(intake.load_dates[-1]) if intake.by_extract else intake.batch_ids[0]
     warehouse.replace_partitions(WAITING_ITEMS, waiting.withColumn("settled_through", F.lit(settled)), [settled])
-    return waiting_keys
 
 
 def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -> DataFrame:

@@ -61,6 +61,12 @@ def test_items_before_and_after_their_order_load_once_over_drops(spark, tmp_path
     assert f"{root}/staging/sources/orders/write=000001-whole" in maintenance.superseded_folders(warehouse)
 
 
+def test_a_drop_without_any_order_or_item_loads_its_members(spark, tmp_path):
+    drop = csv_folder(tmp_path / "drop", customers="c1", payments="")
+    warehouse = run_drop(spark, drop, str(tmp_path / "warehouse"), datetime(2025, 1, 15, 9))
+    assert (warehouse.read(DIM_CUSTOMER).count(), warehouse.read(FACT_ORDERS).count()) == (1, 0)
+
+
 def test_an_extract_that_would_pass_over_another_is_refused(spark, warehouse, tmp_path):
     shop = DataFolder(spark, tmp_path / "shop")
     for day in DAYS:

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.batch import Batch
 from starmart.jobs.catalog import all_jobs
 from starmart.plans import adoption, loader, maintenance, publishing, status_changes
+from starmart.plans.backfill import splice_extract
+from starmart.plans.corrections import restate_order_figures
+from starmart.plans.daily_drops import load_daily_drop
+from starmart.plans.database_staging import load_from_database, stage_in_database
+from starmart.plans.database_sync import publish_warehouse
 from starmart.plans.end_to_end import run_drop
+from starmart.plans.file_accounts import account_for_files
 from starmart.plans.sales import sales_from_warehouse
 from starmart.plans.staging import Staging, Typing
 from starmart.plans.warehouse import Warehouse
@@ -50,6 +56,11 @@ def _run_drop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _log_of(run_drop(spark, args.drop, args.warehouse, args.load_time, *options))
 
 
+def _load_drop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage a folder of CSV files that holds one day's new rows, and load it as that day's extract."""
+    return _log_of(load_daily_drop(spark, args.drop, args.warehouse, args.load_time, _manifest(args), _steps(args)))
+
+
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a folder of CSV files, and show which batch each source's table then holds."""
     area = Staging(spark, args.staging)
@@ -58,6 +69,18 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return area.column_summary(report.staged) if args.by_column else area.holdings(report)
 
 
+def _stage_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage a folder of CSV files, and replace a database's staging tables with its good records."""
+    drop = Drop(spark, args.drop, _manifest(args))
+    stage_in_database(Staging(spark, args.staging), drop, Batch(args.load_time), _database(args), args.prefix)
+
+
+def _account(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage a folder of CSV files, and show what became of each file and its records."""
+    area, drop, batch = Staging(spark, args.staging), Drop(spark, args.drop, _manifest(args)), Batch(args.load_time)
+    return account_for_files(area, drop, batch, area.stage(drop, batch))
+
+
 def _check_headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the CSV files of a folder whose header lacks, adds or reorders columns."""
     return header_drift(Drop(spark, args.drop, _manifest(args)).headers())
@@ -72,9 +95,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a database's staging tables, which are named like the sources, as one batch."""
-    warehouse, batch = Warehouse(spark, args.warehouse), Batch(args.load_time)
-    sources = Sources.from_database(spark, _database(args), batch.load_date, args.prefix)
-    loader.full_load(warehouse, sources, batch, _steps(args), args.strict)
+    warehouse = Warehouse(spark, args.warehouse)
+    load_from_database(warehouse, _database(args), Batch(args.load_time), args.prefix, _steps(args), args.strict)
     return _log_of(warehouse)
 
 
@@ -95,6 +117,20 @@ def _merge_updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _log_of(warehouse)
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a data folder's late payments and reviews into the loaded facts."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    restate_order_figures(warehouse, Sources.read(spark, args.data), Batch(args.load_time))
+    return _log_of(warehouse)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Splice the customers and products of an extract that came after later ones into the histories."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    splice_extract(warehouse, _sources(spark, args), args.day, Batch(args.load_time))
+    return _log_of(warehouse)
+
+
 def _roll_back(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Undo the latest batch."""
     warehouse = Warehouse.existing(spark, args.warehouse)
@@ -133,7 +169,7 @@ def _publish_extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the star schema to a database for reporting tools, or add what is new to an earlier copy."""
-    publishing.publish_warehouse(Warehouse.existing(spark, args.warehouse), _database(args))
+    publish_warehouse(Warehouse.existing(spark, args.warehouse), _database(args))
 
 
 def _adopt_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -182,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         "staging": {"help": "the staging tables' folder"},
         "folder": {"help": "where to write"},
         "url": {"help": "the database's JDBC URL"},
+        "day": {"type": date.fromisoformat, "help": "the date of the missed extract"},
         "query": {"help": "a SELECT statement"},
         "--options": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
         "report": {"choices": publishing.STANDARD_REPORTS},
@@ -203,12 +240,17 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "run-drop": (_run_drop, "drop warehouse --load-time --files --also --strict --max-columns"),
+        "load-drop": (_load_drop, "drop warehouse --load-time --files --also"),
         "stage": (_stage, "drop staging --load-time --files --typing --by-column --max-columns"),
+        "stage-database": (_stage_database, "drop staging url --options --prefix --load-time --files"),
+        "account": (_account, "drop staging --load-time --files"),
         "check-headers": (_check_headers, "drop --files"),
         "load": (_load, "data warehouse --load-time --also --strict --without"),
         "load-database": (_load_database, "url warehouse --options --prefix --load-time --also --strict"),
         "catch-up": (_catch_up, "data warehouse --since --through --also --strict --without"),
         "merge-updates": (_merge_updates, "data warehouse --load-time --returns"),
+        "restate": (_restate, "data warehouse --load-time"),
+        "backfill": (_backfill, "data warehouse day --load-time --without"),
         "roll-back": (_roll_back, "warehouse --batch-time"),
         "compact": (_compact, "warehouse"),
         "superseded": (_superseded, "warehouse"),

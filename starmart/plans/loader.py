@@ -81,7 +81,7 @@ def load_extract(warehouse: Warehouse, sources: Sources, day: date, steps: Steps
 
     A day that would pass over an extract is refused, since that extract could never be loaded afterwards.
     """
-    _require_no_gap(warehouse, sources, day, [spec.name for spec in steps if spec in STAR])
+    require_no_gap(warehouse, sources, day, steps)
     warehouse.create()
     run_steps(warehouse, Intake.extracts(sources, [day]), steps, strict)
 
@@ -125,9 +125,10 @@ def _run_pending(warehouse: Warehouse, pending: Mapping[TableSpec, Intake], step
     _run_wave(warehouse, {spec: left for spec, left in pending.items() if spec not in STAR}, steps)
 
 
-def _require_no_gap(warehouse: Warehouse, sources: Sources, day: date, table_names: list[str]) -> None:
+def require_no_gap(warehouse: Warehouse, sources: Sources, day: date, steps: Steps) -> None:
+    """Raise if the sources hold an extract between the last one that the star schema has and `day`."""
     latest = dict(audit.standing_loads(warehouse).groupBy("table_name").agg(F.max("run_at").cast("date")).collect())
-    loaded_through = min((latest.get(name, date.min) for name in table_names), default=day)
+    loaded_through = min((latest.get(spec.name, date.min) for spec in steps if spec in STAR), default=day)
     if (day - loaded_through).days > 1 and (skipped := sources.extract_dates(after=loaded_through, before=day)):
         raise SkippedExtract(f"the extract of {skipped[0]} must be loaded before that of {day}; see catch_up")
 

@@ -1,6 +1,7 @@
-"""Upkeep of a loaded warehouse: undoing a batch and compacting the facts."""
+"""Upkeep of a loaded warehouse: undoing a batch, compacting the facts and freeing storage."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from starmart.schemas import (
     TableSpec,
 )
 from starmart.session import run_concurrently
+from starmart.sources import own_writes
 from starmart.sources.files import Folder
 from starmart.sources.table import Table
 
@@ -111,7 +113,34 @@ def _fingerprint(rows: DataFrame) -> Row:
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The folders under the warehouse that no new reader will open, for a retention job to remove."""
+    return [folder for table in _stored_tables(warehouse).values() for folder in table.superseded()]
+
+
+class Purged(NamedTuple):
+    """What a purge did for one table. The `folders_left` are as useless as those removed, but of earlier runs."""
+
+    folders_removed: int
+    bytes_freed: int
+    folders_left: int
+
+
+def purge(warehouse: Warehouse) -> dict[str, Purged]:
+    """Remove the replaced copies and unfinished writes that this run made, and say what that did for each table.
+
+    The run is the enclosing `own_writes.tracking_writes` block. Every table keeps its rows, and the latest batch can
+    still be undone, since an undo reads only live data. No write may be under way, nor a read of an older state.
+    """
+
+    def purge_table(table: Table) -> Purged:
+        useless = sorted({*table.superseded(), *table.unfinished()})
+        freed = [size for folder in useless if (size := own_writes.free(warehouse.spark, folder)) is not None]
+        return Purged(len(freed), sum(freed), len(useless) - len(freed))
+
+    tables = _stored_tables(warehouse)
+    return dict(zip(tables, run_concurrently(warehouse.spark, (partial(purge_table, t) for t in tables.values()))))
+
+
+def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
     root = Folder(warehouse.spark, warehouse.root)
     names = {path.partition("/write=")[0] for depth in (2, 3) for path in root.find("*/" * depth + "write=*")}
-    tables = (Table(warehouse.spark, f"{warehouse.root}/{name}") for name in sorted(names))
-    return [folder for table in tables for folder in table.superseded()]
+    return {name.replace("/", "."): Table(warehouse.spark, f"{warehouse.root}/{name}") for name in sorted(names)}

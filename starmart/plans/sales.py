@@ -61,6 +61,23 @@ def sales_from_warehouse(warehouse: Warehouse, current_only: bool = False) -> Sa
     return _StoredSales(warehouse, current_only)
 
 
+def resolved_facts(warehouse: Warehouse) -> DataFrame:
+    """Every stored fact with its key and measures, and with the members that its other keys point to."""
+    return sales_from_warehouse(warehouse)(
+        *("order_key", "order_id", "order_item_id", "customer_id", "customer_state", "product_id", "product_category"),
+        *("seller_id", "payment_type", "order_purchase_date_key", "order_delivered_date_key", "price", "freight_value"),
+        *("payment_value", "payment_installments", "review_score", "delivery_days", "order_status", "etl_batch_id"),
+    )
+
+
+def facts_as_loaded(warehouse: Warehouse) -> DataFrame:
+    """Every stored fact with the day of its load, the versions that it is bound to and its order's figures."""
+    return sales_from_warehouse(warehouse)(
+        *("order_id", "order_item_id", "load_date", "customer_id", "customer_version", "product_id", "product_version"),
+        *("price", "payment_value", "review_score", "order_status"),
+    )
+
+
 @dataclass(frozen=True)
 class _SourceSales(Sales):
     sources: Sources

@@ -424,11 +424,16 @@ WAITING_ITEMS = TableSpec(
     (*_input_fields("raw_order_items"), Field("settled_through", "string")),
     partition_column="settled_through",
 )
-# What each drop of files said about orders, kept for items that come in a later drop.
-DROP_ARCHIVE = {
+# What each drop of files said about orders, kept for items that come in a later drop. Daily drops also keep their
+# items, which are tried again after an undo.
+DAILY_ARCHIVE = {
     name: TableSpec(f"archive.{name}", (*_input_fields(f"raw_{name}"), _BATCH_ID), partition_column="etl_batch_id")
-    for name in ("orders", "payments", "reviews")
+    for name in ("orders", "payments", "reviews", "order_items")
 }
+DROP_ARCHIVE = {name: spec for name, spec in DAILY_ARCHIVE.items() if name != "order_items"}
+DROP_RECEIPTS = TableSpec(
+    "archive.drop_receipts", (Field("fingerprint", "string"), _LOAD_DATE, _BATCH_ID), partition_column="etl_batch_id"
+)
 REJECTED_UPDATES = TableSpec(
     "quarantine.order_updates",
     (*_input_fields("raw_order_updates"), Field("reason", "string"), _BATCH_ID),

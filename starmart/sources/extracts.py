@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.text import column_named
 from starmart.schemas import DATED_SOURCES, INPUT_TABLES, SOURCE_COLUMNS, ddl
 from starmart.sources.jdbc import Database
 from starmart.sources.literals import no_rows
@@ -14,6 +15,8 @@ from starmart.sources.scratch import materialize
 
 # Sources that only add attributes to the rows of others, so that a load can be told to do without them.
 OPTIONAL_SOURCES = ("payments", "reviews", "geolocation", "categories")
+# The column that orders the rows of a staging table in a database.
+ROW_NUMBER = "etl_row_no"
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -45,13 +48,15 @@ class Sources:
         """The staging tables of a database, named like the sources after a `prefix`, as the extract of one day.
 
         Each is copied once, so that all steps of a load see the same rows. Columns bind by name, and one that a
-        table lacks is null.
+        table lacks is null. A table with a `ROW_NUMBER` is read over several connections and keeps that order.
         """
 
         def open_source(name: str) -> DataFrame:
             rows = database.read(spark, f"{prefix}{name}")
-            values = {column.lower(): F.col(column) for column in rows.columns}
-            values |= {"row_id": F.monotonically_increasing_id(), "extract_date": F.lit(day)}
+            if ROW_NUMBER in rows.columns:
+                rows = database.read(spark, f"{prefix}{name}", split_by=ROW_NUMBER)
+            values = {column.lower(): column_named(column) for column in rows.columns}
+            values |= {"row_id": values.get(ROW_NUMBER, F.monotonically_increasing_id()), "extract_date": F.lit(day)}
             declared = INPUT_TABLES[f"raw_{name}"].items()
             return rows.select(*(values.get(column, F.lit(None)).cast(kind).alias(column) for column, kind in declared))
 
@@ -68,6 +73,9 @@ class Sources:
     def without(self, *names: str) -> "Sources":
         return Sources(self.spark, lambda name: None if name in names else self._open(name))
 
+    def replacing(self, frames: Mapping[str, DataFrame]) -> "Sources":
+        return Sources(self.spark, lambda name: frames[name] if name in frames else self._open(name))
+
     def extract_dates(
         self, names: Iterable[str] = DATED_SOURCES, *, after: date = date.min, before: date = date.max
     ) -> list[date]:

@@ -1,7 +1,11 @@
 """Folder operations on whatever file system the session is configured for."""
 
+import hashlib
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 # By default a stream passes over a new file whose time stamp is a week older than the newest, as a moved file's can be.
@@ -48,4 +52,21 @@ def input_files(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     paths = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
     listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("file_path")
+    # A scan's own `_metadata.file_path` leaves out an empty authority.
+    return DataFrame(listed.toDF(), spark).selectExpr("regexp_replace(value, '^([^:/]+):///', '$1:/') AS file_path")
+
+
+def streamed_digests(files: DataFrame) -> DataFrame:
+    """The SHA-256 `digest` of the file at each `file_path`, read piece by piece, so that it may have any size."""
+
+    def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in batch["file_path"].to_pylist():
+                file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+                digest = hashlib.sha256()
+                with file_system.open_input_stream(path, compression=None) as file:
+                    while piece := file.read(2**22):
+                        digest.update(piece)
+                yield pa.record_batch({"file_path": [uri], "digest": [digest.hexdigest()]})
+
+    return files.select("file_path").mapInArrow(digest_files, "file_path string, digest string")

@@ -1,8 +1,11 @@
 """Tables in a relational database."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +21,40 @@ class Database:
     max_connections: int = 8
     rows_per_call: int = 5000
 
-    def replace(self, rows: DataFrame, table: str, text_sizes: Mapping[str, int] | None = None) -> None:
-        """Replace a table, rows and columns.
+    @classmethod
+    def in_process(cls) -> "Database":
+        """A new, empty database inside this process, which serves only a session on one machine."""
+        return cls(f"jdbc:derby:memory:starmart_{uuid.uuid4().hex};create=true")
 
-        Columns in `text_sizes` become ``VARCHAR`` of that size, or of their longest value, since nothing is cut.
-        """
-        types = {}
-        if text_sizes:
-            longest = rows.agg(*(F.max(F.octet_length(name)).alias(name) for name in text_sizes)).first()
-            sized = (f"{name} VARCHAR({max(size, longest[name] or 0)})" for name, size in text_sizes.items())
-            types["createTableColumnTypes"] = ", ".join(sized)
-        self._write(rows, table, "overwrite", **types)
+    @property
+    def unsized_text(self) -> str:
+        """The type of a text of any length."""
+        return "CLOB" if self._is_derby else "TEXT"
+
+    @property
+    def max_varchar(self) -> int:
+        """The greatest size of a ``VARCHAR``: Derby's, or else PostgreSQL's."""
+        return 32_672 if self._is_derby else 10_485_760
 
     @property
-    def takes_null_in_varchar(self) -> bool:
-        """Spark sends Derby a null text as a large object, which Derby refuses for any other type of column."""
-        return not self.url.startswith("jdbc:derby")
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
+    @contextmanager
+    def connect(self, spark: SparkSession) -> Iterator["Connection"]:
+        """Open a connection as Spark's JDBC source would, with the same drivers and options."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "unused", **self.options})
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            yield Connection(self, connection)
+        finally:
+            connection.close()
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Replace a table, rows and columns."""
+        self._write(rows, table, "overwrite")
 
     def has(self, spark: SparkSession, table: str) -> bool:
         try:
@@ -58,8 +79,54 @@ class Database:
                 )
         return reader.load()
 
-    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(
             url=self.url, dbtable=table, batchsize=self.rows_per_call, numPartitions=self.max_connections
         )
-        writer.options(**{**options, **self.options}).mode(mode).save()
+        writer.options(**self.options).mode(mode).save()
+
+
+class Connection:
+    """Statements that Spark's JDBC source can't send. The database does their work; no table's rows pass through."""
+
+    def __init__(self, database: Database, connection: JavaObject):
+        self._database = database
+        self._connection = connection
+
+    def execute(self, *statements: str) -> list[int]:
+        """Run the statements as one transaction, and return how many rows each changed."""
+        self._connection.setAutoCommit(False)
+        try:
+            with closing(self._connection.createStatement()) as runner:
+                changed = [runner.executeLargeUpdate(statement) for statement in statements]
+            self._connection.commit()
+            return changed
+        except BaseException:
+            self._connection.rollback()
+            raise
+        finally:
+            self._connection.setAutoCommit(True)
+
+    def first(self, query: str) -> list:
+        """The values of a query's first row, which must exist."""
+        with closing(self._connection.createStatement()) as runner:
+            result = runner.executeQuery(query)
+            result.next()
+            return [result.getObject(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
+    def fit_texts(self, table: str, lengths: Mapping[str, int]) -> dict[str, str]:
+        """Widen the text columns that are shorter than these lengths, and return the type that each then has."""
+        types = {}
+        for name, length in lengths.items():
+            size = self._size_of(table, name)
+            is_sized = max(size, length) <= self._database.max_varchar
+            types[name] = f"VARCHAR({max(size, length)})" if is_sized else self._database.unsized_text
+            if length > size and is_sized:
+                self.execute(f'ALTER TABLE {table} ALTER COLUMN "{name}" SET DATA TYPE {types[name]}')
+            elif length > size:
+                raise ValueError(f"{table}.{name} must be made {types[name]} to take a text of {length} characters")
+        return types
+
+    def _size_of(self, table: str, column: str) -> int:
+        with closing(self._connection.prepareStatement(f'SELECT "{column}" FROM {table}')) as query:
+            return query.getMetaData().getPrecision(1)

@@ -30,7 +30,7 @@ def _single_machine_root() -> str:
 
 
 class _OwnFolder(Folder):
-    """A scratch folder that names itself, and so the only kind that the library ever removes."""
+    """A scratch folder that names itself, and which the library may therefore remove."""
 
     def __init__(self, spark: SparkSession):
         self.path = scratch_folder(spark, "rows")

@@ -7,7 +7,7 @@ leaves nothing. Here every change goes to a new numbered folder, which counts on
     fact_orders/write=000001-whole/purchase_month=2018-01-01/...
     fact_orders/write=000002-partitions/etl_batch_id=batch_20190101_0000/...
 
-Nothing is ever deleted; `Table.superseded` lists the folders that a retention job may remove. A table takes
+A table deletes nothing; `Table.superseded` and `Table.unfinished` list the folders that may be removed. It takes
 one writer at a time.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart.schemas import ddl
 from starmart.sources.files import Folder
 from starmart.sources.literals import no_rows
+from starmart.sources.own_writes import note_new_write
 
 _EMPTY, _WHOLE, _APPENDED, _PARTITIONS = "empty", "whole", "appended", "partitions"
 # Columns with which a write keeps rows that aren't the table's beside those that are.
@@ -177,6 +178,11 @@ class Table:
         in_use = {folder for folders in self._partition_folders(live).values() for folder in folders.values()}
         return [f"{self.path}/{folder}" for folder in older + self._all_partition_folders(live) if folder not in in_use]
 
+    def unfinished(self) -> list[str]:
+        """Folders of writes that stopped, are still under way, or were drafted and not published."""
+        finished = set(self._writes("write=*/_SUCCESS"))
+        return [f"{self.path}/{write.name}" for write in self._writes() if write not in finished]
+
     def _writes(self, pattern: str = "write=*") -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.match, self._folder.find(pattern)))
         return sorted((_Write(int(match[1]), match[2], match[0]) for match in found), reverse=True)
@@ -215,7 +221,9 @@ class Table:
 
     def _next_folder(self, kind: str) -> str:
         number = max((write.number for write in self._writes()), default=0) + 1
-        return f"{self.path}/write={number:06d}-{kind}"
+        folder = f"{self.path}/write={number:06d}-{kind}"
+        note_new_write(folder)
+        return folder
 
     def _scan(self, folders: Sequence[str], conditions: Iterable[Column] = ()) -> DataFrame:
         if not folders:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starmart.batch import Batch
 from starmart.operators.constraints import ConstraintViolation
 from starmart.plans import adoption, audit, loader, maintenance, status_changes
+from starmart.plans.database_sync import publish_warehouse
 from starmart.plans.dimension_loads import refresh_geography
 from starmart.plans.intake import Intake
-from starmart.plans.publishing import publish_warehouse, standard_report
+from starmart.plans.publishing import standard_report
 from starmart.plans.sales import sales_from_warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.quality import gate
@@ -215,13 +216,14 @@ def test_loads_go_on_in_a_warehouse_adopted_from_a_database(after, shop, warehou
         adoption.adopt_database(warehouse, database)
 
 
-def test_publishing_again_adds_only_new_facts_and_starts_over_after_an_undo(spark, after, tmp_path, monkeypatch):
-    database, replace, replaced = Database("jdbc:derby:memory:again;create=true"), Database.replace, []
+def test_publishing_again_adds_only_new_rows_and_starts_over_after_an_undo(spark, after, tmp_path):
+    database = Database.in_process()
     publish_warehouse(after[DAY_2], database)
-    monkeypatch.setattr(Database, "replace", lambda *given: (replaced.append(given[2]), replace(*given)))
-    publish_warehouse(after[DAY_3], database)
-    assert replaced == [DIM_CUSTOMER.name]
+    sent = publish_warehouse(after[DAY_3], database)
+    assert {spec: figures.rows_closed for spec, figures in sent.items() if figures.rows_closed} == {DIM_CUSTOMER: 1}
+    assert set(publish_warehouse(after[DAY_3], database).values()) == {(0, 0)}
     for spec in STAR_SCHEMA:
+        assert sent[spec].rows_added == after[DAY_3].read(spec).count() - after[DAY_2].read(spec).count()
         assert sorted_text(database.read(spark, spec.name)) == sorted_text(after[DAY_3].read(spec))
     types = "(SELECT CAST(columndatatype AS varchar(40)) AS kind FROM sys.syscolumns WHERE columnname = 'order_id') t"
     assert all(declared.startswith("VARCHAR(50)") for declared in as_text(database.read(spark, types)))

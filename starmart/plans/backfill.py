@@ -52,7 +52,8 @@ def splice_extract(warehouse: Warehouse, sources: Sources, day: date, batch: Bat
 
     `sources` must hold that extract and all loaded ones. Versions that stay keep their keys, and facts and returns
     are pointed at the versions now valid on their load date. No fact is added or removed. Doing it again changes
-    nothing. A repair that stopped must be run again before the next load; it then gives out the same keys.
+    nothing. A repair that stopped must be run again before the next load; it then gives out the same keys. If
+    `day` had no batch at all, it gets none here either, so later catch-ups must start after it.
     """
     latest = audit.latest_batch(warehouse)
     through = max(day, latest.load_date) if latest else day

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from starmart import cli
 from starmart.jobs import DEFAULT_BATCH
 from starmart.operators.constraints import ConstraintViolation
 from starmart.plans import backfill, loader, maintenance
 from starmart.plans.corrections import restate_order_figures
 from starmart.plans.sales import sales_from_warehouse
 from starmart.plans.warehouse import Warehouse
-from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_RETURNS
+from starmart.schemas import AUDIT_LOG, DIM_CUSTOMER, FACT_ORDERS, FACT_RETURNS
 from starmart.sources.own_writes import tracking_writes
 from tests.building import DataFolder, sorted_text
 
@@ -57,12 +58,15 @@ def loaded(on_time, tmp_path):
 
 def test_late_figures_reach_the_facts_once_and_rewrite_only_their_month(loaded, shop):
     keys = sorted_text(loaded.read(FACT_ORDERS), "order_key", "customer_key", "etl_batch_id")
-    assert [restate_order_figures(loaded, shop.sources, DEFAULT_BATCH) for _ in range(2)] == [1, 0]
+    assert restate_order_figures(loaded, shop.sources, DEFAULT_BATCH) == 1
+    writes = loaded.table(FACT_ORDERS).live_folders()
+    cli.main(["restate", shop.path, loaded.root])
+    assert loaded.table(FACT_ORDERS).live_folders() == writes
+    assert sorted_text(loaded.read(AUDIT_LOG).where("status = 'merged'"), "rows_updated") == ["0", "1"]
     figures = ("order_id", "payment_value", "payment_installments", "payment_type", "review_score")
     assert sorted_text(sales_from_warehouse(loaded)(*figures)) == ["o1,15.00,3,voucher,4", "o2,,,,"]
     assert sorted_text(loaded.read(FACT_ORDERS), "order_key", "customer_key", "etl_batch_id") == keys
-    newest = Path(loaded.table(FACT_ORDERS).live_folders()[0])
-    assert [month.name for month in newest.glob("*=*")] == ["purchase_month=2018-01-01"]
+    assert [month.name for month in Path(writes[0]).glob("*=*")] == ["purchase_month=2018-01-01"]
 
 
 def test_a_payment_type_that_was_never_loaded_is_refused(spark, loaded, tmp_path):
@@ -88,7 +92,7 @@ def test_a_missed_extract_adds_and_removes_versions_and_rebinds_facts_and_return
 
     repaired = (DIM_CUSTOMER, FACT_ORDERS, FACT_RETURNS)
     writes = [loaded.table(spec).live_folders() for spec in repaired]
-    backfill.splice_extract(loaded, shop.sources, MISSED, DEFAULT_BATCH)
+    cli.main(["backfill", shop.path, loaded.root, str(MISSED)])
     assert [loaded.table(spec).live_folders() for spec in repaired] == writes
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
+from starmart import cli
 from starmart.jobs import DEFAULT_BATCH, staging
 from starmart.jobs.cross_checks import cross_checks
 from starmart.plans import database_sync, loader
@@ -42,7 +43,7 @@ def test_a_line_loads_when_its_last_part_comes_and_a_drop_counts_once(spark, tmp
     assert sorted_text(warehouse.read_stored(FACT_ORDERS), "load_date", "payment_value") == ["2025-01-16,10.00"]
 
     files, other = set(root.rglob("*")), csv_folder(tmp_path / "other", customers="c2")
-    load_daily_drop(spark, str(shutil.copytree(second, tmp_path / "resent")), str(root), datetime(2025, 1, 17, 9))
+    cli.main(["load-drop", str(shutil.copytree(second, tmp_path / "resent")), str(root), "--load-time", "2025-01-17"])
     with pytest.raises(loader.BatchClash):
         load_daily_drop(spark, other, str(root), datetime(2025, 1, 16, 9))
     with pytest.raises(loader.OutOfOrderBatch):
@@ -83,6 +84,16 @@ def test_the_trip_through_a_staging_database_changes_nothing(spark, tiny_dir, tm
     assert_matches_sql(facts, cross_checks()["load_fact_orders"], parsed_folder(spark, tiny_dir, tmp_path))
 
 
+def test_staging_twice_doubles_no_row_and_no_account(spark, tmp_path):
+    drop, area, database = csv_folder(tmp_path / "drop", sellers="s1 \n S1"), f"{tmp_path}/area", Database.in_process()
+    for attempt in range(2):
+        cli.main(["stage-database", drop, area, database.url, "--load-time", "2025-01-15"])
+        cli.main(["--output", f"{tmp_path}/{attempt}", "account", drop, area, "--load-time", "2025-01-15"])
+    assert sorted_text(database.read(spark, "sellers"), "etl_row_no", "seller_id") == ["1,s1", "2,S1"]
+    assert database.read(spark, "orders").isEmpty()
+    assert sorted_text(spark.read.parquet(f"{tmp_path}/1"), "outcome", "records") == ["staged,2"]
+
+
 class StoppingDatabase(Database):
     def append(self, rows, table):
         if table.startswith(AUDIT_LOG.name):

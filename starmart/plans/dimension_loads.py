@@ -177,7 +177,8 @@ def _merge_history(
 
     def merge() -> dict[str, Counts]:
         stored = history.without_batches(warehouse.read_stored(spec), intake.batch_ids)
-        versions = enrich(history.new_versions(incoming, tracking, stored, sized_by=raw))
+        concerned = history.without_batches(warehouse.read_versions(spec, raw), intake.batch_ids)
+        versions = enrich(history.new_versions(incoming, tracking, concerned, sized_by=raw))
         return _add_versions(warehouse, intake, spec, stored, versions)
 
     def set_aside() -> None:

@@ -12,7 +12,8 @@ from starmart.functions.calendar import month_start
 from starmart.functions.orders import is_canceled
 from starmart.operators.constraints import conform, enforce
 from starmart.operators.history import entry_on, outside_batches
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import missing_keys, sparse_join, spread_join
+from starmart.operators.key_filter import might_match
 from starmart.operators.keys import greatest_key, number_rows
 from starmart.plans import lines, lookups, schedule
 from starmart.plans.audit import Counts
@@ -51,7 +52,7 @@ def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
         open_keys = refused.where(F.col("skipped") & (F.col("etl_batch_id") == last)).select(*lines.LINE_KEY)
         if intake.by_extract and not is_backlog:
             facts = warehouse.read(FACT_ORDERS).where(F.col("etl_batch_id") == last).select(*lines.LINE_KEY)
-            taken = spread_join(facts, open_keys, lines.LINE_KEY, "left_semi").distinct()
+            taken = sparse_join(facts, open_keys, lines.LINE_KEY, "left_semi").distinct()
             open_keys = materialize(spread_join(open_keys, taken, lines.LINE_KEY, "left_anti"))
             counts[last] = counts[last]._replace(skipped=open_keys.count())
         _store_waiting(warehouse, intake, items, open_keys.union(orphans))
@@ -65,7 +66,7 @@ def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date
 
     What follows from the order is looked up per order, not per line.
     """
-    headers = lookups.with_member_key(lines.order_headers(sources["orders"]), warehouse, "customer", day)
+    headers = lookups.with_customer_key(lines.order_headers(sources["orders"]), warehouse, day)
     headers = lines.with_order_figures(headers, sources["payments"], sources["reviews"])
     headers = lookups.with_payment_type_key(lookups.with_order_day_keys(headers, warehouse), warehouse)
     for member in ("seller", "product"):
@@ -119,16 +120,18 @@ def _last_key(warehouse: Warehouse, batch_ids: Sequence[str]) -> int:
 def unloaded(warehouse: Warehouse, intake: Intake) -> Sources:
     """The items that aren't loaded yet, and what the sources know about their orders.
 
-    Earlier orders, payments, reviews and facts are only probed for those orders, not joined or added up again.
+    Earlier orders, payments, reviews and facts are only probed for those orders, where they lie. The rows of a few
+    other orders may come along.
     """
     items = new_and_waiting(warehouse, intake)
     about_orders = {name: intake.rows_so_far(name) for name in ORDER_SOURCES}
     loaded = rows_before(warehouse, FACT_ORDERS, intake).select(*lines.LINE_KEY)
     if not loaded.isEmpty():
-        order_ids = materialize(items.select("order_id").distinct())
-        about_orders = {name: lines.of_orders(rows, order_ids) for name, rows in about_orders.items()}
-        taken_keys = materialize(lines.of_orders(loaded, order_ids).distinct())
-        items = spread_join(items, taken_keys, lines.LINE_KEY, "left_anti")
+        filters = (partial(might_match, items, keys) for keys in (["order_id"], lines.LINE_KEY))
+        has_order, has_key = run_concurrently(warehouse.spark, filters)
+        about_orders = {name: rows.where(has_order) for name, rows in about_orders.items()}
+        taken_keys = materialize(loaded.where(has_order & has_key).distinct())
+        items = sparse_join(items, taken_keys, lines.LINE_KEY, "left_anti")
     return Sources.of(warehouse.spark, {"order_items": items, **about_orders})
 
 
@@ -161,13 +164,14 @@ def _latest_whole_load(waiting: Table, before: str) -> str | None:
 
 
 def _keys_without_order(sources: Sources) -> DataFrame:
-    keys, known = sources["order_items"].select(*lines.LINE_KEY), sources["orders"].select("order_id").distinct()
-    return materialize(spread_join(keys, known, "order_id", "left_anti").distinct())
+    keys = sources["order_items"].select(*lines.LINE_KEY)
+    unknown = materialize(missing_keys(keys, sources["orders"], "order_id"))
+    return materialize(sparse_join(keys, unknown, "order_id", "left_semi", nulls_match=True).distinct())
 
 
 def _store_waiting(warehouse: Warehouse, intake: Intake, items: DataFrame, keys: DataFrame) -> None:
     """Store the items with these keys, for the next batch to try again unless their key is loaded by then."""
-    waiting = spread_join(items, keys, lines.LINE_KEY, "left_semi", nulls_match=True)
+    waiting = sparse_join(items, keys, lines.LINE_KEY, "left_semi", nulls_match=True)
     settled = str(intake.load_dates[-1]) if intake.by_extract else intake.batch_ids[0]
     warehouse.replace_partitions(WAITING_ITEMS, waiting.withColumn("settled_through", F.lit(settled)), [settled])
 

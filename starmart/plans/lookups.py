@@ -36,6 +36,12 @@ def with_member_key(rows: DataFrame, warehouse: Warehouse, member: str, day: dat
     return spread_join(rows, keys, f"{member}_id", "left")
 
 
+def with_customer_key(headers: DataFrame, warehouse: Warehouse, day: date = OPEN_END) -> DataFrame:
+    """`with_member_key` for order headers. Those of one night name few of all customers, so the others stay put."""
+    versions = warehouse.read_versions(DIM_CUSTOMER, headers).where(valid_on(F.lit(day)))
+    return spread_join(headers, versions.select("customer_id", "customer_key"), "customer_id", "left")
+
+
 def key_timelines(warehouse: Warehouse, member: str, first: date, last: date) -> DataFrame:
     """One row per member: a `timeline` of the keys that it had from `first` to `last`, and when it `arrived`."""
     keys = ever_valid(_dated_keys(warehouse, member))

@@ -10,6 +10,7 @@ from starmart.batch import Batch
 from starmart.operators.constraints import ConstraintViolation, conform, enforce
 from starmart.operators.history import close_replaced, reopened
 from starmart.operators.joins import union_all
+from starmart.operators.key_filter import might_match
 from starmart.operators.keys import greatest_key
 from starmart.schemas import FACT_ORDERS, STAR_SCHEMA, TableSpec
 from starmart.session import run_concurrently
@@ -62,6 +63,13 @@ class Warehouse:
         added = rows.where(F.col("etl_batch_id").isin(batch_ids))
         return close_replaced(reopened(rows, batch_ids), added, spec.versioned_by)
 
+    def read_versions(self, spec: TableSpec, named_by: DataFrame) -> DataFrame:
+        """`read_stored` for at least the members of a history that some rows name; a few rows leave most out."""
+        versions, stored_rows = self.read_stored(spec), self.table(spec).read().count()
+        if not stored_rows or named_by.count() >= stored_rows:
+            return versions
+        return versions.where(might_match(named_by, [spec.versioned_by]))
+
     def replace(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table. Here and in the other writes, columns bind as in `conform`."""
         self.table(spec).replace(conform(rows, spec.stored_fields, batch))

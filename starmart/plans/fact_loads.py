@@ -12,7 +12,7 @@ from starmart.functions.calendar import month_start
 from starmart.functions.orders import is_canceled
 from starmart.operators.constraints import conform, enforce
 from starmart.operators.history import entry_on, outside_batches
-from starmart.operators.joins import missing_keys, sparse_join, spread_join
+from starmart.operators.joins import look_up_together, missing_keys, sparse_join, spread_join
 from starmart.operators.key_filter import might_match
 from starmart.operators.keys import greatest_key, number_rows
 from starmart.plans import lines, lookups, schedule
@@ -64,14 +64,20 @@ def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
 def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date = OPEN_END) -> DataFrame:
     """Make the lines of some items with the `ORDER_SOURCES`, and look up the keys that were valid on a day.
 
-    What follows from the order is looked up per order, not per line.
+    What follows from the order is looked up per order, and products and sellers per pair of them, not per line.
     """
+
+    def with_item_keys(rows: DataFrame) -> DataFrame:
+        for member in ("seller", "product"):
+            rows = lookups.with_member_key(rows, warehouse, member, day)
+        return rows
+
+    small_orders = lines.has_only_small_orders(sources.replacing({"order_items": items}))
     headers = lookups.with_customer_key(lines.order_headers(sources["orders"]), warehouse, day)
-    headers = lines.with_order_figures(headers, sources["payments"], sources["reviews"])
-    headers = lookups.with_payment_type_key(lookups.with_order_day_keys(headers, warehouse), warehouse)
-    for member in ("seller", "product"):
-        items = lookups.with_member_key(items, warehouse, member, day)
-    return lines.join_lines(items, headers, sources["orders"])
+    headers = lookups.with_order_day_keys(headers, warehouse)
+    figures = lookups.with_payment_type_key(lines.order_figures(sources["payments"], sources["reviews"]), warehouse)
+    items = look_up_together(items, lines.ITEM_MEMBER_IDS, with_item_keys)
+    return lines.join_lines_and_figures(items, headers, figures, sources["orders"], small_orders)
 
 
 def judge_keys(resolved: DataFrame, **unknown: Column) -> DataFrame:

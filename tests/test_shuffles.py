@@ -89,3 +89,21 @@ def test_a_sparse_join_is_exact_however_full_its_filter(spark, monkeypatch, word
     for how, nulls in (("inner", False), ("left", False), ("left_semi", True), ("left_anti", False)):
         found = joins.sparse_join(left, right, "key", how, nulls_match=nulls)
         assert sorted_text(found) == sorted_text(joins.spread_join(left, right, "key", how, nulls_match=nulls))
+
+
+def test_lines_move_twice_to_be_loaded_and_once_to_meet_their_members(run, shuffles):
+    assert run("load_fact_orders").where("customer_state = 'SP' AND seller_id = 's1'").count() == LINES + 1
+    as_facts = shuffles.rows_with("price", "order_key")
+    assert shuffles.rows_with("price") - as_facts == 2 * (LINES + 1)
+    # Without broadcasts, the payment types take a shuffle too.
+    assert as_facts == 2 * (LINES + 1)
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_keys_looked_up_together_keep_nulls_and_repeats(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(joins, "_fingerprint", lambda keys: F.isnull(keys[0]))
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("x", "y"), ("x", "y"), ("z", "y")], "a string, b string")
+    names = spark.createDataFrame([("x", "known")], "a string, name string")
+    found = joins.look_up_together(rows, ["a", "b"], lambda keys: keys.join(names, "a", "left"))
+    assert sorted_text(found, "a", "b", "name") == [",x,", "x,,known", "x,y,known", "x,y,known", "z,y,"]

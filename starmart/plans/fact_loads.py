@@ -189,15 +189,17 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -
     timeline of their keys and figures into the join, so the lines themselves are never shuffled.
     """
     first, last = days[0], days[-1]
-    timelines = {member: lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS}
+    of_members = (lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS)
+    stored = run_concurrently(warehouse.spark, (partial(materialize, rows) for rows in of_members))
+    timelines, small_orders = dict(zip(lines.MEMBERS, stored)), lines.has_only_small_orders(sources)
     headers = lookups.with_order_day_keys(lines.order_headers(sources["orders"]), warehouse)
     items, headers = schedule.with_ready_days(
         sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
     )
-    figures = lines.figure_timelines(sources["payments"], sources["reviews"], first)
-    headers = spread_join(headers, figures, "order_id", "left")
+    figures = lines.figure_timelines(sources["payments"], sources["reviews"], first, small_orders)
+    joined = lines.join_lines_and_figures(items, headers, figures, sources["orders"], small_orders)
     tries = F.filter(F.lit(days), lambda day: day.between(F.col("seen_on"), F.coalesce("key_loaded_on", F.lit(last))))
-    tried = schedule.scheduled_lines(items, headers, sources["orders"], first).withColumn("tried_on", F.explode(tries))
+    tried = schedule.scheduled_lines(joined, first).withColumn("tried_on", F.explode(tries))
     keys = {f"{member}_key": entry_on(f"{member}_keys", "tried_on")[f"{member}_key"] for member in lines.MEMBERS}
     as_tried = tried.withColumns({**keys, "figures": entry_on("figures", "tried_on")}).select("*", "figures.*")
     flat = as_tried.drop("figures", "since", *(f"{member}_keys" for member in lines.MEMBERS))

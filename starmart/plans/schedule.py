@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import in_calendar
-from starmart.operators.joins import with_group_minimum
-from starmart.plans.lines import LINE_KEY, MEMBERS, join_lines, with_arrivals
+from starmart.operators.joins import look_up_together, with_group_minimum
+from starmart.plans.lines import ITEM_MEMBER_IDS, LINE_KEY, MEMBERS, with_arrivals
 from starmart.session import run_concurrently
 
 
@@ -21,26 +21,31 @@ def with_ready_days(
     A row is ready once it and its members have arrived. An incremental load takes a key on the first day on
     which any item row with that key and any row of its order are ready, so each side is settled on its own.
     """
-    items = with_arrivals(items, arrivals, "product", "seller")
-    headers = with_arrivals(headers, arrivals, "customer")
+
+    def with_item_members(rows: DataFrame) -> DataFrame:
+        return look_up_together(rows, ITEM_MEMBER_IDS, lambda ids: with_arrivals(ids, arrivals, "seller", "product"))
+
+    def with_customer(rows: DataFrame) -> DataFrame:
+        return with_arrivals(rows, arrivals, "customer")
+
     complete = F.expr("order_item_id IS NOT NULL AND price IS NOT NULL")
     item_ready = F.when(complete, _last_of("extract_date", "product_arrived", "seller_arrived"))
     order_ready = F.when(has_day, _last_of("order_extract_date", "customer_arrived"))
     sides = [
-        partial(with_group_minimum, items, LINE_KEY, "item_ready_on", item_ready),
-        partial(with_group_minimum, headers, ["order_id"], "order_ready_on", order_ready),
+        partial(with_group_minimum, items, LINE_KEY, "item_ready_on", item_ready, with_item_members),
+        partial(with_group_minimum, headers, ["order_id"], "order_ready_on", order_ready, with_customer),
     ]
     return tuple(run_concurrently(items.sparkSession, sides))
 
 
-def scheduled_lines(items: DataFrame, headers: DataFrame, orders: DataFrame, first_load: date = date.min) -> DataFrame:
-    """Make the lines from the result of `with_ready_days`, and tell what loading extract by extract does with each.
+def scheduled_lines(lines: DataFrame, first_load: date = date.min) -> DataFrame:
+    """Tell what loading extract by extract does with each of the lines that the sides of `with_ready_days` make.
 
     `seen_on` is the first load that has both rows of the line. `key_loaded_on` is the one that takes the lines
     with its order id and item number which are ready by then, and after which the key is never looked at again.
     """
     first = f"DATE '{first_load}'"
-    return join_lines(items, headers, orders).withColumns(
+    return lines.withColumns(
         {
             "seen_on": _last_of("extract_date", "order_extract_date", first),
             "key_loaded_on": _last_of("item_ready_on", "order_ready_on", first),

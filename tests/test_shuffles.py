@@ -107,3 +107,18 @@ def test_keys_looked_up_together_keep_nulls_and_repeats(spark, monkeypatch, hash
     names = spark.createDataFrame([("x", "known")], "a string, name string")
     found = joins.look_up_together(rows, ["a", "b"], lambda keys: keys.join(names, "a", "left"))
     assert sorted_text(found, "a", "b", "name") == [",x,", "x,,known", "x,y,known", "x,y,known", "z,y,"]
+
+
+def test_a_backlog_moves_its_items_twice(run, shuffles):
+    log = run("catch_up_load").where("table_name = 'dw.fact_orders'")
+    assert sorted_text(log, "rows_inserted") == ["1", str(LINES)]
+    # Without broadcasts, the finished lines take one more shuffle for their payment types.
+    as_lines = shuffles.rows_with("order_item_id", "payment_type")
+    assert (shuffles.rows_with("order_item_id") - as_lines, as_lines) == (2 * (LINES + 1), LINES + 1)
+
+
+def test_orders_too_large_for_a_task_give_the_same_facts(spark, shop, configure):
+    append_new_facts = all_jobs()["append_new_facts"]
+    due = sorted_text(append_new_facts(spark, shop.path))
+    configure({"spark.starmart.maxGroupRows": "2"})
+    assert sorted_text(append_new_facts(spark, shop.path)) == due

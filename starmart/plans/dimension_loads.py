@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import FIRST_DAY, LAST_DAY, calendar_rows, date_attributes
+from starmart.functions.text import row_hash
 from starmart.operators import history
 from starmart.operators.constraints import enforce
 from starmart.operators.joins import union_all
@@ -179,7 +180,7 @@ def _merge_history(
         stored = history.without_batches(warehouse.read_stored(spec), intake.batch_ids)
         concerned = history.without_batches(warehouse.read_versions(spec, raw), intake.batch_ids)
         versions = enrich(history.new_versions(incoming, tracking, concerned, sized_by=raw))
-        return _add_versions(warehouse, intake, spec, stored, versions)
+        return _add_versions(warehouse, intake, spec, tracking, stored, versions)
 
     def set_aside() -> None:
         _quarantine(warehouse, intake, quarantine, member, raw, F.when(F.isnull(tracking.member), "null_id"))
@@ -193,12 +194,20 @@ def _merge_history(
 
 
 def _add_versions(
-    warehouse: Warehouse, intake: Intake, spec: TableSpec, stored: DataFrame, versions: DataFrame
+    warehouse: Warehouse,
+    intake: Intake,
+    spec: TableSpec,
+    tracking: history.Tracking,
+    stored: DataFrame,
+    versions: DataFrame,
 ) -> dict[str, Counts]:
     """Write only the new versions, and nothing if there are none; `Warehouse.read_stored` closes the old ones."""
     table, earlier = warehouse.table(spec), history.outside_batches(intake.batch_ids)
     last_key, attempted = table.read().agg(F.max(F.when(earlier, F.col(spec.key))), F.bool_or(~earlier)).collect()[0]
-    keyed = assign_keys(versions, spec.key, ["load_date", spec.versioned_by, "version_no"], after=last_key or 0)
+    # The hash is a version's longest value, so it is worked out again here and not carried through the shuffles.
+    order = ["load_date", spec.versioned_by, "version_no"]
+    keyed = assign_keys(versions.drop("row_hash"), spec.key, order, after=last_key or 0)
+    keyed = keyed.withColumn("row_hash", row_hash(tracking.tracked))
 
     def write() -> None:
         enforce(keyed, spec)

@@ -113,7 +113,7 @@ def store_facts(
 
 
 def store_refused(warehouse: Warehouse, refused: DataFrame, batch_ids: Sequence[str]) -> None:
-    warehouse.replace_partitions(REJECTED_LINES, refused.hint("rebalance"), batch_ids)
+    warehouse.replace_partitions(REJECTED_LINES, refused, batch_ids)
 
 
 def _last_key(warehouse: Warehouse, batch_ids: Sequence[str]) -> int:

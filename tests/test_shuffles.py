@@ -122,3 +122,9 @@ def test_orders_too_large_for_a_task_give_the_same_facts(spark, shop, configure)
     due = sorted_text(append_new_facts(spark, shop.path))
     configure({"spark.starmart.maxGroupRows": "2"})
     assert sorted_text(append_new_facts(spark, shop.path)) == due
+
+
+def test_addresses_move_only_to_be_compared_geocoded_and_keyed(run, shuffles):
+    assert run("merge_dim_customer").count() == ORDERS
+    assert shuffles.rows_with("customer_city") <= 3 * ORDERS
+    assert shuffles.rows_with("row_hash") == ORDERS

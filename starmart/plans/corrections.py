@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.batch import Batch
 from starmart.operators.constraints import ConstraintViolation
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import sparse_join, spread_join
 from starmart.plans import audit, lines, lookups
 from starmart.plans.audit import Counts, Entry
 from starmart.plans.warehouse import Warehouse
@@ -57,6 +57,6 @@ def amend_facts(warehouse: Warehouse, changes: DataFrame, columns: Sequence[str]
 def amended(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows, of which those with an `order_key` in `changes` take each column's value from ``new_<column>``."""
     change = F.struct(*(F.col(f"new_{name}").alias(name) for name in columns))
-    joined = rows.join(changes.select(FACT_ORDERS.key, change.alias("change")), FACT_ORDERS.key, "left")
+    joined = sparse_join(rows, changes.select(FACT_ORDERS.key, change.alias("change")), FACT_ORDERS.key, "left")
     values = {name: F.expr(f"IF(change IS NULL, {name}, change.{name})") for name in columns}
     return joined.withColumns(values).select(*rows.columns)

@@ -128,3 +128,9 @@ def test_addresses_move_only_to_be_compared_geocoded_and_keyed(run, shuffles):
     assert run("merge_dim_customer").count() == ORDERS
     assert shuffles.rows_with("customer_city") <= 3 * ORDERS
     assert shuffles.rows_with("row_hash") == ORDERS
+
+
+def test_a_restatement_moves_whole_facts_only_to_lay_them_out(shop, run, shuffles):
+    shop.deliver("2018-01-02", reviews="o7,5")
+    assert run("restate_payments_and_reviews").where("restated").count() == ITEMS_EACH
+    assert LINES < shuffles.rows_with("order_key", "freight_value") < 2 * LINES

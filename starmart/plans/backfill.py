@@ -16,7 +16,8 @@ from starmart.batch import Batch, as_own_batches
 from starmart.functions.text import row_hash
 from starmart.operators import history
 from starmart.operators.constraints import conform
-from starmart.operators.joins import spread_join, union_all
+from starmart.operators.joins import sparse_join, spread_join, union_all
+from starmart.operators.key_filter import might_match
 from starmart.operators.keys import assign_keys, greatest_key
 from starmart.plans import audit, members
 from starmart.plans.audit import Counts, Entry
@@ -73,9 +74,10 @@ def _draft_repair(
 ) -> _Repair:
     member, raw, stored = spec.versioned_by, sources[f"{HISTORIES[spec]}s"], warehouse.read_stored(spec)
     affected = materialize(raw.where(F.col("extract_date") == day).select(member).distinct())
-    rows = spread_join(raw.where(F.col("extract_date") <= through), affected, member, "left_semi")
+    is_candidate = might_match(affected, [member])
+    rows = spread_join(raw.where(is_candidate & (F.col("extract_date") <= through)), affected, member, "left_semi")
     incoming = materialize(_prepared(sources, spec, rows))
-    old = materialize(spread_join(stored, affected, member, "left_semi"))
+    old = materialize(spread_join(stored.where(is_candidate), affected, member, "left_semi"))
     _require_origins(old, incoming, spec)
     due = _with_place_in_day(materialize(history.new_versions(incoming, _TRACKING[spec])), member)
 
@@ -93,7 +95,7 @@ def _draft_repair(
     added, altered, staying, before = run_concurrently(warehouse.spark, tallies)
     draft = None
     if added or altered or staying < before:
-        draft = warehouse.table(spec).draft(spread_join(stored, affected, member, "left_anti").union(repaired))
+        draft = warehouse.table(spec).draft(sparse_join(stored, affected, member, "left_anti").union(repaired))
     notes = f"extract of {day} spliced in; {before - staying} versions removed"
     entry = Entry(batch, spec.name, Counts(added, altered, staying - altered), audit.MERGED, notes)
     return _Repair(draft, materialize(_moves(warehouse, spec, old, repaired)), entry)
@@ -133,7 +135,7 @@ def _rebind(warehouse: Warehouse, moves: Mapping[str, DataFrame]) -> dict[TableS
     """Returns go first, since their changes are found from the facts as they were."""
     facts, keys = warehouse.read_stored(FACT_ORDERS), list(moves)
     for key, moved in moves.items():
-        facts = spread_join(facts, moved, [key, "load_date"], "left")
+        facts = sparse_join(facts, moved, [key, "load_date"], "left")
     due = facts.withColumns({f"new_{key}": F.coalesce(f"new_{key}", key) for key in keys})
     new_keys = (f"new_{key}" for key in keys)
     changes = materialize(due.where(any_differs(keys, "new_")).select(FACT_ORDERS.key, "purchase_month", *new_keys))

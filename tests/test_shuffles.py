@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starmart.jobs import DEFAULT_BATCH
 from starmart.jobs.catalog import all_jobs
 from starmart.operators import joins, key_filter
-from starmart.plans import loader
+from starmart.plans import backfill, loader
 from starmart.schemas import FACT_ORDERS
 from tests.building import DataFolder, sorted_text
 
@@ -134,3 +135,12 @@ def test_a_restatement_moves_whole_facts_only_to_lay_them_out(shop, run, shuffle
     shop.deliver("2018-01-02", reviews="o7,5")
     assert run("restate_payments_and_reviews").where("restated").count() == ITEMS_EACH
     assert LINES < shuffles.rows_with("order_key", "freight_value") < 2 * LINES
+
+
+def test_a_backfill_moves_only_the_facts_that_it_may_rebind(shop, warehouse, request):
+    loader.catch_up(warehouse, shop.sources)
+    shop.deliver("2018-01-02", customers="c1,20000,niteroi,RJ")
+    shuffles = request.getfixturevalue("shuffles")
+    backfill.splice_extract(warehouse, shop.sources, date(2018, 1, 2), DEFAULT_BATCH)
+    assert sorted_text(warehouse.read(FACT_ORDERS).where(f"customer_key > {ORDERS}"), "order_id") == ["late"]
+    assert LINES < shuffles.rows_with("order_key", "customer_key") < 2 * LINES

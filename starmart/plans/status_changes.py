@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.batch import Batch
-from starmart.operators.joins import spread_join, union_all
+from starmart.operators.joins import sparse_join, spread_join, union_all
 from starmart.operators.keys import greatest_key, number_rows
 from starmart.plans import audit
 from starmart.plans.audit import Counts, Entry
@@ -33,7 +33,7 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame, batch: Batch)
     """
     winners = materialize(_winning_updates(warehouse, updates.where(COMPLETE_UPDATE)))
     facts = warehouse.read_stored(FACT_ORDERS)
-    per_month = spread_join(facts, winners, "order_id").groupBy("order_id", "purchase_month")
+    per_month = sparse_join(facts, winners, "order_id").groupBy("order_id", "purchase_month")
     matches = materialize(per_month.agg(F.expr(f"count_if({_IS_NEWER}) AS facts")))
     changed = dict(matches.where("facts > 0").groupBy("purchase_month").sum("facts").collect())
 
@@ -75,7 +75,7 @@ def _updated(facts: DataFrame, winners: DataFrame) -> DataFrame:
         "delivery_days": (redelivered, "datediff(new_delivered_date, estimated_date)"),
     }
     values = {name: F.expr(f"IF({applies}, {value}, {name})") for name, (applies, value) in changes.items()}
-    return spread_join(facts, winners, "order_id", "left").withColumns(values)
+    return sparse_join(facts, winners, "order_id", "left").withColumns(values)
 
 
 @freeing_intermediates()

@@ -1,7 +1,7 @@
 """Rows move only as often as they must, and the shortcuts that spare them a shuffle change no result."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 import pytest
@@ -144,3 +144,10 @@ def test_a_backfill_moves_only_the_facts_that_it_may_rebind(shop, warehouse, req
     backfill.splice_extract(warehouse, shop.sources, date(2018, 1, 2), DEFAULT_BATCH)
     assert sorted_text(warehouse.read(FACT_ORDERS).where(f"customer_key > {ORDERS}"), "order_id") == ["late"]
     assert LINES < shuffles.rows_with("order_key", "customer_key") < 2 * LINES
+
+
+def test_a_status_feed_moves_whole_facts_only_to_lay_them_out(shop, run, shuffles):
+    change = {"row_id": 1, "order_id": "o7", "order_status": "canceled", "updated_at": datetime(2018, 2, 1)}
+    shop.add_rows("raw_order_updates", [change])
+    assert sorted_text(run("sync_fact_returns"), "order_id") == ["o7"] * ITEMS_EACH
+    assert LINES < shuffles.rows_with("order_id", "purchase_month") < 2 * LINES

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.joins import spread_join, union_all
+from starmart.operators.joins import sparse_join, union_all
+from starmart.operators.key_filter import might_match
 from starmart.plans import fact_loads
 from starmart.plans.dimension_loads import as_refused
 from starmart.plans.intake import Intake
@@ -91,10 +92,11 @@ def load_items(items: DataFrame, sources: Sources, warehouse: Warehouse, every:
     def store(new_items: DataFrame, batch_id: str) -> None:
         stamped = _stamp(new_items, batch_id).withColumn("load_date", F.current_date())
         order_ids = materialize(new_items.select("order_id").distinct())
-        known = {name: lookup.of_orders(order_ids) for name, lookup in lookups.items()}
+        may_be_named = might_match(order_ids, ["order_id"])
+        known = {name: lookup.holding(order_ids).where(may_be_named) for name, lookup in lookups.items()}
         known_ids = known["orders"].select("order_id").distinct()
         unknown_ids = materialize(order_ids.join(known_ids, "order_id", "left_anti"))
-        orphans = spread_join(stamped, unknown_ids, "order_id", "left_semi", nulls_match=True)
+        orphans = sparse_join(stamped, unknown_ids, "order_id", "left_semi", nulls_match=True)
         resolved = union_all([fact_loads.resolve(warehouse, stamped, Sources.of(warehouse.spark, known)), orphans])
         judged = fact_loads.judge_keys(resolved, order=F.isnull("order_extract_date"))
         _, refused = fact_loads.store_facts(warehouse, judged, [batch_id], skips=F.lit(True))

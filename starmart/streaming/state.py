@@ -19,8 +19,12 @@ def order_bucket() -> Column:
 
 def of_bucketed_orders(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
     """The rows of some orders, read from only those folders of a table by `bucket` that can hold them."""
+    return of_orders(_in_buckets_of(rows, order_ids), order_ids)
+
+
+def _in_buckets_of(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
     buckets = [row[0] for row in order_ids.select(order_bucket()).distinct().collect()]
-    return of_orders(rows.where(F.col("bucket").isin(buckets)).drop("bucket"), order_ids)
+    return rows.where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
 class Journal:
@@ -63,10 +67,14 @@ class OrderLookup:
         self._lookups = 0
 
     def of_orders(self, order_ids: DataFrame) -> DataFrame:
+        return of_orders(self.holding(order_ids), order_ids)
+
+    def holding(self, order_ids: DataFrame) -> DataFrame:
+        """A part of the table that has all rows of these orders, and may have others."""
         self._lookups += 1
         if self._lookups == 1:
-            return of_orders(self._rows, order_ids)
+            return self._rows
         if self._lookups == 2:
             self._copy.replace(self._rows.withColumn("bucket", order_bucket()).hint("rebalance", "bucket"), ["bucket"])
             self._rows = self._copy.read()
-        return of_bucketed_orders(self._rows, order_ids)
+        return _in_buckets_of(self._rows, order_ids)

@@ -151,3 +151,9 @@ def test_a_status_feed_moves_whole_facts_only_to_lay_them_out(shop, run, shuffle
     shop.add_rows("raw_order_updates", [change])
     assert sorted_text(run("sync_fact_returns"), "order_id") == ["o7"] * ITEMS_EACH
     assert LINES < shuffles.rows_with("order_id", "purchase_month") < 2 * LINES
+
+
+def test_a_stream_of_items_moves_them_twice_and_probes_orders_in_place(run, shuffles):
+    assert run("stream_fact_orders").count() == LINES + 1
+    assert shuffles.rows_with("freight_value") == 2 * (LINES + 1)
+    assert shuffles.rows_with("order_purchase_timestamp") == 0

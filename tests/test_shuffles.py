@@ -157,3 +157,9 @@ def test_a_stream_of_items_moves_them_twice_and_probes_orders_in_place(run, shuf
     assert run("stream_fact_orders").count() == LINES + 1
     assert shuffles.rows_with("freight_value") == 2 * (LINES + 1)
     assert shuffles.rows_with("order_purchase_timestamp") == 0
+
+
+def test_items_stay_put_to_learn_that_their_seller_exists(shop, run, shuffles):
+    shop.deliver("2018-01-02", order_items="o1,7,p1,nobody,9.00,1 \n o1,8,p1,,9.00,1 \n o1,9,nothing,s1,9.00,1")
+    assert run("facts_at_purchase_version").count() == LINES + 1
+    assert 0 < shuffles.rows_with("order_id", "seller_id") < ORDERS

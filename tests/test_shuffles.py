@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import DEFAULT_BATCH
 from starmart.jobs.catalog import all_jobs
+from starmart.models import recommend
 from starmart.operators import joins, key_filter
 from starmart.plans import backfill, loader
 from starmart.schemas import FACT_ORDERS
@@ -163,3 +164,11 @@ def test_items_stay_put_to_learn_that_their_seller_exists(shop, run, shuffles):
     shop.deliver("2018-01-02", order_items="o1,7,p1,nobody,9.00,1 \n o1,8,p1,,9.00,1 \n o1,9,nothing,s1,9.00,1")
     assert run("facts_at_purchase_version").count() == LINES + 1
     assert 0 < shuffles.rows_with("order_id", "seller_id") < ORDERS
+
+
+def test_popular_products_reach_customers_without_a_join(spark, shop, run, shuffles, monkeypatch):
+    recommended = sorted_text(run("recommend_products"))
+    assert len(recommended) == 10 * ORDERS
+    assert shuffles.rows_with("customer_id", "rank") == shuffles.rows_with("weight") == 0
+    monkeypatch.setattr(recommend, "_RANKS_PER_ROW", 4)
+    assert sorted_text(all_jobs()["recommend_products"](spark, shop.path)) == recommended

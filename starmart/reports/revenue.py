@@ -1,12 +1,12 @@
 """Revenue and payments over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_series, month_start
 from starmart.functions.numbers import MONEY, or_zero, share, total, total_or_zero
 from starmart.functions.orders import earns_revenue, is_canceled
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import spread_join, union_all
 from starmart.operators.ordered import OrderedGroups, group_total, total_before
 from starmart.plans.sales import Sales
 from starmart.sources.scratch import materialize
@@ -21,21 +21,31 @@ def revenue_cube(sales: Sales) -> DataFrame:
     null state or category.
     """
     axes = ("year", "customer_state", "product_category")
-    # The cube makes eight rows of each, so an order's lines are added up first.
-    per_order = (
+    # An order has at most one row per cell of the cube here, however many lines it has.
+    per_order = materialize(
         sales("order_id", "order_status", "purchase_date", "customer_state", "product_category", "price")
         .where(earns_revenue())
         .withColumn("year", F.year("purchase_date").cast("smallint"))
         .groupBy(*axes, "order_id")
         .agg(F.sum("price").alias("price"), F.count("*").alias("lines"))
     )
-    cube = per_order.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        total("price").alias("revenue"),
-        F.sum("lines").alias("line_items"),
-        F.count_distinct("order_id").alias("orders"),
+    totals = per_order.cube(*axes).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), F.sum("price").alias("price"), F.sum("lines").alias("lines")
     )
-    return cube.select("rolled_up", *axes, "revenue", "line_items", "orders")
+    # Each order names its cells once, and those are counted. A distinct count would hold every order id eight times.
+    cells = F.concat(*(F.collect_set(_cell(axes, rolled_up)) for rolled_up in range(2 ** len(axes))))
+    named = per_order.repartition("order_id").groupBy("order_id").agg(cells.alias("cells"))
+    both = union_all([totals, named.select(F.inline("cells"), F.lit(1).alias("orders"))])
+    return both.groupBy("rolled_up", *axes).agg(
+        total("price").alias("revenue"), F.sum("lines").alias("line_items"), F.count("orders").alias("orders")
+    )
+
+
+def _cell(axes: tuple[str, ...], rolled_up: int) -> Column:
+    """A row's cell at one level of a cube: null on each axis whose bit is set, the last axis having the lowest."""
+    is_kept = (bit == "0" for bit in f"{rolled_up:0{len(axes)}b}")
+    values = (F.when(F.lit(kept), F.col(axis)).alias(axis) for axis, kept in zip(axes, is_kept))
+    return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
 
 
 def daily_revenue_trend(sales: Sales) -> DataFrame:

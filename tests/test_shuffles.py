@@ -172,3 +172,13 @@ def test_popular_products_reach_customers_without_a_join(spark, shop, run, shuff
     assert shuffles.rows_with("customer_id", "rank") == shuffles.rows_with("weight") == 0
     monkeypatch.setattr(recommend, "_RANKS_PER_ROW", 4)
     assert sorted_text(all_jobs()["recommend_products"](spark, shop.path)) == recommended
+
+
+def test_the_cube_counts_orders_without_a_copy_of_their_ids_per_level(run, shuffles):
+    totals = run("revenue_cube").where("rolled_up >= 6")
+    assert sorted_text(totals, "product_category", "line_items", "orders") == [
+        ",301,101",
+        "kind0,150,100",
+        "kind1,151,101",
+    ]
+    assert shuffles.rows_with("order_id", "spark_grouping_id") == 0

@@ -65,6 +65,7 @@ def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date
     """Make the lines of some items with the `ORDER_SOURCES`, and look up the keys that were valid on a day.
 
     What follows from the order is looked up per order, and products and sellers per pair of them, not per line.
+    A line keeps a member's id only if it has no key for it.
     """
 
     def with_item_keys(rows: DataFrame) -> DataFrame:
@@ -77,6 +78,9 @@ def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date
     headers = lookups.with_order_day_keys(headers, warehouse)
     figures = lookups.with_payment_type_key(lines.order_figures(sources["payments"], sources["reviews"]), warehouse)
     items = look_up_together(items, lines.ITEM_MEMBER_IDS, with_item_keys)
+    for member in ("seller", "product"):
+        items = lookups.without_keyed_id(items, member, F.isnotnull(f"{member}_key"))
+    headers = lookups.without_keyed_id(headers, "customer", F.isnotnull("customer_key"))
     return lines.join_lines_and_figures(items, headers, figures, sources["orders"], small_orders)
 
 
@@ -102,7 +106,8 @@ def store_facts(
         for batch_id in batch_ids
         for name, counted in (("inserted", ~is_refused), ("skipped", is_refused & skips))
     ]
-    refusal = F.when(is_refused, F.struct(*REJECTED_LINES.columns, skips.alias("skipped")))
+    member_keys = (f"{member}_key" for member in lines.MEMBERS)
+    refusal = F.when(is_refused, F.struct(*REJECTED_LINES.columns, *member_keys, skips.alias("skipped")))
     observed = keyed.observe(tally, *tallies).withColumn("refusal", refusal)
     rows = conform(observed, FACT_ORDERS.stored_fields, also=["refusal"])
     # Within a file facts lie by month, so that Parquet's statistics let a reader of some months skip the others.
@@ -113,7 +118,9 @@ def store_facts(
 
 
 def store_refused(warehouse: Warehouse, refused: DataFrame, batch_ids: Sequence[str]) -> None:
-    warehouse.replace_partitions(REJECTED_LINES, refused, batch_ids)
+    """Quarantine the lines that `store_facts` refused, with the ids of all their members."""
+    named = refused if refused.isEmpty() else lookups.with_member_ids(refused, warehouse, lines.MEMBERS)
+    warehouse.replace_partitions(REJECTED_LINES, named, batch_ids)
 
 
 def _last_key(warehouse: Warehouse, batch_ids: Sequence[str]) -> int:

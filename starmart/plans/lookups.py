@@ -1,16 +1,21 @@
 """Surrogate keys, looked up in the stored dimensions. A key that isn't found is null."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.history import ever_valid, timeline, valid_on
 from starmart.operators.joins import spread_join
+from starmart.operators.key_filter import might_match
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PAYMENT_TYPE, DIM_PRODUCT, DIM_SELLER, OPEN_END
+from starmart.session import run_concurrently
 
 _HISTORIES = {"customer": DIM_CUSTOMER, "product": DIM_PRODUCT}
+_DIMENSIONS = {**_HISTORIES, "seller": DIM_SELLER}
 
 
 def with_day_key(rows: DataFrame, warehouse: Warehouse, **day_by_key: str) -> DataFrame:
@@ -42,6 +47,22 @@ def with_customer_key(headers: DataFrame, warehouse: Warehouse, day: date = OPEN
     return spread_join(headers, versions.select("customer_id", "customer_key"), "customer_id", "left")
 
 
+def without_keyed_id(rows: DataFrame, member: str, has_key: Column) -> DataFrame:
+    """Blank a member's id where its far shorter key can travel in its place. `with_member_ids` brings it back."""
+    return rows.withColumn(f"{member}_id", F.when(~has_key.eqNullSafe(True), F.col(f"{member}_id")))
+
+
+def with_member_ids(rows: DataFrame, warehouse: Warehouse, members: Sequence[str]) -> DataFrame:
+    """Fill in the ids that the keys of some stored rows stand for. Members that no row names needn't move."""
+    filters = run_concurrently(warehouse.spark, (partial(might_match, rows, [f"{member}_key"]) for member in members))
+    for member, is_named in zip(members, filters):
+        key, name = f"{member}_key", f"{member}_id"
+        ids = warehouse.table(_DIMENSIONS[member]).read().where(is_named).selectExpr(key, f"{name} AS _id")
+        filled = F.coalesce("_id", name) if name in rows.columns else F.col("_id")
+        rows = spread_join(rows, ids, key, "left").withColumn(name, filled).drop("_id")
+    return rows
+
+
 def key_timelines(warehouse: Warehouse, member: str, first: date, last: date) -> DataFrame:
     """One row per member: a `timeline` of the keys that it had from `first` to `last`, and when it `arrived`."""
     keys = ever_valid(_dated_keys(warehouse, member))

@@ -13,22 +13,29 @@ from starmart.jobs.catalog import all_jobs
 from starmart.models import recommend
 from starmart.operators import joins, key_filter
 from starmart.plans import backfill, loader
-from starmart.schemas import FACT_ORDERS
+from starmart.schemas import FACT_ORDERS, REJECTED_LINES
 from tests.building import DataFolder, sorted_text
 
 ORDERS, ITEMS_EACH, PRODUCTS = 100, 3, 30
 LINES = ORDERS * ITEMS_EACH
+LONG_ID = 1000
+BYTES = {"B": 1, "KiB": 2**10, "MiB": 2**20}
 
 
 class Shuffle(NamedTuple):
     columns: set[str]
     rows: int
+    size: float
 
 
 class Shuffles(list):
     def rows_with(self, *columns):
         return sum(shuffle.rows for shuffle in self if shuffle.columns >= set(columns))
 
+    def widest_with(self, *columns):
+        """The greatest mean size of a row, in bytes before compression."""
+        return max(shuffle.size / shuffle.rows for shuffle in self if shuffle.rows and shuffle.columns >= set(columns))
+
 
 @pytest.fixture
 def shuffles(spark, configure, monkeypatch):
@@ -40,8 +47,10 @@ def shuffles(spark, configure, monkeypatch):
         writer._df.collect()
         plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
         outputs = dict(re.findall(r"\((\d+)\) ShuffleQueryStage.*\nOutput.*?: (.*)", plan))
-        for stage, rows in set(re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([\d.E+]+)", plan)):
-            seen.append(Shuffle(set(re.findall(r"(\w+)#", outputs[stage])), int(float(rows))))
+        stages = re.findall(r"ShuffleQueryStage \((\d+)\).*sizeInBytes=([\d.]+) (\w+).*rowCount=([\d.E+]+)", plan)
+        for stage, size, unit, rows in set(stages):
+            columns = set(re.findall(r"(\w+)#", outputs[stage]))
+            seen.append(Shuffle(columns, int(float(rows)), float(size) * BYTES[unit]))
         write(writer, *args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
@@ -182,3 +191,36 @@ def test_the_cube_counts_orders_without_a_copy_of_their_ids_per_level(run, shuff
         "kind1,151,101",
     ]
     assert shuffles.rows_with("order_id", "spark_grouping_id") == 0
+
+
+@pytest.fixture
+def long_ids(spark, tmp_path):
+    """A made-up shop whose members have very long ids. One customer and one product come a day late."""
+    customer, product, seller = (letter * LONG_ID for letter in "cps")
+    order, numbers = "delivered,2017-01-05 10:00:00,,", range(ORDERS)
+    folder = DataFolder(spark, tmp_path / "data").deliver(
+        "2018-01-01",
+        orders="\n".join(f"o{n},{'late' if n == 1 else customer},{order}" for n in numbers),
+        order_items="\n".join(f"o{n},1,{'late' if n == 2 else product},{seller},9.00,1" for n in numbers),
+        customers=f"{customer},01001,sao paulo,SP",
+        products=f"{product},kind,1,1,1,1",
+        sellers=f"{seller},13023,campinas,SP",
+    )
+    return folder.deliver("2018-01-02", customers="late,01001,sao paulo,SP", products="late,kind,1,1,1,1")
+
+
+def assert_only_refused_lines_have_long_ids(warehouse, shuffles):
+    customer, product, seller = (letter * LONG_ID for letter in "cps")
+    assert sorted_text(warehouse.read(REJECTED_LINES), "order_id", "customer_id", "product_id", "seller_id") == [
+        f"o1,late,{product},{seller}",
+        f"o2,{customer},late,{seller}",
+    ]
+    of_all_lines = Shuffles(shuffle for shuffle in shuffles if shuffle.rows >= ORDERS)
+    assert of_all_lines.widest_with("price") < LONG_ID
+
+
+def test_lines_travel_with_keys_in_place_of_ids(long_ids, warehouse, request):
+    loader.load_extract(warehouse, long_ids.sources, date(2018, 1, 1), loader.DIMENSIONS)
+    shuffles = request.getfixturevalue("shuffles")
+    loader.load_extract(warehouse, long_ids.sources, date(2018, 1, 1))
+    assert_only_refused_lines_have_long_ids(warehouse, shuffles)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import ddl
+from starmart.session import storage_codec
 from starmart.sources.files import Folder
 from starmart.sources.literals import no_rows
 from starmart.sources.own_writes import note_new_write
@@ -40,7 +41,8 @@ class _Write(NamedTuple):
 
 def _writer(rows: DataFrame, mark_success: bool = True) -> DataFrameWriter:
     """The marker is asked for by name, since a cluster may have turned it off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
+    writer = rows.write.option("compression", storage_codec(rows.sparkSession))
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
 
 
 def _set_aside(routed: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from starmart.jobs import DEFAULT_BATCH
 from starmart.jobs.catalog import all_jobs
 from starmart.models import recommend
 from starmart.operators import joins, key_filter
-from starmart.plans import backfill, loader
+from starmart.plans import backfill, loader, maintenance
 from starmart.schemas import FACT_ORDERS, REJECTED_LINES
 from tests.building import DataFolder, sorted_text
 
@@ -224,3 +225,18 @@ def test_lines_travel_with_keys_in_place_of_ids(long_ids, warehouse, request):
     shuffles = request.getfixturevalue("shuffles")
     loader.load_extract(warehouse, long_ids.sources, date(2018, 1, 1))
     assert_only_refused_lines_have_long_ids(warehouse, shuffles)
+
+
+def codecs(rows):
+    files = map(pq.read_metadata, rows.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_facts_are_stored_densely_unless_the_session_names_a_codec(shop, warehouse, configure):
+    loader.catch_up(warehouse, shop.sources)
+    assert codecs(warehouse.read(FACT_ORDERS)) == {"ZSTD"}
+    maintenance.compact_facts(warehouse)
+    assert codecs(warehouse.read(FACT_ORDERS)) == {"ZSTD"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    maintenance.compact_facts(warehouse)
+    assert codecs(warehouse.read(FACT_ORDERS)) == {"SNAPPY"}

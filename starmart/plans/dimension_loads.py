@@ -206,7 +206,7 @@ def _add_versions(
     last_key, attempted = table.read().agg(F.max(F.when(earlier, F.col(spec.key))), F.bool_or(~earlier)).collect()[0]
     # The hash is a version's longest value, so it is worked out again here and not carried through the shuffles.
     order = ["load_date", spec.versioned_by, "version_no"]
-    keyed = assign_keys(versions.drop("row_hash"), spec.key, order, after=last_key or 0)
+    keyed = assign_keys(versions.drop("row_hash"), spec.key, order, after=last_key or 0, dense=True)
     keyed = keyed.withColumn("row_hash", row_hash(tracking.tracked))
 
     def write() -> None:

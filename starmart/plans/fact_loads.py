@@ -197,7 +197,7 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -
     """
     first, last = days[0], days[-1]
     of_members = (lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS)
-    stored = run_concurrently(warehouse.spark, (partial(materialize, rows) for rows in of_members))
+    stored = run_concurrently(warehouse.spark, (partial(materialize, rows, dense=True) for rows in of_members))
     timelines, small_orders = dict(zip(lines.MEMBERS, stored)), lines.has_only_small_orders(sources)
     headers = lookups.with_order_day_keys(lines.order_headers(sources["orders"]), warehouse)
     items, headers = schedule.with_ready_days(

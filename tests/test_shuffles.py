@@ -13,8 +13,8 @@ from starmart.jobs import DEFAULT_BATCH
 from starmart.jobs.catalog import all_jobs
 from starmart.models import recommend
 from starmart.operators import joins, key_filter
-from starmart.plans import backfill, loader, maintenance
-from starmart.schemas import FACT_ORDERS, REJECTED_LINES
+from starmart.plans import backfill, dimension_loads, loader, maintenance
+from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, REJECTED_LINES
 from tests.building import DataFolder, sorted_text
 
 ORDERS, ITEMS_EACH, PRODUCTS = 100, 3, 30
@@ -240,3 +240,10 @@ def test_facts_are_stored_densely_unless_the_session_names_a_codec(shop, warehou
     configure({"spark.sql.parquet.compression.codec": "snappy"})
     maintenance.compact_facts(warehouse)
     assert codecs(warehouse.read(FACT_ORDERS)) == {"SNAPPY"}
+
+
+def test_members_are_stored_densely_while_they_get_their_keys(shop, warehouse, monkeypatch):
+    seen = set()
+    monkeypatch.setattr(dimension_loads, "enforce", lambda keyed, spec: seen.update(codecs(keyed)))
+    loader.catch_up(warehouse, shop.sources, steps={DIM_CUSTOMER: dimension_loads.merge_customers})
+    assert (seen, warehouse.read(DIM_CUSTOMER).count()) == ({"ZSTD"}, ORDERS)

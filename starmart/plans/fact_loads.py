@@ -203,6 +203,8 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -
     items, headers = schedule.with_ready_days(
         sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
     )
+    items = _shortened(items, "extract_date", "seller", "product")
+    headers = _shortened(headers, "order_extract_date", "customer")
     figures = lines.figure_timelines(sources["payments"], sources["reviews"], first, small_orders)
     joined = lines.join_lines_and_figures(items, headers, figures, sources["orders"], small_orders)
     tries = F.filter(F.lit(days), lambda day: day.between(F.col("seen_on"), F.coalesce("key_loaded_on", F.lit(last))))
@@ -213,6 +215,13 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -
     return lookups.with_payment_type_key(as_own_batches(flat, "tried_on"), warehouse)
 
 
+def _shortened(rows: DataFrame, came_on: str, *members: str) -> DataFrame:
+    """Blank what no try needs, since a row is never tried before it came: the id of a member that was there by then."""
+    for member in members:
+        rows = lookups.without_keyed_id(rows, member, F.col(f"{member}_arrived") <= F.col(came_on))
+    return rows
+
+
 def returns_of(facts: DataFrame, *also: str) -> DataFrame:
     """A return, as yet without a key, for each cancelled fact."""
     kept = ("order_key", "order_id", "customer_key", "product_key", "review_score", "etl_loaded_at", "etl_batch_id")

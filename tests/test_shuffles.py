@@ -247,3 +247,11 @@ def test_members_are_stored_densely_while_they_get_their_keys(shop, warehouse, m
     monkeypatch.setattr(dimension_loads, "enforce", lambda keyed, spec: seen.update(codecs(keyed)))
     loader.catch_up(warehouse, shop.sources, steps={DIM_CUSTOMER: dimension_loads.merge_customers})
     assert (seen, warehouse.read(DIM_CUSTOMER).count()) == ({"ZSTD"}, ORDERS)
+
+
+def test_a_backlog_keeps_only_the_ids_of_members_that_may_be_missing(long_ids, warehouse, request):
+    loader.catch_up(warehouse, long_ids.sources, steps=loader.DIMENSIONS)
+    shuffles = request.getfixturevalue("shuffles")
+    loader.catch_up(warehouse, long_ids.sources)
+    assert warehouse.read(FACT_ORDERS).count() == ORDERS
+    assert_only_refused_lines_have_long_ids(warehouse, shuffles)

@@ -38,14 +38,18 @@ def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     """
     sources = unloaded(warehouse, intake)
     items, is_backlog = sources["order_items"], len(intake.batches) > 1
+    small_orders, lacks_order = lines.has_only_small_orders(sources), F.isnull("has_order")
     if is_backlog:
-        resolved = _resolve_backlog(warehouse, sources, intake.load_dates)
+        resolved = _resolve_backlog(warehouse, sources, intake.load_dates, small_orders)
         skips = F.expr("NOT tried_on <=> key_loaded_on")
     else:
         day = intake.load_dates[0] if intake.by_extract else OPEN_END
-        resolved, skips = resolve(warehouse, as_one_batch(items, intake.batches[0]), sources, day), F.lit(True)
-    write_facts = partial(store_facts, warehouse, judge_keys(resolved), intake.batch_ids, skips)
-    (counts, refused), orphans = run_concurrently(warehouse.spark, [write_facts, partial(_keys_without_order, sources)])
+        resolved = _resolve_batch(warehouse, as_one_batch(items, intake.batches[0]), sources, day, small_orders)
+        skips = F.lit(True)
+    judged = judge_keys(resolved, order=lacks_order)
+    counts, set_aside = store_facts(warehouse, judged, intake.batch_ids, skips & ~lacks_order)
+    is_orphan = F.col("reason") == "unknown_order"
+    refused = set_aside.where(~is_orphan)
 
     def carry_over() -> None:
         last = intake.batch_ids[-1]
@@ -55,6 +59,7 @@ def load_order_facts(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
             taken = sparse_join(facts, open_keys, lines.LINE_KEY, "left_semi").distinct()
             open_keys = materialize(spread_join(open_keys, taken, lines.LINE_KEY, "left_anti"))
             counts[last] = counts[last]._replace(skipped=open_keys.count())
+        orphans = _keys_without_order(sources, set_aside.where(is_orphan) if small_orders else None)
         _store_waiting(warehouse, intake, items, open_keys.union(orphans))
 
     run_concurrently(warehouse.spark, [partial(store_refused, warehouse, refused, intake.batch_ids), carry_over])
@@ -67,13 +72,20 @@ def resolve(warehouse: Warehouse, items: DataFrame, sources: Sources, day: date
     What follows from the order is looked up per order, and products and sellers per pair of them, not per line.
     A line keeps a member's id only if it has no key for it.
     """
+    small_orders = lines.has_only_small_orders(sources.replacing({"order_items": items}))
+    return _resolve_batch(warehouse, items, sources, day, small_orders).where("has_order").drop("has_order")
+
+
+def _resolve_batch(
+    warehouse: Warehouse, items: DataFrame, sources: Sources, day: date, small_orders: bool
+) -> DataFrame:
+    """The lines of `resolve`, and the items without an order that `lines.join_lines_and_figures` keeps."""
 
     def with_item_keys(rows: DataFrame) -> DataFrame:
         for member in ("seller", "product"):
             rows = lookups.with_member_key(rows, warehouse, member, day)
         return rows
 
-    small_orders = lines.has_only_small_orders(sources.replacing({"order_items": items}))
     headers = lookups.with_customer_key(lines.order_headers(sources["orders"]), warehouse, day)
     headers = lookups.with_order_day_keys(headers, warehouse)
     figures = lookups.with_payment_type_key(lines.order_figures(sources["payments"], sources["reviews"]), warehouse)
@@ -176,8 +188,11 @@ def _latest_whole_load(waiting: Table, before: str) -> str | None:
     return earlier.agg(F.max("settled_through")).collect()[0][0]
 
 
-def _keys_without_order(sources: Sources) -> DataFrame:
+def _keys_without_order(sources: Sources, unmatched: DataFrame | None) -> DataFrame:
+    """Order ids are compared here only if the join of the lines couldn't tell which items were `unmatched`."""
     keys = sources["order_items"].select(*lines.LINE_KEY)
+    if unmatched is not None:
+        return materialize(keys.where("order_id IS NULL").union(unmatched.select(*lines.LINE_KEY)).distinct())
     unknown = materialize(missing_keys(keys, sources["orders"], "order_id"))
     return materialize(sparse_join(keys, unknown, "order_id", "left_semi", nulls_match=True).distinct())
 
@@ -189,7 +204,7 @@ def _store_waiting(warehouse: Warehouse, intake: Intake, items: DataFrame, keys:
     warehouse.replace_partitions(WAITING_ITEMS, waiting.withColumn("settled_through", F.lit(settled)), [settled])
 
 
-def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -> DataFrame:
+def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date], small_orders: bool) -> DataFrame:
     """Make the lines of the batches of some days in one pass, once for each day on which a line is `tried_on`.
 
     A line is tried from the day that brings both its rows until its key is loaded. Items and orders each bring a
@@ -198,7 +213,7 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -
     first, last = days[0], days[-1]
     of_members = (lookups.key_timelines(warehouse, member, first, last) for member in lines.MEMBERS)
     stored = run_concurrently(warehouse.spark, (partial(materialize, rows, dense=True) for rows in of_members))
-    timelines, small_orders = dict(zip(lines.MEMBERS, stored)), lines.has_only_small_orders(sources)
+    timelines = dict(zip(lines.MEMBERS, stored))
     headers = lookups.with_order_day_keys(lines.order_headers(sources["orders"]), warehouse)
     items, headers = schedule.with_ready_days(
         sources["order_items"], headers, timelines, has_day=F.isnotnull("order_purchase_date_key")
@@ -208,6 +223,7 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date]) -
     figures = lines.figure_timelines(sources["payments"], sources["reviews"], first, small_orders)
     joined = lines.join_lines_and_figures(items, headers, figures, sources["orders"], small_orders)
     tries = F.filter(F.lit(days), lambda day: day.between(F.col("seen_on"), F.coalesce("key_loaded_on", F.lit(last))))
+    tries = F.when(F.col("has_order"), tries).otherwise(F.lit([last]))
     tried = schedule.scheduled_lines(joined, first).withColumn("tried_on", F.explode(tries))
     keys = {f"{member}_key": entry_on(f"{member}_keys", "tried_on")[f"{member}_key"] for member in lines.MEMBERS}
     as_tried = tried.withColumns({**keys, "figures": entry_on("figures", "tried_on")}).select("*", "figures.*")

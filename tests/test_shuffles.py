@@ -14,7 +14,7 @@ from starmart.jobs.catalog import all_jobs
 from starmart.models import recommend
 from starmart.operators import joins, key_filter
 from starmart.plans import backfill, dimension_loads, loader, maintenance
-from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, REJECTED_LINES
+from starmart.schemas import DIM_CUSTOMER, FACT_ORDERS, REJECTED_LINES, WAITING_ITEMS
 from tests.building import DataFolder, sorted_text
 
 ORDERS, ITEMS_EACH, PRODUCTS = 100, 3, 30
@@ -255,3 +255,13 @@ def test_a_backlog_keeps_only_the_ids_of_members_that_may_be_missing(long_ids, w
     loader.catch_up(warehouse, long_ids.sources)
     assert warehouse.read(FACT_ORDERS).count() == ORDERS
     assert_only_refused_lines_have_long_ids(warehouse, shuffles)
+
+
+def test_items_without_an_order_are_found_by_the_join_that_makes_the_lines(shop, warehouse, request):
+    shop.deliver("2018-01-01", order_items="missing,1,p1,s1,9.00,1 \n missing,1,p1,s1,9.00,1 \n ,2,p1,s1,9.00,1")
+    loader.catch_up(warehouse, shop.sources, steps=loader.DIMENSIONS)
+    shuffles = request.getfixturevalue("shuffles")
+    loader.catch_up(warehouse, shop.sources)
+    assert sorted_text(warehouse.read(WAITING_ITEMS), "order_id", "product_id") == [",p1", "missing,p1", "missing,p1"]
+    assert (warehouse.read(FACT_ORDERS).count(), warehouse.read(REJECTED_LINES).count()) == (LINES + 1, 0)
+    assert shuffles.rows_with("order_id", "max") == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import total
 from starmart.functions.orders import earns_revenue, is_delivered
 from starmart.operators.history import outside_batches
+from starmart.operators.joins import union_all
 from starmart.plans.audit import Counts
 from starmart.plans.intake import Intake
 from starmart.plans.sales import Sales
@@ -80,14 +81,15 @@ def restate_months(warehouse: Warehouse, touched: DataFrame, without_batches: Se
 def _figures_after_each_batch(facts: DataFrame) -> DataFrame:
     """A month's running figures by batch. An order counts with the first batch that has a line of it."""
     batch = ("etl_batch_id", "load_date")
-    per_order = facts.groupBy("purchase_month", "order_id", *batch).agg(
-        F.count("*").alias("lines"), F.sum("price").alias("revenue")
-    )
-    is_new = F.row_number().over(Window.partitionBy("purchase_month", "order_id").orderBy("etl_batch_id")) == 1
+    firsts = facts.groupBy("purchase_month", "order_id").agg(F.min(F.struct(*batch)).alias("first"))
+    orders = firsts.selectExpr("purchase_month", "first.*", "true AS is_order")
+    lines = facts.selectExpr("purchase_month", *batch, "price", "true AS is_line")
     per_batch = (
-        per_order.withColumn("is_new", is_new)
+        union_all([lines, orders])
         .groupBy("purchase_month", *batch)
-        .agg(F.sum("lines").alias("new_lines"), F.sum("revenue").alias("revenue"), F.count_if("is_new").alias("orders"))
+        .agg(
+            F.count("is_line").alias("new_lines"), F.sum("price").alias("revenue"), F.count("is_order").alias("orders")
+        )
     )
     so_far = Window.partitionBy("purchase_month").orderBy("etl_batch_id")
     running = {"line_items": "new_lines", "gross_revenue": "revenue", "order_count": "orders"}

@@ -275,3 +275,16 @@ def test_resent_items_and_orders_are_settled_in_the_shuffle_that_joins_them(shop
     facts = warehouse.read(FACT_ORDERS).where("order_id = 'o1'")
     assert sorted_text(facts, "price", "order_status") == ["9.00,delivered"] * ITEMS_EACH
     assert shuffles.rows_with("customer_arrived") == ORDERS
+
+
+def test_a_summary_refresh_moves_each_order_id_once(shop, warehouse, request):
+    shop.deliver("2018-01-02", order_items="o1,7,p1,s1,9.00,1")
+    loader.catch_up(warehouse, shop.sources)
+    maintenance.compact_facts(warehouse)
+    shuffles = request.getfixturevalue("shuffles")
+    refreshes = all_jobs()["refresh_monthly_summary"](warehouse.spark, shop.path, warehouse.root)
+    assert sorted_text(refreshes, "load_date", "new_lines", "line_items", "gross_revenue", "order_count") == [
+        "2018-01-01,300,300,2700.00,100",
+        "2018-01-02,2,302,2718.00,101",
+    ]
+    assert shuffles.rows_with("order_id") == ORDERS + 1

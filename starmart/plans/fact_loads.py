@@ -227,15 +227,23 @@ def _resolve_backlog(warehouse: Warehouse, sources: Sources, days: list[date], s
     tries = F.filter(F.lit(days), lambda day: day.between(F.col("seen_on"), F.coalesce("key_loaded_on", F.lit(last))))
     tries = F.when(F.col("has_order"), tries).otherwise(F.lit([last]))
     tried = schedule.scheduled_lines(joined, first).withColumn("tried_on", F.explode(tries))
-    keys = {f"{member}_key": entry_on(f"{member}_keys", "tried_on")[f"{member}_key"] for member in lines.MEMBERS}
+    member_keys = (f"{member}_key" for member in lines.MEMBERS)
+    keys = {key: F.coalesce(key, entry_on(f"{key}s", "tried_on")[key]) for key in member_keys}
     as_tried = tried.withColumns({**keys, "figures": entry_on("figures", "tried_on")}).select("*", "figures.*")
     flat = as_tried.drop("figures", "since", *(f"{member}_keys" for member in lines.MEMBERS))
     return lookups.with_payment_type_key(as_own_batches(flat, "tried_on"), warehouse)
 
 
 def _shortened(rows: DataFrame, came_on: str, *members: str) -> DataFrame:
-    """Blank what no try needs, since a row is never tried before it came: the id of a member that was there by then."""
+    """Blank what no try needs, given that a row is never tried before it came.
+
+    That is the id of a member that was there by then, and a timeline without later changes, which one key replaces.
+    """
     for member in members:
+        key, keys = f"{member}_key", f"{member}_keys"
+        latest = F.array_max(keys)
+        is_final = latest["since"] <= F.col(came_on)
+        rows = rows.withColumns({key: F.when(is_final, latest[key]), keys: F.when(~is_final, F.col(keys))})
         rows = lookups.without_keyed_id(rows, member, F.col(f"{member}_arrived") <= F.col(came_on))
     return rows
 

@@ -288,3 +288,21 @@ def test_a_summary_refresh_moves_each_order_id_once(shop, warehouse, request):
         "2018-01-02,2,302,2718.00,101",
     ]
     assert shuffles.rows_with("order_id") == ORDERS + 1
+
+
+def test_items_carry_no_history_that_ended_before_they_came(spark, tmp_path, warehouse, request):
+    shop, versions, entry_bytes = DataFolder(spark, tmp_path / "data"), 16, 32
+    for day in range(1, versions + 1):
+        shop.deliver(f"2018-01-{day:02d}", products=f"p1,kind,{day},1,1,1")
+    shop.deliver(
+        f"2018-01-{versions}",
+        orders="o1,c1,delivered,2017-01-05 10:00:00,,",
+        order_items="o1,1,p1,s1,9.00,1",
+        customers="c1,01001,sao paulo,SP",
+        sellers="s1,13023,campinas,SP",
+    )
+    loader.catch_up(warehouse, shop.sources, steps=loader.DIMENSIONS)
+    shuffles = request.getfixturevalue("shuffles")
+    loader.catch_up(warehouse, shop.sources)
+    assert sorted_text(warehouse.read(FACT_ORDERS), "product_key") == [str(versions)]
+    assert shuffles.widest_with("price", "product_keys") < versions * entry_bytes

@@ -306,3 +306,9 @@ def test_items_carry_no_history_that_ended_before_they_came(spark, tmp_path, war
     loader.catch_up(warehouse, shop.sources)
     assert sorted_text(warehouse.read(FACT_ORDERS), "product_key") == [str(versions)]
     assert shuffles.widest_with("price", "product_keys") < versions * entry_bytes
+
+
+def test_returns_move_only_the_members_that_they_name(shop, run, shuffles):
+    shop.deliver("2018-01-02", orders="void,c7,canceled,2017-01-05 10:00:00,,", order_items="void,1,p3,s1,9.00,1")
+    assert sorted_text(run("load_fact_returns"), "order_id", "customer_id", "product_id") == ["void,c7,p3"]
+    assert 0 < shuffles.rows_with("_right_customer_key") < ORDERS / 10

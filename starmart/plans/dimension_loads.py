@@ -6,6 +6,7 @@ table as it was before those batches, so repeating a step that was written but n
 
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from starmart.schemas import (
 )
 from starmart.session import run_concurrently
 from starmart.sources.extracts import Sources
+from starmart.sources.scratch import materialize
 
 Step = Callable[[Warehouse, Intake], dict[str, Counts]]
 
@@ -162,6 +164,20 @@ def merge_products(warehouse: Warehouse, intake: Intake) -> dict[str, Counts]:
     )
 
 
+class _Extent(NamedTuple):
+    """A history's stored rows, its last key before some batches, and whether an attempt at those left any rows."""
+
+    rows: int
+    last_key: int | None
+    attempted: bool | None
+
+
+def _extent(warehouse: Warehouse, intake: Intake, spec: TableSpec) -> _Extent:
+    earlier = history.outside_batches(intake.batch_ids)
+    figures = F.count("*"), F.max(F.when(earlier, F.col(spec.key))), F.bool_or(~earlier)
+    return _Extent(*warehouse.table(spec).read().agg(*figures).collect()[0])
+
+
 def _merge_history(
     warehouse: Warehouse,
     intake: Intake,
@@ -174,18 +190,24 @@ def _merge_history(
     """First versions count as inserted, further ones as updated and rows with an unchanged hash as skipped."""
     member = tracking.member.removesuffix("_id")
     raw = intake.new_rows(f"{member}s")
-    incoming = prepare(raw.where(f"{tracking.member} IS NOT NULL"))
+    incoming, sized_by = prepare(raw.where(f"{tracking.member} IS NOT NULL")), raw
+    extent = _extent(warehouse, intake, spec)
+    if extent.rows:
+        # Finding their stored versions takes several more passes over the rows, so they are prepared only once.
+        incoming = sized_by = materialize(incoming, dense=True)
+    applied = rows_per_batch(incoming)
 
     def merge() -> dict[str, Counts]:
         stored = history.without_batches(warehouse.read_stored(spec), intake.batch_ids)
-        concerned = history.without_batches(warehouse.read_versions(spec, raw), intake.batch_ids)
-        versions = enrich(history.new_versions(incoming, tracking, concerned, sized_by=raw))
-        return _add_versions(warehouse, intake, spec, tracking, stored, versions)
+        named = warehouse.read_versions(spec, incoming, counts=(extent.rows, sum(applied.values())))
+        concerned = history.without_batches(named, intake.batch_ids)
+        versions = enrich(history.new_versions(incoming, tracking, concerned, sized_by))
+        return _add_versions(warehouse, intake, spec, tracking, stored, extent, versions)
 
     def set_aside() -> None:
         _quarantine(warehouse, intake, quarantine, member, raw, F.when(F.isnull(tracking.member), "null_id"))
 
-    added, applied, _ = run_concurrently(warehouse.spark, [merge, lambda: rows_per_batch(incoming), set_aside])
+    added, _ = run_concurrently(warehouse.spark, [merge, set_aside])
     counts = {}
     for batch_id, rows in applied.items():
         first, further, _ = added.get(batch_id, Counts())
@@ -199,21 +221,20 @@ def _add_versions(
     spec: TableSpec,
     tracking: history.Tracking,
     stored: DataFrame,
+    extent: _Extent,
     versions: DataFrame,
 ) -> dict[str, Counts]:
     """Write only the new versions, and nothing if there are none; `Warehouse.read_stored` closes the old ones."""
-    table, earlier = warehouse.table(spec), history.outside_batches(intake.batch_ids)
-    last_key, attempted = table.read().agg(F.max(F.when(earlier, F.col(spec.key))), F.bool_or(~earlier)).collect()[0]
     # The hash is a version's longest value, so it is worked out again here and not carried through the shuffles.
     order = ["load_date", spec.versioned_by, "version_no"]
-    keyed = assign_keys(versions.drop("row_hash"), spec.key, order, after=last_key or 0, dense=True)
+    keyed = assign_keys(versions.drop("row_hash"), spec.key, order, after=extent.last_key or 0, dense=True)
     keyed = keyed.withColumn("row_hash", row_hash(tracking.tracked))
 
     def write() -> None:
         enforce(keyed, spec)
-        if last_key is None or len(table.partitions()) >= MAX_ADDED_BATCHES:
+        if extent.last_key is None or len(warehouse.table(spec).partitions()) >= MAX_ADDED_BATCHES:
             warehouse.replace(spec, union_all([history.close_replaced(stored, keyed, spec.versioned_by), keyed]))
-        elif attempted or not keyed.isEmpty():
+        elif extent.attempted or not keyed.isEmpty():
             warehouse.replace_partitions(spec, keyed, intake.batch_ids)
 
     is_first = F.col("version_no") == 1

@@ -63,12 +63,16 @@ class Warehouse:
         added = rows.where(F.col("etl_batch_id").isin(batch_ids))
         return close_replaced(reopened(rows, batch_ids), added, spec.versioned_by)
 
-    def read_versions(self, spec: TableSpec, named_by: DataFrame) -> DataFrame:
-        """`read_stored` for at least the members of a history that some rows name; a few rows leave most out."""
-        versions, stored_rows = self.read_stored(spec), self.table(spec).read().count()
-        if not stored_rows or named_by.count() >= stored_rows:
+    def read_versions(self, spec: TableSpec, named_by: DataFrame, counts: tuple[int, int] | None = None) -> DataFrame:
+        """`read_stored` for at least the members of a history that some rows name; a few rows leave most out.
+
+        A caller that has the `counts` of the history's rows and of those in `named_by` spares a pass over each.
+        """
+        stored_rows, naming_rows = counts or (self.table(spec).read().count(), named_by.count())
+        versions = self.read_stored(spec)
+        if naming_rows >= stored_rows:
             return versions
-        return versions.where(might_match(named_by, [spec.versioned_by]))
+        return versions.where(might_match(named_by, [spec.versioned_by], naming_rows))
 
     def replace(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table. Here and in the other writes, columns bind as in `conform`."""

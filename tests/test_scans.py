@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import loader
-from starmart.schemas import AUDIT_LOG, DATED_SOURCES, FACT_ORDERS, REJECTED_LINES, WAITING_ITEMS
+from starmart.plans.intake import Intake
+from starmart.schemas import AUDIT_LOG, DATED_SOURCES, DIM_CUSTOMER, FACT_ORDERS, REJECTED_LINES, WAITING_ITEMS
 from tests.building import FIRST_DAY, DataFolder, sorted_text
 
 FIRST, SECOND, THIRD = (date(2018, 1, day) for day in (1, 2, 3))
@@ -60,3 +61,26 @@ def test_a_gap_is_found_among_listed_extracts_without_reading_the_sources(shop,
     with pytest.raises(loader.SkippedExtract, match=f"{FIRST} must be loaded before"):
         loader.load_extract(warehouse, counted.sources, THIRD, extract_dates=days)
     assert not any(counted.passes(*DATED_SOURCES))
+
+
+def test_a_repeated_merge_prepares_its_customers_once(shop, warehouse):
+    # Made up for the test: two moves in a day, a repeated row, a null city and a null id.
+    shop.deliver(str(SECOND), customers="c1,1,a,SP \n c1,2,b,SP \n c4,3,,MG \n c4,3,,MG \n c3,99999,,SP \n ,4,d,RJ")
+    steps = {DIM_CUSTOMER: loader.STAR[DIM_CUSTOMER]}
+    loader.load_extract(warehouse, shop.sources, FIRST, steps)
+    steps[DIM_CUSTOMER](warehouse, Intake.extracts(shop.sources, [SECOND]))
+    counted = Counted(shop.sources)
+    loader.load_extract(warehouse, counted.sources, SECOND, steps)
+    loader.load_extract(warehouse, shop.sources, THIRD, steps)
+
+    assert sorted_text(warehouse.read(DIM_CUSTOMER), "customer_key", "customer_id", "customer_city", "is_current") == [
+        "1,c1,sao paulo,False",
+        "2,c2,rio de janeiro,True",
+        "3,c3,,True",
+        "4,c1,a,False",
+        "5,c1,b,True",
+        "6,c4,,True",
+    ]
+    logged = sorted_text(warehouse.read(AUDIT_LOG), "rows_inserted", "rows_updated", "rows_skipped")
+    assert logged == ["0,0,0", "1,2,1", "3,0,0"]
+    assert counted.passes("customers") == [4]

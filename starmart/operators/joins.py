@@ -26,6 +26,7 @@ def spread_join(
     *,
     where: Column | None = None,
     nulls_match: bool = False,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Equi-join in a shape whose hot keys adaptive execution can always split over several tasks.
 
@@ -36,12 +37,19 @@ def spread_join(
 
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and `where` is a further join condition. The
     result has the columns of `left`, then those of `right` without the keys.
+
+    Unless `nulls_match`, left rows with a null key find no partner, so any task can take them. They are dealt out by
+    the column `spread_nulls_by`, if one is named, and otherwise share a partition.
     """
     keys = [on] if isinstance(on, str) else list(on)
     right_names = {key: f"_right_{key}" for key in keys}
     # The hash is no column, so it isn't shuffled. Its seed keeps successive joins on one key from sharing partitions.
     seed = zlib.crc32(repr((left.columns, right.columns, how)).encode())
-    same_hash = " = ".join(f"hash({seed}, {', '.join(names)})" for names in (keys, right_names.values()))
+    hashed = list(keys)
+    if spread_nulls_by and not nulls_match:
+        # The hash skips nulls, so this leaves it as it is for a row that has all its keys.
+        hashed += [f"IF({key} IS NULL, {spread_nulls_by}, NULL)" for key in keys]
+    same_hash = " = ".join(f"hash({seed}, {', '.join(names)})" for names in (hashed, right_names.values()))
     equals = "<=>" if nulls_match else "="
     match = F.expr(" AND ".join([same_hash, *(f"{k} {equals} {r}" for k, r in right_names.items())]))
     joined = left.join(right.withColumnsRenamed(right_names), match if where is None else match & where, how)

@@ -121,7 +121,11 @@ def figure_timelines(payments: DataFrame, reviews: DataFrame, first: date, small
             "review_score": F.expr("CAST(round(try_divide(score_total, scores)) AS smallint)"),
         }
     )
-    return figures.groupBy("order_id").agg(timeline("since", *_PAYMENT_FOLDS, "review_score").alias("figures"))
+    # The rows are sorted by order, and a window holds one order at a time. A grouping would hold and sort them all.
+    whole_order = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = timeline("since", *_PAYMENT_FOLDS, "review_score").over(whole_order)
+    listed = figures.withColumns({"figures": entries, "first_since": F.min("since").over(whole_order)})
+    return listed.where("since = first_since").select("order_id", "figures")
 
 
 def prepare_order_lines(sources: Sources) -> DataFrame:

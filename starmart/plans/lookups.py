@@ -53,14 +53,17 @@ def without_keyed_id(rows: DataFrame, member: str, has_key: Column) -> DataFrame
 
 
 def with_member_ids(rows: DataFrame, warehouse: Warehouse, members: Sequence[str]) -> DataFrame:
-    """Fill in the ids that the keys of some stored rows stand for. Members that no row names needn't move."""
+    """Fill in the ids that the keys of some stored order lines stand for. Members that no line names needn't move.
+
+    Most refused lines lack a key, which is why they were refused. Those are spread over the tasks by their order.
+    """
     count = rows.count()
     filters = (partial(might_match, rows, [f"{member}_key"], count) for member in members)
     for member, is_named in zip(members, run_concurrently(warehouse.spark, filters)):
         key, name = f"{member}_key", f"{member}_id"
         ids = warehouse.table(_DIMENSIONS[member]).read().where(is_named).selectExpr(key, f"{name} AS _id")
         filled = F.coalesce("_id", name) if name in rows.columns else F.col("_id")
-        rows = spread_join(rows, ids, key, "left").withColumn(name, filled).drop("_id")
+        rows = spread_join(rows, ids, key, "left", spread_nulls_by="order_id").withColumn(name, filled).drop("_id")
     return rows
 
 
